@@ -1,0 +1,61 @@
+"""The same features and search as MLlib objects, for use with other MLlib estimators and tools.
+
+MLlib gathers the state names in one process and ships them to every task, so this route checks the
+number of states first. `Experiment` has no such limit.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.tuning import CrossValidator
+from pyspark.sql import DataFrame
+
+from panelwright.model.features import NUMERIC_FEATURES
+from panelwright.model.logistic import NO_PENALTY, Penalty
+from panelwright.model.tuning import DEFAULT_GRID
+from panelwright.panel.labels import LABEL
+
+MAX_STATES = 100_000
+
+
+def fit_feature_pipeline(rows: DataFrame, max_states: int = MAX_STATES) -> PipelineModel:
+    """A pipeline that adds `stateIndex`, `stateVector` and `features` to model rows."""
+    states = rows.select("state").distinct().count()
+    if states > max_states:
+        raise ValueError(f"{states} states are more than {max_states}; use FeatureEncoding instead")
+    stages = [
+        StringIndexer(inputCol="state", outputCol="stateIndex"),
+        OneHotEncoder(inputCol="stateIndex", outputCol="stateVector", dropLast=False),
+        VectorAssembler(inputCols=["stateVector", *NUMERIC_FEATURES], outputCol="features"),
+    ]
+    return Pipeline(stages=stages).fit(rows)
+
+
+def estimator(penalty: Penalty = NO_PENALTY) -> LogisticRegression:
+    """MLlib's estimator for the objective that `fit_logistic` minimises."""
+    return LogisticRegression(
+        labelCol=LABEL, regParam=penalty.reg_param, elasticNetParam=penalty.elastic_net
+    )
+
+
+def cross_validator(
+    grid: Sequence[Penalty] = DEFAULT_GRID, *, folds: int = 3, parallelism: int = 4
+) -> CrossValidator:
+    """MLlib's search over the grid, on the folds that `Split` assigns."""
+    regression = estimator()
+    return CrossValidator(
+        estimator=regression,
+        estimatorParamMaps=[
+            {regression.regParam: p.reg_param, regression.elasticNetParam: p.elastic_net}
+            for p in grid
+        ],
+        evaluator=BinaryClassificationEvaluator(labelCol=LABEL),
+        numFolds=folds,
+        foldCol="fold",
+        parallelism=parallelism,
+    )
