@@ -16,13 +16,14 @@ from panelwright.sources.versions import publish
 
 def save_model(
     spark: SparkSession, source: PanelSource, model_folder: str, penalty: Penalty = FULL_RIDGE
-) -> None:
+) -> LogisticModel:
     """Fit on all model rows of a panel, and save the model with its state indexes."""
     rows = label_panel(read_panel(spark, source)).where(is_model_row())
     model, states = run_together(
         spark, lambda: fit_logistic(rows, penalty), lambda: index_states(rows)
     )
     model.save(model_folder, states)
+    return model
 
 
 def score_updates(updates: DataFrame, model_folder: str, output: str) -> dict[str, DataFrame]:

@@ -2,92 +2,139 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-_SUFFICIENT_DECREASE = 1e-4
+LOSS_TOLERANCE = 1e-9
+
+_FIRST_RADIUS = 4.0
+_DAMPINGS = (0.0, *np.exp2(np.arange(-30.0, 20.0)))
 
 
 @dataclass(frozen=True)
-class Derivatives:
-    """The loss around a point, whose coordinates are the intercept, slopes and split effects.
+class Hessian:
+    """Curvature over the intercept and slopes, followed by the effects of the split states.
 
-    Split effects don't interact with each other, so the Hessian is kept as a small `dense` part
-    and one row of `coupling` per effect. That row starts with the effect's own curvature.
+    Effects don't interact with each other, so their part is only a `diagonal`, with one row of
+    `coupling` to the small `dense` part for each.
     """
 
-    loss: float
-    gradient: np.ndarray
     dense: np.ndarray
     coupling: np.ndarray
+    diagonal: np.ndarray
+
+    def plus_diagonal(self, extra: np.ndarray) -> Hessian:
+        head, tail = np.split(extra, [len(self.dense)])
+        return replace(self, dense=self.dense + np.diag(head), diagonal=self.diagonal + tail)
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        head, tail = np.split(vector, [len(self.dense)])
+        return np.r_[
+            self.dense @ head + tail @ self.coupling, self.coupling @ head + self.diagonal * tail
+        ]
+
+    def solve(self, target: np.ndarray, free: np.ndarray) -> np.ndarray:
+        """Solve for the free coordinates, leaving the others at 0."""
+        width = len(self.dense)
+        inverse, moving = free[width:] / self.diagonal, free[:width]
+        scaled = self.coupling.T * inverse
+        reduced = (self.dense - scaled @ self.coupling)[moving][:, moving]
+        rest = (target[:width] - scaled @ target[width:])[moving]
+        head = np.zeros(width)
+        head[moving] = np.linalg.lstsq(reduced, rest, rcond=1e-14)[0]
+        return np.r_[head, (target[width:] - self.coupling @ head) * inverse]
+
+
+@dataclass(frozen=True)
+class Derivatives:
+    """The summed loss at a point, and its first two derivatives."""
+
+    loss: float
+    gradient: np.ndarray
+    hessian: Hessian
 
     @classmethod
     def from_terms(cls, terms: np.ndarray, width: int) -> Derivatives:
-        """Take one row of summed block terms per split state, and a last one for all the rest."""
+        """Take one row of summed block terms per split state, and a last one for all the rest.
+
+        Within its own rows, a split state's effect acts exactly like the intercept.
+        """
         gradients = terms[:, 1 : 1 + width]
         hessians = terms[:, 1 + width :].reshape(-1, width, width)
-        gradient = np.concatenate([gradients.sum(axis=0), gradients[:-1, 0]])
-        return cls(terms[:, 0].sum(), gradient, hessians.sum(axis=0), hessians[:-1, 0])
+        return cls(
+            terms[:, 0].sum(),
+            np.r_[gradients.sum(axis=0), gradients[:-1, 0]],
+            Hessian(hessians.sum(axis=0), hessians[:-1, 0], hessians[:-1, 0, 0]),
+        )
 
 
 class NewtonSearch:
-    """Minimises loss + ridge * x**2 / 2 + lasso * |x| with one evaluation per call of `advance`.
+    """Minimises loss + ridge * x**2 / 2 + lasso * |x| by Newton steps within a trust region.
 
     Evaluate the loss at `trial`, pass that to `advance`, and repeat until `done`; `best` is then
     the minimum. Leaving evaluation to the caller lets many searches share a pass over the data.
+    An infinite lasso weight keeps a coordinate where it starts.
     """
 
     def __init__(
-        self, start: np.ndarray, ridge: np.ndarray, lasso: np.ndarray, tolerance: float
+        self, start: np.ndarray, ridge: np.ndarray, lasso: np.ndarray, row_count: int
     ) -> None:
         self.best = self.trial = start
         self.done = False
         self._fixed = np.isinf(lasso)
         self._ridge = ridge
         self._lasso = np.where(self._fixed, 0.0, lasso)
-        self._tolerance = tolerance
-        self._objective = np.inf
-        self._step = self._side = np.zeros_like(start)
-        self._gain = 0.0
+        self._row_count = row_count
+        self._radius = _FIRST_RADIUS
+        self._at_best: Derivatives | None = None
+        self._expected_gain = 0.0
 
     def advance(self, at_trial: Derivatives) -> None:
-        """Step on from the trial if it was an improvement; otherwise try a shorter step."""
-        point = self.trial
-        objective = at_trial.loss + (self._ridge * point**2 / 2 + self._lasso * np.abs(point)).sum()
-        rise = objective - self._objective
-        if rise <= -_SUFFICIENT_DECREASE * self._gain:
-            self.best, self._objective = point, objective
-            self._aim(at_trial)
-        else:
-            shrink = np.clip(np.nan_to_num(self._gain / (2 * (rise + self._gain))), 0.1, 0.5)
-            self._step, self._gain = self._step * shrink, self._gain * shrink
-        self.done = self._gain <= self._tolerance
-        target = self.best + self._step
-        self.trial = np.where((self._lasso > 0) & (target * self._side < 0), 0.0, target)
-
-    def _aim(self, local: Derivatives) -> None:
-        """Find the Newton step, moving a lasso coefficient off 0 only in its downhill direction."""
-        at_kink = (self.best == 0) & (self._lasso > 0)
-        gradient = local.gradient + self._ridge * self.best
-        self._side = np.where(at_kink, -np.sign(gradient), np.sign(self.best))
-        slope = gradient + self._lasso * self._side
-        free = ~self._fixed & ~(at_kink & (np.abs(gradient) <= self._lasso))
+        """Keep the trial if it is an improvement, and choose the next."""
+        point, ridge = self.trial, self._ridge
+        penalised = Derivatives(
+            at_trial.loss + (ridge * point**2 / 2 + self._lasso * np.abs(point)).sum(),
+            at_trial.gradient + ridge * point,
+            at_trial.hessian.plus_diagonal(ridge),
+        )
+        gain = self._at_best.loss - penalised.loss if self._at_best else np.inf
+        length = np.abs(point - self.best).max()
+        if gain > 0.75 * self._expected_gain:
+            self._radius = max(self._radius, 2 * length)
+        elif not gain > 0.25 * self._expected_gain:
+            self._radius = length / 3
+        if gain > 0:
+            self.best, self._at_best = point, penalised
+        self._expected_gain, step = self._most_promising_step()
+        self.trial = self.best + step
+        self.done = self._expected_gain <= LOSS_TOLERANCE * self._row_count
+
+    def _most_promising_step(self) -> tuple[float, np.ndarray]:
+        """Damp the Newton step until it fits the region, which shortens flat directions first."""
+        gradient, hessian = self._at_best.gradient, self._at_best.hessian
+        side = np.where(self.best == 0, -np.sign(gradient), np.sign(self.best))
+        slope = gradient + self._lasso * side
+        movable = ~self._fixed & ((self.best != 0) | (np.abs(gradient) >= self._lasso))
+        options = [(0.0, np.zeros_like(slope))]
+        for damping in _DAMPINGS:
+            damped = hessian.plus_diagonal(np.full_like(slope, damping * self._row_count))
+            step, stopped = self._step_without_sign_change(damped, slope, side, movable)
+            if np.abs(step).max() <= self._radius:
+                options.append((-step @ (slope + hessian.times(step) / 2), step))
+                if not stopped.any():
+                    break
+        return max(options, key=lambda option: option[0])
+
+    def _step_without_sign_change(
+        self, hessian: Hessian, slope: np.ndarray, side: np.ndarray, movable: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Stop lasso coefficients at 0, where their slope changes, and solve again for the rest."""
+        stopped = np.zeros_like(movable)
         while True:
-            self._step = self._newton_step(local, slope, free)
-            uphill = at_kink & (self._step * self._side < 0)
-            if not uphill.any():
-                break
-            free &= ~uphill
-        self._gain = -slope @ self._step
-
-    def _newton_step(self, local: Derivatives, slope: np.ndarray, free: np.ndarray) -> np.ndarray:
-        width = len(local.dense)
-        inverse = free[width:] / (local.coupling[:, 0] + self._ridge[width:])
-        scaled = local.coupling.T * inverse
-        reduced = local.dense + np.diag(self._ridge[:width]) - scaled @ local.coupling
-        target = scaled @ slope[width:] - slope[:width]
-        moving = free[:width]
-        common = np.zeros(width)
-        common[moving] = np.linalg.lstsq(reduced[moving][:, moving], target[moving], rcond=1e-14)[0]
-        return np.concatenate([common, -(slope[width:] + local.coupling @ common) * inverse])
+            to_zero = np.where(stopped, -self.best, 0.0)
+            step = to_zero - hessian.solve(slope + hessian.times(to_zero), movable & ~stopped)
+            crossing = (self._lasso > 0) & ((self.best + step) * side < 0)
+            if not crossing.any():
+                return step, stopped
+            stopped |= crossing

@@ -29,7 +29,7 @@ from panelwright.model.blocks import (
 )
 from panelwright.model.features import NUMERIC_FEATURES
 from panelwright.model.logistic import NO_PENALTY, LogisticModel, Penalty
-from panelwright.model.newton import Derivatives, NewtonSearch
+from panelwright.model.newton import LOSS_TOLERANCE, Derivatives, NewtonSearch
 from panelwright.operators.skew import hot_key_rows, salt, task_count
 from panelwright.panel.labels import LABEL
 from panelwright.sources.literals import literal_table
@@ -41,7 +41,6 @@ MAX_BLOCK_ROWS = 50_000
 MIN_BLOCK_ROWS = 5_000
 MAX_SPLIT_STATES = 10_000
 MAX_PASSES = 100
-LOSS_TOLERANCE = 1e-9
 
 _WIDTH = 1 + len(NUMERIC_FEATURES)
 _TERMS = 1 + _WIDTH + _WIDTH**2
@@ -217,7 +216,7 @@ class TrainingSet:
                 np.where(varies, moments.rows * fit.lasso, np.inf),
                 effect_lasso,
             ],
-            tolerance=LOSS_TOLERANCE * moments.rows,
+            row_count=moments.rows,
         )
 
     def _trial(self, fit: Fit, point: np.ndarray) -> Trial:

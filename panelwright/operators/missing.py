@@ -23,7 +23,7 @@ def blank_nans(df: DataFrame) -> DataFrame:
 
 def complete_rows(df: DataFrame) -> DataFrame:
     """The rows without a missing value. Zero, infinity and empty text are values."""
-    return df.na.drop("any")
+    return df.where(~F.array_contains(F.array(*map(_is_missing, df.schema)), True))
 
 
 def incomplete_rows(df: DataFrame) -> DataFrame:

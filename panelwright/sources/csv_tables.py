@@ -18,27 +18,29 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# With a fixed line end, the parser leaves those inside fields as they are.
+_OWN_DIALECT = _DIALECT | {"lineSep": "\n"}
 
 
 def write_csv(df: DataFrame, path: str) -> Version:
     """Replace the CSV output in a folder. Null and NaN become an empty field, empty text `""`."""
     with VersionedFolder(df.sparkSession, path).new_version() as version:
-        writer = blank_nans(df).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-        writer.csv(version.path, lineSep="\n")
+        writer = blank_nans(df).write.options(**_OWN_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+        writer.csv(version.path)
     return version
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what `write_csv` last wrote to a folder. A header or value that doesn't fit fails."""
-    return spark.read.options(**_DIALECT).csv(
+    return spark.read.options(**_OWN_DIALECT).csv(
         VersionedFolder(spark, path).current_path(),
         schema=schema,
         enforceSchema=False,
         multiLine=True,
-        lineSep="\n",
         mode="FAILFAST",
         # An empty field is null under any marker. One that no text equals keeps `""` as text.
         nullValue=uuid.uuid4().hex,
@@ -55,6 +57,12 @@ def read_csv(spark: SparkSession, path: str, *, infer_types: bool = True) -> Dat
     files = version.path if version else path
     leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
     spans_lines = not spark.read.text(files).where(leaves_quote_open).isEmpty()
-    return spark.read.options(**_DIALECT).csv(
-        files, inferSchema=infer_types, enforceSchema=False, multiLine=spans_lines
-    )
+    reader = spark.read.options(**_DIALECT, multiLine=spans_lines)
+    table = reader.csv(files, inferSchema=infer_types)
+    if len(table.inputFiles()) == 1:
+        return table
+    # Fields are matched by position, so every file's header is checked against the first one's.
+    header = StructType()
+    for place, field in enumerate(table.schema):
+        header.add("" if field.name == f"_c{place}" else field.name, field.dataType)
+    return reader.csv(files, schema=header, enforceSchema=False).toDF(*table.columns)
