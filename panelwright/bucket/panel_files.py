@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,14 +29,15 @@ def checked_records(bucket: Bucket) -> DataFrame:
     A panel file is one whose header names all required columns, in any order and case. The first
     of equal names counts and other columns are ignored. A missing cell is null, not a fault.
     """
-    names = F.transform("header", F.lower)
+    names = F.transform("header", lambda name: F.translate(name, ascii_uppercase, ascii_lowercase))
     places = {
-        f"{name}_at": (F.array_position(names, name) - 1).cast("int") for name in PANEL_FILE_SCHEMA
+        f"{name}_at": (F.array_position("names", name) - 1).cast("int") for name in PANEL_FILE_SCHEMA
     }
     required = [f"{name}_at" for name in PANEL_FILE_SCHEMA if name not in OPTIONAL_COLUMNS]
     # Other files lose their records. A filter would be pushed down and split each text again.
     blocks = (
         bucket.blocks()
+        .withColumn("names", names)
         .withColumns(places)
         .withColumn("records", F.when(F.least(*required) >= 0, F.col("records")))
     )

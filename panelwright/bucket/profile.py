@@ -116,16 +116,20 @@ def column_statistics(bucket: Bucket) -> DataFrame:
     """
 
     def describe(parts: DataFrame, *, bounded: bool) -> DataFrame:
+        # Keys of one bucket start alike, which makes them slow to sort unless a hash comes first.
+        keys = ["column_hash", *FILE_COLUMN]
         counts = (
             _cells(replace(bucket, parts=parts).blocks(by_file=bounded))
             .groupBy(*FILE_COLUMN, "text")
             .agg(F.sum("n").alias("n"))
             .withColumn("number", as_number(F.col("text")))
+            .withColumn("column_hash", F.xxhash64(*FILE_COLUMN))
         )
         return (
-            rank_numbers(counts, keys=FILE_COLUMN, then_by=["text"], bounded=bounded)
-            .groupBy(*FILE_COLUMN)
+            rank_numbers(counts, keys=keys, then_by=["text"], bounded=bounded)
+            .groupBy(*keys)
             .agg(_data_type(), *presence_counts("text"), *text_statistics(), *number_statistics())
+            .drop("column_hash")
         )
 
     part_bytes = F.col("size_bytes") if bucket.root is None else F.col("end") - F.col("start")

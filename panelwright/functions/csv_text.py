@@ -44,7 +44,6 @@ _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
 _INTEGER = r"^ *+[+-]?+[0-9]++ *+\z"
 _NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-_ZERO = r"^[ +-]*+[0.]++(?![1-9])"
 _BOOLEAN = r"(?i)^(?:true|false)\z"
 
 
@@ -89,15 +88,13 @@ def as_integer(cell: Column) -> Column:
 def as_whole_number(cell: Column) -> Column:
     """The bigint that a cell such as `2011`, `2011.0` or `2.011e3` stands for, else null.
 
-    It is judged on the digits, since a double can't tell large whole numbers from their
-    neighbours.
+    A number is whole if rounding leaves its digits as they are. Doubles can't tell, since they
+    confuse large numbers with their neighbours.
     """
-    return (
-        F.when(cell.rlike(_INTEGER), cell.try_cast("bigint"))
-        .when(~cell.rlike(_NUMBER), F.lit(None))
-        .when(cell.rlike(_ZERO), F.lit(0))
-        .when(_has_no_fraction(cell), cell.try_cast("decimal(38,0)").try_cast("bigint"))
-    )
+    digits, rounded = _significant_digits(cell), cell.try_cast("decimal(38,0)")
+    unchanged = digits == _significant_digits(rounded.cast("string"))
+    value = F.when(digits == "", 0).when(unchanged, rounded.try_cast("bigint"))
+    return F.when(cell.rlike(_NUMBER), value)
 
 
 def is_boolean(cell: Column) -> Column:
@@ -105,13 +102,10 @@ def is_boolean(cell: Column) -> Column:
     return cell.rlike(_BOOLEAN)
 
 
-def _has_no_fraction(number: Column) -> Column:
-    """True if the exponent puts the point at or after the last digit that isn't 0."""
-    whole_digits = F.regexp_extract(number, r"^[ +-]*+([0-9]*+)", 1)
-    up_to_last_nonzero = F.regexp_extract(number, r"^[ +-]*+([0-9.]*[1-9])", 1)
-    needed_shift = F.length(F.replace(up_to_last_nonzero, F.lit("."))) - F.length(whole_digits)
-    exponent = F.regexp_extract(number, r"[eE]([+-]?[0-9]+)", 1).try_cast("double")
-    return F.coalesce(exponent, F.lit(0.0)) >= needed_shift
+def _significant_digits(number: Column) -> Column:
+    """The digits before any exponent, without sign, point and outer zeros."""
+    mantissa = F.substring_index(F.substring_index(number, "e", 1), "E", 1)
+    return F.btrim(F.replace(mantissa, F.lit(".")), F.lit(" +-0"))
 
 
 def _unquote(field: Column) -> Column:

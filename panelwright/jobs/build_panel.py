@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from panelwright.operators.schema import require_columns
 from panelwright.panel.assembly import PlaceSeries
 from panelwright.panel.measures import MEASURES, PANEL_YEARS, Measure
 from panelwright.panel.places import place_ids
+from panelwright.sources.actions import run_together
 from panelwright.sources.tables import table_path
 from panelwright.sources.versions import Version
 from panelwright.sources.workspace import checkpoint
@@ -55,7 +57,8 @@ class PanelInputs:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> PanelInputs:
         """Read the tables by their own schemas, so that a missing column is noticed."""
-        return cls(*[spark.read.parquet(table_path(data_dir, name)) for name in _REQUIRED_COLUMNS])
+        paths = [table_path(data_dir, name) for name in _REQUIRED_COLUMNS]
+        return cls(*run_together(spark, *[partial(spark.read.parquet, path) for path in paths]))
 
 
 @dataclass(frozen=True)

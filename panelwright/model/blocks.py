@@ -11,6 +11,7 @@ blocks hold nothing else.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -64,18 +65,39 @@ def effect_penalties(
     )
 
 
+def pack(rows: pa.Table) -> pa.Table:
+    """One block as a single binary cell, which Spark can hand back without converting each row."""
+    encoded = rows["state"].combine_chunks().dictionary_encode()
+    table = rows.drop_columns(["block", "state"]).combine_chunks().append_column("state", encoded)
+    packed = pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, table.schema) as stream:
+        stream.write_table(table)
+    return pa.table({"packed": [packed.getvalue().to_pybytes()]})
+
+
+def for_each(
+    compute: Callable[[Block, list[Trial]], pa.Table],
+    trials: list[Trial],
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Apply one of the methods of `Block` to packed blocks."""
+    for batch in batches:
+        for packed in batch["packed"]:
+            block = Block(pa.ipc.open_stream(packed.as_py()).read_all())
+            yield from compute(block, trials).to_batches()
+
+
 class Block:
     """Rows with the columns `state`, `split_slot`, `fold`, `label` and `features`."""
 
     def __init__(self, table: pa.Table) -> None:
-        encoded = table["state"].combine_chunks().dictionary_encode()
+        encoded = table["state"].combine_chunks()
         self.states = encoded.dictionary
         self.state_of_row = encoded.indices.to_numpy().astype(np.intp)
         self.split_slot = table["split_slot"][0].as_py()
         self.fold = table["fold"].to_numpy()
-        self.label = table["label"].to_numpy()
-        values = table["features"].combine_chunks().flatten().to_numpy()
-        self.features = values.reshape(table.num_rows, -1)
+        self.label = table["label"].to_numpy().astype(float)
+        self.features = np.column_stack([values.to_numpy() for values in table["features"].flatten()])
 
     def derivatives(self, trials: list[Trial]) -> pa.Table:
         """A row per trial, with the loss, the gradient and the Hessian in one list of `terms`."""
@@ -88,14 +110,15 @@ class Block:
         )
 
     def effects(self, trials: list[Trial]) -> pa.Table:
-        """A row per trial and state."""
-        return pa.table(
+        """A row per trial and whole state. The effects of split states are in the trials."""
+        table = pa.table(
             {
                 "trial": np.repeat(np.arange(len(trials)), len(self.states)),
                 "state": pa.chunked_array([self.states] * len(trials)),
                 "effect": np.concatenate([self._solve(trial).effects for trial in trials]),
             }
         )
+        return table if self.split_slot == NOT_SPLIT else table.slice(0, 0)
 
     def held_out_scores(self, trials: list[Trial]) -> pa.Table:
         """A row per trial and row of its held-out fold. The score is the margin less the intercept."""

@@ -94,19 +94,18 @@ class Experiment:
 
     def rank(self, grid: Sequence[Penalty] = DEFAULT_GRID) -> list[Candidate]:
         """Cross-validate each penalty within the train rows."""
-        with TrainingSet(self.train, self.split.folds) as training:
-            return cross_validate(training, grid)
+        return cross_validate(TrainingSet(self.train, self.split.folds), grid)
 
     def search(self, grid: Sequence[Penalty] = DEFAULT_GRID) -> Search:
         """Cross-validate each penalty, and refit the winner and the untuned model."""
         penalties = [*grid, NO_PENALTY]
         subsets = [*range(self.split.folds), None]
-        with TrainingSet(self.train, self.split.folds) as training:
-            # Refitting every candidate alongside its folds saves the winner's own passes.
-            training.solve([Fit.of(penalty, fold) for penalty in penalties for fold in subsets])
-            *candidates, untuned = cross_validate(training, penalties)
-            best = best_candidate(candidates)
-            models = training.models([best.penalty, NO_PENALTY])
+        training = TrainingSet(self.train, self.split.folds)
+        # Refitting every candidate alongside its folds saves the winner's own passes.
+        training.solve([Fit.of(penalty, fold) for penalty in penalties for fold in subsets])
+        *candidates, untuned = cross_validate(training, penalties)
+        best = best_candidate(candidates)
+        models = training.models([best.penalty, NO_PENALTY])
         return Search(candidates, best, models[best.penalty], untuned, models[NO_PENALTY])
 
     def split_aucs(self, *models: LogisticModel) -> list[dict[str, float | None]]:

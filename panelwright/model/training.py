@@ -1,10 +1,10 @@
 """Fitting logistic regressions with one indicator per state, many at a time.
 
 MLlib keeps a dense vector with a slot per state in every task and makes up to a hundred passes per
-fit, some thousands for a cross-validated search. Here the rows are shuffled by state once. Tasks
+fit, so a cross-validated search makes hundreds. Here the rows are shuffled by state once. Tasks
 solve their own states' effects, Spark sums what remains, and Newton's method settles the common
-coefficients of all candidates and folds together in under ten passes, with no further shuffle of
-rows. The objective is MLlib's.
+coefficients of all candidates and folds together, typically in five passes that shuffle no rows.
+The objective is MLlib's.
 """
 
 from __future__ import annotations
@@ -13,20 +13,15 @@ import logging
 import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from panelwright.model.blocks import (
-    LEAST_RIDGE,
-    NO_FOLD,
-    NOT_SPLIT,
-    Block,
-    Trial,
-    effect_penalties,
-)
+from panelwright.model import blocks
+from panelwright.model.blocks import LEAST_RIDGE, NO_FOLD, NOT_SPLIT, Block, Trial
 from panelwright.model.features import NUMERIC_FEATURES
 from panelwright.model.logistic import NO_PENALTY, LogisticModel, Penalty
 from panelwright.model.newton import LOSS_TOLERANCE, Derivatives, NewtonSearch
@@ -37,8 +32,8 @@ from panelwright.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
-MAX_BLOCK_ROWS = 50_000
 MIN_BLOCK_ROWS = 5_000
+MAX_BLOCK_ROWS = 50_000
 MAX_SPLIT_STATES = 10_000
 MAX_PASSES = 100
 
@@ -62,15 +57,13 @@ class Fit:
 
 def fit_logistic(rows: DataFrame, penalty: Penalty = NO_PENALTY) -> LogisticModel:
     """Fit one model on labelled rows that have all features."""
-    with TrainingSet(rows) as training:
-        return training.models([penalty])[penalty]
+    return TrainingSet(rows).models([penalty])[penalty]
 
 
 class TrainingSet:
-    """Labelled rows, cached in blocks by state for as long as the `with` statement lasts.
+    """Labelled rows, packed by state into blocks that are checkpointed and so outlive executors.
 
-    With `folds`, the rows need a `fold` from 0 to `folds - 1`. The cache keeps its lineage, so
-    blocks lost with an executor are rebuilt.
+    With `folds`, the rows need a `fold` from 0 to `folds - 1`.
     """
 
     def __init__(self, rows: DataFrame, folds: int = 0) -> None:
@@ -80,22 +73,14 @@ class TrainingSet:
         subsets = {None: F.lit(True)} | {fold: F.col("fold") != fold for fold in range(folds)}
         moments = rows.agg(*map(_moments, subsets.values())).first()
         self._moments = dict(zip(subsets, moments, strict=True))
-        split_states = self._largest_states(rows, subsets.values())
-        self._split_names = [state.state for state in split_states]
+        self._split_states = _largest_states(rows, self._moments[None].rows, subsets.values())
         self._split_counts = {
-            fold: np.array([state.counts[place] for state in split_states]).reshape(-1, 2)
+            fold: np.array([state.counts[place] for state in self._split_states]).reshape(-1, 2)
             for place, fold in enumerate(subsets)
         }
-        self._blocks = self._into_blocks(rows, split_states)
+        self._blocks = checkpoint(_into_blocks(rows, self._moments[None].rows, self._split_states))
         self._solved: dict[Fit, Trial] = {}
 
-    def __enter__(self) -> TrainingSet:
-        self._blocks.persist()
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
-
     def solve(self, fits: Sequence[Fit]) -> list[Trial]:
         """The optimum of each fit. Those not solved before share their passes over the blocks."""
         searches = {fit: self._new_search(fit) for fit in fits if fit not in self._solved}
@@ -114,18 +99,18 @@ class TrainingSet:
         return [self._solved[fit] for fit in fits]
 
     def models(self, penalties: Sequence[Penalty]) -> dict[Penalty, LogisticModel]:
-        """Fit each penalty on all rows. The models stay usable after the `with` statement."""
+        """Fit each penalty on all rows."""
         penalties = list(dict.fromkeys(penalties))
         trials = self.solve([Fit.of(penalty) for penalty in penalties])
         schema = "trial bigint, state string, effect double"
-        whole = self._blocks.where(F.col("split_slot") == NOT_SPLIT)
-        split = [
-            (number, state, effect)
+        of_split_states = [
+            (number, split.state, effect)
             for number, trial in enumerate(trials)
-            for state, effect in zip(self._split_names, trial.split_effects.tolist(), strict=True)
+            for split, effect in zip(self._split_states, trial.split_effects, strict=True)
         ]
-        effects = _per_block(whole, Block.effects, trials, schema)
-        effects = checkpoint(effects.unionByName(literal_table(self._spark, split, schema)))
+        effects = checkpoint(self._per_block(Block.effects, trials, schema)).unionByName(
+            literal_table(self._spark, of_split_states, schema)
+        )
         models = {}
         for number, (penalty, trial) in enumerate(zip(penalties, trials, strict=True)):
             slopes = trial.common[1:] * trial.scale
@@ -140,121 +125,58 @@ class TrainingSet:
     def held_out_scores(self, fits: Sequence[Fit]) -> DataFrame:
         """`label` and `score` of the rows that each fit left out; `trial` is the fit's place."""
         schema = "trial bigint, label double, score double"
-        return _per_block(self._blocks, Block.held_out_scores, self.solve(fits), schema)
-
-    def _largest_states(self, rows: DataFrame, subsets: Iterable[Column]) -> list[Row]:
-        """The states to split, with their rows and positives in each subset.
-
-        Any state beyond the limit holds under 1 / `MAX_SPLIT_STATES` of the rows. It is solved
-        whole in its block, just as exactly.
-        """
-        limit = hot_key_rows(self._spark)
-        if self._moments[None].rows <= limit:
-            return []
-        counts = [F.array(F.count_if(s), F.count_if(s & (F.col(LABEL) == 1.0))) for s in subsets]
-        return (
-            rows.groupBy("state")
-            .agg(F.count("*").alias("rows"), F.array(*counts).alias("counts"))
-            .where(F.col("rows") > limit)
-            .orderBy(F.desc("rows"), "state")
-            .take(MAX_SPLIT_STATES)
-        )
-
-    def _into_blocks(self, rows: DataFrame, split_states: Sequence[Row]) -> DataFrame:
-        """Hash whole states into the first blocks, and deal each split state over its own."""
-        row_count, tasks = self._moments[None].rows, task_count(self._spark)
-        block_rows = min(max(row_count / tasks, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
-        block_rows = min(block_rows, hot_key_rows(self._spark))
-        whole_rows = row_count - sum(state.rows for state in split_states)
-        block_count = max(math.ceil(whole_rows / block_rows), 1)
-        block = F.pmod(F.xxhash64("state"), F.lit(block_count)).cast("int")
-        placed = rows.withColumns({"split_slot": F.lit(NOT_SPLIT), "first": block, "piece": F.lit(0)})
-        if split_states:
-            layout = []
-            for slot, state in enumerate(split_states):
-                pieces = math.ceil(state.rows / block_rows)
-                layout.append((state.state, slot, block_count, pieces))
-                block_count += pieces
-            schema = "state string, split_slot int, first int, pieces int"
-            placed = rows.join(
-                F.broadcast(literal_table(self._spark, layout, schema)), "state", "left"
-            ).withColumns(
-                {
-                    "split_slot": F.coalesce("split_slot", F.lit(NOT_SPLIT)),
-                    "first": F.coalesce("first", block),
-                    "piece": F.zeroifnull(salt(rows, F.col("pieces"))),
-                }
-            )
-        return (
-            placed.select(
-                (F.col("first") + F.col("piece")).alias("block"),
-                "split_slot",
-                "state",
-                "fold",
-                F.col(LABEL).alias("label"),
-                F.array(*[F.col(name).cast("double") for name in NUMERIC_FEATURES]).alias("features"),
-            )
-            .repartitionById(min(block_count, tasks), "block")
-            .sortWithinPartitions("block")
-        )
+        return self._per_block(Block.held_out_scores, self.solve(fits), schema)
 
     def _new_search(self, fit: Fit) -> NewtonSearch:
         moments = self._moments[fit.held_out_fold]
         sizes, positives = self._split_counts[fit.held_out_fold].T
-        effect_ridge, effect_lasso = effect_penalties(sizes, moments.rows, fit.ridge, fit.lasso)
         intercept = _log_odds(moments.positives, moments.rows)
         # Unpenalised indicators make the intercept redundant. It then stays at the base rate,
         # which is what a state without training rows should get.
         redundant = fit.ridge == fit.lasso == 0 and moments.several_states
-        effects = _log_odds(positives, sizes) - intercept if redundant else np.zeros(len(sizes))
+        effects = np.where(redundant & (sizes > 0), _log_odds(positives, sizes) - intercept, 0.0)
+        ridge, lasso = blocks.effect_penalties(sizes, moments.rows, fit.ridge, fit.lasso)
         varies = np.array(moments.scale) > 0
+        slope_ridge = np.full(len(varies), max(moments.rows * fit.ridge, LEAST_RIDGE))
+        slope_lasso = np.where(varies, moments.rows * fit.lasso, np.inf)
         return NewtonSearch(
-            start=np.r_[intercept, np.zeros(len(varies)), np.where(sizes > 0, effects, 0.0)],
-            ridge=np.r_[0.0, np.full(len(varies), max(moments.rows * fit.ridge, LEAST_RIDGE)), effect_ridge],
-            lasso=np.r_[
-                np.inf if redundant else 0.0,
-                np.where(varies, moments.rows * fit.lasso, np.inf),
-                effect_lasso,
-            ],
+            start=np.r_[intercept, np.zeros(len(varies)), effects],
+            ridge=np.r_[0.0, slope_ridge, ridge],
+            lasso=np.r_[np.inf if redundant else 0.0, slope_lasso, lasso],
             row_count=moments.rows,
         )
 
     def _trial(self, fit: Fit, point: np.ndarray) -> Trial:
         moments = self._moments[fit.held_out_fold]
         return Trial(
-            fit.held_out_fold,
-            moments.rows,
-            fit.ridge,
-            fit.lasso,
-            np.array(moments.centre),
-            np.array(moments.scale),
-            point[:_WIDTH],
-            point[_WIDTH:],
+            held_out_fold=fit.held_out_fold,
+            row_count=moments.rows,
+            ridge=fit.ridge,
+            lasso=fit.lasso,
+            centre=np.array(moments.centre),
+            scale=np.array(moments.scale),
+            common=point[:_WIDTH],
+            split_effects=point[_WIDTH:],
         )
 
     def _sum_terms(self, trials: list[Trial]) -> np.ndarray:
         """One pass. The result is indexed by trial, split state (whole states last) and term."""
         schema = "trial bigint, split_slot bigint, terms array<double>"
         sums = (
-            _per_block(self._blocks, Block.derivatives, trials, schema)
-            .select("trial", "split_slot", F.posexplode("terms").alias("term", "value"))
-            .groupBy("trial", "split_slot", "term")
-            .agg(F.sum("value"))
+            self._per_block(Block.derivatives, trials, schema)
+            .groupBy("trial", "split_slot")
+            .agg(*[F.expr(f"sum(terms[{place}])") for place in range(_TERMS)])
             .toArrow()
         )
-        *index, values = (column.to_numpy() for column in sums.columns)
-        terms = np.zeros((len(trials), len(self._split_counts[None]) + 1, _TERMS))
-        terms[tuple(index)] = values
+        trial, split_slot, *values = (column.to_numpy() for column in sums.columns)
+        terms = np.zeros((len(trials), len(self._split_states) + 1, _TERMS))
+        terms[trial, split_slot] = np.column_stack(values)
         return terms
 
-
-def _per_block(
-    blocks: DataFrame,
-    compute: Callable[[Block, list[Trial]], pa.Table],
-    trials: list[Trial],
-    schema: str,
-) -> DataFrame:
-    return blocks.groupBy("block").applyInArrow(lambda table: compute(Block(table), trials), schema)
+    def _per_block(
+        self, compute: Callable[[Block, list[Trial]], pa.Table], trials: list[Trial], schema: str
+    ) -> DataFrame:
+        return self._blocks.mapInArrow(partial(blocks.for_each, compute, trials), schema)
 
 
 def _moments(fitted: Column) -> Column:
@@ -274,6 +196,57 @@ def _moments(fitted: Column) -> Column:
     )
 
 
+def _largest_states(rows: DataFrame, row_count: int, subsets: Iterable[Column]) -> list[Row]:
+    """The states to split, with their rows and positives in each subset.
+
+    A state that isn't among the `MAX_SPLIT_STATES` largest holds under a ten-thousandth of the
+    rows. It is solved whole in its block, just as exactly.
+    """
+    limit = hot_key_rows(rows.sparkSession)
+    if row_count <= limit:
+        return []
+    counts = [F.array(F.count_if(s), F.count_if(s & (F.col(LABEL) == 1.0))) for s in subsets]
+    return (
+        rows.groupBy("state")
+        .agg(F.count("*").alias("rows"), F.array(*counts).alias("counts"))
+        .where(F.col("rows") > limit)
+        .orderBy(F.desc("rows"), "state")
+        .take(MAX_SPLIT_STATES)
+    )
+
+
+def _into_blocks(rows: DataFrame, row_count: int, split_states: Sequence[Row]) -> DataFrame:
+    """Hash whole states into the first blocks, and deal each split state over blocks of its own."""
+    spark, tasks = rows.sparkSession, task_count(rows.sparkSession)
+    block_rows = min(max(row_count // tasks + 1, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS, hot_key_rows(spark))
+    whole_rows = row_count - sum(state.rows for state in split_states)
+    block_count = max(math.ceil(whole_rows / block_rows), 1)
+    block, split_slot = F.pmod(F.xxhash64("state"), F.lit(block_count)), F.lit(NOT_SPLIT)
+    if split_states:
+        layout = []
+        for slot, state in enumerate(split_states):
+            pieces = math.ceil(state.rows / block_rows)
+            layout.append((state.state, slot, block_count, pieces))
+            block_count += pieces
+        block = F.coalesce(F.col("_first_block") + salt(rows, F.col("_pieces")), block)
+        split_slot = F.coalesce("_slot", split_slot)
+        schema = "state string, _slot int, _first_block int, _pieces int"
+        rows = rows.join(F.broadcast(literal_table(spark, layout, schema)), "state", "left")
+    return (
+        rows.select(
+            block.cast("int").alias("block"),
+            split_slot.alias("split_slot"),
+            "state",
+            F.col("fold").cast("smallint"),
+            F.col(LABEL).cast("tinyint").alias("label"),
+            F.struct(*[F.col(name).cast("double") for name in NUMERIC_FEATURES]).alias("features"),
+        )
+        .repartitionById(min(block_count, tasks), "block")
+        .groupBy("block")
+        .applyInArrow(blocks.pack, "packed binary")
+    )
+
+
 def _log_odds(positives: np.ndarray | int, rows: np.ndarray | int) -> np.ndarray:
     """The log odds of a share, kept finite where all labels are equal."""
     guard = LOSS_TOLERANCE / 10 * np.maximum(rows, 1)

@@ -45,9 +45,10 @@ def averages(rated: DataFrame, by: Sequence[str] = ("year",)) -> DataFrame:
 
 def label_against(rated: DataFrame, levels: DataFrame, by: Sequence[str] = ("year",)) -> DataFrame:
     """Add the group's average and the label. Rows of a group without a level are left out."""
-    joined = balanced_join(rated, levels.select(*by, AVERAGE), by)
-    label = flag_above(F.col(RATE), F.col(AVERAGE))
-    return joined.select(*map(named, rated.columns), AVERAGE, label.alias(LABEL))
+    rows = rated.drop(AVERAGE, LABEL)
+    label = flag_above(F.col(RATE), F.col(AVERAGE)).alias(LABEL)
+    joined = balanced_join(rows, levels.select(*by, AVERAGE), by)
+    return joined.select(*map(named, rows.columns), AVERAGE, label)
 
 
 def label_panel(panel: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def winning_entries(entries: DataFrame) -> DataFrame:
     """One entry per state and year. `in_start` remembers whether the starting panel had one."""
     winner = F.max_by(F.struct(*FIGURES, "received_at", "source_id"), _precedence())
     return (
-        entries.groupBy(*KEY)
+        entries.groupBy("state", "year")
         .agg(winner.alias("winner"), F.bool_or("in_start").alias("in_start"))
         .select(*KEY, "winner.*", "in_start")
     )

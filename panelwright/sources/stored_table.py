@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from panelwright.operators.skew import balanced_join, estimated_bytes
 from panelwright.sources.literals import literal_table
@@ -18,6 +19,7 @@ class StoredTable:
 
     `combine` reduces rows to one per key and is applied across the parts on reading. Its result
     must not depend on how the rows were batched. Without it, the table simply holds all rows.
+    Beyond `max_parts`, recent parts are folded into one; None leaves every part as written.
     """
 
     def __init__(
@@ -25,9 +27,9 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         *,
-        max_parts: int = MAX_PARTS,
+        max_parts: int | None = MAX_PARTS,
     ) -> None:
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
@@ -41,7 +43,7 @@ class StoredTable:
         rows = self._scan(parts)
         if matching is not None:
             rows = balanced_join(rows, matching, matching.columns, "left_semi")
-        return self._combine(rows) if self._combine and len(parts) > 1 else rows
+        return self._combine(rows) if len(parts) > 1 else rows
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -60,22 +62,20 @@ class StoredTable:
         if batch_id is not None and self.has_batch(batch_id):
             return
         self._write(rows, **({} if batch_id is None else {"batch": batch_id}))
-        if self._combine:
-            self._compact()
+        if self._max_parts and len(parts := self._parts()) > self._max_parts:
+            self._fold(parts)
 
-    def _compact(self) -> None:
-        """Fold many parts into one. The oldest joins in only once the others outweigh it."""
-        parts = self._parts()
-        if len(parts) <= self._max_parts:
-            return
-        oldest, later = parts[:1], parts[1:]
-        outweighed = estimated_bytes(self._scan(later)) >= estimated_bytes(self._scan(oldest))
-        folded = parts if outweighed else later
-        self._write(self._combine(self._scan(folded)), since=folded[0].number)
+    def _fold(self, parts: Sequence[Version]) -> None:
+        """Start at the oldest part that the later ones outweigh, so large ones rarely move."""
+        sizes = [estimated_bytes(self._scan([part])) for part in parts]
+        outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        folded = parts[next(outweighed, -2) :]
+        since = folded[0].tags.get("since", folded[0].number)
+        self._write(self._combine(self._scan(folded)), **{**folded[-1].tags, "since": since})
 
     def _write(self, rows: DataFrame, **tags: int) -> None:
         with self._folder.new_version(**tags) as version:
-            rows.to(self._scan([]).schema).write.parquet(version.path)
+            rows.to(StructType.fromDDL(self._schema)).write.parquet(version.path)
 
     def _parts(self) -> list[Version]:
         """The finished versions that no later one has folded in, oldest first."""

@@ -30,9 +30,9 @@ class FeedJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    @abstractmethod
     def changes(self, feed: DataFrame) -> DataFrame:
-        """The streaming part of the job: from the feed to the rows that each batch changes."""
+        """The streaming part of the job: from the feed to the rows that each batch has to store."""
+        return feed
 
     @abstractmethod
     def store(self, changed: DataFrame, batch_id: int) -> None:
@@ -50,7 +50,7 @@ class FeedJob(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
-            .foreachBatch(self._on_batch)
+            .foreachBatch(self.store)
         )
         with _defaults(feed.sparkSession, _STATE_SETTINGS):
             return writer.start()
@@ -60,13 +60,18 @@ class FeedJob(ABC):
         self.start(feed).awaitTermination()
         return self.result()
 
-    def _on_batch(self, changed: DataFrame, batch_id: int) -> None:
-        # Counting advances the state even if `store` skips the batch, and gives joins its size.
-        changed.persist().count()
-        try:
-            self.store(changed, batch_id)
-        finally:
-            changed.unpersist()
+
+@contextmanager
+def computed_once(batch: DataFrame) -> Iterator[None]:
+    """Compute a batch now and cache it for several uses, which also gives joins its size.
+
+    Streaming state advances only when its batch is computed, even if the tables then skip it.
+    """
+    batch.persist().count()
+    try:
+        yield
+    finally:
+        batch.unpersist()
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:

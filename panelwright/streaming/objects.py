@@ -22,9 +22,6 @@ class FileProfiler(FeedJob):
         super().__init__(spark, folder)
         self._profiles = StoredTable(spark, f"{folder}/profiles", _PROFILE_SCHEMA)
 
-    def changes(self, feed: DataFrame) -> DataFrame:
-        return feed
-
     def store(self, changed: DataFrame, batch_id: int) -> None:
         self._profiles.append(file_summaries(Bucket.from_table(changed)), batch_id)
 

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.functions.dates import utc_day
 from panelwright.functions.numbers import is_finite
+from panelwright.operators.reshape import stack
 from panelwright.panel.measures import MEASURES, PANEL_YEARS, Measure
 from panelwright.panel.series import POINT, yearly_measures
 from panelwright.sources.stored_table import StoredTable
-from panelwright.streaming.feed import FeedJob, first_deliveries
+from panelwright.streaming.feed import FeedJob
 
 
 class PanelAssembly(FeedJob):
@@ -40,6 +41,9 @@ class PanelAssembly(FeedJob):
         return yearly_measures(feed, self._measures, self._years)
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
+        if self._rows.has_batch(batch_id):
+            # The state of a repeated batch advances only if the batch is computed.
+            changed.count()
         self._rows.append(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def result(self) -> DataFrame:
@@ -52,27 +56,48 @@ class PanelAssembly(FeedJob):
 
 
 class FetchMonitor(FeedJob):
-    """Counts delivered, distinct and missing observations per UTC day of fetch and variable."""
+    """Counts delivered, distinct and missing observations per UTC day of fetch and variable.
 
+    To recognise a repeat however late it comes, every fetch has to be remembered. That is as large
+    as the feed, so it is kept in Parquet instead of streaming state, and a batch reads only the
+    span of fetch times that it covers.
+    """
+
+    _FETCH = (*POINT, "fetched_at")
     _COUNTS = ("delivered_rows", "distinct_rows", "missing_rows")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = "day date, variable string, " + ", ".join(f"{c} bigint" for c in self._COUNTS)
-        self._counts = StoredTable(spark, f"{folder}/counts", schema, self._summed)
-
-    def changes(self, feed: DataFrame) -> DataFrame:
-        def counted(rows: DataFrame, *amounts: Column) -> DataFrame:
-            counts = [a.cast("bigint").alias(c) for a, c in zip(amounts, self._COUNTS, strict=True)]
-            return rows.select(utc_day("fetched_at").alias("day"), "variable", *counts)
-
-        fetches = feed.select(*POINT, "fetched_at", (~is_finite("value")).alias("missing"))
-        delivered = counted(fetches, F.lit(1), F.lit(0), F.lit(0))
-        distinct = counted(first_deliveries(fetches), F.lit(0), F.lit(1), F.col("missing"))
-        return delivered.unionByName(distinct)
+        counts = "day date, variable string, " + ", ".join(f"{c} bigint" for c in self._COUNTS)
+        fetches = (
+            "place_id string, variable string, date string, fetched_at timestamp, "
+            "copies bigint, missing boolean, batch_id bigint"
+        )
+        self._counts = StoredTable(spark, f"{folder}/counts", counts, self._summed)
+        self._fetches = StoredTable(spark, f"{folder}/fetches", fetches)
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
-        self._counts.merge(changed, batch_id)
+        distinct = changed.groupBy(*self._FETCH).agg(
+            F.count("*").alias("copies"),
+            F.bool_or(~is_finite("value")).alias("missing"),
+            F.lit(batch_id).alias("batch_id"),
+        )
+        self._fetches.append(distinct, batch_id)
+        fetches = self._fetches.read()
+        arrived = fetches.where(F.col("batch_id") == batch_id)
+        span = arrived.agg(F.min("fetched_at"), F.max("fetched_at")).toArrow().to_pylist()[0]
+        earlier = fetches.where(
+            (F.col("batch_id") < batch_id) & F.col("fetched_at").between(*span.values())
+        )
+        new = arrived.join(earlier, list(self._FETCH), "left_anti")
+        group = [utc_day("fetched_at").alias("day"), "variable"]
+        counts = [
+            arrived.groupBy(*group).agg(F.sum("copies").alias("delivered_rows")),
+            new.groupBy(*group).agg(
+                F.count("*").alias("distinct_rows"), F.count_if("missing").alias("missing_rows")
+            ),
+        ]
+        self._counts.merge(stack(counts).na.fill(0), batch_id)
 
     def result(self) -> DataFrame:
         return self._counts.read()

@@ -29,7 +29,7 @@ from panelwright.panel.updates import (
 )
 from panelwright.sources.actions import run_together
 from panelwright.sources.stored_table import StoredTable
-from panelwright.streaming.feed import FeedJob, first_deliveries
+from panelwright.streaming.feed import FeedJob, computed_once, first_deliveries
 
 
 class YearBaseline(FeedJob):
@@ -55,12 +55,13 @@ class YearBaseline(FeedJob):
         return update_entries(feed).where(has_key())
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
-        before = self._rows.read(matching=changed.select(*KEY).distinct())
-        after = winning_entries(before.unionByName(changed))
-        # The sums go first: they are worked out from the rows as they were before this batch.
-        difference = stack([self._contributions(after, 1), self._contributions(before, -1)])
-        self._sums.merge(difference, batch_id)
-        self._rows.merge(changed, batch_id)
+        with computed_once(changed):
+            before = self._rows.read(matching=changed.select(*KEY).distinct())
+            after = winning_entries(before.unionByName(changed))
+            difference = stack([self._contributions(after, 1), self._contributions(before, -1)])
+            # The sums go first: they are worked out from the rows as they were before this batch.
+            self._sums.merge(difference, batch_id)
+            self._rows.merge(changed, batch_id)
 
     def result(self) -> DataFrame:
         mean = F.try_divide(F.col("rate_sum").cast("double"), "rate_count")
@@ -90,7 +91,7 @@ class UpdateLabeller(FeedJob):
         rated = f"update_id bigint, year int, state string, {RATE} bigint"
         labelled = f"{rated}, {AVERAGE} double, {LABEL} double"
         self._averages = StoredTable(spark, f"{folder}/averages", f"year int, {AVERAGE} double")
-        self._labelled = StoredTable(spark, f"{folder}/labelled", labelled)
+        self._labelled = StoredTable(spark, f"{folder}/labelled", labelled, max_parts=None)
         self._set_aside = StoredTable(spark, f"{folder}/set_aside", rated)
         if not self._averages.exists():
             self._averages.append(averages(rated_rows(panel)))
@@ -99,13 +100,14 @@ class UpdateLabeller(FeedJob):
         return first_deliveries(feed.select("update_id", "year", "state", crime_rate().alias(RATE)))
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
-        published = self._averages.read()
-        unknown_year = balanced_join(changed, published, "year", "left_anti")
-        run_together(
-            self.spark,
-            lambda: self._labelled.append(label_against(changed, published), batch_id),
-            lambda: self._set_aside.append(unknown_year, batch_id),
-        )
+        with computed_once(changed):
+            published = self._averages.read()
+            unknown_year = balanced_join(changed, published, "year", "left_anti")
+            run_together(
+                self.spark,
+                lambda: self._labelled.append(label_against(changed, published), batch_id),
+                lambda: self._set_aside.append(unknown_year, batch_id),
+            )
 
     def result(self) -> DataFrame:
         return self._labelled.read()
@@ -125,7 +127,7 @@ class UpdateScorer(FeedJob):
             "update_id bigint, received_at timestamp, year int, state string, status string, "
             "probability double, prediction double"
         )
-        self._scores = StoredTable(spark, f"{folder}/scores", schema)
+        self._scores = StoredTable(spark, f"{folder}/scores", schema, max_parts=None)
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return first_deliveries(
@@ -133,7 +135,8 @@ class UpdateScorer(FeedJob):
         )
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
-        self._scores.append(self._model.score_known_states(changed), batch_id)
+        with computed_once(changed):
+            self._scores.append(self._model.score_known_states(changed), batch_id)
 
     def scores(self) -> DataFrame:
         """Every update so far, with its status and any score."""

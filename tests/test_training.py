@@ -71,8 +71,7 @@ def either_route(request):
 
 
 def assert_all_optimal(spark, rows, caplog):
-    with TrainingSet(spark.createDataFrame(rows, SCHEMA)) as training:
-        models = training.models(PENALTIES)
+    models = TrainingSet(spark.createDataFrame(rows, SCHEMA)).models(PENALTIES)
     assert "not converged" not in caplog.text
     for penalty, model in models.items():
         problem = DenseProblem(rows, penalty)
@@ -119,8 +118,7 @@ def test_search_agrees_with_that_of_mllib(spark):
     grid = [Penalty(0.2, 0.0), Penalty(1.0, 1.0)]
     rows = spark.createDataFrame(ROWS, SCHEMA)
     theirs = mllib.cross_validator(grid).fit(mllib.fit_feature_pipeline(rows).transform(rows))
-    with TrainingSet(rows, folds=3) as training:
-        ours = [candidate.mean_auc for candidate in cross_validate(training, grid)]
+    ours = [candidate.mean_auc for candidate in cross_validate(TrainingSet(rows, folds=3), grid)]
     assert ours == pytest.approx(theirs.avgMetrics, abs=2e-4)
 
 
@@ -131,8 +129,8 @@ def test_mllib_route_refuses_too_many_states(spark):
 
 def test_each_fold_is_scored_by_a_fit_on_the_others(spark, either_route):
     rows = ROWS.assign(highercrime=ROWS.highercrime.where(ROWS.fold < 2, 0.0))
-    with TrainingSet(spark.createDataFrame(rows, SCHEMA), folds=3) as training:
-        (candidate,) = cross_validate(training, [FULL_RIDGE])
+    training = TrainingSet(spark.createDataFrame(rows, SCHEMA), folds=3)
+    (candidate,) = cross_validate(training, [FULL_RIDGE])
     expected = []
     for fold in range(3):
         held, problem = rows[rows.fold == fold], DenseProblem(rows[rows.fold != fold], FULL_RIDGE)
@@ -152,10 +150,12 @@ def test_a_saved_model_scores_like_the_original(spark, tmp_path):
     assert_same(loaded.parameters(FeatureEncoding.of(loaded.effects)), model.parameters(encoding))
 
 
-def test_the_cache_is_released(spark):
+def test_the_whole_default_search_takes_few_passes_and_leaves_no_cache(spark, caplog):
     cached = spark.sparkContext._jsc.getPersistentRDDs
     before = set(cached())
-    fit_logistic(spark.createDataFrame(ROWS[:50], SCHEMA), FULL_RIDGE)
+    with caplog.at_level("DEBUG", logger="panelwright.model.training"):
+        cross_validate(TrainingSet(spark.createDataFrame(ROWS, SCHEMA), folds=3), DEFAULT_GRID)
+    assert 0 < caplog.text.count("still moving") < 10
     assert set(cached()) <= before
 
 
