@@ -11,7 +11,7 @@ from panelwright.bucket.files import Bucket, data_rows
 from panelwright.functions.csv_text import as_number, as_whole_number, present
 from panelwright.functions.numbers import finite
 
-PANEL_FILE_SCHEMA = {
+PANEL_TYPES = {
     "year": "int",
     "state": "string",
     "population": "bigint",
@@ -29,52 +29,53 @@ def checked_records(bucket: Bucket) -> DataFrame:
     A panel file is one whose header names all required columns, in any order and case. The first
     of equal names counts and other columns are ignored. A missing cell is null, not a fault.
     """
-    names = F.transform("header", lambda name: F.translate(name, ascii_uppercase, ascii_lowercase))
-    places = {
-        f"{name}_at": (F.array_position("names", name) - 1).cast("int") for name in PANEL_FILE_SCHEMA
-    }
-    required = [f"{name}_at" for name in PANEL_FILE_SCHEMA if name not in OPTIONAL_COLUMNS]
-    # Other files lose their records. A filter would be pushed down and split each text again.
-    blocks = (
-        bucket.blocks()
-        .withColumn("names", names)
-        .withColumns(places)
-        .withColumn("records", F.when(F.least(*required) >= 0, F.col("records")))
-    )
-    cells = data_rows(blocks).select(
-        "object_key",
-        "row_index",
-        F.size("fields").alias("field_count"),
-        (F.size("fields") == F.size("header")).alias("fits_header"),
-        *[present(F.get("fields", f"{name}_at")).alias(f"{name}_cell") for name in PANEL_FILE_SCHEMA],
-    )
-    typed = cells.withColumns(
-        {name: _typed(F.col(f"{name}_cell"), kind) for name, kind in PANEL_FILE_SCHEMA.items()}
-    )
+    values = [_typed(F.col(f"{name}_cell"), kind).alias(name) for name, kind in PANEL_TYPES.items()]
     failures = [
         F.when(F.col(f"{name}_cell").isNotNull() & F.col(name).isNull(), name)
-        for name, kind in PANEL_FILE_SCHEMA.items()
+        for name, kind in PANEL_TYPES.items()
         if kind != "string"
     ]
-    reason = F.when(~F.col("fits_header"), "field_count").when(F.isnotnull("bad_column"), "bad_number")
-    return typed.withColumn("bad_column", F.when(F.col("fits_header"), F.coalesce(*failures))).select(
-        "object_key",
-        "row_index",
-        "field_count",
-        reason.alias("reason"),
-        "bad_column",
-        *PANEL_FILE_SCHEMA,
+    fits_header = F.col("fits_header")
+    reason = F.when(~fits_header, "field_count").when(F.isnotnull("bad_column"), "bad_number")
+    # The values come from a generator, so that a filter on `reason` can't have them parsed again.
+    return (
+        _panel_cells(bucket)
+        .select("*", F.inline(F.array(F.struct(*values))))
+        .withColumn("bad_column", F.when(fits_header, F.coalesce(*failures)))
+        .withColumn("reason", reason)
+        .select("object_key", "row_index", "field_count", "reason", "bad_column", *PANEL_TYPES)
     )
 
 
 def accepted(records: DataFrame) -> DataFrame:
     """The panel rows among checked records."""
-    return records.where(F.col("reason").isNull()).select("object_key", *PANEL_FILE_SCHEMA)
+    return records.where(F.col("reason").isNull()).select("object_key", *PANEL_TYPES)
 
 
 def rejected(records: DataFrame) -> DataFrame:
     """The other records: where each one is and what is wrong with it."""
-    return records.where(F.col("reason").isNotNull()).drop(*PANEL_FILE_SCHEMA)
+    return records.where(F.col("reason").isNotNull()).drop(*PANEL_TYPES)
+
+
+def _panel_cells(bucket: Bucket) -> DataFrame:
+    """A row per record of a panel file, with the text of each panel column as `<name>_cell`."""
+    names = F.transform("header", lambda name: F.translate(name, ascii_uppercase, ascii_lowercase))
+    places = {f"{name}_at": F.array_position("names", name).cast("int") - 1 for name in PANEL_TYPES}
+    required = [f"{name}_at" for name in PANEL_TYPES if name not in OPTIONAL_COLUMNS]
+    # Other files lose their records. A filter would be pushed down and split each text again.
+    blocks = (
+        bucket.blocks()
+        .withColumn("names", names)
+        .withColumns(places)
+        .withColumn("records", F.when(F.least(*required) >= 0, F.col("records")))
+    )
+    return data_rows(blocks).select(
+        "object_key",
+        "row_index",
+        F.size("fields").alias("field_count"),
+        (F.size("fields") == F.size("header")).alias("fits_header"),
+        *[present(F.get("fields", f"{name}_at")).alias(f"{name}_cell") for name in PANEL_TYPES],
+    )
 
 
 def _typed(cell: Column, kind: str) -> Column:

@@ -100,7 +100,7 @@ def type_drift(bucket: Bucket) -> DataFrame:
         .groupBy("column_name")
         .agg(
             F.count_distinct("object_key").alias("file_count"),
-            *[F.count_if(F.col("data_type") == name).alias(f"{name}_columns") for name in DATA_TYPES],
+            *[F.count_if(F.col("data_type") == t).alias(f"{t}_columns") for t in DATA_TYPES],
             F.sum("null_count").alias("null_count"),
             F.sum("number_count").alias("number_count"),
             F.sum(F.col("value_count") - F.col("number_count")).alias("text_count"),
@@ -133,7 +133,8 @@ def column_statistics(bucket: Bucket) -> DataFrame:
         )
 
     part_bytes = F.col("size_bytes") if bucket.root is None else F.col("end") - F.col("start")
-    described = route_by_size(bucket.parts, ["object_key"], describe, part_bytes / _TYPICAL_CELL_BYTES)
+    cell_count = part_bytes / _TYPICAL_CELL_BYTES
+    described = route_by_size(bucket.parts, ["object_key"], describe, weight=cell_count)
     numeric = F.col("data_type").isin("long", "double")
     textual = ~numeric & (F.col("value_count") > 0)
     return described.withColumns(
@@ -180,7 +181,8 @@ def _data_type() -> Column:
 
 def _missing_cells(fields: Column) -> Column:
     width = F.size("header")
-    return width - F.size(F.filter(F.slice(fields, 1, width), lambda cell: present(cell).isNotNull()))
+    values = F.filter(F.slice(fields, 1, width), lambda cell: present(cell).isNotNull())
+    return width - F.size(values)
 
 
 def _shape() -> list[Column]:

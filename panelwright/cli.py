@@ -126,6 +126,8 @@ def _upsert(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.start_from:
         store.start_from(read_panel(spark, args.start_from))
     store.apply(spark.read.parquet(args.updates))
+    if args.compact:
+        store.compact()
     return store.read()
 
 
@@ -133,6 +135,8 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge a batch of fetches into the stored latest observations."""
     store = ObservationStore(spark, args.store)
     store.merge(spark.read.parquet(args.fetches))
+    if args.compact:
+        store.compact()
     return store.read()
 
 
@@ -209,8 +213,10 @@ def _parser() -> argparse.ArgumentParser:
         "--statistics-root", help="where <key>_stats.csv goes (default: beside each file)"
     )
     add(_load, "root", "output")
-    add(_upsert, "updates", "store").add_argument("--start-from", help=_PATH_HELP["panel"])
-    add(_refresh, "fetches", "store")
+    upsert, refresh = add(_upsert, "updates", "store"), add(_refresh, "fetches", "store")
+    upsert.add_argument("--start-from", help=_PATH_HELP["panel"])
+    for command in (upsert, refresh):
+        command.add_argument("--compact", action="store_true", help="then rewrite it as one part")
     follow = add(_follow, "data_dir", "output", job=list(_FEEDS))
     follow.add_argument("--every", help="keep running, at an interval such as '1 minute'")
     follow.add_argument("--model", help="for scores: the saved model (default: <output>/model)")

@@ -12,7 +12,8 @@ from panelwright.sources.versions import publish
 
 def label_panel(spark: SparkSession, source: PanelSource, output: str | None = None) -> DataFrame:
     """Check and label a panel. With `output`, the result is stored there as `labels`."""
-    labelled = labels.label_panel(read_panel(spark, source)).select(
+    panel = read_panel(spark, source, measures=("population", "crime"))
+    labelled = labels.label_panel(panel).select(
         "row_id", "year", "state", "population", "crime", RATE, AVERAGE, LABEL
     )
     return labelled if output is None else publish(spark, output, {"labels": labelled})["labels"]

@@ -35,6 +35,10 @@ class ObservationStore:
             earliest, latest = (F.timestamp_micros(F.lit(at)) for at in (start, start + span - 1))
             self.merge(history.where(F.col("fetched_at").between(earliest, latest)))
 
+    def compact(self) -> None:
+        """Write the whole table once, so that readers no longer merge the batches themselves."""
+        self._table.compact()
+
     def read(self) -> DataFrame:
         """One row per point: the latest `value` and `fetched_at`, and `first_fetched_at`."""
         return self._table.read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,35 +11,40 @@ from pyspark.sql.types import StructType
 from panelwright.functions.csv_text import as_number, as_whole_number, present
 from panelwright.functions.numbers import finite
 from panelwright.operators.schema import SchemaError, named, require_columns
+from panelwright.panel.measures import MEASURE_COLUMNS, MEASURES
 from panelwright.sources.csv_tables import read_csv, read_written_csv, write_csv
 from panelwright.sources.versions import Version, VersionedFolder
 
-NUMERIC_COLUMNS = ("year", "population", "income", "age", "crime")
-CSV_NAMES = {name: name.title() for name in (*NUMERIC_COLUMNS, "state", "state_abbreviation")}
+CSV_NAMES = {
+    name: name.title() for name in ("year", "state", *MEASURE_COLUMNS, "state_abbreviation")
+}
 
 PanelSource = DataFrame | str
 
-_WHOLE_COLUMNS = ("row_id", "year", "population", "crime")
+_COUNTS = tuple(measure.column for measure in MEASURES if measure.is_count)
 
 
-def read_panel(spark: SparkSession, source: PanelSource) -> DataFrame:
+def read_panel(
+    spark: SparkSession, source: PanelSource, measures: Sequence[str] = MEASURE_COLUMNS
+) -> DataFrame:
     """A checked panel from a DataFrame, or from a path that holds Parquet or CSV with a header.
 
-    Column names may be in any case and come back in lower case. A missing column, or a measure
-    that isn't numeric, raises `SchemaError`. Without a `row_id`, rows get a hash of their content,
-    so exact copies share it.
+    It needs `year`, `state` and numeric `measures`, or `SchemaError` is raised. Names may be in any
+    case and come back in lower case. Without a `row_id`, rows get a hash of their content, so exact
+    copies share it.
     """
-    table = source if isinstance(source, DataFrame) else _read_files(spark, str(source))
-    kinds = {"state": "text"} | dict.fromkeys(NUMERIC_COLUMNS, "number")
+    numeric = ["year", *measures]
+    table = source if isinstance(source, DataFrame) else _read_files(spark, str(source), numeric)
+    kinds = {"state": "text"} | dict.fromkeys(numeric, "number")
     panel = require_columns(_lower_case(table), kinds, table="panel")
     types = dict(panel.dtypes)
-    cleaned = {name: finite(name) for name in ("population", "crime") if types[name] in ("double", "float")}
+    counts = {name: finite(name) for name in _COUNTS if types.get(name) in ("double", "float")}
     optional = {
         "state_abbreviation": F.lit(None).cast("string"),
         "row_id": F.xxhash64(*map(named, sorted(panel.columns))),
     }
     absent = {name: value for name, value in optional.items() if name not in types}
-    return panel.withColumns({"year": F.col("year").try_cast("int"), **cleaned, **absent})
+    return panel.withColumns({"year": F.col("year").try_cast("int"), **counts, **absent})
 
 
 def write_panel_csv(panel: DataFrame, output: str) -> Version:
@@ -65,19 +72,19 @@ def export_panel(panel: DataFrame, output: str) -> DataFrame:
     return read_panel_csv(panel.sparkSession, output, panel.schema)
 
 
-def _read_files(spark: SparkSession, path: str) -> DataFrame:
+def _read_files(spark: SparkSession, path: str, numeric: Sequence[str]) -> DataFrame:
     version = VersionedFolder(spark, path).current()
     files = version.path if version else path
-    if any(".parquet" in name for name in spark.read.text(files).inputFiles()[:1]):
+    if any(name.endswith(".parquet") for name in spark.read.text(files).inputFiles()[:1]):
         return spark.read.parquet(files)
-    return _with_numbers(_lower_case(read_csv(spark, files, infer_types=False)))
+    texts = _lower_case(read_csv(spark, files, infer_types=False))
+    found = [name for name in ("row_id", *numeric) if texts.columns.count(name) == 1]
+    return _with_numbers(texts, found) if found else texts
 
 
-def _with_numbers(texts: DataFrame) -> DataFrame:
-    """Convert the numeric columns of a CSV panel, in which markers such as `NA` are null."""
-    cells = {n: present(F.col(n)) for n in ("row_id", *NUMERIC_COLUMNS) if texts.columns.count(n) == 1}
-    if not cells:
-        return texts
+def _with_numbers(texts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Convert columns of CSV text, in which markers such as `NA` are null and words are faults."""
+    cells = {name: present(F.col(name)) for name in names}
     found = texts.agg(
         *[
             F.struct(
@@ -87,12 +94,12 @@ def _with_numbers(texts: DataFrame) -> DataFrame:
             for name, cell in cells.items()
         ]
     ).first()
-    faults = [f"column {n} holds {found[n].word!r}, not a number" for n in cells if found[n].word]
+    faults = [f"column {n} holds {found[n].word!r}, not a number" for n in names if found[n].word]
     if faults:
         raise SchemaError(f"panel: {'; '.join(faults)}")
-    whole = {name for name in cells if name in _WHOLE_COLUMNS and found[name].all_whole}
+    whole = {n for n in names if n in ("row_id", "year", *_COUNTS) and found[n].all_whole}
     return texts.withColumns(
-        {name: (as_whole_number if name in whole else as_number)(cell) for name, cell in cells.items()}
+        {n: as_whole_number(cell) if n in whole else as_number(cell) for n, cell in cells.items()}
     )
 
 

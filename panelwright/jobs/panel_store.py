@@ -34,6 +34,10 @@ class PanelStore:
         """Merge whole replacement rows. Only the updates are written, not the panel again."""
         self._merge(update_entries(updates))
 
+    def compact(self) -> None:
+        """Write the whole panel once, so that readers no longer merge the updates themselves."""
+        self._panel.compact()
+
     def read(self) -> DataFrame:
         """The current panel, with each row's `origin`."""
         return as_panel(self._panel.read())

@@ -44,9 +44,9 @@ def observations_to_predictions(
     stage before. Places without a name are labelled but not scored.
     """
     spark = inputs.observations.sparkSession
-    panels, models, predictions = (
-        VersionedFolder(spark, f"{run_folder}/{stage}") for stage in ("panel", "model", "predictions")
-    )
+    panels = VersionedFolder(spark, f"{run_folder}/panel")
+    models = VersionedFolder(spark, f"{run_folder}/model")
+    predictions = VersionedFolder(spark, f"{run_folder}/predictions")
 
     if not _is_finished(panels):
         build_panel(inputs, panels.path, parent=parent, place_type=place_type, years=years)
@@ -63,10 +63,9 @@ def observations_to_predictions(
 
     if not _is_finished(predictions, **from_model):
         model = LogisticModel.load(spark, models.path)
+        split = F.when(has_features(), F.col("split")).alias("split")
         scored = model.score(experiment.split.assign(experiment.labelled)).select(
-            *("place_id", "year", "state", RATE, AVERAGE, LABEL),
-            F.when(has_features(), F.col("split")).alias("split"),
-            *("probability", "prediction"),
+            "place_id", "year", "state", RATE, AVERAGE, LABEL, split, "probability", "prediction"
         )
         publish(spark, predictions.path, {"predictions": scored}, **from_model)
     return read_published(spark, predictions.path, "predictions")

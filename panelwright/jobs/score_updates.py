@@ -36,4 +36,5 @@ def score_updates(updates: DataFrame, model_folder: str, output: str) -> dict[st
         .select("update_id", "year", "state", "status", "probability", "prediction")
     )
     scored = F.col("status") == SCORED
-    return publish(spark, output, {"scored": results.where(scored), "unscored": results.where(~scored)})
+    tables = {"scored": results.where(scored), "unscored": results.where(~scored)}
+    return publish(spark, output, tables)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.jobs.panel_io import PanelSource, read_panel
 from panelwright.model.experiment import Experiment
-from panelwright.model.logistic import LogisticModel, Penalty
+from panelwright.model.logistic import SCORES, LogisticModel, Penalty
 from panelwright.model.splits import TEST, TRAIN, Split
 from panelwright.model.tuning import DEFAULT_GRID, candidate_table
 from panelwright.operators.evaluation import confusion_matrix
@@ -54,8 +54,7 @@ def train_and_evaluate(
     }
 
     def predictions(model: LogisticModel) -> DataFrame:
-        scored = model.score(experiment.test)
-        return scored.select("row_id", "year", "state", LABEL, "margin", "probability", "prediction")
+        return model.score(experiment.test).select("row_id", "year", "state", LABEL, *SCORES)
 
     default_predictions = predictions(search.untuned_model)
     tables = {

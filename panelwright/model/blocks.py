@@ -97,7 +97,7 @@ class Block:
         self.split_slot = table["split_slot"][0].as_py()
         self.fold = table["fold"].to_numpy()
         self.label = table["label"].to_numpy().astype(float)
-        self.features = np.column_stack([values.to_numpy() for values in table["features"].flatten()])
+        self.features = np.column_stack([x.to_numpy() for x in table["features"].flatten()])
 
     def derivatives(self, trials: list[Trial]) -> pa.Table:
         """A row per trial, with the loss, the gradient and the Hessian in one list of `terms`."""
@@ -121,7 +121,7 @@ class Block:
         return table if self.split_slot == NOT_SPLIT else table.slice(0, 0)
 
     def held_out_scores(self, trials: list[Trial]) -> pa.Table:
-        """A row per trial and row of its held-out fold. The score is the margin less the intercept."""
+        """A row per trial and held-out row. The score is the margin less the intercept."""
         tables = []
         for number, trial in enumerate(trials):
             held = self.fold == trial.held_out_fold

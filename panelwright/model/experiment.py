@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,13 +15,19 @@ from panelwright.model.logistic import NO_PENALTY, LogisticModel, Penalty
 from panelwright.model.splits import TEST, TRAIN, Split, held_out_rows, train_rows
 from panelwright.model.training import Fit, TrainingSet, fit_logistic
 from panelwright.model.tuning import DEFAULT_GRID, Candidate, best_candidate, cross_validate
-from panelwright.operators.evaluation import area_under_roc, thinned_roc_curve
+from panelwright.operators.evaluation import (
+    area_under_roc,
+    classification_metrics,
+    thinned_roc_curve,
+)
 from panelwright.operators.reshape import stack
 from panelwright.panel.labels import LABEL, label_panel
 from panelwright.sources.literals import literal_table
 
 log = logging.getLogger(__name__)
 
+_MODEL_AND_SPLIT = ["model", "split"]
+
 
 @dataclass(frozen=True)
 class RowCounts:
@@ -85,7 +91,7 @@ class Experiment:
         sizes = Counter({(split, fold): rows for split, fold, rows in groups.count().collect()})
         folds = tuple(sizes[TRAIN, fold] for fold in range(self.split.folds))
         counts = RowCounts(sizes[None, None], sizes[TEST, None], folds)
-        log.info("%d model rows; %d set aside for lack of a feature", counts.model, counts.set_aside)
+        log.info("%d model rows; %d incomplete rows set aside", counts.model, counts.set_aside)
         return counts
 
     def fit(self, penalty: Penalty = NO_PENALTY) -> LogisticModel:
@@ -110,29 +116,34 @@ class Experiment:
 
     def split_aucs(self, *models: LogisticModel) -> list[dict[str, float | None]]:
         """Each model's exact AUC on the train and on the test rows."""
-        scored = stack(
-            [
-                model.score(self.rows).select(F.lit(place).alias("model"), "split", LABEL, "margin")
-                for place, model in enumerate(models)
-            ]
-        )
-        aucs = [dict.fromkeys((TRAIN, TEST)) for _ in models]
-        for row in area_under_roc(scored, label=LABEL, score="margin", keys=["model", "split"]).collect():
-            aucs[row.model][row.split] = row.auc
-        return aucs
+        names = [str(model.penalty) for model in models]
+        scored = self._scored(dict(zip(names, models, strict=True)))
+        areas = area_under_roc(scored, label=LABEL, score="margin", keys=_MODEL_AND_SPLIT)
+        auc = {(row.model, row.split): row.auc for row in areas.collect()}
+        return [{split: auc.get((name, split)) for split in (TRAIN, TEST)} for name in names]
+
+    def evaluate(self, models: Mapping[str, LogisticModel]) -> DataFrame:
+        """Per named model and split: the confusion counts, the ratios of those, and the AUC."""
+        scored = self._scored(models)
+        metrics = classification_metrics(scored, label=LABEL, keys=_MODEL_AND_SPLIT)
+        areas = area_under_roc(scored, label=LABEL, score="margin", keys=_MODEL_AND_SPLIT)
+        return metrics.join(areas.drop("positives", "negatives"), _MODEL_AND_SPLIT)
 
     def training_roc(self, model: LogisticModel) -> DataFrame:
         """The model's ROC curve on the train rows, thinned for plotting, with `train_auc`."""
         curve = thinned_roc_curve(model.score(self.train), label=LABEL, score="margin")
         return curve.withColumnRenamed("auc", "train_auc")
 
-    def fold_table(self, candidate: Candidate, counts: RowCounts, test_auc: float | None) -> DataFrame:
+    def fold_table(
+        self, candidate: Candidate, counts: RowCounts, test_auc: float | None
+    ) -> DataFrame:
         """One row per fold of a candidate, beside its mean AUC and its refit's test AUC."""
+        folds = zip(counts.folds, candidate.fold_aucs, strict=True)
         return literal_table(
             self.spark,
             [
                 (fold, counts.model, counts.train - held, held, auc, candidate.mean_auc, test_auc)
-                for fold, (held, auc) in enumerate(zip(counts.folds, candidate.fold_aucs, strict=True))
+                for fold, (held, auc) in enumerate(folds)
             ],
             "fold int, model_rows bigint, fit_rows bigint, held_rows bigint, auc double, "
             "mean_auc double, test_auc double",
@@ -148,3 +159,6 @@ class Experiment:
             keys=["feature"],
             groups=literal_table(self.spark, zip(NUMERIC_FEATURES), "feature string"),
         )
+
+    def _scored(self, models: Mapping[str, LogisticModel]) -> DataFrame:
+        return stack([m.score(self.rows).withColumn("model", F.lit(n)) for n, m in models.items()])

@@ -18,7 +18,7 @@ from panelwright.operators.ordered import number_rows
 from panelwright.operators.skew import balanced_join
 from panelwright.panel.labels import LABEL
 from panelwright.sources.literals import literal_table
-from panelwright.sources.workspace import checkpoint
+from panelwright.sources.workspace import materialise
 
 NUMERIC_FEATURES = ("population", "income", "age")
 INDICATOR_PREFIX = "stateVector_"
@@ -50,7 +50,7 @@ class FeatureEncoding:
     @classmethod
     def fit(cls, rows: DataFrame) -> FeatureEncoding:
         """Give each state among the model rows a slot."""
-        return cls.of(checkpoint(index_states(rows)))
+        return cls.of(materialise(index_states(rows), "state-indexes"))
 
     @classmethod
     def of(cls, states: DataFrame) -> FeatureEncoding:
@@ -80,9 +80,10 @@ class FeatureEncoding:
             slot(F.col("state_index"), F.lit(1)),
             *[slot(F.lit(idx), F.col(name)) for name, idx in self.numeric_slots.items()],
         )
+        width = F.lit(self.width).cast("bigint")
         return (
             balanced_join(rows, self.states, "state", "left")
-            .select("row_id", F.inline(slots), F.lit(self.width).cast("bigint").alias("width"), LABEL)
+            .select("row_id", F.inline(slots), width.alias("width"), LABEL)
             .where(F.col("idx").isNotNull())
         )
 

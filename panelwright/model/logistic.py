@@ -13,6 +13,7 @@ from panelwright.operators.skew import balanced_join
 from panelwright.sources.literals import literal_table
 from panelwright.sources.versions import VersionedFolder, publish
 
+SCORES = ("margin", "probability", "prediction")
 SCORED, INCOMPLETE, UNSEEN_STATE = "scored", "incomplete", "unseen_state"
 
 _PARAMETERS = ", ".join(
@@ -81,9 +82,8 @@ class LogisticModel:
 
     def score_known_states(self, rows: DataFrame) -> DataFrame:
         """Like `score`, but make no guess about a state that the model hasn't seen."""
-        results = ("margin", "probability", "prediction")
         return self.score(rows).withColumns(
-            {name: F.when(F.col("status") == SCORED, F.col(name)) for name in results}
+            {name: F.when(F.col("status") == SCORED, F.col(name)) for name in SCORES}
         )
 
     def coefficients(self, encoding: FeatureEncoding) -> DataFrame:
@@ -119,9 +119,9 @@ class LogisticModel:
         publish(spark, path, tables, **tags)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> LogisticModel:
-        """Read the model last saved to a folder. Its `effects` also have `state_index`."""
-        folder = VersionedFolder(spark, path).current_path()
+    def load(cls, spark: SparkSession, path: str, version: int | None = None) -> LogisticModel:
+        """Read a saved model, by default the latest. Its `effects` also have `state_index`."""
+        folder = VersionedFolder(spark, path).require(version).path
         saved = spark.read.schema(_PARAMETERS).parquet(f"{folder}/parameters").first()
         return cls(
             Penalty(saved.reg_param, saved.elastic_net),

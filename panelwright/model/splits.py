@@ -14,7 +14,7 @@ TRAIN, TEST = "train", "test"
 
 @dataclass(frozen=True)
 class Split:
-    """How rows are divided. Rows with equal `keys` stay together: `state` holds out whole states."""
+    """How rows are divided. Equal `keys` stay together, so `state` holds out whole states."""
 
     keys: tuple[str, ...] = ("row_id",)
     train_share: float = 0.7

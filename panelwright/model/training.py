@@ -28,7 +28,7 @@ from panelwright.model.newton import LOSS_TOLERANCE, Derivatives, NewtonSearch
 from panelwright.operators.skew import hot_key_rows, salt, task_count
 from panelwright.panel.labels import LABEL
 from panelwright.sources.literals import literal_table
-from panelwright.sources.workspace import checkpoint
+from panelwright.sources.workspace import checkpoint, materialise
 
 log = logging.getLogger(__name__)
 
@@ -108,9 +108,9 @@ class TrainingSet:
             for number, trial in enumerate(trials)
             for split, effect in zip(self._split_states, trial.split_effects, strict=True)
         ]
-        effects = checkpoint(self._per_block(Block.effects, trials, schema)).unionByName(
-            literal_table(self._spark, of_split_states, schema)
-        )
+        of_whole_states = self._per_block(Block.effects, trials, schema)
+        effects = of_whole_states.unionByName(literal_table(self._spark, of_split_states, schema))
+        effects = materialise(effects, "effects")
         models = {}
         for number, (penalty, trial) in enumerate(zip(penalties, trials, strict=True)):
             slopes = trial.common[1:] * trial.scale
@@ -218,7 +218,8 @@ def _largest_states(rows: DataFrame, row_count: int, subsets: Iterable[Column])
 def _into_blocks(rows: DataFrame, row_count: int, split_states: Sequence[Row]) -> DataFrame:
     """Hash whole states into the first blocks, and deal each split state over blocks of its own."""
     spark, tasks = rows.sparkSession, task_count(rows.sparkSession)
-    block_rows = min(max(row_count // tasks + 1, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS, hot_key_rows(spark))
+    task_share = max(math.ceil(row_count / tasks), MIN_BLOCK_ROWS)
+    block_rows = min(task_share, MAX_BLOCK_ROWS, hot_key_rows(spark))
     whole_rows = row_count - sum(state.rows for state in split_states)
     block_count = max(math.ceil(whole_rows / block_rows), 1)
     block, split_slot = F.pmod(F.xxhash64("state"), F.lit(block_count)), F.lit(NOT_SPLIT)

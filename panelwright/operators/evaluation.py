@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelwright.functions.numbers import nan_to_null
 from panelwright.operators.ordered import running_totals
 from panelwright.operators.reshape import stack
 from panelwright.sources.literals import literal_table
@@ -123,14 +124,16 @@ def _roc_steps(
     scored: DataFrame, label: str, score: str, keys: Sequence[str] = (), bounded: bool = False
 ) -> DataFrame:
     """A row per group and distinct score, with the rows of each class at it and above it."""
+    # Rows without a score are dropped after counting: a filter would compute each score twice.
     counts = (
-        scored.na.drop(subset=[score])
-        .groupBy(*keys, F.col(score).cast("double").alias("threshold"))
+        scored.select(*keys, label, nan_to_null(score).cast("double").alias("threshold"))
+        .groupBy(*keys, "threshold")
         .agg(
             F.count_if(F.col(label) == 1.0).alias("positives"),
             F.count_if(F.col(label) == 0.0).alias("negatives"),
-            F.lit(1).cast("bigint").alias("steps"),
+            F.least(F.count("threshold"), F.lit(1)).alias("steps"),
         )
+        .where(F.col("steps") == 1)
     )
     return running_totals(
         counts,

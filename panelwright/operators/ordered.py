@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from panelwright.operators.skew import task_count
 from panelwright.sources.workspace import checkpoint
 
 _SLICE = "_slice"
@@ -121,6 +122,7 @@ def _continue_from(openings: DataFrame, sliced: DataFrame, *added: Column) -> Da
     rows = sliced.withColumn(_OPENING, F.lit(False))
     return (
         rows.unionByName(openings.withColumn(_OPENING, F.lit(True)), allowMissingColumns=True)
+        .repartitionById(task_count(sliced.sparkSession), _SLICE)
         .select(*rows.columns, *added)
         .where(~F.col(_OPENING))
         .drop(_SLICE, _OPENING)

@@ -14,10 +14,9 @@ from panelwright.functions.dates import is_year_in
 from panelwright.functions.numbers import whole_part
 from panelwright.operators.missing import blank_nans
 from panelwright.operators.reshape import side_by_side, stack, wide_to_long
-from panelwright.operators.skew import balanced_join
 from panelwright.panel.measures import MEASURE_COLUMNS, MEASURES, PANEL_YEARS, Measure
 from panelwright.panel.places import attach_code, attach_name
-from panelwright.panel.series import measure_values, of_measures
+from panelwright.panel.series import measure_values, of_measures, of_places
 from panelwright.sources.workspace import checkpoint
 
 
@@ -41,7 +40,7 @@ class PlaceSeries:
         cls, observations: DataFrame, place_ids: DataFrame, measures: Sequence[Measure] = MEASURES
     ) -> PlaceSeries:
         """Reduce the observations, in one shuffle, to a stored row per place and date."""
-        chosen = balanced_join(of_measures(observations, measures), place_ids, "place_id", "left_semi")
+        chosen = of_places(of_measures(observations, measures), place_ids)
         points = checkpoint(chosen.groupBy("place_id", "date").agg(*measure_values(measures)))
         by_date = points.groupBy("date").agg(*[F.max(m.column).alias(m.column) for m in measures])
         year = F.when(F.col("date").rlike(r"^[0-9]{4}\z"), F.col("date").cast("int"))
@@ -73,13 +72,9 @@ class PlaceSeries:
 
         Places are matched by id, so namesakes stay apart and nameless places stay.
         """
-        usable = reduce(
-            and_, [is_year_in(F.col("date"), years), *[F.isnotnull(m.column) for m in self.measures]]
-        )
-        row = F.struct(
-            F.col("date").cast("int").alias("year"),
-            *[whole_part(m.column).alias(m.column) if m.is_count else m.column for m in self.measures],
-        )
+        columns = [measure.column for measure in self.measures]
+        usable = reduce(and_, map(F.isnotnull, columns), is_year_in(F.col("date"), years))
+        row = F.struct(F.col("date").try_cast("int").alias("year"), *columns)
         # A place's list has at most one item per requested year.
         complete = (
             self.points.groupBy("place_id")
@@ -92,9 +87,8 @@ class PlaceSeries:
         return (
             attach_code(attach_name(complete, properties), codes)
             .select("place_id", "state", "state_abbreviation", F.inline("rows"))
-            .select(
-                "place_id", "year", "state", *[m.column for m in self.measures], "state_abbreviation"
-            )
+            .withColumns({m.column: whole_part(m.column) for m in self.measures if m.is_count})
+            .select("place_id", "year", "state", *columns, "state_abbreviation")
         )
 
     def wide(self, measure: Measure, properties: DataFrame) -> DataFrame:

@@ -14,8 +14,15 @@ from panelwright.operators.ordered import number_rows
 from panelwright.operators.skew import balanced_join, route_by_size
 from panelwright.panel.measures import MEASURE_COLUMNS, MEASURES, Measure
 from panelwright.panel.places import attach_code, attach_name
-from panelwright.panel.series import POINT, SERIES, current_value, current_values, of_measures
-from panelwright.sources.workspace import checkpoint
+from panelwright.panel.series import (
+    POINT,
+    SERIES,
+    current_value,
+    current_values,
+    of_measures,
+    of_places,
+)
+from panelwright.sources.workspace import checkpoint, materialise
 
 
 def broken_rules(panel: DataFrame, codes: DataFrame | None = None) -> DataFrame:
@@ -47,15 +54,16 @@ def completeness(
     The required dates of a variable are numbered in order, and so are each place's own. The two
     numberings agree up to the place's first gap, which finds it without listing all that is absent.
     """
-    chosen = balanced_join(of_measures(observations, measures), place_ids, "place_id", "left_semi")
+    chosen = of_places(of_measures(observations, measures), place_ids)
     present = checkpoint(current_values(chosen).na.drop(subset=["value"]).select(*POINT))
     dates = present.select("variable", "date").distinct()
-    calendar = checkpoint(number_rows(dates, keys=["variable"], order=["date"], name="date_number"))
+    dates = number_rows(dates, keys=["variable"], order=["date"], name="date_number")
+    calendar = materialise(dates, "required-dates")
 
     def progress(rows: DataFrame, *, bounded: bool) -> DataFrame:
-        numbered = number_rows(rows, keys=SERIES, order=["date"], name="own_number", bounded=bounded)
+        own = number_rows(rows, keys=SERIES, order=["date"], name="own_number", bounded=bounded)
         return (
-            balanced_join(numbered, calendar, ["variable", "date"])
+            balanced_join(own, calendar, ["variable", "date"])
             .groupBy(*SERIES)
             .agg(
                 F.count("*").alias("present_dates"),
@@ -69,8 +77,9 @@ def completeness(
         .join(route_by_size(present, SERIES, progress), list(SERIES), "left")
         .na.fill(0, ["present_dates", "date_number"])
     )
-    required = calendar.groupBy("variable").agg(F.count("*").alias("required_dates"))
     gaps = balanced_join(series, calendar, ["variable", "date_number"], "left")
+    # There is one row per measure both in this table and in each group of this window.
+    required = calendar.groupBy("variable").agg(F.count("*").alias("required_dates"))
     no_gaps = F.count("date").over(Window.partitionBy("place_id")) == 0
     return gaps.join(F.broadcast(required), "variable", "left").select(
         *SERIES,
@@ -101,7 +110,7 @@ def coverage(observations: DataFrame, places: DataFrame, properties: DataFrame)
         )
 
     observed = route_by_size(observations, ["place_id"], amounts)
-    listed = places.select("place_id", F.lit(True).alias("listed")).distinct()
+    listed = places.select("place_id").distinct().withColumn("listed", F.lit(True))
     return (
         attach_name(observed, properties, name="name")
         .join(listed, "place_id", "left")

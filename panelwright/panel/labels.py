@@ -60,17 +60,22 @@ def label_panel(panel: DataFrame) -> DataFrame:
     return label_against(rated, pin_if_small(averages(rated)))
 
 
-def last_year_forecast(labelled: DataFrame) -> DataFrame:
-    """Score each row by its state's gap in the calendar year before, the largest if several.
+def last_year_forecast(panel: DataFrame) -> DataFrame:
+    """Label each row and score it by its state's gap in the year before, the largest if several.
 
     This is the naive benchmark that a trained model has to beat. Rows without a state, a rate or
-    such an earlier row get no forecast.
+    such a row in the calendar year just before get no forecast.
     """
-    rows = labelled.na.drop(subset=["state", RATE])
-    # The year is widened first, so that adding 1 can't overflow.
-    next_year = (F.col("year").cast("bigint") + 1).alias("year")
-    earlier = rows.groupBy("state", next_year).agg(F.max(gap()).alias("score"))
-    later = rows.select("row_id", "year", "state", LABEL)
-    return balanced_join(later, earlier, ["state", "year"]).select(
-        *later.columns, "score", flag_above(F.col("score"), 0).alias("prediction")
+    rated = rated_rows(panel).select("row_id", "year", "state", RATE)
+    levels = pin_if_small(averages(rated))
+    rows = rated.na.drop(subset=["state", RATE])
+    next_year = F.try_add("year", F.lit(1)).alias("year")
+    earlier_rates = rows.groupBy("state", next_year).agg(F.max(RATE).alias("earlier_rate"))
+    earlier_levels = levels.select(next_year, F.col(AVERAGE).alias("earlier_average"))
+    paired = label_against(balanced_join(rows, earlier_rates, ["state", "year"]), levels)
+    score = F.col("earlier_rate") - F.col("earlier_average")
+    return (
+        balanced_join(paired, earlier_levels, "year")
+        .withColumns({"score": score, "prediction": flag_above(score, 0)})
+        .select("row_id", "year", "state", LABEL, "score", "prediction")
     )

@@ -15,7 +15,7 @@ from panelwright.functions.dates import is_year_in
 from panelwright.functions.numbers import finite
 from panelwright.functions.rates import relative_change
 from panelwright.operators.ordered import with_previous
-from panelwright.operators.skew import route_by_size
+from panelwright.operators.skew import balanced_join, route_by_size
 from panelwright.panel.measures import Measure
 
 SERIES = ("place_id", "variable")
@@ -38,6 +38,11 @@ def of_measures(observations: DataFrame, measures: Sequence[Measure]) -> DataFra
     return observations.where(F.col("variable").isin([measure.variable for measure in measures]))
 
 
+def of_places(observations: DataFrame, place_ids: DataFrame) -> DataFrame:
+    """The observations of these places."""
+    return balanced_join(observations, place_ids, "place_id", "left_semi")
+
+
 def measure_values(measures: Sequence[Measure]) -> list[Column]:
     """Aggregates over the observations of one place and date: each measure's current value."""
     return [current_value(F.col("variable") == m.variable).alias(m.column) for m in measures]
@@ -60,7 +65,7 @@ def yearly_measures(
 
 def wide_by_year(observations: DataFrame, columns: Mapping[int, str]) -> DataFrame:
     """One row per series that has a current value in any of the years, with a column for each."""
-    cells = [current_value(F.col("date") == str(year)).alias(name) for year, name in columns.items()]
+    cells = [current_value(F.col("date") == str(y)).alias(name) for y, name in columns.items()]
     return (
         observations.where(is_year_in(F.col("date"), columns))
         .groupBy(*SERIES)
@@ -94,17 +99,14 @@ def revisions(observations: DataFrame) -> DataFrame:
     """Each fetch whose value differs from the fetch before: supplied, withdrawn or revised."""
 
     def consecutive_fetches(rows: DataFrame, *, bounded: bool) -> DataFrame:
-        fetches = (
-            (rows.repartition(*POINT) if bounded else rows)
-            .groupBy(*POINT, "fetched_at")
-            .agg(F.max(finite("value")).alias("value"))
-            .withColumn("fetch", F.struct("fetched_at", "value"))
-        )
+        fetch = F.struct("fetched_at", finite("value").alias("value"))
+        # A repeated fetch shows no change. Only a hot point needs its copies combined first.
+        fetches = (rows if bounded else rows.distinct()).withColumn("fetch", fetch)
         return with_previous(
             fetches, keys=POINT, order="fetched_at", value="fetch", name="earlier", bounded=bounded
         )
 
-    old, new = F.col("earlier.value"), F.col("value")
+    old, new = F.col("earlier.value"), F.col("fetch.value")
     change = F.when(old.isNull(), "supplied").when(new.isNull(), "withdrawn").otherwise("revised")
     return (
         route_by_size(observations, POINT, consecutive_fetches)

@@ -14,10 +14,12 @@ from panelwright.plans.shared import (
     CURRENT_VALUES_SQL,
     HOME_COUNTRY,
     HOME_VALUES_SQL,
+    INCOME_AND_AGE_SQL,
     NAMES_SQL,
     VARIABLES_SQL,
     YEARLY_SQL,
     home_states,
+    without_nan_sql,
 )
 from panelwright.sources.tables import read_table
 from panelwright.sources.workspace import work_folder
@@ -101,7 +103,7 @@ def wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _ARCHIVE_ROWS_SQL = " UNION ALL ".join(
     f"SELECT {year} AS year, state, "
-    + ", ".join(f"if(isnan({m.prefix}_{year}), NULL, {m.prefix}_{year}) AS {m.column}" for m in MEASURES)
+    + ", ".join(without_nan_sql(m.wide_columns[year], m.column) for m in MEASURES)
     + " FROM wide_archive"
     for year in PANEL_YEARS
 )
@@ -120,8 +122,7 @@ def append_archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 APPEND_ARCHIVE_ROWS_SQL = f"""
-SELECT * REPLACE (population::DOUBLE AS population, if(isnan(income), NULL, income) AS income,
-                  if(isnan(age), NULL, age) AS age, crime::DOUBLE AS crime)
+SELECT * REPLACE (population::DOUBLE AS population, {INCOME_AND_AGE_SQL}, crime::DOUBLE AS crime)
 FROM state_years UNION ALL BY NAME ({_ARCHIVE_ROWS_SQL})
 """
 
@@ -132,7 +133,8 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DROP_INCOMPLETE_SQL = """
-SELECT * FROM wide_archive WHERE state IS NOT NULL AND NOT isnan(COLUMNS(* EXCLUDE (state)))
+SELECT * FROM wide_archive
+WHERE state IS NOT NULL AND COLUMNS(* EXCLUDE (state))::VARCHAR NOT IN ('nan', '-nan')
 """
 
 

@@ -9,6 +9,7 @@ from panelwright.panel import audits, places, series
 from panelwright.plans.shared import (
     CURRENT_VALUES_SQL,
     HOME_VALUES_SQL,
+    INCOME_AND_AGE_SQL,
     NAMES_SQL,
     VARIABLES_SQL,
     home_states,
@@ -46,10 +47,8 @@ def rows_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return incomplete_rows(blank_nans(read_table(spark, data_dir, "state_years")))
 
 
-ROWS_WITH_NULLS_SQL = """
-WITH blanked AS (
-    SELECT * REPLACE (if(isnan(income), NULL, income) AS income, if(isnan(age), NULL, age) AS age) FROM state_years
-)
+ROWS_WITH_NULLS_SQL = f"""
+WITH blanked AS (SELECT * REPLACE ({INCOME_AND_AGE_SQL}) FROM state_years)
 SELECT *, list_where(
     ['year', 'state', 'population', 'income', 'age', 'crime', 'state_abbreviation'],
     [year IS NULL, state IS NULL, population IS NULL, income IS NULL, age IS NULL, crime IS NULL,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.bucket import profile
 from panelwright.bucket.files import Bucket
-from panelwright.bucket.panel_files import PANEL_FILE_SCHEMA, checked_records, rejected
+from panelwright.bucket.panel_files import PANEL_TYPES, checked_records, rejected
 from panelwright.functions.csv_text import MISSING_MARKERS
 from panelwright.jobs import profile_bucket as profile_job
 from panelwright.jobs.load_deliveries import load_deliveries
@@ -85,7 +85,9 @@ def list_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _bucket(spark, data_dir).files.select("object_key", "size_bytes")
 
 
-LIST_CSV_FILES_SQL = f"WITH {FILE_ROWS_SQL} SELECT object_key, strlen(body) AS size_bytes FROM files"
+LIST_CSV_FILES_SQL = f"""
+WITH {FILE_ROWS_SQL} SELECT object_key, strlen(body) AS size_bytes FROM files
+"""
 
 
 def file_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +166,8 @@ def profile_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every column of every CSV file, written to a file each and read back."""
     folder = work_folder(spark, "profile")
     bucket = _bucket(spark, data_dir)
-    return profile_job.profile_bucket(bucket, f"{folder}/statistics", f"{folder}/reports").statistics
+    found = profile_job.profile_bucket(bucket, f"{folder}/statistics", f"{folder}/reports")
+    return found.statistics
 
 
 PROFILE_BUCKET_SQL = f"""
@@ -195,7 +198,7 @@ def load_panel_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fails_sql(column: str, data_type: str) -> str:
     number = f"try_cast({column} AS DOUBLE)"
-    fits = f"isfinite({number})" if data_type == "double" else f"try_cast({number} AS {data_type}) = {number}"
+    fits = f"isfinite({number}) AND try_cast({number} AS {data_type}) = {number}"
     valid = f"coalesce(regexp_full_match({column}, {_NUMBER_SQL}) AND {fits}, false)"
     return f"WHEN {column} IS NOT NULL AND NOT {valid} THEN '{column}'"
 
@@ -204,13 +207,13 @@ _PANEL_RECORDS_SQL = f"""{FILE_ROWS_SQL},
 panel_cells AS (
     SELECT object_key, row_index, len(fields)::INT AS field_count, len(header) AS width,
            [lower(name) FOR name IN header] AS names,
-           {", ".join(f"cells[list_position(names, '{c}')] AS {c}" for c in PANEL_FILE_SCHEMA)}
+           {", ".join(f"cells[list_position(names, '{c}')] AS {c}" for c in PANEL_TYPES)}
     FROM file_rows
     WHERE list_has_all(names, ['year', 'state', 'population', 'income', 'age', 'crime'])
 ),
 panel_records AS (
     SELECT *, CASE WHEN field_count <> width THEN NULL
-              {" ".join(_fails_sql(c, t) for c, t in PANEL_FILE_SCHEMA.items() if t != "string")}
+              {" ".join(_fails_sql(c, t) for c, t in PANEL_TYPES.items() if t != "string")}
               END AS bad_column,
            CASE WHEN field_count <> width THEN 'field_count'
                 WHEN bad_column IS NOT NULL THEN 'bad_number' END AS reason

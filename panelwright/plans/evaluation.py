@@ -1,4 +1,4 @@
-"""Queries that judge the naive forecast, which a trained model has to beat."""
+"""Queries that evaluate the naive forecast, which a trained model has to beat."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from panelwright.sources.tables import read_table
 
 def last_year_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's label, predicted from its distance to the average in the year before."""
-    return labels.last_year_forecast(labels.label_panel(read_table(spark, data_dir, "state_years")))
+    return labels.last_year_forecast(read_table(spark, data_dir, "state_years"))
 
 
 LAST_YEAR_FORECAST_SQL = f"""

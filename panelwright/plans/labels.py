@@ -141,7 +141,8 @@ FROM labelled JOIN totals USING (year) GROUP BY ALL
 
 def relabel_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that the updates flip, those of untouched states included."""
-    return flipped_labels(_panel(spark, data_dir), read_table(spark, data_dir, "state_year_updates"))
+    updates = read_table(spark, data_dir, "state_year_updates")
+    return flipped_labels(_panel(spark, data_dir), updates)
 
 
 _RELABELLED_SQL = f"""SELECT *, {RATE_SQL} AS rate,

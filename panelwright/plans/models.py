@@ -12,7 +12,7 @@ from panelwright.jobs import train as train_job
 from panelwright.jobs.build_panel import PanelInputs
 from panelwright.model import features, training
 from panelwright.model.experiment import Experiment
-from panelwright.model.logistic import FULL_RIDGE, NO_PENALTY, LogisticModel
+from panelwright.model.logistic import FULL_RIDGE, NO_PENALTY, SCORES, LogisticModel
 from panelwright.model.splits import TEST, TRAIN, Split
 from panelwright.model.tuning import candidate_table
 from panelwright.panel.labels import LABEL
@@ -104,7 +104,7 @@ def score_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model row's margin, probability and prediction under the untuned model."""
     experiment = Experiment(_panel(spark, data_dir))
     scored = experiment.fit().score(experiment.rows)
-    return scored.select(*_ROW, "split", "margin", "probability", "prediction")
+    return scored.select(*_ROW, "split", *SCORES)
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,13 +129,17 @@ def score_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     (auc,) = experiment.split_aucs(model)
     split_auc = F.when(F.col("split") == TRAIN, auc[TRAIN]).otherwise(auc[TEST]).cast("double")
     return model.score(experiment.rows).select(
-        *_ROW,
-        *("split", "margin", "probability", "prediction"),
-        *_penalty_of(model),
-        split_auc.alias("split_auc"),
+        *_ROW, "split", *SCORES, *_penalty_of(model), split_auc.alias("split_auc")
     )
 
 
+def evaluate_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What tuning changes: metrics and AUC of the tuned and the untuned model, on each split."""
+    experiment = Experiment(_panel(spark, data_dir))
+    search = experiment.search()
+    return experiment.evaluate({"tuned": search.best_model, "untuned": search.untuned_model})
+
+
 def best_model_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned model's ROC curve and AUC on its own training rows."""
     experiment = Experiment(_panel(spark, data_dir))
@@ -178,13 +182,15 @@ def score_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole training job, summed up in one row."""
-    tables = train_job.train_and_evaluate(spark, _panel(spark, data_dir), work_folder(spark, "training"))
+    folder = work_folder(spark, "training")
+    tables = train_job.train_and_evaluate(spark, _panel(spark, data_dir), folder)
     return tables["summary"].drop("set_aside_rows")
 
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All nine reports, written to a report folder and stacked as plotted points."""
-    tables = report_job.publish_reports(spark, _panel(spark, data_dir), work_folder(spark, "reports"))
+    folder = work_folder(spark, "reports")
+    tables = report_job.publish_reports(spark, _panel(spark, data_dir), folder)
     return report_job.plotted_points(tables)
 
 

@@ -16,6 +16,14 @@ def home_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_ids(read_table(spark, data_dir, "places"), "State", parent=HOME_COUNTRY)
 
 
+def without_nan_sql(column: str, name: str | None = None) -> str:
+    """A select item that gives the column with NaN as null.
+
+    It goes by the text, since DuckDB may answer `isnan` from Parquet statistics that ignore NaN.
+    """
+    return f"if({column}::VARCHAR LIKE '%nan', NULL, {column}) AS {name or column}"
+
+
 VARIABLES_SQL = ", ".join(f"'{measure.variable}'" for measure in MEASURES)
 PANEL_DATES_SQL = ", ".join(f"'{year}'" for year in PANEL_YEARS)
 RATE_SQL = "floor(crime::DOUBLE / nullif(population, 0)::DOUBLE * 100000)::BIGINT"
@@ -68,8 +76,9 @@ model_rows AS (
     WHERE state IS NOT NULL AND population IS NOT NULL AND isfinite(income) AND isfinite(age)
 )"""
 
-_FIGURES_SQL = """year, state, population, if(isnan(income), NULL, income) AS income,
-           if(isnan(age), NULL, age) AS age, crime, state_abbreviation"""
+INCOME_AND_AGE_SQL = f"{without_nan_sql('income')}, {without_nan_sql('age')}"
+
+_FIGURES_SQL = f"year, state, population, {INCOME_AND_AGE_SQL}, crime, state_abbreviation"
 
 UPDATED_PANEL_SQL = f"""starting AS (
     SELECT {_FIGURES_SQL}

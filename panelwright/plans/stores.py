@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelwright.jobs.observation_store import ObservationStore
 from panelwright.jobs.panel_io import export_panel
 from panelwright.jobs.panel_store import PanelStore
-from panelwright.plans.shared import CURRENT_VALUES_SQL, UPDATED_PANEL_SQL
+from panelwright.plans.shared import CURRENT_VALUES_SQL, INCOME_AND_AGE_SQL, UPDATED_PANEL_SQL
 from panelwright.sources.tables import read_table
 from panelwright.sources.workspace import work_folder
 
@@ -17,9 +17,9 @@ def export_panel_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_panel(read_table(spark, data_dir, "state_years"), work_folder(spark, "export"))
 
 
-EXPORT_PANEL_CSV_SQL = """
-SELECT * REPLACE (nullif(state, '') AS state, if(isnan(income), NULL, income) AS income,
-                  if(isnan(age), NULL, age) AS age, nullif(state_abbreviation, '') AS state_abbreviation)
+EXPORT_PANEL_CSV_SQL = f"""
+SELECT * REPLACE (nullif(state, '') AS state, {INCOME_AND_AGE_SQL},
+                  nullif(state_abbreviation, '') AS state_abbreviation)
 FROM state_years
 """
 

@@ -37,7 +37,7 @@ def write_csv(df: DataFrame, path: str) -> Version:
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what `write_csv` last wrote to a folder. A header or value that doesn't fit fails."""
     return spark.read.options(**_OWN_DIALECT).csv(
-        VersionedFolder(spark, path).current_path(),
+        VersionedFolder(spark, path).require().path,
         schema=schema,
         enforceSchema=False,
         multiLine=True,
@@ -53,16 +53,14 @@ def read_csv(spark: SparkSession, path: str, *, infer_types: bool = True) -> Dat
     Types are inferred from all rows, unless text is asked for. Large files are read in parallel
     if no quoted field spans lines, which a first pass finds out.
     """
-    version = VersionedFolder(spark, path).current()
-    files = version.path if version else path
     leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    spans_lines = not spark.read.text(files).where(leaves_quote_open).isEmpty()
+    spans_lines = not spark.read.text(path).where(leaves_quote_open).isEmpty()
     reader = spark.read.options(**_DIALECT, multiLine=spans_lines)
-    table = reader.csv(files, inferSchema=infer_types)
+    table = reader.csv(path, inferSchema=infer_types)
     if len(table.inputFiles()) == 1:
         return table
     # Fields are matched by position, so every file's header is checked against the first one's.
     header = StructType()
     for place, field in enumerate(table.schema):
         header.add("" if field.name == f"_c{place}" else field.name, field.dataType)
-    return reader.csv(files, schema=header, enforceSchema=False).toDF(*table.columns)
+    return reader.csv(path, schema=header, enforceSchema=False).toDF(*table.columns)

@@ -63,15 +63,19 @@ class StoredTable:
             return
         self._write(rows, **({} if batch_id is None else {"batch": batch_id}))
         if self._max_parts and len(parts := self._parts()) > self._max_parts:
+            # Start at the oldest part that the later ones outweigh, so large parts rarely move.
+            sizes = [estimated_bytes(self._scan([part])) for part in parts]
+            outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+            self._fold(parts[next(outweighed, -2) :])
+
+    def compact(self) -> None:
+        """Fold all parts into one, after which reading is a plain scan without a shuffle."""
+        if len(parts := self._parts()) > 1:
             self._fold(parts)
 
     def _fold(self, parts: Sequence[Version]) -> None:
-        """Start at the oldest part that the later ones outweigh, so large ones rarely move."""
-        sizes = [estimated_bytes(self._scan([part])) for part in parts]
-        outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
-        folded = parts[next(outweighed, -2) :]
-        since = folded[0].tags.get("since", folded[0].number)
-        self._write(self._combine(self._scan(folded)), **{**folded[-1].tags, "since": since})
+        since = parts[0].tags.get("since", parts[0].number)
+        self._write(self._combine(self._scan(parts)), **{**parts[-1].tags, "since": since})
 
     def _write(self, rows: DataFrame, **tags: int) -> None:
         with self._folder.new_version(**tags) as version:

@@ -51,12 +51,12 @@ class VersionedFolder:
         """The newest finished version that carries these tags."""
         return next(self.finished(**tags), None)
 
-    def current_path(self) -> str:
-        """The folder to read. Raises `FileNotFoundError` if no run has finished yet."""
-        version = self.current()
-        if version is None:
-            raise FileNotFoundError(f"no finished output in {self.path}")
-        return version.path
+    def require(self, number: int | None = None) -> Version:
+        """The finished version with this number, or the newest. Raises `FileNotFoundError`."""
+        for version in self.finished():
+            if number in (None, version.number):
+                return version
+        raise FileNotFoundError(f"no finished version {number or 'at all'} in {self.path}")
 
     @contextmanager
     def new_version(self, **tags: int) -> Iterator[Version]:
@@ -95,14 +95,11 @@ def publish(
 ) -> dict[str, DataFrame]:
     """Replace the Parquet tables in a folder, all at once, and return the stored copies."""
     with VersionedFolder(spark, path).new_version(**tags) as version:
-        writes = [partial(df.write.parquet, f"{version.path}/{name}") for name, df in tables.items()]
-        run_together(spark, *writes)
-    return {
-        name: spark.read.schema(df.schema).parquet(f"{version.path}/{name}")
-        for name, df in tables.items()
-    }
+        paths = {name: f"{version.path}/{name}" for name in tables}
+        run_together(spark, *[partial(tables[name].write.parquet, paths[name]) for name in tables])
+    return {name: spark.read.schema(df.schema).parquet(paths[name]) for name, df in tables.items()}
 
 
 def read_published(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one of the tables that `publish` last wrote to a folder."""
-    return spark.read.parquet(f"{VersionedFolder(spark, path).current_path()}/{name}")
+    return spark.read.parquet(f"{VersionedFolder(spark, path).require().path}/{name}")

@@ -37,3 +37,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return df.checkpoint()
+
+
+def materialise(df: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table, so that later joins know its true size."""
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

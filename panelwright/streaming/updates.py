@@ -29,55 +29,64 @@ from panelwright.panel.updates import (
 )
 from panelwright.sources.actions import run_together
 from panelwright.sources.stored_table import StoredTable
+from panelwright.sources.versions import VersionedFolder, publish
 from panelwright.streaming.feed import FeedJob, computed_once, first_deliveries
 
 
 class YearBaseline(FeedJob):
-    """Keeps each year's national average current while updates replace and add panel rows.
+    """Publishes each year's national average anew while updates replace and add panel rows.
 
-    A year's count and sum of rates are stored. Each batch takes out the rows it replaces and puts
-    in their successors, so the panel is never aggregated or written again.
+    The published table keeps each year's sum of rates. A batch takes out the rows that it replaces
+    and puts in their successors, so the panel is never aggregated or written again.
     """
 
-    _SUMS = ("state_count", "rate_count", "rate_sum")
+    _SUMS = "year int, state_count bigint, rate_count bigint, rate_sum decimal(38,0)"
 
     def __init__(self, spark: SparkSession, folder: str, panel: DataFrame) -> None:
         super().__init__(spark, folder)
-        sums = "year int, state_count bigint, rate_count bigint, rate_sum decimal(38,0)"
-        self._sums = StoredTable(spark, f"{folder}/sums", sums, self._by_year)
+        self._averages = VersionedFolder(spark, f"{folder}/averages")
         self._rows = StoredTable(spark, f"{folder}/panel", ENTRY_SCHEMA, winning_entries)
         if not self._rows.exists():
             self._rows.merge(starting_entries(panel).where(has_key()))
-        if not self._sums.exists():
-            self._sums.merge(self._contributions(self._rows.read(), 1))
+        if self._averages.current() is None:
+            self._publish([self._contributions(self._rows.read(), 1)])
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return update_entries(feed).where(has_key())
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
         with computed_once(changed):
-            before = self._rows.read(matching=changed.select(*KEY).distinct())
-            after = winning_entries(before.unionByName(changed))
-            difference = stack([self._contributions(after, 1), self._contributions(before, -1)])
-            # The sums go first: they are worked out from the rows as they were before this batch.
-            self._sums.merge(difference, batch_id)
+            # The averages go first: they need the rows as they were before this batch.
+            if self._averages.current(batch=batch_id) is None:
+                before = self._rows.read(matching=changed.select(*KEY).distinct())
+                after = winning_entries(before.unionByName(changed))
+                moves = [self._contributions(before, -1), self._contributions(after, 1)]
+                self._publish([self._published(), *moves], batch=batch_id)
             self._rows.merge(changed, batch_id)
 
     def result(self) -> DataFrame:
+        return self._published().drop("rate_sum")
+
+    def _published(self) -> DataFrame:
+        reader = self.spark.read.schema(f"{self._SUMS}, {AVERAGE} double")
+        return reader.parquet(self._averages.require().path)
+
+    def _publish(self, parts: list[DataFrame], **tags: int) -> None:
+        sums = [F.sum(name).alias(name) for name in ("state_count", "rate_count", "rate_sum")]
         mean = F.try_divide(F.col("rate_sum").cast("double"), "rate_count")
-        return self._sums.read().withColumn(AVERAGE, F.round(mean)).drop("rate_sum")
+        by_year = stack(parts).groupBy("year").agg(*sums).withColumn(AVERAGE, F.round(mean))
+        with self._averages.new_version(**tags) as version:
+            by_year.write.parquet(version.path)
 
-    def _contributions(self, rows: DataFrame, sign: int) -> DataFrame:
+    @staticmethod
+    def _contributions(rows: DataFrame, sign: int) -> DataFrame:
         return rows.select(
             "year",
             F.lit(sign).alias("state_count"),
             F.when(crime_rate().isNotNull(), sign).otherwise(0).alias("rate_count"),
-            (F.zeroifnull(crime_rate()).cast("decimal(20,0)") * sign).alias("rate_sum"),
+            (F.zeroifnull(crime_rate()).cast("decimal(38,0)") * sign).alias("rate_sum"),
         )
 
-    def _by_year(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("year").agg(*[F.sum(name).alias(name) for name in self._SUMS])
-
 
 class UpdateLabeller(FeedJob):
     """Labels each distinct update against the published average of its year.
@@ -118,11 +127,19 @@ class UpdateLabeller(FeedJob):
 
 
 class UpdateScorer(FeedJob):
-    """Scores each distinct update with a saved model, and sums the scores up by day."""
+    """Scores each distinct update with a saved model, and sums the scores up by day.
+
+    A folder stays with the version of the model that it started with, so that a drift in the
+    daily figures comes from the data.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, model_folder: str) -> None:
         super().__init__(spark, folder)
-        self._model = LogisticModel.load(spark, model_folder)
+        in_use = VersionedFolder(spark, f"{folder}/model_in_use")
+        if in_use.current() is None:
+            latest = VersionedFolder(spark, model_folder).require()
+            publish(spark, in_use.path, {}, model=latest.number)
+        self._model = LogisticModel.load(spark, model_folder, in_use.require().tags["model"])
         schema = (
             "update_id bigint, received_at timestamp, year int, state string, status string, "
             "probability double, prediction double"

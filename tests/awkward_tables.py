@@ -242,7 +242,7 @@ def _updates(chance: random.Random) -> list[tuple]:
 def _wide_archive(chance: random.Random) -> pa.Table:
     columns = [name for measure in MEASURES for name in measure.wide_columns.values()]
     rows = [
-        (state, *[chance.choice(NO_VALUE) if chance.random() < 0.03 else 1.5 * n for n in range(42)])
+        (state, *[chance.choice(NO_VALUE) if chance.random() < 0.03 else n / 2 for n in range(42)])
         for state in (None, *NAMES, "Alder")
     ]
     schema = ", ".join(["state string", *[f"{name} double" for name in columns]])
@@ -256,4 +256,4 @@ def _objects(chance: random.Random) -> list[tuple]:
         for n in range(3500)
     )
     bodies = CSV_FILES | OTHER_FILES | {"panel/long.csv": long_file, "../outside.csv": "a\n1\n"}
-    return [(key, START - timedelta(days=400 * n), body) for n, (key, body) in enumerate(bodies.items())]
+    return [(key, START - timedelta(days=400 * n), bodies[key]) for n, key in enumerate(bodies)]

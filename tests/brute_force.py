@@ -40,7 +40,8 @@ class DenseProblem:
     def objective(self, coefficients: np.ndarray) -> float:
         margin, scaled = self.x @ coefficients, self.spread * coefficients
         loss = np.logaddexp(0, np.where(self.y == 1, -margin, margin)).mean()
-        return loss + self.penalty.ridge * scaled @ scaled / 2 + self.penalty.lasso * abs(scaled).sum()
+        ridge, lasso = self.penalty.ridge, self.penalty.lasso
+        return loss + ridge * scaled @ scaled / 2 + lasso * abs(scaled).sum()
 
     def optimality_gap(self, coefficients: np.ndarray) -> float:
         """The steepest downhill slope along any standardised coefficient; 0 at the optimum."""

@@ -33,13 +33,14 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
 def sorted_rows(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in an order that tiny differences between doubles don't upset."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table
-    exact_first = sorted(range(arrow.num_columns), key=lambda i: arrow.field(i).type == pa.float64())
+    types = arrow.schema.types
+    exact_first = sorted(range(len(types)), key=lambda place: types[place] == pa.float64())
     rows = zip(*[column.to_pylist() for column in arrow.columns], strict=True)
     return sorted(rows, key=lambda row: [_sort_key(row[i]) for i in exact_first])
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, field.dataType.simpleString()) for field in from_arrow_schema(table.schema)]
+    return [(f.name, f.dataType.simpleString()) for f in from_arrow_schema(table.schema)]
 
 
 def _sort_key(value: object) -> tuple:

@@ -77,12 +77,13 @@ def test_statistics_lie_beside_their_files_and_are_never_profiled(spark, root, t
     assert_same(again.statistics, first)
     assert_same(again.shapes, profile.shapes(expected))
     assert_same(again.rows_with_nulls, profile.rows_with_nulls(expected))
-    saved = pd.read_csv(f"{root}/constant.csv_stats.csv")
-    assert saved[["column_name", "null_count", "mean"]].values.tolist() == [["x", 0, 0.1], ["y", 2, 5]]
+    saved = pd.read_csv(f"{root}/constant.csv_stats.csv")[["column_name", "null_count", "mean"]]
+    assert saved.values.tolist() == [["x", 0, 0.1], ["y", 2, 5]]
 
 
 def test_no_key_leads_outside_the_statistics_root(spark, tmp_path):
-    keys = ["../up.csv", "/top.csv", "a//b.csv", "x" * 300 + ".csv", "a.csv", "a.csv_stats.csv/b.csv"]
+    keys = ["../up.csv", "/top.csv", "a//b.csv", "x" * 300 + ".csv"]
+    keys += ["a.csv", "a.csv_stats.csv/b.csv"]
     bucket, root = table_bucket(spark, dict.fromkeys(keys, "a\n1\n")), tmp_path / "in" / "side"
     found = profile_bucket(bucket, str(root), str(tmp_path / "reports")).statistics
     assert sorted(row.object_key for row in found.collect()) == sorted(keys)

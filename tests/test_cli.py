@@ -33,7 +33,8 @@ def test_a_saved_model_scores_a_batch_and_a_stream(run, sample_dir, tmp_path):
     model, updates = tmp_path / "model", f"{sample_dir}/state_year_updates.parquet"
     run("fit", f"{sample_dir}/state_years.parquet", model)
     assert "scored" in run("score", updates, model, tmp_path / "scores")
-    assert "mean_probability" in run("follow", "scores", sample_dir, tmp_path / "job", "--model", model)
+    daily = run("follow", "scores", sample_dir, tmp_path / "job", "--model", model)
+    assert "mean_probability" in daily
 
 
 def test_a_query_can_be_stored(spark, run, sample_dir, tmp_path):

@@ -46,7 +46,8 @@ def test_quartiles(spark, feed_dir, feed):
 
 
 def test_distinct_counts(spark, feed_dir, feed):
-    found = {row[0]: row[1:] for row in statistics.approx_distinct_counts(spark, feed_dir).collect()}
+    estimates = statistics.approx_distinct_counts(spark, feed_dir)
+    found = {row.variable: row[1:] for row in estimates.collect()}
     assert len(found) == feed.variable.nunique() and found["Never_Known"][-1] == 0
     for variable, rows in feed.groupby("variable"):
         exact = rows[["place_id", "date", "value"]].nunique().tolist()
@@ -58,6 +59,7 @@ def test_top_values(spark, feed_dir, feed):
     found = statistics.approx_top_values(spark, feed_dir).toArrow().to_pandas()
     assert set(found.row_count) == {len(feed)}
     for name in ("place_id", "variable", "date"):
-        top, counts = found[found.column_name == name].sort_values("rank"), feed[name].value_counts()
+        top = found[found.column_name == name].sort_values("rank")
+        counts = feed[name].value_counts()
         assert top["rank"].tolist() == list(range(1, min(len(counts), 10) + 1))
         assert top.freq.tolist() == counts[top.value].tolist() == counts.iloc[:10].tolist()

@@ -51,7 +51,10 @@ def test_log_bins_keep_the_order_at_every_magnitude(spark):
 
 
 def test_utc_day_ignores_the_session_time_zone(spark):
-    instants = [datetime(2021, 3, 1, 23, 59, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, 5, UTC)]
+    instants = [
+        datetime(2021, 3, 1, 23, 59, tzinfo=UTC),
+        datetime(1969, 12, 31, 23, 59, 59, 5, tzinfo=UTC),
+    ]
     with support.settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         days = evaluate(spark, utc_day, "timestamp", instants)
     assert days == [date(2021, 3, 1), date(1969, 12, 31)]

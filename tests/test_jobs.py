@@ -99,7 +99,7 @@ def test_a_panel_needs_its_columns_and_numeric_measures(spark, sample_dir, tmp_p
 def test_training_stores_the_tables_behind_its_summary(spark, sample_dir, tmp_path):
     panel = read_table(spark, sample_dir, "state_years")
     names = train_and_evaluate(spark, panel, str(tmp_path), grid=ONE_CANDIDATE)
-    folder = VersionedFolder(spark, str(tmp_path)).current_path()
+    folder = VersionedFolder(spark, str(tmp_path)).require().path
     stored = {name: pd.read_parquet(f"{folder}/{name}") for name in names}
     summary = stored.pop("summary").iloc[0]
     assert {name: len(table) for name, table in stored.items()} == {
@@ -120,7 +120,7 @@ def test_a_rerun_replaces_the_reports_and_years_stay_in_order(spark, sample_dir,
     panel, folder = read_table(spark, sample_dir, "state_years"), str(tmp_path)
     publish_reports(spark, panel, folder, map_years=[2005], grid=ONE_CANDIDATE)
     publish_reports(spark, panel.where("year > 2010"), folder, map_years=[], grid=ONE_CANDIDATE)
-    current = Path(VersionedFolder(spark, folder).current_path())
+    current = Path(VersionedFolder(spark, folder).require().path)
     assert not (current / "above_2005").exists()
     assert pd.read_parquet(current / "trend").year.tolist() == list(range(2011, 2020))
     assert pd.read_parquet(current / "change").year.tolist() == list(range(2012, 2020))

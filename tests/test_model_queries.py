@@ -83,7 +83,8 @@ def test_the_split_is_fair_and_ignores_layout(spark, medium_dir):
 
     drawn = QUERIES["train_test_split"](spark, medium_dir).toArrow().to_pandas()
     trains = drawn.split == "train"
-    assert is_near(trains, 0.7) and all(is_near(hits, 0.7) for _, hits in trains.groupby(drawn.year))
+    assert is_near(trains, 0.7)
+    assert all(is_near(hits, 0.7) for _, hits in trains.groupby(drawn.year))
     assert all(is_near(drawn.fold[trains] == fold, 1 / 3) for fold in range(3))
     assert drawn.fold[~trains].isna().all()
     panel = read_table(spark, medium_dir, "state_years").select("row_id", "state")
@@ -125,14 +126,27 @@ def test_the_winner_is_refitted_scored_and_plotted(result, rows, train):
     best = result("grid_search").query("is_best").iloc[0]
     named, scored, curve = map(result, ("named_coefficients", "score_best_model", "best_model_roc"))
     for table in (named, scored):
-        assert set(zip(table.reg_param, table.elastic_net, strict=True)) == {(best.reg_param, best.elastic_net)}
+        assert (table.reg_param == best.reg_param).all()
+        assert (table.elastic_net == best.elastic_net).all()
     problem = DenseProblem(train, Penalty(best.reg_param, best.elastic_net))
     coefficients = as_vector(problem, named.intercept[0], named)
     assert problem.optimality_gap(coefficients) < 1e-4
     assert_probabilities(scored, sigmoid(problem.design(rows) @ coefficients))
     aucs = {split: split_auc(scored, split) for split in ("train", "test")}
     np.testing.assert_allclose(scored.split_auc, scored.split.map(aucs))
-    np.testing.assert_allclose([*curve.train_auc, np.trapezoid(curve.tpr, curve.fpr)], aucs["train"])
+    np.testing.assert_allclose(curve.train_auc, aucs["train"])
+    np.testing.assert_allclose(np.trapezoid(curve.tpr, curve.fpr), aucs["train"])
+
+
+def test_both_models_are_evaluated_on_both_splits(result):
+    queries = {"tuned": "score_best_model", "untuned": "score_default_model"}
+    assert len(result("evaluate_best_model")) == 4
+    for row in result("evaluate_best_model").itertuples():
+        scored = result(queries[row.model])
+        side = scored[scored.split == row.split]
+        assert row.tp == (side.highercrime * side.prediction).sum()
+        assert row.accuracy == pytest.approx((side.highercrime == side.prediction).mean())
+        assert row.auc == pytest.approx(split_auc(scored, row.split))
 
 
 def test_the_training_summary_agrees_with_its_parts(result, rows, train):
@@ -171,7 +185,8 @@ def test_published_reports_agree_with_the_queries_behind_them(result):
     }
     for kind, query in (("above", "above_baseline_snapshot"), ("gap", "gap_snapshot")):
         for year, frame in result(query).groupby("year"):
-            expected[f"{kind}_{year}"] = points(frame, "state_abbreviation", "year", frame.columns[-1])
+            plotted = frame.columns[-1]
+            expected[f"{kind}_{year}"] = points(frame, "state_abbreviation", "year", plotted)
     reports = dict(list(result("publish_reports").groupby("report")))
     metrics = reports.pop("metrics").set_index("item").y
     assert reports.keys() == expected.keys()

@@ -19,7 +19,7 @@ from panelwright.sources.stored_table import StoredTable
 from panelwright.sources.versions import VersionedFolder, publish, read_published
 from panelwright.sources.workspace import shared_folder
 from tests.comparison import sorted_rows
-from tests.support import failing, write_files
+from tests.support import failing, physical_plan, write_files
 
 
 def summed(rows):
@@ -48,7 +48,7 @@ def test_a_stored_table_counts_each_batch_once_through_failures_and_compaction(s
         return StoredTable(spark, str(tmp_path), "key bigint, n bigint", summed, max_parts=2)
 
     def batch(keys):
-        return spark.range(keys, numPartitions=1).select(F.col("id").alias("key"), F.lit(1).alias("n"))
+        return spark.range(keys, numPartitions=1).selectExpr("id AS key", "1 AS n")
 
     assert table().read().isEmpty()
     sizes = [3000, 1, 1, 9000, 1]
@@ -58,10 +58,13 @@ def test_a_stored_table_counts_each_batch_once_through_failures_and_compaction(s
                 table().merge(failing(batch(size)), batch_id)
         table().merge(batch(size), batch_id)
         table().merge(batch(size), batch_id)
-        rows = table().read()
-        assert rows.agg(F.count("*"), F.sum("n")).first() == (max(sizes[: batch_id + 1]), sum(sizes[: batch_id + 1]))
+        rows, so_far = table().read(), sizes[: batch_id + 1]
+        assert rows.agg(F.count("*"), F.sum("n")).first() == (max(so_far), sum(so_far))
         assert len({Path(file).parent for file in rows.inputFiles()}) <= 2
     assert sorted_rows(table().read(matching=batch(2).select("key"))) == [(0, 5), (1, 2)]
+    table().compact()
+    assert "Exchange" not in physical_plan(table().read())
+    assert sorted_rows(table().read()) == sorted_rows(rows)
 
 
 def test_csv_returns_every_value_unchanged(spark, tmp_path):
@@ -82,7 +85,7 @@ def test_an_export_is_plain_csv_to_other_readers(spark, tmp_path):
     panel = literal_table(spark, rows, "row_id bigint, state string, income double").coalesce(1)
     export_panel(panel.limit(1), str(tmp_path))
     returned = export_panel(panel, str(tmp_path))
-    (file,) = Path(VersionedFolder(spark, str(tmp_path)).current_path()).glob("*.csv")
+    (file,) = Path(VersionedFolder(spark, str(tmp_path)).require().path).glob("*.csv")
     assert file.read_text() == 'row_id,State,Income\n1,"a ""b"", c",\n2,,1.5\n3,NA,\n'
     assert sorted_rows(returned) == [(1, 'a "b", c', None), (2, None, 1.5), (3, "NA", None)]
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+from dataclasses import replace
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -9,9 +11,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelwright.jobs.score_updates import save_model
+from panelwright.model.logistic import LogisticModel
 from panelwright.plans import streams
-from panelwright.sources.stored_table import StoredTable
 from panelwright.sources.tables import read_table, stream_table
+from panelwright.sources.versions import VersionedFolder
 from panelwright.streaming.objects import FileProfiler
 from panelwright.streaming.observations import FetchMonitor, PanelAssembly
 from panelwright.streaming.updates import UpdateLabeller, UpdateScorer, YearBaseline
@@ -40,19 +43,23 @@ def run_with_stops(spark, awkward_dir, tmp_path, monkeypatch):
 
     def run(table_name, new_job):
         feed, folder = Feed(spark, awkward_dir, tmp_path, table_name), str(tmp_path / "job")
-        append, writes = StoredTable.append, count()
+        new_version, writes = VersionedFolder.new_version, count()
 
-        def append_then_die(*args):
+        @contextmanager
+        def write_then_die(output, **tags):
             if next(writes) == 0:
-                append(*args)
+                with new_version(output, **tags) as version:
+                    yield version
             raise RuntimeError("stopped")
 
         feed.deliver(0)
         new_job(folder).catch_up(feed.stream)
         feed.deliver(1)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            patch.setattr(StoredTable, "append", append_then_die)
-            new_job(folder).catch_up(feed.stream)
+        doomed = new_job(folder)
+        with monkeypatch.context() as patch:
+            patch.setattr(VersionedFolder, "new_version", write_then_die)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                doomed.catch_up(feed.stream)
         feed.deliver(2)
         job = new_job(folder)
         job.catch_up(feed.stream)
@@ -90,27 +97,33 @@ def test_update_labeller_keeps_the_averages_of_its_first_start(
     spark, awkward_dir, panel, run_with_stops
 ):
     panels = iter([panel, panel.limit(1), panel.limit(1)])
-    job = run_with_stops("state_year_updates", lambda path: UpdateLabeller(spark, path, next(panels)))
+    job = run_with_stops("state_year_updates", lambda at: UpdateLabeller(spark, at, next(panels)))
     assert_same(job.result(), run_sql(awkward_dir, streams.STREAM_LABEL_UPDATES_SQL))
     others = "SELECT DISTINCT update_id FROM state_year_updates ANTI JOIN state_years USING (year)"
     assert_same(job.set_aside().select("update_id"), run_sql(awkward_dir, others))
 
 
 def test_update_scorer(spark, awkward_dir, panel, run_with_stops, tmp_path):
-    model = str(tmp_path / "model")
+    def start_and_replace_the_model(folder):
+        job = UpdateScorer(spark, folder, model)
+        saved = LogisticModel.load(spark, model)
+        replace(saved, intercept=9.0).save(model, saved.effects.drop("effect"))
+        return job
+
+    model, settings = str(tmp_path / "model"), spark.conf.getAll
     save_model(spark, panel, model)
-    job = run_with_stops("state_year_updates", lambda folder: UpdateScorer(spark, folder, model))
     at_once = UpdateScorer(spark, str(tmp_path / "at once"), model)
     at_once.catch_up(stream_table(spark, awkward_dir, "state_year_updates"))
+    assert spark.conf.getAll == settings
+    job = run_with_stops("state_year_updates", start_and_replace_the_model)
     assert_same(job.scores(), at_once.scores())
 
 
-def test_a_running_job_picks_up_new_files_and_leaves_the_session_alone(spark, awkward_dir, tmp_path):
+def test_a_running_job_picks_up_new_files(spark, awkward_dir, tmp_path):
     feed = Feed(spark, awkward_dir, tmp_path, "bucket_objects")
-    job, settings = FileProfiler(spark, str(tmp_path / "job")), spark.conf.getAll
+    job = FileProfiler(spark, str(tmp_path / "job"))
     query = job.start(feed.stream, every="1 second")
     try:
-        assert spark.conf.getAll == settings
         for third in range(3):
             feed.deliver(third)
             query.processAllAvailable()

@@ -114,6 +114,14 @@ def test_features_and_coefficients_equal_those_of_mllib(spark):
     )
 
 
+def test_the_unpenalised_loss_is_as_low_as_that_of_mllib(spark):
+    rows = spark.createDataFrame(ROWS, SCHEMA)
+    theirs = mllib.estimator().fit(mllib.fit_feature_pipeline(rows).transform(rows))
+    problem = DenseProblem(ROWS, NO_PENALTY)
+    ours = problem.objective(problem.coefficients_of(fit_logistic(rows)))
+    assert ours <= theirs.summary.objectiveHistory[-1] + 1e-6
+
+
 def test_search_agrees_with_that_of_mllib(spark):
     grid = [Penalty(0.2, 0.0), Penalty(1.0, 1.0)]
     rows = spark.createDataFrame(ROWS, SCHEMA)
