@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.csv_text import split_fields, split_records, without_byte_order_mark
 from panelwright.operators.skew import task_count
-from panelwright.sources.object_folder import list_objects, read_ranges
+from panelwright.sources.object_folder import list_objects, read_ranges, unzip_objects
 from panelwright.sources.workspace import checkpoint
 
 STATISTICS_SUFFIX = "_stats.csv"
@@ -30,12 +30,11 @@ class Bucket:
     """CSV files from a table of objects or from a folder.
 
     `files` has `object_key`, `size_bytes` and `modified_at`. `parts` has those too, and says where
-    the text is: in a `body`, or in a byte range of a file below `root`.
+    the text is: in a `body`, or in the byte range from `start` to `end` of a stored object.
     """
 
     files: DataFrame
     parts: DataFrame
-    root: str | None = None
 
     @classmethod
     def from_table(cls, objects: DataFrame) -> Bucket:
@@ -51,38 +50,32 @@ class Bucket:
     ) -> Bucket:
         """Take the files below a root. One longer than `range_bytes` is read by many tasks.
 
-        A single record must be shorter than `range_bytes`.
+        A single record must be shorter than `range_bytes`. Files ending in `.gz` are unzipped.
         """
-        files = list_objects(spark, root).where(is_csv_key(F.col("object_key")))
+        listed = list_objects(spark, root).where(is_csv_key(F.col("object_key")))
+        files = unzip_objects(listed)
         is_long = F.col("size_bytes") > range_bytes
-        parts = files.where(~is_long).withColumns(
-            {
-                "start": F.lit(0).cast("bigint"),
-                "end": F.col("size_bytes"),
-                "records_before": F.lit(0).cast("bigint"),
-                "header_record": F.lit(None).cast("string"),
-            }
-        )
+        whole = {"start": F.lit(0).cast("bigint"), "end": F.col("size_bytes")}
+        parts = files.where(~is_long).withColumns(whole | _at_start_of_file())
         if not files.where(is_long).isEmpty():
-            ranges = _record_ranges(files.where(is_long), root, range_bytes)
-            parts = parts.unionByName(checkpoint(_with_place_in_file(ranges, root)))
-        return cls(files, parts, root)
+            ranges = _record_ranges(files.where(is_long), range_bytes)
+            parts = parts.unionByName(checkpoint(_with_place_in_file(ranges)))
+        return cls(listed.select(*_FILE), parts)
+
+    def part_bytes(self) -> Column:
+        """The length of each part's text."""
+        return F.col("size_bytes") if self._has_bodies() else F.col("end") - F.col("start")
 
     def records(self) -> DataFrame:
         """At least one row per file: its `header` and a run of data `records` from `first_row` on.
 
         A file without records has an empty header.
         """
-        if self.root is None:
-            found = self.parts.withColumns(
-                {
-                    "records": split_records(without_byte_order_mark(F.col("body"))),
-                    "records_before": F.lit(0).cast("bigint"),
-                    "header_record": F.lit(None).cast("string"),
-                }
-            )
+        if self._has_bodies():
+            records = split_records(without_byte_order_mark(F.col("body")))
+            found = self.parts.withColumns({"records": records} | _at_start_of_file())
         else:
-            found = _read_records(self.parts, self.root)
+            found = _read_records(self.parts)
         header = split_fields(F.coalesce("header_record", F.get("records", 0)))
         after_header = F.slice("records", 2, F.size("records"))
         return found.withColumns(
@@ -116,6 +109,9 @@ class Bucket:
         keys = ["object_key"] if by_file else ["object_key", "first_row"]
         return blocks.repartition(task_count(blocks.sparkSession), *keys)
 
+    def _has_bodies(self) -> bool:
+        return "body" in self.parts.columns
+
 
 def data_rows(blocks: DataFrame) -> DataFrame:
     """One row per record, with its `row_index` in the file and its `fields`."""
@@ -127,7 +123,11 @@ def data_rows(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _record_ranges(files: DataFrame, root: str, range_bytes: int) -> DataFrame:
+def _at_start_of_file() -> dict[str, Column]:
+    return {"records_before": F.lit(0).cast("bigint"), "header_record": F.lit(None).cast("string")}
+
+
+def _record_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
     """Cut long files into byte ranges that start and end between records.
 
     A line break ends a record only outside quotes, and a range can't tell whether it starts inside
@@ -144,7 +144,7 @@ def _record_ranges(files: DataFrame, root: str, range_bytes: int) -> DataFrame:
     # Latin-1 has one character per byte, so places in this text are byte offsets.
     text = F.col("text")
     offers = (
-        read_ranges(even, root)
+        read_ranges(even)
         .withColumn("text", F.decode("content", "ISO-8859-1"))
         .select(
             *even.columns,
@@ -160,18 +160,18 @@ def _record_ranges(files: DataFrame, root: str, range_bytes: int) -> DataFrame:
     # A whole range without a record end follows a stray quote; any line break has to do then.
     cut = F.coalesce(offer, F.when(F.col("end") < size, F.col("first_line_end")))
     return (
-        offers.select(*_FILE, F.when(start == 0, 0).otherwise(start + cut).alias("start"))
+        offers.select(*files.columns, F.when(start == 0, 0).otherwise(start + cut).alias("start"))
         .where(start < size)
         .withColumn("end", F.coalesce(F.lead("start").over(in_file), size))
     )
 
 
-def _with_place_in_file(ranges: DataFrame, root: str) -> DataFrame:
+def _with_place_in_file(ranges: DataFrame) -> DataFrame:
     """Tell each range its file's header and the number of records before it."""
     earlier = (
         Window.partitionBy("object_key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     )
-    counted = _read_records(ranges, root).select(
+    counted = _read_records(ranges).select(
         *ranges.columns, F.size("records").alias("count"), F.get("records", 0).alias("first")
     )
     return counted.select(
@@ -181,7 +181,7 @@ def _with_place_in_file(ranges: DataFrame, root: str) -> DataFrame:
     )
 
 
-def _read_records(ranges: DataFrame, root: str) -> DataFrame:
+def _read_records(ranges: DataFrame) -> DataFrame:
     text = F.make_valid_utf8(F.col("content").cast("string"))
     unmarked = F.when(F.col("start") == 0, without_byte_order_mark(text)).otherwise(text)
-    return read_ranges(ranges, root).withColumn("records", split_records(unmarked)).drop("content")
+    return read_ranges(ranges).withColumn("records", split_records(unmarked)).drop("content")

@@ -132,8 +132,7 @@ def column_statistics(bucket: Bucket) -> DataFrame:
             .drop("column_hash")
         )
 
-    part_bytes = F.col("size_bytes") if bucket.root is None else F.col("end") - F.col("start")
-    cell_count = part_bytes / _TYPICAL_CELL_BYTES
+    cell_count = bucket.part_bytes() / _TYPICAL_CELL_BYTES
     described = route_by_size(bucket.parts, ["object_key"], describe, weight=cell_count)
     numeric = F.col("data_type").isin("long", "double")
     textual = ~numeric & (F.col("value_count") > 0)

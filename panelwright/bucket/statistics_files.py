@@ -51,7 +51,7 @@ def write_statistics(statistics: DataFrame, root: str) -> DataFrame:
     return write_objects(files, root)
 
 
-def read_statistics(written: DataFrame, root: str) -> DataFrame:
+def read_statistics(written: DataFrame) -> DataFrame:
     """Read back the files that `write_statistics` reported, as typed rows."""
     whole_files = written.withColumns({"start": F.lit(0), "end": F.col("size_bytes")})
     rows = F.transform(split_records(F.col("content").cast("string")), split_fields)
@@ -60,7 +60,7 @@ def read_statistics(written: DataFrame, root: str) -> DataFrame:
         for place, (name, data_type) in enumerate(COLUMNS.items())
     ]
     return (
-        read_ranges(whole_files, root)
+        read_ranges(whole_files)
         .select("source_key", F.posexplode(rows).alias("line", "fields"))
         .where(F.col("line") > 0)
         .select(F.col("source_key").alias("object_key"), *typed)

@@ -220,7 +220,9 @@ def _parser() -> argparse.ArgumentParser:
     follow = add(_follow, "data_dir", "output", job=list(_FEEDS))
     follow.add_argument("--every", help="keep running, at an interval such as '1 minute'")
     follow.add_argument("--model", help="for scores: the saved model (default: <output>/model)")
-    add(_query, "data_dir", name=sorted(catalogue())).add_argument(
-        "--output", help=_PATH_HELP["output"]
-    )
+    queries = dict(sorted(catalogue().items()))
+    query = add(_query, "data_dir", name=list(queries))
+    query.add_argument("--output", help=_PATH_HELP["output"])
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}: {run.__doc__}" for name, run in queries.items())
     return parser

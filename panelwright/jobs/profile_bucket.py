@@ -41,4 +41,4 @@ def profile_bucket(bucket: Bucket, statistics_root: str, report_folder: str) ->
         lambda: write_statistics(profile.column_statistics(bucket), statistics_root),
         lambda: publish(spark, report_folder, tables),
     )
-    return BucketProfile(read_statistics(written, statistics_root), **reports)
+    return BucketProfile(read_statistics(written), **reports)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from panelwright.functions.numbers import finite
 from panelwright.model import blocks
 from panelwright.model.blocks import LEAST_RIDGE, NO_FOLD, NOT_SPLIT, Block, Trial
 from panelwright.model.features import NUMERIC_FEATURES
@@ -186,12 +187,12 @@ def _moments(fitted: Column) -> Column:
         return F.coalesce(F.min(value) < F.max(value), F.lit(False))
 
     features = [F.when(fitted, F.col(name).cast("double")) for name in NUMERIC_FEATURES]
-    scales = [F.when(varies(x), F.try_divide(F.lit(1), F.stddev_samp(x))) for x in features]
+    scales = [F.when(varies(x), F.try_divide(F.lit(1), finite(F.stddev(x)))) for x in features]
     return F.struct(
         F.count_if(fitted).alias("rows"),
         F.count_if(fitted & (F.col(LABEL) == 1.0)).alias("positives"),
         varies(F.when(fitted, F.xxhash64("state"))).alias("several_states"),
-        F.array(*[F.zeroifnull(F.avg(x)) for x in features]).alias("centre"),
+        F.array(*[F.zeroifnull(finite(F.avg(x))) for x in features]).alias("centre"),
         F.array(*map(F.zeroifnull, scales)).alias("scale"),
     )
 

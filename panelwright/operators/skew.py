@@ -13,7 +13,7 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import DateType, IntegralType, StringType, TimestampType
 
 HOT_KEY_SETTING = "spark.panelwright.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -23,6 +23,7 @@ _MAX_SHARES = 4096
 _BUCKETS_PER_SHARE = 32
 _PIECES_PER_SHARE = 4
 _SALT = "_salt"
+_EXACT = (IntegralType, StringType, DateType, TimestampType)
 
 
 class GroupWork(Protocol):
@@ -71,10 +72,11 @@ def key_pieces(df: DataFrame, keys: Sequence[str], weight: Column | None = None)
 def salt(df: DataFrame, pieces: Column) -> Column:
     """Deal the rows out over `pieces` values.
 
-    The partition number separates exact copies. Row order plays no part, so a retried task deals
-    its rows as before.
+    The partition number separates exact copies. A task that is run again must deal its rows as
+    before, so neither row order nor floating-point values, whose last digits may depend on that
+    order, play any part.
     """
-    values = [df[i] for i, field in enumerate(df.schema) if isinstance(field.dataType, AtomicType)]
+    values = [df[at] for at, field in enumerate(df.schema) if isinstance(field.dataType, _EXACT)]
     return F.pmod(F.xxhash64(F.spark_partition_id(), *values), pieces).cast("int")
 
 

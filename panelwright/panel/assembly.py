@@ -102,8 +102,10 @@ class PlaceSeries:
         multiply; `panel` doesn't have that flaw.
         """
         rows = checkpoint(self._wide_rows(properties))
-        tables = [_complete_in(rows, measure).drop("place_id") for measure in self.measures]
-        return side_by_side(tables, on="state")
+        # The ids stay until the end, so that the combinations of a common name can be dealt out.
+        ids = {measure: f"{measure.column}_place_id" for measure in self.measures}
+        tables = [_complete_in(rows, m).withColumnRenamed("place_id", ids[m]) for m in ids]
+        return side_by_side(tables, on="state").drop(*ids.values())
 
     def _is_complete(self, measure: Measure) -> Column:
         return F.count(measure.column) == max(self.required_dates[measure], 1)

@@ -3,12 +3,17 @@
 Spark's file sources won't do here: they skip empty files and names that start with `_` or `.`,
 gather the whole listing in one process, and choose the names of the files they write. Tasks use
 Arrow's file systems instead: local or mounted paths, HDFS, S3, GCS and Azure.
+
+An object is a row with `root`, `object_key` and `size_bytes`.
 """
 
 from __future__ import annotations
 
+import gzip
 import posixpath
+import shutil
 import sys
+import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -20,8 +25,7 @@ from pyspark.sql import functions as F
 
 from panelwright.operators.reshape import stack
 from panelwright.operators.skew import task_count
-from panelwright.sources.literals import literal_table
-from panelwright.sources.workspace import checkpoint
+from panelwright.sources.workspace import checkpoint, work_folder
 
 # The task functions travel with the job, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,69 +34,55 @@ MAX_KEY_BYTES = 1024
 MAX_NAME_BYTES = 255
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_ENTRIES = pa.schema(
-    [
-        ("object_key", pa.string()),
-        ("size_bytes", pa.int64()),
-        ("modified_at", pa.timestamp("us", "UTC")),
-        ("is_folder", pa.bool_()),
-    ]
-)
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """`object_key`, `size_bytes` and `modified_at` of every file below the root, at any depth.
+    """Every file below the root, at any depth, with its `modified_at`.
 
     The folders of one level are listed in parallel, one level after another.
     """
     uri = _arrow_uri(spark, root)
+    if not _Storage().is_folder(uri):
+        raise FileNotFoundError(f"no folder {root}")
 
     def list_folders(batches: Batches) -> Batches:
-        files, base = fs.FileSystem.from_uri(uri)
+        storage = _Storage()
         for batch in batches:
             for folder in batch["object_key"].to_pylist():
-                found = files.get_file_info(fs.FileSelector(posixpath.join(base, folder)))
-                found = [e for e in found if e.type in (fs.FileType.File, fs.FileType.Directory)]
-                columns = [
-                    [posixpath.join(folder, entry.base_name) for entry in found],
-                    [entry.size for entry in found],
-                    [entry.mtime for entry in found],
-                    [not entry.is_file for entry in found],
-                ]
-                yield pa.record_batch(columns, schema=_ENTRIES)
+                yield storage.entries(uri, folder)
 
     schema = "object_key string, size_bytes bigint, modified_at timestamp, is_folder boolean"
-    folders, levels = literal_table(spark, [("",)], "object_key string"), []
+    # Not a literal table: Spark would take all that derives from it to be small, and broadcast it.
+    folders, levels = spark.createDataFrame([("",)], "object_key string"), []
     while True:
         levels.append(checkpoint(folders.mapInArrow(list_folders, schema)))
         folders = levels[-1].where("is_folder").select("object_key")
         if folders.isEmpty():
-            return stack(levels).where(~F.col("is_folder")).drop("is_folder")
-        folders = folders.repartition(task_count(spark), "object_key")
+            files = stack(levels).where(~F.col("is_folder")).drop("is_folder")
+            return files.withColumn("root", F.lit(uri))
+        folders = _spread(folders, "object_key")
 
 
-def read_ranges(ranges: DataFrame, root: str) -> DataFrame:
-    """Add `content`: the bytes of `object_key` from offset `start` up to, not including, `end`."""
-    spark = ranges.sparkSession
-    uri = _arrow_uri(spark, root)
+def read_ranges(ranges: DataFrame) -> DataFrame:
+    """Add `content`: an object's bytes from offset `start` up to, but not including, `end`."""
 
     def read(batches: Batches) -> Batches:
-        files, base = fs.FileSystem.from_uri(uri)
+        storage = _Storage()
         for batch in batches:
-            wanted = batch.select(["object_key", "start", "end"]).to_pydict().values()
-            for place, (key, start, end) in enumerate(zip(*wanted, strict=True)):
-                with files.open_input_file(posixpath.join(base, key)) as file:
+            wanted = batch.select(["root", "object_key", "start", "end"]).to_pydict().values()
+            for place, (root, key, start, end) in enumerate(zip(*wanted, strict=True)):
+                with storage.open(root, key) as file:
                     content = pa.array([file.read_at(end - start, start)], pa.binary())
                 yield batch.take([place]).append_column("content", content)
 
     schema = ranges.withColumn("content", F.lit(None).cast("binary")).schema
-    return ranges.repartition(task_count(spark), "object_key", "start").mapInArrow(read, schema)
+    return _spread(ranges, "object_key", "start").mapInArrow(read, schema)
 
 
 def write_objects(objects: DataFrame, root: str) -> DataFrame:
-    """Store each `body` as the file `object_key`. Returns the rows with `size_bytes` for `body`.
+    """Store each `body` as the file `object_key`, and return the rows as objects.
 
     Writing an object again gives the same file, so a retried task does no harm. A key that isn't
     `is_storable` stops the job: it could point outside the root.
@@ -100,13 +90,10 @@ def write_objects(objects: DataFrame, root: str) -> DataFrame:
     uri = _arrow_uri(objects.sparkSession, root)
 
     def write(batches: Batches) -> Batches:
-        files, base = fs.FileSystem.from_uri(uri)
+        storage = _Storage()
         for batch in batches:
             for key, body in zip(batch["object_key"].to_pylist(), batch["body"], strict=True):
-                path = posixpath.join(base, key)
-                if files.type_name == "local":
-                    files.create_dir(posixpath.dirname(path))
-                with files.open_output_stream(path, compression=None) as file:
+                with storage.create(uri, key) as file:
                     file.write(body.as_buffer())
             yield batch.drop_columns("body")
 
@@ -114,6 +101,7 @@ def write_objects(objects: DataFrame, root: str) -> DataFrame:
     refusal = F.raise_error(F.concat(F.lit("not a path below the root: "), key))
     checked = objects.withColumns(
         {
+            "root": F.lit(uri),
             "object_key": F.when(is_storable(key), key).otherwise(refusal),
             "size_bytes": F.octet_length("body").cast("bigint"),
         }
@@ -121,6 +109,28 @@ def write_objects(objects: DataFrame, root: str) -> DataFrame:
     return checkpoint(checked.mapInArrow(write, checked.drop("body").schema))
 
 
+def unzip_objects(objects: DataFrame) -> DataFrame:
+    """Point each `.gz` object to a plain copy in the shared folder, which can be read in ranges.
+
+    An object that turns out not to be whole gzip data stays as it is.
+    """
+    zipped = F.col("object_key").endswith(".gz")
+    if objects.where(zipped).isEmpty():
+        return objects
+    copies = _arrow_uri(objects.sparkSession, work_folder(objects.sparkSession, "unzipped"))
+
+    def unzip(batches: Batches) -> Batches:
+        storage = _Storage()
+        for batch in batches:
+            rows = batch.to_pylist()
+            for row in rows:
+                row.update(storage.unzip(row["root"], row["object_key"], copies))
+            yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+    unzipped = _spread(objects.where(zipped), "object_key").mapInArrow(unzip, objects.schema)
+    return objects.where(~zipped).unionByName(checkpoint(unzipped))
+
+
 def is_storable(key: Column) -> Column:
     """Whether a key stays below the root and is a legal path on common file systems."""
 
@@ -134,6 +144,60 @@ def is_storable(key: Column) -> Column:
     )
 
 
+class _Storage:
+    """One task's access to objects. It connects once per root."""
+
+    def __init__(self) -> None:
+        self._roots: dict[str, tuple[fs.FileSystem, str]] = {}
+
+    def is_folder(self, root: str) -> bool:
+        files, path = self._locate(root, "")
+        return files.get_file_info(path).type == fs.FileType.Directory
+
+    def entries(self, root: str, folder: str) -> pa.RecordBatch:
+        files, path = self._locate(root, folder)
+        listed = files.get_file_info(fs.FileSelector(path))
+        found = [entry for entry in listed if entry.is_file or entry.type == fs.FileType.Directory]
+        keys = [posixpath.join(folder, entry.base_name) for entry in found]
+        return pa.record_batch(
+            {
+                "object_key": pa.array(keys, pa.string()),
+                "size_bytes": pa.array([entry.size for entry in found], pa.int64()),
+                "modified_at": pa.array([e.mtime for e in found], pa.timestamp("us", "UTC")),
+                "is_folder": pa.array([not entry.is_file for entry in found], pa.bool_()),
+            }
+        )
+
+    def open(self, root: str, key: str) -> pa.NativeFile:
+        files, path = self._locate(root, key)
+        return files.open_input_file(path)
+
+    def create(self, root: str, key: str) -> pa.NativeFile:
+        files, path = self._locate(root, key)
+        if files.type_name == "local":
+            files.create_dir(posixpath.dirname(path))
+        return files.open_output_stream(path, compression=None)
+
+    def unzip(self, root: str, key: str, copies: str) -> dict[str, object]:
+        try:
+            with self.open(root, key) as source, self.create(copies, key) as copy:
+                shutil.copyfileobj(gzip.GzipFile(fileobj=source), copy)
+                return {"root": copies, "size_bytes": copy.tell()}
+        except (gzip.BadGzipFile, zlib.error, EOFError):
+            return {}
+
+    def _locate(self, root: str, key: str) -> tuple[fs.FileSystem, str]:
+        if root not in self._roots:
+            self._roots[root] = fs.FileSystem.from_uri(root)
+        files, base = self._roots[root]
+        return files, posixpath.join(base, key)
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use all tasks: these rows are tiny, but each stands for a file to be opened."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
 def _arrow_uri(spark: SparkSession, root: str) -> str:
     """Resolve the root as Spark would, against the cluster's default file system."""
     path = spark._jvm.org.apache.hadoop.fs.Path(str(root))

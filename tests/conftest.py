@@ -20,7 +20,11 @@ def spark() -> Iterator[SparkSession]:
     session = build_session(
         "panelwright-tests",
         master="local[4]",
-        settings={"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"},
+        settings={
+            "spark.sql.shuffle.partitions": "4",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import math
 
@@ -53,17 +54,34 @@ def test_files_read_in_ranges_equal_files_read_whole(spark, tmp_path, range_byte
     assert_same(profile.column_statistics(ranged), profile.column_statistics(whole))
 
 
+def test_a_zipped_file_is_profiled_like_its_text(spark, tmp_path):
+    text = "n,note\n" + "".join(f'{n},"two\nlines"\n' for n in range(200))
+    stored = gzip.compress(text.encode())
+    root = write_files(tmp_path, {"deep/a.csv.gz": stored})
+    bucket = Bucket.from_folder(spark, root, range_bytes=1000)
+    assert bucket.files.first().size_bytes == len(stored) and bucket.parts.count() > 2
+    expected = table_bucket(spark, {"deep/a.csv.gz": text})
+    assert_same(profile.column_statistics(bucket), profile.column_statistics(expected))
+
+
+def test_an_empty_folder_has_no_files_and_a_missing_one_is_an_error(spark, tmp_path):
+    assert profile.shapes(Bucket.from_folder(spark, str(tmp_path))).isEmpty()
+    with pytest.raises(FileNotFoundError, match="absent"):
+        Bucket.from_folder(spark, str(tmp_path / "absent"))
+
+
 def test_damaged_files_stop_nothing_and_affect_no_other(spark, tmp_path):
     # Deliberately damaged files, made up for the test.
     damaged = {
         "unclosed.csv": 'a,b\n"open,1\n' + "2,3\n" * 100,
         "bytes.csv.gz": bytes(range(256)) * 2,
+        "cut short.csv.gz": gzip.compress(b"a\n1\n" * 50)[:-9],
         "lone.csv": "a\rb\r\r\n \n",
     }
     root = write_files(tmp_path, damaged | {"sound.csv": "a\n1\n3\n"})
     bucket = Bucket.from_folder(spark, root, range_bytes=64)
     shapes = {key: shape for key, *shape in profile.shapes(bucket).collect()}
-    assert len(shapes) == 4 and (shapes["sound.csv"], shapes["unclosed.csv"]) == ([2, 1], [101, 2])
+    assert len(shapes) == 5 and (shapes["sound.csv"], shapes["unclosed.csv"]) == ([2, 1], [101, 2])
     assert bucket.parts.where("object_key = 'unclosed.csv'").count() > 5
     means = {row.object_key: row.mean for row in profile.column_statistics(bucket).collect()}
     assert means["sound.csv"] == 2.0

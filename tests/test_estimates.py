@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 
 from panelwright.operators.describe import QUARTILES
-from panelwright.plans import statistics
+from panelwright.plans import evaluation, statistics
 from tests import awkward_tables
+from tests.comparison import run_sql, sorted_rows
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +56,18 @@ def test_distinct_counts(spark, feed_dir, feed):
         assert list(found[variable][1:]) == pytest.approx(exact, rel=0.05)
 
 
+@pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
+def test_binned_roc_curve(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    exact = sorted(row[2:] for row in sorted_rows(run_sql(data_dir, evaluation.ROC_CURVE_SQL)))
+    area = {row[0]: row[3] for row in sorted_rows(run_sql(data_dir, evaluation.AREA_UNDER_ROC_SQL))}
+    curve = sorted_rows(evaluation.binned_roc_curve(spark, data_dir))
+    points = [row[1:3] for row in curve]
+    assert points == [point for point in exact if point in set(points)]
+    assert len(points) == pytest.approx(min(len(exact), 1000), rel=0.1)
+    assert all(row[3] == pytest.approx(area["all"], abs=0.001) for row in curve)
+
+
 def test_top_values(spark, feed_dir, feed):
     found = statistics.approx_top_values(spark, feed_dir).toArrow().to_pandas()
     assert set(found.row_count) == {len(feed)}

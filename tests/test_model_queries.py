@@ -11,6 +11,7 @@ import pytest
 from panelwright.model.features import NUMERIC_FEATURES
 from panelwright.model.logistic import FULL_RIDGE, NO_PENALTY, Penalty
 from panelwright.model.splits import Split
+from panelwright.model.training import fit_logistic
 from panelwright.plans import catalogue
 from panelwright.plans.shared import MODEL_ROWS_SQL
 from panelwright.sources.tables import read_table
@@ -102,11 +103,17 @@ def test_the_untuned_model_is_optimal_and_scores_by_its_coefficients(result, row
     assert_probabilities(scored, sigmoid(scored.margin))
 
 
-def test_cross_validation_counts_its_rows(result, rows, train):
+def test_cross_validation_counts_and_scores_its_folds(spark, result, rows, train):
     folds = result("cross_validate")
     assert folds.held_rows.tolist() == train.groupby("fold").size().tolist()
     assert (folds.fit_rows + folds.held_rows == len(train)).all()
     assert (folds.model_rows == len(rows)).all()
+    for fold, held in train.groupby("fold"):
+        others = train[train.fold != fold]
+        problem = DenseProblem(others, NO_PENALTY)
+        coefficients = problem.coefficients_of(fit_logistic(spark.createDataFrame(others)))
+        exact = pairwise_auc(held.highercrime, problem.design(held) @ coefficients)
+        assert folds.auc[fold] == pytest.approx(exact, abs=1e-3)
     np.testing.assert_allclose(folds.mean_auc, folds.auc.mean())
     np.testing.assert_allclose(folds.test_auc, split_auc(result("score_default_model"), "test"))
 

@@ -90,6 +90,15 @@ def test_degenerate_rows_reach_their_optimum(spark, as_if_large, case, caplog):
     assert_all_optimal(spark, DEGENERATE[case], caplog)
 
 
+@pytest.mark.parametrize("outlier", [1e12, 1e150, 1.7e308])
+def test_absurd_figures_leave_the_coefficients_finite(spark, outlier, caplog):
+    rows = ROWS.assign(income=ROWS.income.mask(ROWS.row_id.isin([3, 4]), outlier))
+    for model in TrainingSet(spark.createDataFrame(rows, SCHEMA)).models(PENALTIES[:2]).values():
+        effects = [row.effect for row in model.effects.collect()]
+        assert np.isfinite([model.intercept, *model.slopes.values(), *effects]).all()
+    assert "not converged" not in caplog.text
+
+
 def test_no_rows_give_an_even_chance(spark):
     model = fit_logistic(spark.createDataFrame([], SCHEMA), FULL_RIDGE)
     scored = model.score(spark.createDataFrame(ROWS[:1], SCHEMA)).first()
