@@ -69,8 +69,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _build_panel(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build the place-by-year panel from observations and save it as CSV."""
-    inputs, measures = PanelInputs.read(spark, args.data_dir), args.measure or MEASURES
-    return build_panel(inputs, args.output, measures=measures, **_scope(args)).rows
+    inputs = PanelInputs.read(spark, args.data_dir, us_codes=args.us_codes)
+    return build_panel(inputs, args.output, measures=args.measure or MEASURES, **_scope(args)).rows
 
 
 def _export(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -95,7 +95,7 @@ def _report(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _predict(spark: SparkSession, args: Arguments) -> DataFrame:
     """Go from observations to predictions, reusing the stages already in the output."""
-    inputs = PanelInputs.read(spark, args.data_dir)
+    inputs = PanelInputs.read(spark, args.data_dir, us_codes=args.us_codes)
     return observations_to_predictions(inputs, args.output, **_scope(args))
 
 
@@ -198,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--place-type", default="State")
         command.add_argument("--first-year", type=int, default=PANEL_YEARS[0])
         command.add_argument("--last-year", type=int, default=PANEL_YEARS[-1])
+        command.add_argument("--us-codes", action="store_true", help="instead of state_codes")
     build.add_argument(
         "--measure",
         type=_measure,

@@ -39,9 +39,10 @@ MISSING_MARKERS = (
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
-_FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
+# Plain text, a quoted run at the start of a field, a stray quote, or a CR that ends no line.
+_RECORD = r'(?:[^"\r\n]++|(?<![^,\n])(?:"[^"]*+")++|"|\r(?!\n))++'
+# What lies between a field's quotes, or else all of the field; then its comma.
+_FIELD = r'"?((?<=")(?:[^"]++|"")*+(?=",)|(?<!")[^,]*+)"?+,'
 _INTEGER = r"^ *+[+-]?+[0-9]++ *+\z"
 _NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _BOOLEAN = r"(?i)^(?:true|false)\z"
@@ -59,10 +60,9 @@ def split_records(text: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The fields of a record, without their quoting."""
-    raw_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), F.transform(raw_fields, _unquote)).otherwise(
-        F.split(record, ",")
-    )
+    escaped = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    fields = F.transform(escaped, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    return F.when(record.contains('"'), fields).otherwise(F.split(record, ","))
 
 
 def join_fields(*values: Column) -> Column:
@@ -108,12 +108,6 @@ def _significant_digits(number: Column) -> Column:
     return F.btrim(F.replace(mantissa, F.lit(".")), F.lit(" +-0"))
 
 
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    quoted = field.startswith('"') & field.endswith('"')
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def _quote(text: Column) -> Column:
     escaped = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(text.rlike(r'[",\r\n]'), escaped).otherwise(text)

@@ -55,9 +55,10 @@ class PanelInputs:
                 require_columns(table, kinds, table=name)
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> PanelInputs:
+    def read(cls, spark: SparkSession, data_dir: str, *, us_codes: bool = False) -> PanelInputs:
         """Read the tables by their own schemas, so that a missing column is noticed."""
-        paths = [table_path(data_dir, name) for name in _REQUIRED_COLUMNS]
+        names = [name for name in _REQUIRED_COLUMNS if name != "state_codes" or not us_codes]
+        paths = [table_path(data_dir, name) for name in names]
         return cls(*run_together(spark, *[partial(spark.read.parquet, path) for path in paths]))
 
 

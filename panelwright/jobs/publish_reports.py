@@ -45,10 +45,10 @@ def publish_reports(
     `roc` and `coefficients` describe the tuned model on its train rows, `metrics` the untuned model
     on the test rows.
     """
-    panel = read_panel(spark, source)
-    experiment = Experiment(panel)
+    experiment = Experiment(read_panel(spark, source))
     search, encoding = run_together(spark, lambda: experiment.search(grid), experiment.fit_encoding)
-    tables = {"trend": reports.trend(panel), "change": reports.yearly_change(panel)}
+    averages = experiment.averages
+    tables = {"trend": reports.trend(averages), "change": reports.yearly_change(averages)}
     for year in map_years:
         of_year = experiment.labelled.where(F.col("year") == year)
         tables[f"above_{year}"] = reports.above_map(of_year)

@@ -21,7 +21,8 @@ from panelwright.operators.evaluation import (
     thinned_roc_curve,
 )
 from panelwright.operators.reshape import stack
-from panelwright.panel.labels import LABEL, label_panel
+from panelwright.operators.skew import pin_if_small
+from panelwright.panel.labels import LABEL, label_against, rated_rows, yearly_averages
 from panelwright.sources.literals import literal_table
 
 log = logging.getLogger(__name__)
@@ -70,7 +71,8 @@ class Experiment:
         self.spark = panel.sparkSession
         self.panel = panel
         self.split = split or Split()
-        self.labelled = label_panel(panel)
+        self.averages = pin_if_small(yearly_averages(panel))
+        self.labelled = label_against(rated_rows(panel), self.averages)
         self.rows = self.split.assign(self.labelled.where(is_model_row()))
         self.train = train_rows(self.rows)
         self.test = held_out_rows(self.rows)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.operators.skew import balanced_join
+from panelwright.operators.skew import salted_join
 from panelwright.sources.workspace import checkpoint
 
 
@@ -24,8 +24,9 @@ def reachable_pairs(links: DataFrame, *, source: str, target: str) -> DataFrame:
     covered = 1
     while not (deepest := newest.where(F.col("depth") == covered)).isEmpty():
         first_legs = deepest.select(source, F.col(target).alias("_via"))
+        # Size estimates square with each step, so any broadcast is left to adaptive execution.
         longer = (
-            balanced_join(first_legs, known.withColumnRenamed(source, "_via"), "_via")
+            salted_join(first_legs, known.withColumnRenamed(source, "_via"), "_via")
             .where(apart)
             .groupBy(*pair)
             .agg((F.min("depth") + covered).alias("depth"))

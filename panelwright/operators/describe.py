@@ -110,18 +110,20 @@ def text_statistics() -> list[Column]:
 def number_statistics() -> list[Column]:
     """Aggregates over the result of `rank_numbers`. `std` is the sample standard deviation."""
     weight, count = F.col("numbers"), F.sum("numbers")
-    # Deviations from a first estimate of the mean keep their digits when values are far from 0.
-    centre = F.try_divide("mass_total", "numbers_total")
-    deviation = F.col("number") - centre
+    lowest, highest = F.min("number"), F.max("number")
+    mean = F.try_divide("mass_total", "numbers_total")
+    # Deviations keep their digits when values are far from 0, and their own mean makes up for
+    # the rounding of the first.
+    deviation = F.col("number") - mean
     correction = F.try_divide(F.sum(weight * deviation), count)
     squares = F.sum(weight * deviation * deviation) - count * correction * correction
     variance = F.when(count > 1, F.greatest(squares, F.lit(0.0)) / (count - 1))
     return [
-        (F.max(centre) + F.nanvl(correction, F.lit(0.0))).alias("mean"),
+        F.when(lowest == highest, lowest).otherwise(F.max(mean)).alias("mean"),
         F.sqrt(variance).alias("std"),
-        F.min("number").alias("min"),
+        lowest.alias("min"),
         *[_quantile(share).alias(name) for name, share in QUARTILES.items()],
-        F.max("number").alias("max"),
+        highest.alias("max"),
     ]
 
 

@@ -23,6 +23,7 @@ _MAX_SHARES = 4096
 _BUCKETS_PER_SHARE = 32
 _PIECES_PER_SHARE = 4
 _SALT = "_salt"
+_ROW_WISE_JOINS = ("inner", "left", "left_semi", "left_anti")
 _EXACT = (IntegralType, StringType, DateType, TimestampType)
 
 
@@ -85,14 +86,21 @@ def balanced_join(
 ) -> DataFrame:
     """Equi-join in which `rows` may have hot keys: inner, left, left_semi or left_anti.
 
-    `table` is broadcast if it is within the session's broadcast threshold. Beyond that both sides
-    are shuffled, the rows of a hot key are salted, and its matches are repeated for each salt.
+    `table` is broadcast if it is within the session's broadcast threshold. Beyond that, it is a
+    `salted_join`.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how in _ROW_WISE_JOINS and fits_broadcast(table):
+        return rows.join(F.broadcast(table), _as_list(on), how)
+    return salted_join(rows, table, on, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Equi-join that deals out the `rows` of a hot key and repeats its matches for each part."""
+    if how not in _ROW_WISE_JOINS:
         raise ValueError(f"a {how} join can't be salted")
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
+    keys = _as_list(on)
     pieces = key_pieces(rows, keys)
     if pieces is None:
         return rows.join(table, keys, how)
@@ -131,3 +139,7 @@ def pin_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """
     head = df.limit(max_rows + 1).toArrow()
     return df.sparkSession.createDataFrame(head, df.schema) if head.num_rows <= max_rows else df
+
+
+def _as_list(names: str | Sequence[str]) -> list[str]:
+    return [names] if isinstance(names, str) else list(names)

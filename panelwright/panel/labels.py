@@ -51,13 +51,17 @@ def label_against(rated: DataFrame, levels: DataFrame, by: Sequence[str] = ("yea
     return joined.select(*map(named, rows.columns), AVERAGE, label)
 
 
+def yearly_averages(panel: DataFrame) -> DataFrame:
+    """Per year: the number of rates and their rounded mean."""
+    return averages(rated_rows(panel))
+
+
 def label_panel(panel: DataFrame) -> DataFrame:
     """The rows that have a year, with their rate, the year's average and the label.
 
     The panel itself isn't shuffled: one scan gives the averages, which are broadcast to the next.
     """
-    rated = rated_rows(panel)
-    return label_against(rated, pin_if_small(averages(rated)))
+    return label_against(rated_rows(panel), pin_if_small(yearly_averages(panel)))
 
 
 def last_year_forecast(panel: DataFrame) -> DataFrame:

@@ -9,36 +9,26 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.rates import flag_above, relative_change, rounded_mean, unrounded_rate
 from panelwright.operators.skew import balanced_join, pin_if_small
-from panelwright.panel.labels import (
-    AVERAGE,
-    GAP,
-    LABEL,
-    RATE,
-    averages,
-    gap,
-    label_panel,
-    rated_rows,
-)
+from panelwright.panel.labels import AVERAGE, GAP, LABEL, RATE, gap, label_panel, rated_rows
 from panelwright.panel.measures import SNAPSHOT_YEARS
 
 _MAP_COLUMNS = ("row_id", "year", "state", "state_abbreviation")
 
 
-def trend(panel: DataFrame) -> DataFrame:
-    """The national average by year, in year order."""
-    return averages(rated_rows(panel)).orderBy("year")
+def trend(averages: DataFrame) -> DataFrame:
+    """The yearly averages in year order."""
+    return averages.orderBy("year")
 
 
-def yearly_change(panel: DataFrame) -> DataFrame:
+def yearly_change(averages: DataFrame) -> DataFrame:
     """The change of the average from the nearest earlier year that has one, in year order.
 
     It is a fraction. The first year, and a year after an average of 0, are left out.
     """
-    # The window runs over the averages, which have one row per year.
+    # The window needs no partitions: the table has one row per year.
     previous = F.lag(AVERAGE).over(Window.orderBy("year"))
     return (
-        averages(rated_rows(panel))
-        .na.drop(subset=[AVERAGE])
+        averages.na.drop(subset=[AVERAGE])
         .select("year", AVERAGE, relative_change(AVERAGE, previous).alias("crime_pct_change"))
         .na.drop()
         .orderBy("year")

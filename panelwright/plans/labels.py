@@ -31,7 +31,7 @@ FROM labelled
 
 def baseline_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national average crime rate, in year order."""
-    return reports.trend(_panel(spark, data_dir))
+    return reports.trend(labels.yearly_averages(_panel(spark, data_dir)))
 
 
 BASELINE_TREND_SQL = f"""
@@ -42,7 +42,7 @@ SELECT year, count(rate) AS rate_count, average_crime FROM labelled GROUP BY ALL
 
 def baseline_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change of the national average from year to year, in year order."""
-    return reports.yearly_change(_panel(spark, data_dir))
+    return reports.yearly_change(labels.yearly_averages(_panel(spark, data_dir)))
 
 
 BASELINE_CHANGE_SQL = f"""

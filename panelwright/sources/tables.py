@@ -25,6 +25,9 @@ SCHEMAS = {
 
 BYTES_PER_BATCH = 64 * 2**30
 
+# By default the file source ignores a file that is a week older than the newest that it has seen.
+_ANY_AGE = "100000d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in the data folder."""
@@ -46,5 +49,6 @@ def stream_table(
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxBytesPerTrigger", bytes_per_batch)
+        .option("maxFileAge", _ANY_AGE)
         .parquet(pattern)
     )

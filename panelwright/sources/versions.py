@@ -2,8 +2,8 @@
 
 Each run writes a new numbered folder and marks it as finished last. Readers take the newest
 finished one, so they never see half an output, a failed run leaves the previous one in place, and
-a mistyped output path destroys nothing. It needs no rename, so it holds on object stores too.
-A folder has one writer at a time.
+a mistyped output path destroys nothing. It needs no atomic rename, so it holds on object stores
+too. A folder has one writer at a time.
 """
 
 from __future__ import annotations

@@ -60,24 +60,24 @@ class FetchMonitor(FeedJob):
 
     To recognise a repeat however late it comes, every fetch has to be remembered. That is as large
     as the feed, so it is kept in Parquet instead of streaming state, and a batch reads only the
-    span of fetch times that it covers.
+    span of fetch times that it covers. They are stored as numbers, which Parquet keeps ranges of.
     """
 
-    _FETCH = (*POINT, "fetched_at")
+    _FETCH = (*POINT, "micros")
     _COUNTS = ("delivered_rows", "distinct_rows", "missing_rows")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         counts = "day date, variable string, " + ", ".join(f"{c} bigint" for c in self._COUNTS)
         fetches = (
-            "place_id string, variable string, date string, fetched_at timestamp, "
+            "place_id string, variable string, date string, micros bigint, "
             "copies bigint, missing boolean, batch_id bigint"
         )
         self._counts = StoredTable(spark, f"{folder}/counts", counts, self._summed)
         self._fetches = StoredTable(spark, f"{folder}/fetches", fetches)
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
-        distinct = changed.groupBy(*self._FETCH).agg(
+        distinct = changed.groupBy(*POINT, F.unix_micros("fetched_at").alias("micros")).agg(
             F.count("*").alias("copies"),
             F.bool_or(~is_finite("value")).alias("missing"),
             F.lit(batch_id).alias("batch_id"),
@@ -85,12 +85,10 @@ class FetchMonitor(FeedJob):
         self._fetches.append(distinct, batch_id)
         fetches = self._fetches.read()
         arrived = fetches.where(F.col("batch_id") == batch_id)
-        span = arrived.agg(F.min("fetched_at"), F.max("fetched_at")).toArrow().to_pylist()[0]
-        earlier = fetches.where(
-            (F.col("batch_id") < batch_id) & F.col("fetched_at").between(*span.values())
-        )
+        span = arrived.agg(F.min("micros"), F.max("micros")).first()
+        earlier = fetches.where((F.col("batch_id") < batch_id) & F.col("micros").between(*span))
         new = arrived.join(earlier, list(self._FETCH), "left_anti")
-        group = [utc_day("fetched_at").alias("day"), "variable"]
+        group = [utc_day(F.timestamp_micros("micros")).alias("day"), "variable"]
         counts = [
             arrived.groupBy(*group).agg(F.sum("copies").alias("delivered_rows")),
             new.groupBy(*group).agg(

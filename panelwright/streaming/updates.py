@@ -14,10 +14,9 @@ from panelwright.panel.labels import (
     AVERAGE,
     LABEL,
     RATE,
-    averages,
     crime_rate,
     label_against,
-    rated_rows,
+    yearly_averages,
 )
 from panelwright.panel.updates import (
     ENTRY_SCHEMA,
@@ -103,7 +102,7 @@ class UpdateLabeller(FeedJob):
         self._labelled = StoredTable(spark, f"{folder}/labelled", labelled, max_parts=None)
         self._set_aside = StoredTable(spark, f"{folder}/set_aside", rated)
         if not self._averages.exists():
-            self._averages.append(averages(rated_rows(panel)))
+            self._averages.append(yearly_averages(panel))
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return first_deliveries(feed.select("update_id", "year", "state", crime_rate().alias(RATE)))

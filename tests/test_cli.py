@@ -37,6 +37,13 @@ def test_a_saved_model_scores_a_batch_and_a_stream(run, sample_dir, tmp_path):
     assert "mean_probability" in daily
 
 
+def test_stored_tables_take_batches(run, sample_dir, tmp_path):
+    panel, updates = (f"{sample_dir}/state_{name}.parquet" for name in ("years", "year_updates"))
+    assert "kept" in run("upsert", updates, tmp_path / "panel", "--start-from", panel, "--compact")
+    fetches = f"{sample_dir}/observations.parquet"
+    assert "first_fetched_at" in run("refresh", fetches, tmp_path / "latest", "--compact")
+
+
 def test_a_query_can_be_stored(spark, run, sample_dir, tmp_path):
     assert run("query", "baseline_trend", sample_dir, "--output", tmp_path, "--show", 0) == ""
     assert read_published(spark, str(tmp_path), "baseline_trend").count() == 19

@@ -20,8 +20,9 @@ from panelwright.jobs.publish_reports import publish_reports
 from panelwright.jobs.train import train_and_evaluate
 from panelwright.model.logistic import FULL_RIDGE, LogisticModel
 from panelwright.operators.schema import SchemaError
+from panelwright.panel.assembly import archive_rows
 from panelwright.panel.measures import POPULATION, Measure
-from panelwright.plans import stores
+from panelwright.plans import assembly, audits, stores
 from panelwright.plans.shared import HOME_COUNTRY
 from panelwright.sources.tables import read_table
 from panelwright.sources.versions import VersionedFolder, read_published
@@ -50,6 +51,21 @@ def test_a_panel_of_any_scope_is_saved_and_absent_years_are_reported(spark, awkw
     assert sorted(saved.Year) == [2009, 2020] and set(saved.State) == {"alder"}
 
 
+def test_us_postal_codes_stand_in_for_a_code_table(spark, awkward_dir, tmp_path):
+    inputs = PanelInputs.read(spark, awkward_dir, us_codes=True)
+    inputs = replace(inputs, place_properties=inputs.place_properties.replace("Alder", "Ohio"))
+    coded = build_panel(inputs, str(tmp_path), parent=HOME_COUNTRY).rows.na.drop()
+    assert sorted_rows(coded.select("state", "state_abbreviation").distinct()) == [("Ohio", "OH")]
+
+
+def test_the_wide_route_gives_the_same_panel_where_names_are_unique(spark, sample_dir):
+    panel = assembly.build_panel(spark, sample_dir).drop("place_id", "state_abbreviation")
+    shared = audits.name_collisions(spark, sample_dir).select(F.col("name").alias("state"))
+    wide = archive_rows(assembly.merge_measures(spark, sample_dir))
+    wide = wide.select(*[F.col(name).cast(kind) for name, kind in panel.dtypes])
+    assert_same(*[rows.na.drop().join(shared, "state", "left_anti") for rows in (panel, wide)])
+
+
 def test_inputs_of_the_wrong_shape_are_refused_before_any_work(spark, sample_dir):
     inputs = PanelInputs.read(spark, sample_dir)
     with pytest.raises(SchemaError, match="places: column parent_id is missing"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from contextlib import contextmanager
 from dataclasses import replace
 from itertools import count
@@ -34,6 +35,8 @@ class Feed:
         rows = self._rows.take(list(range(third, len(self._rows), 3)))
         hidden = self._landing / "_incoming"
         pq.write_table(rows, hidden)
+        # Each delivery looks a year older than the one before, as a restored file would.
+        os.utime(hidden, (0, 1.6e9 - third * 3.2e7))
         hidden.rename(self._landing / f"{third}.parquet")
 
 
