@@ -98,6 +98,7 @@ class Block:
         self.fold = table["fold"].to_numpy()
         self.label = table["label"].to_numpy().astype(float)
         self.features = np.column_stack([x.to_numpy() for x in table["features"].flatten()])
+        self._fitted: dict[int | None, _FittedRows] = {}
 
     def derivatives(self, trials: list[Trial]) -> pa.Table:
         """A row per trial, with the loss, the gradient and the Hessian in one list of `terms`."""
@@ -115,7 +116,7 @@ class Block:
             {
                 "trial": np.repeat(np.arange(len(trials)), len(self.states)),
                 "state": pa.chunked_array([self.states] * len(trials)),
-                "effect": np.concatenate([self._solve(trial).effects for trial in trials]),
+                "effect": np.concatenate([self._effects(trial) for trial in trials]),
             }
         )
         return table if self.split_slot == NOT_SPLIT else table.slice(0, 0)
@@ -126,49 +127,57 @@ class Block:
         for number, trial in enumerate(trials):
             held = self.fold == trial.held_out_fold
             score = (self.features[held] - trial.centre) @ (trial.scale * trial.common[1:])
-            score += self._solve(trial).effects[self.state_of_row[held]]
+            score += self._effects(trial)[self.state_of_row[held]]
             numbers = np.full(len(score), number)
             tables.append(pa.table({"trial": numbers, "label": self.label[held], "score": score}))
         return pa.concat_tables(tables)
 
     def _terms(self, trial: Trial) -> np.ndarray:
-        fit = self._solve(trial)
-        margin = fit.design @ trial.common + fit.effects[fit.state]
-        residual, weight = _residual_and_weight(margin, fit.sign)
-        loss = np.logaddexp(0, -fit.sign * margin).sum()
-        weighted = fit.design * weight[:, None]
-        hessian = weighted.T @ fit.design
+        (state, sign, design, sizes), effects = self._fitted_rows(trial), self._effects(trial)
+        margin = trial.common @ design + effects[state]
+        residual, weight = _residual_and_weight(margin, sign)
+        loss = np.logaddexp(0, -sign * margin).sum()
+        weighted = design * weight
+        hessian = weighted @ design.T
         if self.split_slot == NOT_SPLIT:
-            free = (fit.effects != 0) | (fit.lasso == 0)
-            effects, ridge = fit.effects[free], fit.ridge[free]
-            loss += (ridge * effects**2 / 2 + fit.lasso[free] * np.abs(effects)).sum()
+            ridge, lasso = effect_penalties(sizes, trial.row_count, trial.ridge, trial.lasso)
+            free = (effects != 0) | (lasso == 0)
+            loss += ridge @ effects**2 / 2 + lasso[free] @ np.abs(effects[free])
             # Free effects follow the common coefficients, which flattens the curvature that those
             # see: the Schur complement of the effects' diagonal block.
-            coupling = np.stack([np.bincount(fit.state, w, len(free))[free] for w in weighted.T])
-            hessian -= (coupling / (coupling[0] + ridge)) @ coupling.T
-        return np.concatenate([[loss], residual @ fit.design, hessian.ravel()])
-
-    def _solve(self, trial: Trial) -> _SolvedBlock:
-        fitted = slice(None) if trial.held_out_fold is None else self.fold != trial.held_out_fold
-        state, sign = self.state_of_row[fitted], 2 * self.label[fitted] - 1
-        standardised = (self.features[fitted] - trial.centre) * trial.scale
-        design = np.column_stack([np.ones(len(state)), standardised])
-        sizes = np.bincount(state, minlength=len(self.states))
+            coupling = np.stack([np.bincount(state, row, len(free))[free] for row in weighted])
+            hessian -= (coupling / (coupling[0] + ridge[free])) @ coupling.T
+        return np.concatenate([[loss], design @ residual, hessian.ravel()])
+
+    def _effects(self, trial: Trial) -> np.ndarray:
+        if self.split_slot != NOT_SPLIT:
+            return trial.split_effects[[self.split_slot]]
+        state, sign, design, sizes = self._fitted_rows(trial)
         ridge, lasso = effect_penalties(sizes, trial.row_count, trial.ridge, trial.lasso)
-        if self.split_slot == NOT_SPLIT:
-            effects = _best_effects(state, sign, design @ trial.common, ridge, lasso)
-        else:
-            effects = trial.split_effects[[self.split_slot]]
-        return _SolvedBlock(state, sign, design, ridge, lasso, effects)
-
+        return _best_effects(state, sign, trial.common @ design, ridge, lasso)
+
+    def _fitted_rows(self, trial: Trial) -> _FittedRows:
+        fold = trial.held_out_fold
+        if fold not in self._fitted:
+            kept = slice(None) if fold is None else self.fold != fold
+            state = self.state_of_row[kept]
+            standardised = (self.features[kept] - trial.centre) * trial.scale
+            self._fitted[fold] = _FittedRows(
+                state=state,
+                sign=2 * self.label[kept] - 1,
+                design=np.array([np.ones(len(state)), *standardised.T]),
+                sizes=np.bincount(state, minlength=len(self.states)),
+            )
+        return self._fitted[fold]
+
+
+class _FittedRows(NamedTuple):
+    """The rows outside one fold. `design` has a row per common coefficient, `sizes` per state."""
 
-class _SolvedBlock(NamedTuple):
     state: np.ndarray
     sign: np.ndarray
     design: np.ndarray
-    ridge: np.ndarray
-    lasso: np.ndarray
-    effects: np.ndarray
+    sizes: np.ndarray
 
 
 def _best_effects(

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, TimestampType
 
+from panelwright.sources.workspace import materialise
+
 HOT_KEY_SETTING = "spark.panelwright.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 SMALL_TABLE_ROWS = 10_000
@@ -131,6 +133,14 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
 
 
+def with_true_size(df: DataFrame) -> DataFrame:
+    """Store a table that looks too large to broadcast, so that its real size decides.
+
+    Spark's estimates ignore filters, so a short list picked from a large table looks large too.
+    """
+    return df if fits_broadcast(df) else materialise(df, "lookup")
+
+
 def pin_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Turn a narrow table of at most `max_rows` rows into a literal; leave a longer one as it is.
 

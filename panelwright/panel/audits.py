@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.numbers import is_finite
 from panelwright.operators.ordered import number_rows
-from panelwright.operators.skew import balanced_join, route_by_size
+from panelwright.operators.skew import balanced_join, route_by_size, with_true_size
 from panelwright.panel.measures import MEASURE_COLUMNS, MEASURES, Measure
 from panelwright.panel.places import attach_code, attach_name
 from panelwright.panel.series import (
@@ -28,10 +28,9 @@ from panelwright.sources.workspace import checkpoint, materialise
 def broken_rules(panel: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """(`row_id`, `rule`) for every rule that a row breaks; sound rows give none."""
     key = ["state", "year"]
-    repeated = panel.na.drop(subset=key).groupBy(*key).agg((F.count("*") > 1).alias("repeated"))
-    rows = balanced_join(
-        attach_code(panel, codes, name="known_code"), repeated.where("repeated"), key, "left"
-    )
+    keys = panel.na.drop(subset=key).groupBy(*key).agg((F.count("*") > 1).alias("repeated"))
+    repeated = with_true_size(keys.where("repeated"))
+    rows = balanced_join(attach_code(panel, codes, name="known_code"), repeated, key, "left")
     known_code = F.col("known_code")
     rules = {
         "missing_key": F.col("year").isNull() | F.col("state").isNull(),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.postal_codes import us_postal_code
 from panelwright.operators.closure import reachable_pairs
-from panelwright.operators.skew import balanced_join
+from panelwright.operators.skew import balanced_join, with_true_size
 
 
 def place_ids(places: DataFrame, place_type: str, *, parent: str | None = None) -> DataFrame:
@@ -21,7 +21,7 @@ def place_ids(places: DataFrame, place_type: str, *, parent: str | None = None)
 def places_in(places: DataFrame, place_type: str, *, parents: DataFrame) -> DataFrame:
     """Distinct (`parent_id`, `place_id`) of the places of one type directly inside `parents`."""
     links = places.where(F.col("place_type") == place_type).select("parent_id", "place_id")
-    parent_ids = parents.select(F.col("place_id").alias("parent_id"))
+    parent_ids = with_true_size(parents.select(F.col("place_id").alias("parent_id")))
     return balanced_join(links, parent_ids, "parent_id", "left_semi").distinct()
 
 

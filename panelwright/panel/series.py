@@ -15,7 +15,7 @@ from panelwright.functions.dates import is_year_in
 from panelwright.functions.numbers import finite
 from panelwright.functions.rates import relative_change
 from panelwright.operators.ordered import with_previous
-from panelwright.operators.skew import balanced_join, route_by_size
+from panelwright.operators.skew import balanced_join, route_by_size, with_true_size
 from panelwright.panel.measures import Measure
 
 SERIES = ("place_id", "variable")
@@ -40,7 +40,7 @@ def of_measures(observations: DataFrame, measures: Sequence[Measure]) -> DataFra
 
 def of_places(observations: DataFrame, place_ids: DataFrame) -> DataFrame:
     """The observations of these places."""
-    return balanced_join(observations, place_ids, "place_id", "left_semi")
+    return balanced_join(observations, with_true_size(place_ids), "place_id", "left_semi")
 
 
 def measure_values(measures: Sequence[Measure]) -> list[Column]:
