@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.csv_text import split_fields, split_records, without_byte_order_mark
-from panelwright.operators.skew import task_count
+from panelwright.operators.skew import estimated_bytes, task_count
 from panelwright.sources.object_folder import list_objects, read_ranges, unzip_objects
 from panelwright.sources.workspace import checkpoint
 
 STATISTICS_SUFFIX = "_stats.csv"
 CELLS_PER_BLOCK = 20_000
 BYTES_PER_RANGE = 32 * 2**20
+RANGES_PER_CORE = 16
+MAX_BODY_BYTES = 2**31
 
 _FILE = ("object_key", "size_bytes", "modified_at")
 _PART = (*_FILE, "header", "first_row", "records")
@@ -31,10 +33,12 @@ class Bucket:
 
     `files` has `object_key`, `size_bytes` and `modified_at`. `parts` has those too, and says where
     the text is: in a `body`, or in the byte range from `start` to `end` of a stored object.
+    `evenly_read` says that there is so much text that no part can exceed one core's share of it.
     """
 
     files: DataFrame
     parts: DataFrame
+    evenly_read: bool
 
     @classmethod
     def from_table(cls, objects: DataFrame) -> Bucket:
@@ -42,7 +46,9 @@ class Bucket:
         sized = objects.where(is_csv_key(F.col("object_key"))).withColumn(
             "size_bytes", F.octet_length("body").cast("bigint")
         )
-        return cls(sized.select(*_FILE), sized)
+        cores = objects.sparkSession.sparkContext.defaultParallelism
+        is_large = estimated_bytes(objects) >= cores * MAX_BODY_BYTES
+        return cls(sized.select(*_FILE), sized, is_large and objects.rdd.getNumPartitions() > cores)
 
     @classmethod
     def from_folder(
@@ -57,10 +63,12 @@ class Bucket:
         is_long = F.col("size_bytes") > range_bytes
         whole = {"start": F.lit(0).cast("bigint"), "end": F.col("size_bytes")}
         parts = files.where(~is_long).withColumns(whole | _at_start_of_file())
-        if not files.where(is_long).isEmpty():
+        long_files, size = files.agg(F.count_if(is_long), F.zeroifnull(F.sum("size_bytes"))).first()
+        if long_files:
             ranges = _record_ranges(files.where(is_long), range_bytes)
             parts = parts.unionByName(checkpoint(_with_place_in_file(ranges)))
-        return cls(listed.select(*_FILE), parts)
+        cores = spark.sparkContext.defaultParallelism
+        return cls(listed.select(*_FILE), parts, size >= cores * RANGES_PER_CORE * range_bytes)
 
     def part_bytes(self) -> Column:
         """The length of each part's text."""
@@ -91,23 +99,23 @@ class Bucket:
     def blocks(self, *, by_file: bool = False) -> DataFrame:
         """The same in runs of about `CELLS_PER_BLOCK` cells, spread evenly over the tasks.
 
-        With `by_file`, a file's blocks stay together, so grouping by file needs no more shuffles.
+        With `by_file`, a file's blocks come together, so grouping by file needs no more shuffles.
+        Otherwise the text is shuffled only if it isn't `evenly_read` already.
         """
         length = F.ceil(CELLS_PER_BLOCK / F.greatest(F.size("header"), F.lit(1))).cast("int")
         offsets = F.sequence(F.lit(0), F.greatest(F.size("records") - 1, F.lit(0)), length)
+        # Cutting after the explode would copy all of a file's records into each of its blocks.
+        runs = F.transform(offsets, lambda offset: F.slice("records", offset + 1, length))
         blocks = (
             self.records()
-            .withColumn("offset", F.explode(offsets))
-            .withColumns(
-                {
-                    "first_row": F.col("first_row") + F.col("offset"),
-                    "records": F.slice("records", F.col("offset") + 1, length),
-                }
-            )
+            .select(*_FILE, "header", "first_row", F.posexplode(runs).alias("run", "records"))
+            .withColumn("first_row", F.col("first_row") + F.col("run") * length)
             .select(*_PART)
         )
-        keys = ["object_key"] if by_file else ["object_key", "first_row"]
-        return blocks.repartition(task_count(blocks.sparkSession), *keys)
+        tasks = task_count(blocks.sparkSession)
+        if by_file:
+            return blocks.repartition(tasks, "object_key")
+        return blocks if self.evenly_read else blocks.repartition(tasks, "object_key", "first_row")
 
     def _has_bodies(self) -> bool:
         return "body" in self.parts.columns

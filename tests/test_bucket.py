@@ -5,23 +5,26 @@ from __future__ import annotations
 import gzip
 import io
 import math
+from dataclasses import replace
 
 import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from panelwright.bucket import profile
 from panelwright.bucket.files import Bucket, data_rows
+from panelwright.bucket.panel_files import checked_records
 from panelwright.jobs.load_deliveries import load_deliveries
 from panelwright.jobs.profile_bucket import profile_bucket, profile_folder
 from panelwright.operators.describe import NUMBER_STATISTICS
 from panelwright.sources.literals import literal_table
 from panelwright.sources.object_folder import write_objects
-from panelwright.sources.tables import SCHEMAS
+from panelwright.sources.tables import SCHEMAS, read_table
 from panelwright.sources.versions import read_published
 from tests.awkward_tables import CSV_FILES, OTHER_FILES, START
 from tests.comparison import assert_same, sorted_rows
-from tests.support import largest_task_share, physical_plan, write_files
+from tests.support import largest_task_share, physical_plan, settings, write_files
 
 
 def table_bucket(spark, bodies):
@@ -129,6 +132,26 @@ def test_one_long_file_is_spread_over_the_tasks(spark):
     assert largest_task_share(all_rows(bucket)) < 0.4
 
 
+def test_a_block_carries_only_its_own_records(spark):
+    # With a copy of the file's records per block, this would need over 4 GB in one task.
+    bucket = table_bucket(spark, {"long.csv": "a," * 999 + "a\n" + "1\n" * 100_000})
+    rows = data_rows(replace(bucket, evenly_read=True).blocks().drop("header"))
+    assert rows.agg(F.sum(F.size("fields")), F.max("row_index")).first() == (100_000, 99_999)
+
+
+@pytest.mark.parametrize("work", [profile.rows_with_nulls, profile.type_drift, checked_records])
+def test_text_that_is_evenly_read_is_not_shuffled(spark, awkward_dir, monkeypatch, work):
+    objects = read_table(spark, awkward_dir, "bucket_objects")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        shuffled = work(Bucket.from_table(objects))
+        monkeypatch.setattr("panelwright.bucket.files.MAX_BODY_BYTES", 100)
+        in_place = work(Bucket.from_table(objects))
+        plan = physical_plan(in_place)
+        assert "REPARTITION" in physical_plan(shuffled) and "REPARTITION" not in plan
+        assert plan.count("StartsWith(body") == 1
+        assert_same(in_place, shuffled)
+
+
 def test_cells_of_ordinary_files_are_never_shuffled(spark):
     statistics = profile.column_statistics(table_bucket(spark, CSV_FILES))
     assert physical_plan(statistics).count("Exchange") == 1
