@@ -36,7 +36,7 @@ class YearBaseline(FeedJob):
     """Publishes each year's national average anew while updates replace and add panel rows.
 
     The published table keeps each year's sum of rates. A batch takes out the rows that it replaces
-    and puts in their successors, so the panel is never aggregated or written again.
+    and puts in their successors, instead of aggregating the whole panel again.
     """
 
     _SUMS = "year int, state_count bigint, rate_count bigint, rate_sum decimal(38,0)"
