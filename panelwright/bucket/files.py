@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.csv_text import split_fields, split_records, without_byte_order_mark
 from panelwright.operators.skew import estimated_bytes, task_count
+from panelwright.sources.csv_ranges import BYTES_PER_RANGE, record_ranges
 from panelwright.sources.object_folder import list_objects, read_ranges, unzip_objects
 from panelwright.sources.workspace import checkpoint
 
 STATISTICS_SUFFIX = "_stats.csv"
 CELLS_PER_BLOCK = 20_000
-BYTES_PER_RANGE = 32 * 2**20
 RANGES_PER_CORE = 16
 MAX_BODY_BYTES = 2**31
 
@@ -54,20 +54,25 @@ class Bucket:
     def from_folder(
         cls, spark: SparkSession, root: str, *, range_bytes: int = BYTES_PER_RANGE
     ) -> Bucket:
-        """Take the files below a root. One longer than `range_bytes` is read by many tasks.
+        """Take all the files below a root."""
+        return cls.from_objects(list_objects(spark, root), range_bytes=range_bytes)
+
+    @classmethod
+    def from_objects(cls, objects: DataFrame, *, range_bytes: int = BYTES_PER_RANGE) -> Bucket:
+        """Take stored files by their listing. One longer than `range_bytes` is read by many tasks.
 
         A single record must be shorter than `range_bytes`. Files ending in `.gz` are unzipped.
         """
-        listed = list_objects(spark, root).where(is_csv_key(F.col("object_key")))
+        listed = objects.where(is_csv_key(F.col("object_key")))
         files = unzip_objects(listed)
         is_long = F.col("size_bytes") > range_bytes
         whole = {"start": F.lit(0).cast("bigint"), "end": F.col("size_bytes")}
         parts = files.where(~is_long).withColumns(whole | _at_start_of_file())
         long_files, size = files.agg(F.count_if(is_long), F.zeroifnull(F.sum("size_bytes"))).first()
         if long_files:
-            ranges = _record_ranges(files.where(is_long), range_bytes)
+            ranges = record_ranges(files.where(is_long), range_bytes)
             parts = parts.unionByName(checkpoint(_with_place_in_file(ranges)))
-        cores = spark.sparkContext.defaultParallelism
+        cores = objects.sparkSession.sparkContext.defaultParallelism
         return cls(listed.select(*_FILE), parts, size >= cores * RANGES_PER_CORE * range_bytes)
 
     def part_bytes(self) -> Column:
@@ -135,45 +140,6 @@ def _at_start_of_file() -> dict[str, Column]:
     return {"records_before": F.lit(0).cast("bigint"), "header_record": F.lit(None).cast("string")}
 
 
-def _record_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
-    """Cut long files into byte ranges that start and end between records.
-
-    A line break ends a record only outside quotes, and a range can't tell whether it starts inside
-    them. So each range counts its quotes and offers a cut for either case, and the number of
-    quotes in the ranges before it picks the right one.
-    """
-    start, size = F.col("start"), F.col("size_bytes")
-    even = files.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(range_bytes))))
-    even = even.withColumn("end", F.least(start + range_bytes, size))
-
-    def past_first_record(text: Column) -> Column:
-        return F.length(F.regexp_substr(text, F.lit(r'^(?:[^"\n]++|"[^"]*+")*+\n')))
-
-    # Latin-1 has one character per byte, so places in this text are byte offsets.
-    text = F.col("text")
-    offers = (
-        read_ranges(even)
-        .withColumn("text", F.decode("content", "ISO-8859-1"))
-        .select(
-            *even.columns,
-            (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))).alias("quotes"),
-            past_first_record(text).alias("if_outside"),
-            (past_first_record(F.concat(F.lit('"'), text)) - 1).alias("if_inside"),
-            F.nullifzero(F.instr(text, "\n")).alias("first_line_end"),
-        )
-    )
-    in_file = Window.partitionBy("object_key").orderBy("start")
-    inside = (F.sum("quotes").over(in_file) - F.col("quotes")) % 2 == 1
-    offer = F.when(inside, F.col("if_inside")).otherwise(F.col("if_outside"))
-    # A whole range without a record end follows a stray quote; any line break has to do then.
-    cut = F.coalesce(offer, F.when(F.col("end") < size, F.col("first_line_end")))
-    return (
-        offers.select(*files.columns, F.when(start == 0, 0).otherwise(start + cut).alias("start"))
-        .where(start < size)
-        .withColumn("end", F.coalesce(F.lead("start").over(in_file), size))
-    )
-
-
 def _with_place_in_file(ranges: DataFrame) -> DataFrame:
     """Tell each range its file's header and the number of records before it."""
     earlier = (

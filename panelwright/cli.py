@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from panelwright.operators.schema import SchemaError
 from panelwright.panel.measures import MEASURES, PANEL_YEARS, Measure
 from panelwright.plans import catalogue
 from panelwright.session import build_session
+from panelwright.sources.object_folder import stream_objects
 from panelwright.sources.tables import read_table, stream_table
 from panelwright.sources.versions import publish
 from panelwright.streaming.objects import FileProfiler
@@ -59,6 +61,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    # Without spark-submit, all tasks share one heap, and Spark's default suits a single core.
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", f"{os.cpu_count() or 1}g")
     try:
         result = args.run(build_session(f"panelwright {args.command}"), args)
     except (SchemaError, FileNotFoundError) as error:
@@ -155,6 +159,13 @@ def _follow(spark: SparkSession, args: Arguments) -> DataFrame:
     return job.result()
 
 
+def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Count the rows and missing cells of each CSV file once, as it lands below a root."""
+    job = FileProfiler(spark, args.output)
+    job.start(stream_objects(spark, args.root), every=args.every).awaitTermination()
+    return job.result()
+
+
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one of the ready-made queries."""
     result = catalogue()[args.name](spark, args.data_dir)
@@ -219,7 +230,8 @@ def _parser() -> argparse.ArgumentParser:
     for command in (upsert, refresh):
         command.add_argument("--compact", action="store_true", help="then rewrite it as one part")
     follow = add(_follow, "data_dir", "output", job=list(_FEEDS))
-    follow.add_argument("--every", help="keep running, at an interval such as '1 minute'")
+    for command in (follow, add(_watch, "root", "output")):
+        command.add_argument("--every", help="keep running, at an interval such as '1 minute'")
     follow.add_argument("--model", help="for scores: the saved model (default: <output>/model)")
     queries = dict(sorted(catalogue().items()))
     query = add(_query, "data_dir", name=list(queries))

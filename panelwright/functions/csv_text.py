@@ -44,6 +44,7 @@ _RECORD = r'(?:[^"\r\n]++|(?<![^,\n])(?:"[^"]*+")++|"|\r(?!\n))++'
 # What lies between a field's quotes, or else all of the field; then its comma.
 _FIELD = r'"?((?<=")(?:[^"]++|"")*+(?=",)|(?<!")[^,]*+)"?+,'
 _INTEGER = r"^ *+[+-]?+[0-9]++ *+\z"
+_PLAINLY_WHOLE = r"^ *+[+-]?+[0-9]++(?:\.0*+)?+ *+\z"
 _NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _BOOLEAN = r"(?i)^(?:true|false)\z"
 
@@ -75,9 +76,14 @@ def present(cell: Column) -> Column:
     return F.when(~cell.isin(*MISSING_MARKERS), cell)
 
 
+def is_number(cell: Column) -> Column:
+    """True for decimal notation with optional sign, point, exponent and outer spaces."""
+    return cell.rlike(_NUMBER)
+
+
 def as_number(cell: Column) -> Column:
     """The double that a cell in decimal notation stands for, else null."""
-    return F.when(cell.rlike(_NUMBER), cell.try_cast("double"))
+    return F.when(is_number(cell), cell.try_cast("double"))
 
 
 def as_integer(cell: Column) -> Column:
@@ -89,12 +95,13 @@ def as_whole_number(cell: Column) -> Column:
     """The bigint that a cell such as `2011`, `2011.0` or `2.011e3` stands for, else null.
 
     A number is whole if rounding leaves its digits as they are. Doubles can't tell, since they
-    confuse large numbers with their neighbours.
+    confuse large numbers with their neighbours. The usual spellings skip that costly test.
     """
     digits, rounded = _significant_digits(cell), cell.try_cast("decimal(38,0)")
     unchanged = digits == _significant_digits(rounded.cast("string"))
     value = F.when(digits == "", 0).when(unchanged, rounded.try_cast("bigint"))
-    return F.when(cell.rlike(_NUMBER), value)
+    before_point = F.substring_index(cell, ".", 1).try_cast("bigint")
+    return F.when(cell.rlike(_PLAINLY_WHOLE), before_point).when(is_number(cell), value)
 
 
 def is_boolean(cell: Column) -> Column:

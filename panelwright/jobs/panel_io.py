@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelwright.functions.csv_text import as_number, as_whole_number, present
+from panelwright.functions.csv_text import as_number, as_whole_number, is_number, present
 from panelwright.functions.numbers import finite
 from panelwright.operators.schema import SchemaError, named, require_columns
 from panelwright.panel.measures import MEASURE_COLUMNS, MEASURES
 from panelwright.sources.csv_tables import read_csv, read_written_csv, write_csv
 from panelwright.sources.versions import Version, VersionedFolder
+from panelwright.sources.workspace import materialise
 
 CSV_NAMES = {
     name: name.title() for name in ("year", "state", *MEASURE_COLUMNS, "state_abbreviation")
@@ -22,6 +23,7 @@ CSV_NAMES = {
 PanelSource = DataFrame | str
 
 _COUNTS = tuple(measure.column for measure in MEASURES if measure.is_count)
+_WHOLE_COLUMNS = ("row_id", "year", *_COUNTS)
 
 
 def read_panel(
@@ -83,23 +85,37 @@ def _read_files(spark: SparkSession, path: str, numeric: Sequence[str]) -> DataF
 
 
 def _with_numbers(texts: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Convert columns of CSV text, in which markers such as `NA` are null and words are faults."""
+    """Convert columns of CSV text, in which markers such as `NA` are null and words are faults.
+
+    The text is parsed once and stored, so the checks and a job's later passes read only Parquet.
+    """
     cells = {name: present(F.col(name)) for name in names}
-    found = texts.agg(
+    wholes = {name: as_whole_number(cells[name]) for name in names if name in _WHOLE_COLUMNS}
+
+    def reading(name: str) -> Column:
+        whole = F.col(f"_whole_{name}") if name in wholes else F.lit(None).cast("bigint")
+        other = F.when(whole.isNull(), cells[name])
+        word = F.when(~is_number(other), other)
+        return F.struct(whole.alias("whole"), as_number(other).alias("real"), word.alias("word"))
+
+    readings = texts.withColumns({f"_whole_{name}": whole for name, whole in wholes.items()})
+    readings = readings.withColumns({name: reading(name) for name in names})
+    readings = readings.drop(*[f"_whole_{name}" for name in wholes])
+    # Parquet refuses repeated column names, which a CSV header may have.
+    places = [f"_{place}" for place in range(len(readings.columns))]
+    stored = materialise(readings.toDF(*places), "csv-panel").toDF(*readings.columns)
+    found = stored.agg(
         *[
-            F.struct(
-                F.min(F.when(as_number(cell).isNull(), cell)).alias("word"),
-                (F.count(as_whole_number(cell)) == F.count(cell)).alias("all_whole"),
-            ).alias(name)
-            for name, cell in cells.items()
+            F.struct(F.min(f"{n}.word").alias("word"), F.count(f"{n}.real").alias("reals")).alias(n)
+            for n in names
         ]
     ).first()
     faults = [f"column {n} holds {found[n].word!r}, not a number" for n in names if found[n].word]
     if faults:
         raise SchemaError(f"panel: {'; '.join(faults)}")
-    whole = {n for n in names if n in ("row_id", "year", *_COUNTS) and found[n].all_whole}
-    return texts.withColumns(
-        {n: as_whole_number(cell) if n in whole else as_number(cell) for n, cell in cells.items()}
+    return stored.withColumns(
+        {name: F.coalesce(f"{name}.real", F.col(f"{name}.whole").cast("double")) for name in names}
+        | {name: F.col(f"{name}.whole") for name in wholes if not found[name].reals}
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from panelwright.panel.labels import AVERAGE, LABEL, RATE
 from panelwright.panel.measures import PANEL_YEARS
 from panelwright.sources.actions import run_together
 from panelwright.sources.versions import VersionedFolder, publish, read_published
+from panelwright.sources.workspace import materialise
 
 log = logging.getLogger(__name__)
 
@@ -51,10 +53,15 @@ def observations_to_predictions(
     if not _is_finished(panels):
         build_panel(inputs, panels.path, parent=parent, place_type=place_type, years=years)
     from_panel = {"panel": panels.current().number}
-    panel = read_panel_csv(spark, panels.path, PANEL_SCHEMA)
-    experiment = Experiment(panel, Split(keys=("place_id", "year")))
+
+    @cache
+    def load_experiment() -> Experiment:
+        # Fitting and scoring scan the panel several times, so its text is parsed only once.
+        panel = materialise(read_panel_csv(spark, panels.path, PANEL_SCHEMA), "csv-panel")
+        return Experiment(panel, Split(keys=("place_id", "year")))
 
     if not _is_finished(models, **from_panel):
+        experiment = load_experiment()
         search, states = run_together(
             spark, lambda: experiment.search(grid), lambda: index_states(experiment.rows)
         )
@@ -62,7 +69,7 @@ def observations_to_predictions(
     from_model = {"model": models.current().number}
 
     if not _is_finished(predictions, **from_model):
-        model = LogisticModel.load(spark, models.path)
+        experiment, model = load_experiment(), LogisticModel.load(spark, models.path)
         split = F.when(has_features(), F.col("split")).alias("split")
         scored = model.score(experiment.split.assign(experiment.labelled)).select(
             "place_id", "year", "state", RATE, AVERAGE, LABEL, split, "probability", "prediction"

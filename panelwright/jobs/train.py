@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelwright.jobs.panel_io import PanelSource, read_panel
 from panelwright.model.experiment import Experiment
-from panelwright.model.logistic import SCORES, LogisticModel, Penalty
+from panelwright.model.logistic import SCORES, Penalty, score_with_each
 from panelwright.model.splits import TEST, TRAIN, Split
 from panelwright.model.tuning import DEFAULT_GRID, candidate_table
 from panelwright.operators.evaluation import confusion_matrix
@@ -16,6 +17,9 @@ from panelwright.panel.labels import LABEL
 from panelwright.sources.actions import run_together
 from panelwright.sources.literals import literal_table
 from panelwright.sources.versions import publish
+from panelwright.sources.workspace import materialise
+
+_PREDICTION = ("row_id", "year", "state", LABEL, *SCORES)
 
 
 def train_and_evaluate(
@@ -36,7 +40,13 @@ def train_and_evaluate(
     search, counts, encoding = run_together(
         spark, lambda: experiment.search(grid), experiment.count_rows, experiment.fit_encoding
     )
-    default_auc, best_auc = experiment.split_aucs(search.untuned_model, search.best_model)
+    models = {"default": search.untuned_model, "best": search.best_model}
+    scored = score_with_each(experiment.test, models).select("model", *_PREDICTION)
+    (default_auc, best_auc), tested = run_together(
+        spark,
+        lambda: experiment.split_aucs(*models.values()),
+        lambda: materialise(scored, "test-scores"),
+    )
     summary = {
         "model_rows bigint": counts.model,
         "train_rows bigint": counts.train,
@@ -52,19 +62,15 @@ def train_and_evaluate(
         "best_train_auc double": best_auc[TRAIN],
         "best_test_auc double": best_auc[TEST],
     }
-
-    def predictions(model: LogisticModel) -> DataFrame:
-        return model.score(experiment.test).select("row_id", "year", "state", LABEL, *SCORES)
-
-    default_predictions = predictions(search.untuned_model)
+    predictions = {name: tested.where(F.col("model") == name).drop("model") for name in models}
     tables = {
         "summary": literal_table(spark, [list(summary.values())], ", ".join(summary)),
         "set_aside": experiment.set_aside,
         "default_coefficients": search.untuned_model.parameters(encoding),
-        "default_predictions": default_predictions,
-        "default_confusion": confusion_matrix(default_predictions, label=LABEL),
+        "default_predictions": predictions["default"],
+        "default_confusion": confusion_matrix(predictions["default"], label=LABEL),
         "default_folds": experiment.fold_table(search.untuned, counts, default_auc[TEST]),
         "candidates": candidate_table(spark, search.candidates),
-        "best_predictions": predictions(search.best_model),
+        "best_predictions": predictions["best"],
     }
     return publish(spark, output, tables)

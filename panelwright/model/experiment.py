@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.model.features import NUMERIC_FEATURES, FeatureEncoding, is_model_row
-from panelwright.model.logistic import NO_PENALTY, LogisticModel, Penalty
+from panelwright.model.logistic import NO_PENALTY, LogisticModel, Penalty, score_with_each
 from panelwright.model.splits import TEST, TRAIN, Split, held_out_rows, train_rows
 from panelwright.model.training import Fit, TrainingSet, fit_logistic
 from panelwright.model.tuning import DEFAULT_GRID, Candidate, best_candidate, cross_validate
@@ -19,8 +19,8 @@ from panelwright.operators.evaluation import (
     area_under_roc,
     classification_metrics,
     thinned_roc_curve,
+    threshold_metrics,
 )
-from panelwright.operators.reshape import stack
 from panelwright.operators.skew import pin_if_small
 from panelwright.panel.labels import LABEL, label_against, rated_rows, yearly_averages
 from panelwright.sources.literals import literal_table
@@ -119,18 +119,23 @@ class Experiment:
     def split_aucs(self, *models: LogisticModel) -> list[dict[str, float | None]]:
         """Each model's exact AUC on the train and on the test rows."""
         names = [str(model.penalty) for model in models]
-        scored = self._scored(dict(zip(names, models, strict=True)))
+        scored = score_with_each(self.rows, dict(zip(names, models, strict=True)))
         areas = area_under_roc(scored, label=LABEL, score="margin", keys=_MODEL_AND_SPLIT)
         auc = {(row.model, row.split): row.auc for row in areas.collect()}
         return [{split: auc.get((name, split)) for split in (TRAIN, TEST)} for name in names]
 
     def evaluate(self, models: Mapping[str, LogisticModel]) -> DataFrame:
         """Per named model and split: the confusion counts, the ratios of those, and the AUC."""
-        scored = self._scored(models)
+        scored = score_with_each(self.rows, models)
         metrics = classification_metrics(scored, label=LABEL, keys=_MODEL_AND_SPLIT)
         areas = area_under_roc(scored, label=LABEL, score="margin", keys=_MODEL_AND_SPLIT)
         return metrics.join(areas.drop("positives", "negatives"), _MODEL_AND_SPLIT)
 
+    def sweep_thresholds(self, models: Mapping[str, LogisticModel]) -> DataFrame:
+        """Per named model and split: the confusion counts and their ratios at each threshold."""
+        scored = score_with_each(self.rows, models)
+        return threshold_metrics(scored, label=LABEL, keys=_MODEL_AND_SPLIT)
+
     def training_roc(self, model: LogisticModel) -> DataFrame:
         """The model's ROC curve on the train rows, thinned for plotting, with `train_auc`."""
         curve = thinned_roc_curve(model.score(self.train), label=LABEL, score="margin")
@@ -161,6 +166,3 @@ class Experiment:
             keys=["feature"],
             groups=literal_table(self.spark, zip(NUMERIC_FEATURES), "feature string"),
         )
-
-    def _scored(self, models: Mapping[str, LogisticModel]) -> DataFrame:
-        return stack([m.score(self.rows).withColumn("model", F.lit(n)) for n, m in models.items()])

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.model.features import NUMERIC_FEATURES, FeatureEncoding, has_features
+from panelwright.operators.reshape import stack
 from panelwright.operators.skew import balanced_join
 from panelwright.sources.literals import literal_table
 from panelwright.sources.versions import VersionedFolder, publish
@@ -60,25 +61,24 @@ class LogisticModel:
     slopes: Mapping[str, float]
     effects: DataFrame
 
+    def margin(self, effect: Column) -> Column:
+        """A row's log odds given its state's effect; null if the row lacks a feature."""
+        terms = [F.col(name) * slope for name, slope in self.slopes.items()]
+        return F.when(has_features(), sum(terms, self.intercept + F.coalesce(effect, F.lit(0.0))))
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `status`, `margin`, `probability` and `prediction`.
 
         A state that the model hasn't seen has coefficient 0. A row that lacks a feature gets nulls.
         """
-        terms = [F.col(name) * slope for name, slope in self.slopes.items()]
-        margin = sum(terms, self.intercept + F.coalesce("effect", F.lit(0.0)))
         status = (
             F.when(~has_features(), INCOMPLETE)
             .when(F.col("effect").isNull(), UNSEEN_STATE)
             .otherwise(SCORED)
         )
-        return (
-            balanced_join(rows, self.effects.select("state", "effect"), "state", "left")
-            .withColumns({"status": status, "margin": F.when(has_features(), margin)})
-            .withColumn("probability", 1 / (1 + F.exp(-F.col("margin"))))
-            .withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
-            .drop("effect")
-        )
+        joined = balanced_join(rows, self.effects.select("state", "effect"), "state", "left")
+        scored = joined.withColumns({"status": status, "margin": self.margin(F.col("effect"))})
+        return _with_prediction(scored.drop("effect"))
 
     def score_known_states(self, rows: DataFrame) -> DataFrame:
         """Like `score`, but make no guess about a state that the model hasn't seen."""
@@ -129,3 +129,21 @@ class LogisticModel:
             {name: saved[name] for name in NUMERIC_FEATURES},
             spark.read.schema(_STATES).parquet(f"{folder}/states"),
         )
+
+
+def score_with_each(rows: DataFrame, models: Mapping[str, LogisticModel]) -> DataFrame:
+    """Each row once per named `model`, with its `SCORES`. One join serves all the models."""
+    columns = {name: f"_effect_{place}" for place, name in enumerate(models)}
+    each = [m.effects.select("state", F.col("effect").alias(columns[n])) for n, m in models.items()]
+    effects = stack(each).groupBy("state").agg(*[F.max(c).alias(c) for c in columns.values()])
+    margins = [
+        F.struct(F.lit(name).alias("model"), model.margin(F.col(columns[name])).alias("margin"))
+        for name, model in models.items()
+    ]
+    joined = balanced_join(rows, effects, "state", "left")
+    return _with_prediction(joined.select("*", F.inline(F.array(*margins))).drop(*columns.values()))
+
+
+def _with_prediction(rows: DataFrame) -> DataFrame:
+    chances = rows.withColumn("probability", 1 / (1 + F.exp(-F.col("margin"))))
+    return chances.withColumn("prediction", (F.col("probability") > 0.5).cast("double"))

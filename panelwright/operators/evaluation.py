@@ -19,6 +19,9 @@ from panelwright.sources.literals import literal_table
 CLASSES = (0.0, 1.0)
 PLOT_STEPS = 1000
 
+# The label and the prediction of each cell of the confusion matrix.
+_CELLS = {"tn": (0.0, 0.0), "fp": (0.0, 1.0), "fn": (1.0, 0.0), "tp": (1.0, 1.0)}
+
 
 def confusion_matrix(scored: DataFrame, *, label: str, prediction: str = "prediction") -> DataFrame:
     """One row per label with the counts `pred_0` and `pred_1`; always two rows, never null."""
@@ -34,22 +37,33 @@ def classification_metrics(
     scored: DataFrame, *, label: str, prediction: str = "prediction", keys: Sequence[str] = ()
 ) -> DataFrame:
     """Per group: tn, fp, fn, tp, accuracy, precision, recall and f1. Undefined ratios are null."""
-    cells = {"tn": (0.0, 0.0), "fp": (0.0, 1.0), "fn": (1.0, 0.0), "tp": (1.0, 1.0)}
-    counts = scored.groupBy(*keys).agg(
-        *[
-            F.count_if((F.col(label) == actual) & (F.col(prediction) == predicted)).alias(name)
-            for name, (actual, predicted) in cells.items()
-        ]
-    )
-    tn, fp, fn, tp = map(F.col, cells)
-    precision, recall = F.try_divide(tp, tp + fp), F.try_divide(tp, tp + fn)
-    return counts.withColumns(
-        {
-            "accuracy": F.try_divide(tp + tn, tn + fp + fn + tp),
-            "precision": precision,
-            "recall": recall,
-            "f1": F.try_divide(2 * precision * recall, precision + recall),
-        }
+    return _metrics(scored, keys, F.col(label), F.col(prediction), F.lit(1))
+
+
+def threshold_metrics(
+    scored: DataFrame,
+    *,
+    label: str,
+    probability: str = "probability",
+    keys: Sequence[str] = (),
+    steps: int = 100,
+) -> DataFrame:
+    """`classification_metrics` at each `threshold` from 0 to 1, in `steps` equal steps.
+
+    A row is predicted positive if its probability is strictly above the threshold. Rows are first
+    counted by how many thresholds they pass, so the result is exact and only counts are shuffled.
+    """
+    chance = nan_to_null(probability)
+    nearest = F.rint(chance * steps)
+    passed = (nearest + (chance > nearest / steps).cast("int")).alias("passed")
+    counts = scored.groupBy(*keys, label, passed).agg(F.count(chance).alias("rows"))
+    at_each = counts.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps))))
+    return _metrics(
+        at_each.withColumn("threshold", F.col("step") / steps),
+        [*keys, "threshold"],
+        F.col(label),
+        (F.col("step") < F.col("passed")).cast("double"),
+        F.col("rows"),
     )
 
 
@@ -120,6 +134,25 @@ def thinned_roc_curve(
     )
 
 
+def _metrics(
+    df: DataFrame, keys: Sequence[str], label: Column, prediction: Column, rows: Column
+) -> DataFrame:
+    """The confusion counts and their ratios, where each row stands for `rows` scored ones."""
+    counts = [
+        F.zeroifnull(F.sum(F.when((label == actual) & (prediction == predicted), rows))).alias(name)
+        for name, (actual, predicted) in _CELLS.items()
+    ]
+    tn, fp, fn, tp = map(F.col, _CELLS)
+    precision, recall = F.try_divide(tp, tp + fp), F.try_divide(tp, tp + fn)
+    ratios = {
+        "accuracy": F.try_divide(tp + tn, tn + fp + fn + tp),
+        "precision": precision,
+        "recall": recall,
+        "f1": F.try_divide(2 * precision * recall, precision + recall),
+    }
+    return df.groupBy(*keys).agg(*counts).withColumns(ratios)
+
+
 def _roc_steps(
     scored: DataFrame, label: str, score: str, keys: Sequence[str] = (), bounded: bool = False
 ) -> DataFrame:

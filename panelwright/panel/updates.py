@@ -50,6 +50,24 @@ def winning_entries(entries: DataFrame) -> DataFrame:
     )
 
 
+def rate_changes(winners: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per state and year: `old_rate` among the winners so far, and `new_rate` after more entries.
+
+    `inserted` says that there was no winner yet.
+    """
+    so_far = F.col("so_far")
+    return (
+        winners.withColumn("so_far", F.lit(True))
+        .unionByName(entries.withColumn("so_far", F.lit(False)))
+        .groupBy("state", "year")
+        .agg(
+            F.max(F.when(so_far, crime_rate())).alias("old_rate"),
+            F.max_by(crime_rate(), _precedence()).alias("new_rate"),
+            F.bool_and(~so_far).alias("inserted"),
+        )
+    )
+
+
 def as_panel(winners: DataFrame) -> DataFrame:
     """Winning entries as panel rows, with their `origin`: kept, updated or inserted."""
     origin = (

@@ -140,6 +140,14 @@ def evaluate_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.evaluate({"tuned": search.best_model, "untuned": search.untuned_model})
 
 
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where to cut: the metrics of the tuned and the untuned model at each threshold."""
+    experiment = Experiment(_panel(spark, data_dir))
+    search = experiment.search()
+    models = {"tuned": search.best_model, "untuned": search.untuned_model}
+    return experiment.sweep_thresholds(models)
+
+
 def best_model_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned model's ROC curve and AUC on its own training rows."""
     experiment = Experiment(_panel(spark, data_dir))

@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelwright.operators.missing import blank_nans
-from panelwright.sources.versions import Version, VersionedFolder
+from panelwright.sources.csv_ranges import BYTES_PER_RANGE, write_pieces
+from panelwright.sources.object_folder import source_objects, unzip_objects
+from panelwright.sources.versions import GLOB_SIGN, Version, VersionedFolder, escape_glob
 
 # A file whose fields may hold line breaks is read by one task, so none may grow without limit.
 ROWS_PER_FILE = 1_000_000
 
+# A plain file of up to this many ranges is no more than Spark gives a task anyway.
+_UNCUT_RANGES = 4
+_OTHER_CODECS = r"\.(bz2|deflate|gzip|lz4|snappy|zstd?)\z"
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -47,20 +53,44 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -
     )
 
 
-def read_csv(spark: SparkSession, path: str, *, infer_types: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, *, infer_types: bool = True, range_bytes: int = BYTES_PER_RANGE
+) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, from any producer.
 
-    Types are inferred from all rows, unless text is asked for. Large files are read in parallel
-    if no quoted field spans lines, which a first pass finds out.
+    Types are inferred from all rows, unless text is asked for. Spark gives a whole file to one task
+    if it is gzipped or a quoted field spans lines, so long files of that kind are first cut into
+    pieces of about `range_bytes`. A record must be shorter than that. A folder that holds columns
+    in the names of its subfolders is read as it is.
     """
-    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    spans_lines = not spark.read.text(path).where(leaves_quote_open).isEmpty()
+    lines = spark.read.text(path)
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    spans_lines = not lines.where(quotes % 2 == 1).isEmpty()
+    sources, paths = lines.inputFiles(), [path]
+    if (spans_lines or any(name.endswith(".gz") for name in sources)) and len(lines.columns) == 1:
+        paths = _with_long_files_cut(spark, path, range_bytes)
     reader = spark.read.options(**_DIALECT, multiLine=spans_lines)
-    table = reader.csv(path, inferSchema=infer_types)
-    if len(table.inputFiles()) == 1:
+    table = reader.csv(paths, inferSchema=infer_types)
+    if len(sources) == 1:
         return table
     # Fields are matched by position, so every file's header is checked against the first one's.
     header = StructType()
     for place, field in enumerate(table.schema):
         header.add("" if field.name == f"_c{place}" else field.name, field.dataType)
-    return reader.csv(path, schema=header, enforceSchema=False).toDF(*table.columns)
+    return reader.csv(paths, schema=header, enforceSchema=False).toDF(*table.columns)
+
+
+def _with_long_files_cut(spark: SparkSession, path: str, range_bytes: int) -> list[str]:
+    """Paths that hold the same records: the short files in place and the long ones in pieces.
+
+    A file named like `a[1].csv` is copied too, since the multi-line reader takes it for a pattern.
+    """
+    files, key = source_objects(spark, path), F.col("object_key")
+    longest = F.when(key.endswith(".gz"), range_bytes).otherwise(_UNCUT_RANGES * range_bytes)
+    copied = ((F.col("size_bytes") > longest) | key.rlike(GLOB_SIGN)) & ~key.rlike(_OTHER_CODECS)
+    if files.where(copied).isEmpty():
+        return [path]
+    pieces = write_pieces(unzip_objects(files.where(copied)), range_bytes)
+    # Only names come back here, which Spark's own listing holds already.
+    in_place = [row.path for row in files.where(~copied).select("path").collect()]
+    return [escape_glob(name) for name in (pieces, *in_place)]

@@ -14,17 +14,21 @@ import posixpath
 import shutil
 import sys
 import zlib
-from collections.abc import Iterator
-from urllib.parse import quote
+from collections.abc import Callable, Iterator
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from panelwright.operators.reshape import stack
 from panelwright.operators.skew import task_count
+from panelwright.sources.tables import ANY_AGE, BYTES_PER_BATCH
+from panelwright.sources.versions import escape_glob
 from panelwright.sources.workspace import checkpoint, work_folder
 
 # The task functions travel with the job, so executors don't need the package installed.
@@ -34,6 +38,7 @@ MAX_KEY_BYTES = 1024
 MAX_NAME_BYTES = 255
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_RANGE = ["root", "object_key", "start", "end"]
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -43,9 +48,7 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
 
     The folders of one level are listed in parallel, one level after another.
     """
-    uri = _arrow_uri(spark, root)
-    if not _Storage().is_folder(uri):
-        raise FileNotFoundError(f"no folder {root}")
+    uri = _folder_uri(spark, root)
 
     def list_folders(batches: Batches) -> Batches:
         storage = _Storage()
@@ -65,22 +68,73 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
         folders = _spread(folders, "object_key")
 
 
+def source_objects(spark: SparkSession, path: str) -> DataFrame:
+    """The files that Spark's own sources read for a path, as objects, each with its `path`."""
+    uri = urlsplit(_arrow_uri(spark, path))
+    return _as_objects(spark.read.format("binaryFile").load(path), f"{uri.scheme}://{uri.netloc}/")
+
+
+def stream_objects(
+    spark: SparkSession, root: str, *, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """The files that land below a root, as a stream of objects. Their content isn't read.
+
+    This is Spark's file source: a file has to land whole, its later changes aren't noticed, and
+    empty files and names that start with `_` or `.` are skipped.
+    """
+    uri = _folder_uri(spark, root)
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_AGE)
+        .load(escape_glob(root))
+    )
+    return _as_objects(files, uri).drop("path")
+
+
 def read_ranges(ranges: DataFrame) -> DataFrame:
     """Add `content`: an object's bytes from offset `start` up to, but not including, `end`."""
+    return scan_ranges(ranges, lambda content: (content,), "content binary")
+
+
+def scan_ranges(ranges: DataFrame, scan: Callable[[bytes], tuple], columns: str) -> DataFrame:
+    """Add the `columns` that `scan` finds in each range's bytes, which stay out of the JVM."""
+    added = StructType.fromDDL(columns)
+    fields = to_arrow_schema(added)
 
     def read(batches: Batches) -> Batches:
         storage = _Storage()
         for batch in batches:
-            wanted = batch.select(["root", "object_key", "start", "end"]).to_pydict().values()
-            for place, (root, key, start, end) in enumerate(zip(*wanted, strict=True)):
-                with storage.open(root, key) as file:
-                    content = pa.array([file.read_at(end - start, start)], pa.binary())
-                yield batch.take([place]).append_column("content", content)
+            for place, wanted in enumerate(batch.select(_RANGE).to_pylist()):
+                row = batch.take([place])
+                for field, value in zip(fields, scan(storage.read(*wanted.values())), strict=True):
+                    row = row.append_column(field, pa.array([value], field.type))
+                yield row
 
-    schema = ranges.withColumn("content", F.lit(None).cast("binary")).schema
+    schema = StructType([*ranges.schema, *added])
     return _spread(ranges, "object_key", "start").mapInArrow(read, schema)
 
 
+def copy_ranges(ranges: DataFrame, suffix: str) -> str:
+    """Store each range, after the bytes of its `prefix`, as a file of a new shared folder."""
+    folder = work_folder(ranges.sparkSession, "ranges")
+    uri = _arrow_uri(ranges.sparkSession, folder)
+
+    def copy(batches: Batches) -> Batches:
+        storage = _Storage()
+        for batch in batches:
+            for name, prefix, *wanted in zip(*batch.to_pydict().values(), strict=True):
+                with storage.create(uri, name) as file:
+                    file.write(prefix)
+                    file.write(storage.read(*wanted))
+            yield batch.select(["name"])
+
+    name = F.format_string("%s-%d%s", F.sha2("object_key", 256), "start", F.lit(suffix))
+    named = _spread(ranges, "object_key", "start").select(name.alias("name"), "prefix", *_RANGE)
+    checkpoint(named.mapInArrow(copy, "name string"))
+    return folder
+
+
 def write_objects(objects: DataFrame, root: str) -> DataFrame:
     """Store each `body` as the file `object_key`, and return the rows as objects.
 
@@ -172,6 +226,10 @@ class _Storage:
         files, path = self._locate(root, key)
         return files.open_input_file(path)
 
+    def read(self, root: str, key: str, start: int, end: int) -> bytes:
+        with self.open(root, key) as file:
+            return file.read_at(end - start, start)
+
     def create(self, root: str, key: str) -> pa.NativeFile:
         files, path = self._locate(root, key)
         if files.type_name == "local":
@@ -198,6 +256,26 @@ def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def _as_objects(files: DataFrame, root_uri: str) -> DataFrame:
+    """Rows of Spark's binary file source as objects below a root."""
+    folder = unquote(urlsplit(root_uri).path).rstrip("/") + "/"
+    full_path = F.regexp_replace("path", "^[^:/]+:(//[^/]*)?", "")
+    return files.select(
+        "path",
+        F.lit(root_uri).alias("root"),
+        F.substr(full_path, F.lit(len(folder) + 1)).alias("object_key"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+    )
+
+
+def _folder_uri(spark: SparkSession, root: str) -> str:
+    uri = _arrow_uri(spark, root)
+    if not _Storage().is_folder(uri):
+        raise FileNotFoundError(f"no folder {root}")
+    return uri
+
+
 def _arrow_uri(spark: SparkSession, root: str) -> str:
     """Resolve the root as Spark would, against the cluster's default file system."""
     path = spark._jvm.org.apache.hadoop.fs.Path(str(root))

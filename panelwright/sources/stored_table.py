@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from panelwright.operators.skew import balanced_join, estimated_bytes
+from panelwright.operators.skew import estimated_bytes
 from panelwright.sources.literals import literal_table
 from panelwright.sources.versions import Version, VersionedFolder
 
@@ -42,7 +42,8 @@ class StoredTable:
         parts = self._parts()
         rows = self._scan(parts)
         if matching is not None:
-            rows = balanced_join(rows, matching, matching.columns, "left_semi")
+            # A key has one row per part at most, so none is hot.
+            rows = rows.join(matching, matching.columns, "left_semi")
         return self._combine(rows) if len(parts) > 1 else rows
 
     def exists(self) -> bool:

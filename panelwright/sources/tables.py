@@ -26,7 +26,7 @@ SCHEMAS = {
 BYTES_PER_BATCH = 64 * 2**30
 
 # By default the file source ignores a file that is a week older than the newest that it has seen.
-_ANY_AGE = "100000d"
+ANY_AGE = "100000d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -49,6 +49,6 @@ def stream_table(
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxBytesPerTrigger", bytes_per_batch)
-        .option("maxFileAge", _ANY_AGE)
+        .option("maxFileAge", ANY_AGE)
         .parquet(pattern)
     )

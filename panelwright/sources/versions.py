@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelwright.sources.actions import run_together
 
 FINISHED_MARKER = "_FINISHED"
+GLOB_SIGN = r"[\\\[\]{}*?]"
 
 _VERSION_NAME = re.compile(r"v(\d{6,})((?:-[a-z]+\d+)*)")
 _TAG = re.compile(r"-([a-z]+)(\d+)")
@@ -87,7 +88,7 @@ class VersionedFolder:
 
 def escape_glob(path: str) -> str:
     """The pattern that matches exactly this path."""
-    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", str(path))
+    return re.sub(GLOB_SIGN, r"\\\g<0>", str(path))
 
 
 def publish(

@@ -16,14 +16,18 @@ _PROFILE_SCHEMA = (
 
 
 class FileProfiler(FeedJob):
-    """Appends the shape and missing cells of each CSV file to a table, once, when it lands."""
+    """Appends the shape and missing cells of each CSV file to a table, once, when it lands.
+
+    The feed is a table of objects with their `body`, or a folder as `stream_objects` gives it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._profiles = StoredTable(spark, f"{folder}/profiles", _PROFILE_SCHEMA)
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
-        self._profiles.append(file_summaries(Bucket.from_table(changed)), batch_id)
+        as_bucket = Bucket.from_table if "body" in changed.columns else Bucket.from_objects
+        self._profiles.append(file_summaries(as_bucket(changed)), batch_id)
 
     def result(self) -> DataFrame:
         return self._profiles.read()

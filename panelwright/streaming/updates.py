@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.functions.dates import utc_day
@@ -22,6 +22,7 @@ from panelwright.panel.updates import (
     ENTRY_SCHEMA,
     KEY,
     has_key,
+    rate_changes,
     starting_entries,
     update_entries,
     winning_entries,
@@ -48,7 +49,8 @@ class YearBaseline(FeedJob):
         if not self._rows.exists():
             self._rows.merge(starting_entries(panel).where(has_key()))
         if self._averages.current() is None:
-            self._publish([self._contributions(self._rows.read(), 1)])
+            added = _changes_to_sums(F.lit(True), F.lit(None).cast("bigint"), crime_rate())
+            self._publish([self._rows.read().select("year", *added)])
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return update_entries(feed).where(has_key())
@@ -58,9 +60,9 @@ class YearBaseline(FeedJob):
             # The averages go first: they need the rows as they were before this batch.
             if self._averages.current(batch=batch_id) is None:
                 before = self._rows.read(matching=changed.select(*KEY).distinct())
-                after = winning_entries(before.unionByName(changed))
-                moves = [self._contributions(before, -1), self._contributions(after, 1)]
-                self._publish([self._published(), *moves], batch=batch_id)
+                moved = _changes_to_sums(F.col("inserted"), F.col("old_rate"), F.col("new_rate"))
+                moves = rate_changes(before, changed).select("year", *moved)
+                self._publish([self._published(), moves], batch=batch_id)
             self._rows.merge(changed, batch_id)
 
     def result(self) -> DataFrame:
@@ -77,14 +79,15 @@ class YearBaseline(FeedJob):
         with self._averages.new_version(**tags) as version:
             by_year.write.parquet(version.path)
 
-    @staticmethod
-    def _contributions(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select(
-            "year",
-            F.lit(sign).alias("state_count"),
-            F.when(crime_rate().isNotNull(), sign).otherwise(0).alias("rate_count"),
-            (F.zeroifnull(crime_rate()).cast("decimal(38,0)") * sign).alias("rate_sum"),
-        )
+
+def _changes_to_sums(inserted: Column, old_rate: Column, new_rate: Column) -> list[Column]:
+    """What a row adds to its year's sums when its rate goes from old to new."""
+    old, new = (F.zeroifnull(rate).cast("decimal(38,0)") for rate in (old_rate, new_rate))
+    return [
+        inserted.cast("int").alias("state_count"),
+        (new_rate.isNotNull().cast("int") - old_rate.isNotNull().cast("int")).alias("rate_count"),
+        (new - old).alias("rate_sum"),
+    ]
 
 
 class UpdateLabeller(FeedJob):

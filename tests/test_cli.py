@@ -23,6 +23,7 @@ def test_a_built_panel_can_be_labelled_profiled_and_loaded(spark, run, sample_di
     run("build-panel", sample_dir, panel, "--parent", HOME_COUNTRY, "--first-year", 2018)
     assert "highercrime" in run("label", panel, tmp_path / "labels")
     assert "Population" in run("profile", panel, tmp_path / "profile", "--show", 100)
+    assert "v000001/part-" in run("watch", panel, tmp_path / "watched")
     run("load", panel, tmp_path / "loaded")
     labels = read_published(spark, str(tmp_path / "labels"), "labels")
     assert {row.year for row in labels.collect()} == {2018, 2019}

@@ -101,6 +101,20 @@ def test_table_parquet_and_csv_give_the_same_labels(spark, sample_dir, tmp_path)
     assert_same(label_panel(spark, str(tmp_path)), expected)
 
 
+def test_a_csv_panel_is_parsed_once_and_keeps_every_digit(spark, tmp_path):
+    text = (
+        "Year,State,Population,Income,Age,Crime,note,NOTE\n"
+        "2.011e3,A,9007199254740993.0,7,NA,1.5,x,y\n"
+        " 2012 ,B,+5,0.25,30,2,,z\n"
+    )
+    panel = read_panel(spark, write_files(tmp_path, {"panel.csv": text}))
+    assert all(name.endswith(".parquet") for name in panel.inputFiles())
+    assert sorted_rows(panel.select("year", "population", "income", "age", "crime")) == [
+        (2011, 9007199254740993, 7.0, None, 1.5),
+        (2012, 5, 0.25, 30.0, 2.0),
+    ]
+
+
 def test_a_panel_needs_its_columns_and_numeric_measures(spark, sample_dir, tmp_path):
     panel = read_table(spark, sample_dir, "state_years")
     with pytest.raises(SchemaError, match="column crime is missing"):

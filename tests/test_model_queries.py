@@ -156,6 +156,15 @@ def test_both_models_are_evaluated_on_both_splits(result):
         assert row.auc == pytest.approx(split_auc(scored, row.split))
 
 
+def test_the_sweep_passes_through_the_usual_metrics(result):
+    sweep, keys = result("threshold_sweep"), ["model", "split"]
+    assert len(sweep) == 4 * 101
+    pd.testing.assert_frame_equal(
+        sweep[sweep.threshold == 0.5].drop(columns="threshold").set_index(keys).sort_index(),
+        result("evaluate_best_model").drop(columns="auc").set_index(keys).sort_index(),
+    )
+
+
 def test_the_training_summary_agrees_with_its_parts(result, rows, train):
     grid, best_scores = result("grid_search"), result("score_best_model")
     best = grid.query("is_best").iloc[0]

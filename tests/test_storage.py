@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 import random
 from pathlib import Path
@@ -19,7 +20,7 @@ from panelwright.sources.stored_table import StoredTable
 from panelwright.sources.versions import VersionedFolder, publish, read_published
 from panelwright.sources.workspace import shared_folder
 from tests.comparison import sorted_rows
-from tests.support import failing, physical_plan, write_files
+from tests.support import failing, largest_task_share, physical_plan, write_files
 
 
 def summed(rows):
@@ -111,6 +112,37 @@ def test_files_of_one_table_must_share_their_header(spark, tmp_path):
         read_csv(spark, folder).collect()
 
 
+def noted(first, last, line_end="\n"):
+    """CSV records whose quoted notes span lines, and the rows that they stand for."""
+    rows = [(n, f'é{"x" * (n % 7)}\n{n},"b"\nend') for n in range(first, last)]
+    return "".join('{},"{}"{}'.format(n, t.replace('"', '""'), line_end) for n, t in rows), rows
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_long_file_whose_fields_span_lines_is_shared_by_the_tasks(spark, tmp_path, line_end):
+    text, rows = noted(0, 400, line_end)
+    body = f'\N{BYTE ORDER MARK}n,"no\nte"{line_end}{text.rstrip()}'
+    folder = write_files(tmp_path / "a folder 100%", {"long.csv": body})
+    table = read_csv(spark, f"{folder}/long.csv", range_bytes=499)
+    assert table.dtypes == [("n", "int"), ("no\nte", "string")]
+    assert sorted_rows(table) == rows
+    assert largest_task_share(table) < 0.4
+
+
+def test_long_zipped_and_short_files_make_one_table_under_one_header(spark, tmp_path):
+    parts = noted(0, 200), noted(200, 900), noted(900, 902), noted(902, 904)
+    (long, zipped, short, oddly_named), rows = zip(*parts, strict=True)
+    texts = {"long.csv": long, "short.csv": short, "short [1].csv": oddly_named}
+    bodies = {key: "n,note\n" + text for key, text in texts.items()}
+    bodies["zipped.csv.gz"] = gzip.compress(f"n,note\n{zipped}".encode())
+    table = read_csv(spark, write_files(tmp_path, bodies), range_bytes=1000)
+    assert sorted_rows(table) == sum(rows, [])
+    assert sum(tmp_path.name in name for name in table.inputFiles()) == 1
+    write_files(tmp_path, {"other.csv": "note,n\n" + long})
+    with pytest.raises(Exception, match="does not conform"):
+        read_csv(spark, str(tmp_path), range_bytes=1000).collect()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -14,12 +14,14 @@ from pyspark.errors import StreamingQueryException
 from panelwright.jobs.score_updates import save_model
 from panelwright.model.logistic import LogisticModel
 from panelwright.plans import streams
+from panelwright.sources.object_folder import stream_objects
 from panelwright.sources.tables import read_table, stream_table
 from panelwright.sources.versions import VersionedFolder
 from panelwright.streaming.objects import FileProfiler
 from panelwright.streaming.observations import FetchMonitor, PanelAssembly
 from panelwright.streaming.updates import UpdateLabeller, UpdateScorer, YearBaseline
-from tests.comparison import assert_same, run_sql
+from tests.comparison import assert_same, run_sql, sorted_rows
+from tests.support import write_files
 
 
 class Feed:
@@ -133,3 +135,16 @@ def test_a_running_job_picks_up_new_files(spark, awkward_dir, tmp_path):
     finally:
         query.stop()
     assert_same(job.result(), run_sql(awkward_dir, streams.STREAM_PROFILE_FILES_SQL))
+
+
+def test_files_landing_in_a_folder_are_profiled_once(spark, tmp_path):
+    root = tmp_path / "a bucket [1] 100%"
+
+    def catch_up():
+        job = FileProfiler(spark, str(tmp_path / "job"))
+        return sorted_rows(job.catch_up(stream_objects(spark, str(root))).drop("modified_at"))
+
+    write_files(root, {"é [2].csv": "a,b\n1,\n2,3\n", "notes.txt": "x", "a.csv_stats.csv": "a\n"})
+    assert catch_up() == [("é [2].csv", 2, 2, 1, 1)]
+    write_files(root, {"é [2].csv": "changed\n", "year=2020/50%+.csv": 'c\n"x\ny"\nNA\n'})
+    assert catch_up() == [("year=2020/50%+.csv", 2, 1, 1, 1), ("é [2].csv", 2, 2, 1, 1)]

@@ -9,11 +9,18 @@ from pyspark.ml.functions import vector_to_array
 
 from panelwright.model import mllib
 from panelwright.model.features import FeatureEncoding
-from panelwright.model.logistic import FULL_RIDGE, NO_PENALTY, LogisticModel, Penalty
+from panelwright.model.logistic import (
+    FULL_RIDGE,
+    NO_PENALTY,
+    LogisticModel,
+    Penalty,
+    score_with_each,
+)
 from panelwright.model.training import TrainingSet, fit_logistic
 from panelwright.model.tuning import DEFAULT_GRID, Candidate, best_candidate, cross_validate
 from tests.brute_force import DenseProblem, pairwise_auc, sigmoid
 from tests.comparison import assert_same
+from tests.support import physical_plan
 
 SCHEMA = (
     "row_id bigint, state string, population bigint, income double, age double, "
@@ -167,6 +174,17 @@ def test_a_saved_model_scores_like_the_original(spark, tmp_path):
     assert_same(loaded.parameters(FeatureEncoding.of(loaded.effects)), model.parameters(encoding))
 
 
+def test_several_models_share_one_join_and_score_as_each_does_alone(spark, either_route):
+    rows = spark.createDataFrame(ROWS, SCHEMA)
+    models = {"a": fit_logistic(rows), "b": fit_logistic(rows.where("state < 'S2'"), FULL_RIDGE)}
+    gappy = rows.replace("S3", None).replace(33.3, float("nan"), "age")
+    together = score_with_each(gappy, models)
+    assert physical_plan(together).count("Join") == 1
+    for name, model in models.items():
+        alone = model.score(gappy).drop("status")
+        assert_same(together.where(together.model == name).drop("model"), alone)
+
+
 def test_the_whole_default_search_takes_few_passes_and_leaves_no_cache(spark, caplog):
     cached = spark.sparkContext._jsc.getPersistentRDDs
     before = set(cached())
