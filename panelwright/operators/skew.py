@@ -56,7 +56,8 @@ def key_pieces(df: DataFrame, keys: Sequence[str], weight: Column | None = None)
     spark = df.sparkSession
     shares = min(task_count(spark), _MAX_SHARES)
     # Both sides of a join use this expression, and equal values of two types hash differently.
-    typed_keys = [F.col(key.name).try_cast(key.dataType) for key in df.select(*keys).schema]
+    types = df.select(*keys).schema.toNullable()
+    typed_keys = [F.col(key.name).try_cast(key.dataType) for key in types]
     bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(shares * _BUCKETS_PER_SHARE)).cast("int")
     loads = dict(df.groupBy(bucket).agg(F.sum(F.lit(1) if weight is None else weight)).collect())
     share = sum(loads.values()) / shares
