@@ -1,4 +1,4 @@
-"""The same features and search as MLlib objects, for use with other MLlib estimators and tools.
+"""The same features and search as MLlib objects, which the library's fits are compared with.
 
 MLlib gathers the state names in one process and ships them to every task, so this route checks the
 number of states first. `Experiment` has no such limit.
