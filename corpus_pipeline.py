@@ -20,7 +20,7 @@ from panelwright.sources.workspace import materialise
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages that the corpus is labelled with."""
+    """Keep the documents that are clearly in one of the corpus's labelled languages."""
     return drop_unidentified(docs, queries.corpus_dictionaries(docs))
 
 
