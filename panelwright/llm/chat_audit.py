@@ -24,9 +24,9 @@ _ROWS_PER_BATCH = 10_000
 def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """One row per conversation of `format_chats`, from its text and loss spans alone.
 
-    `turns_sha256` is over role, line feed, text and line feed of each of the `n_turns`. `loss_chars`
-    and `loss_sha256` are over the unescaped texts under the mask, with nothing between them.
-    `formatted_chars` counts the code points of the output.
+    `turns_sha256` is over role, line feed, text and line feed of each of the `n_turns`.
+    `loss_chars` and `loss_sha256` are over the unescaped texts under the mask, with nothing between
+    them. `formatted_chars` counts the code points of the output.
 
     SHA-256 can't be split, so the parts of a long conversation stream through one task in order.
     Conversations of one part aren't shuffled.

@@ -24,9 +24,9 @@ NUMBER, NAME, UNIT, PRONOUN = "<number>", "<name>", "<unit>", "<pronoun>"
 
 # English numerals that are written out.
 NUMBER_WORDS = """
-zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand
-million billion half twice dozen
+zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
+sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred
+thousand million billion half twice dozen
 """.split()
 
 # Units of money, share, length, mass, volume, time, speed and temperature.
@@ -76,8 +76,8 @@ def find_contamination(
 
     `n_items` counts the distinct item texts found. For the one with the most `matched_tokens`, and
     then the lowest `item_id`, there are also its `coverage` and whether it was `reparameterised`.
-    A null or empty text, in either table, matches nothing. Items with equal texts are one item under
-    their lowest id, and documents with equal texts get equal results.
+    A null or empty text, in either table, matches nothing. Items with equal texts are one item
+    under their lowest id, and documents with equal texts get equal results.
     """
     source = Shielded(docs)
     rows = source.rows.withColumn("digest", text_digest(source.text(text)))
@@ -123,10 +123,8 @@ def _best_items(source: Shielded, text: str, benchmark: DataFrame, matching: Mat
     index = materialise(_index(benchmark, matching), "benchmark-windows")
     widths = sorted(index.agg(F.collect_set(F.size("item_words"))).first()[0])
     content = source.text(text)
-    windows = _windows(
-        with_template(source.rows.select(text_digest(content).alias("digest"), content.alias("text"))),
-        F.explode(F.lit(widths).cast("array<int>")),
-    )
+    texts = source.rows.select(text_digest(content).alias("digest"), content.alias("text"))
+    windows = _windows(with_template(texts), F.explode(F.lit(widths).cast("array<int>")))
     verbatim = F.col("words") == F.col("item_words")
     matches = (
         sparse_join(windows.drop("templated"), index, ["hash"])
@@ -168,7 +166,7 @@ def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 def _windows(texts: DataFrame, width: Column) -> DataFrame:
     """Two rows for each window: one with the `hash` of its words, one with that of its template."""
-    words, template = (F.slice(name, F.col("start"), F.col("width")) for name in ("words", "template"))
+    words, template = (F.slice(name, "start", "width") for name in ("words", "template"))
     hashed = F.xxhash64("templated", F.when(F.col("templated"), template).otherwise(words))
     return (
         texts.withColumn("width", width)
@@ -210,6 +208,9 @@ def _covered_tokens(alignments: DataFrame) -> DataFrame:
     return (
         alignments.withColumn("start", F.explode("starts"))
         .groupBy("digest", "item", "item_id", "item_tokens", "width")
-        .agg(F.collect_set("start").alias("starts"), F.max("reparameterised").alias("reparameterised"))
+        .agg(
+            F.collect_set("start").alias("starts"),
+            F.max("reparameterised").alias("reparameterised"),
+        )
         .withColumn("matched_tokens", F.size(F.array_distinct(F.flatten(tokens))))
     )

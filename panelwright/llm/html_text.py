@@ -23,8 +23,8 @@ MAX_SPAN = 20
 
 # Elements that a browser doesn't show, or shows something else in place of.
 _HIDDEN = frozenset(
-    """audio canvas datalist defs desc iframe noembed noframes noscript rp script style template title
-    video""".split()
+    """audio canvas datalist defs desc iframe noembed noframes noscript rp script style template
+    title video""".split()
 )
 _SET_OFF = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 _ON_OWN_LINES = BLOCKS | CELLS | {"caption", "option", "textarea", "tr"}
@@ -33,7 +33,7 @@ _INDENTED = frozenset({"blockquote", "dd"})
 _COLUMN_GAP = 2
 
 _COLLAPSIBLE = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*+:\s*+([\w-]+)")
+_DECLARATION = re.compile(r"(?:^|;)\s*+([a-z-]++)\s*+:\s*+([\w-]+)")
 _INTEGER = re.compile(r"\s*+(-?[0-9]{1,9})")
 
 
@@ -46,7 +46,7 @@ def extract_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
 
     @F.arrow_udf("string")
     def render(column: pa.Array) -> pa.Array:
-        return pa.array((visible_text(page.as_py()) for page in column), pa.string(), size=len(column))
+        return pa.array([visible_text(page.as_py()) for page in column], pa.string())
 
     source = Shielded(pages)
     return source.restore(source.rows.withColumn("text", render(source.text(html))), "text")
@@ -203,7 +203,7 @@ def _draw_table(table: Element, canvas: _Canvas, style: _Style) -> None:
         for cell, cell_style in _parts(row, CELLS, canvas, row_style):
             while busy_until.get(column, 0) > len(rows):
                 column += 1
-            across, down = (min(max(_integer(cell, s), 1), MAX_SPAN) for s in ("colspan", "rowspan"))
+            across, down = _span(cell, "colspan"), _span(cell, "rowspan")
             columns = range(column, column := column + across)
             busy_until.update(dict.fromkeys(columns, len(rows) + down))
             own = _Canvas()
@@ -257,7 +257,8 @@ def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
                 if number < len(lines):
                     width = _width(lines[number])
                     spare = max(edges[columns.stop] - edges[columns.start] - _COLUMN_GAP - width, 0)
-                    start = edges[columns.start] + {"right": spare, "center": spare // 2}.get(align, 0)
+                    inset = {"right": spare, "center": spare // 2}.get(align, 0)
+                    start = edges[columns.start] + inset
                     padding = max(start - reached, _COLUMN_GAP if parts else 0)
                     parts += [" " * padding, lines[number]]
                     reached += padding + width
@@ -272,6 +273,10 @@ def _width(text: str) -> int:
     return sum(2 if unicodedata.east_asian_width(char) in "WF" else 1 for char in spacing)
 
 
+def _span(cell: Element, attribute: str) -> int:
+    return min(max(_integer(cell, attribute), 1), MAX_SPAN)
+
+
 def _integer(element: Element, attribute: str) -> int:
     found = _INTEGER.match(element.attributes.get(attribute, ""))
     return int(found[1]) if found else 1

@@ -3,6 +3,9 @@
 Each text is good or bad. A rule that doesn't abstain is right with one accuracy on good texts and
 another on bad ones, independently of the other rules (Dawid and Skene, 1979). Two accuracies are
 needed because most rules know one kind of junk and take every other kind for good.
+
+Votes alone can't tell a rule that is wrong about a whole corpus from a corpus that is all junk. In
+one without any good text, the kind of junk that trips the fewest rules may pass for good.
 """
 
 from __future__ import annotations
@@ -44,11 +47,14 @@ class LabelModel:
         return 1 / (1 + F.exp(-log_odds))
 
     def prior_log_odds(self) -> float:
+        """The log odds that a text is good, before any vote."""
         return math.log(self.good_share / (1 - self.good_share))
 
     def weights(self) -> tuple[np.ndarray, np.ndarray]:
-        """What each rule's good and bad votes add to the log odds. A vote never counts against
-        itself, so the two classes can't trade places."""
+        """What each rule's good and bad votes add to the log odds.
+
+        A vote never counts against itself, so the two classes can't trade places.
+        """
         on_good, on_bad = np.array(self.accuracy_on_good), np.array(self.accuracy_on_bad)
         if_good, if_bad = np.log(on_good / (1 - on_bad)), np.log((1 - on_good) / on_bad)
         return np.maximum(if_good, 0), np.minimum(if_bad, 0)

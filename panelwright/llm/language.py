@@ -47,8 +47,9 @@ def learn_dictionaries(
     languages are an error, which bounds what is collected and later broadcast.
     """
     source = Shielded(labelled)
+    label = source[lang].cast("string")
     rows = (
-        source.rows.select(source[lang].cast("string").alias("lang"), source.text(text).alias("text"))
+        source.rows.select(label.alias("lang"), source.text(text).alias("text"))
         .where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
         .withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53)
     )
@@ -137,7 +138,7 @@ def _letters(text: Column) -> Column:
 
 
 def _typical_words(sample: DataFrame, budget: int) -> DataFrame:
-    """Per language, the text of its most used typical words; the best last, where they cost least."""
+    """Per language, a text of its most used typical words. The best come last and cost least."""
     words = F.regexp_extract_all(_letters(F.col("text")), F.lit(_WORD_OR_STRETCH), 0)
     by_language = Window.partitionBy("lang")
     best_first = by_language.orderBy(F.desc("use"), F.xxhash64("word"))

@@ -122,8 +122,8 @@ def score_quality(
     """One row per input row: `doc_id`, the counts of `measure_texts`, and the verdict.
 
     `votes` follows the order of `rules`, and `quality` is the probability that the text is good.
-    `base_failed` marks a text too short or too repetitive to judge: under `MIN_WORDS` words, or over
-    `MAX_REPEAT_PERCENT` of them repeated. `kept` needs no such failure and `min_probability`.
+    `base_failed` marks a text too short or too repetitive to judge: under `MIN_WORDS` words, or
+    over `MAX_REPEAT_PERCENT` of them repeated. `kept` needs no such failure and `min_probability`.
 
     A null or empty text has counts of 0 and isn't kept. Equal texts get equal results, whatever
     their ids; other columns are ignored.

@@ -85,7 +85,7 @@ def assign_shards(rows: DataFrame, ring: Ring, *, key: str = "doc_id") -> DataFr
     spark = rows.sparkSession
     source = Shielded(rows)
     position = F.shiftrightunsigned(F.xxhash64(source[key]), 64 - _RING_BITS)
-    plain = [field.name for field in source.rows.schema if isinstance(field.dataType, _TIE_BREAKERS)]
+    plain = [own.name for own in source.rows.schema if isinstance(own.dataType, _TIE_BREAKERS)]
     placed = source.rows.withColumns(
         {
             "position": position,
@@ -100,7 +100,7 @@ def assign_shards(rows: DataFrame, ring: Ring, *, key: str = "doc_id") -> DataFr
     capacities = ring.capacities(sum(counts.values()))
     runs = list(stretches.deal(counts, capacities))
 
-    # A task gets adjoining slots of one shard, but for the ends of stretches in which a shard fills.
+    # A task gets adjoining slots of one shard, and the rest of the stretch in which that fills.
     openers = [run for run in runs if run.first_rank == 0]
     tasks = [
         run.shard * tasks_per_shard + run.first_slot * tasks_per_shard // capacities[run.shard]
@@ -112,8 +112,8 @@ def assign_shards(rows: DataFrame, ring: Ring, *, key: str = "doc_id") -> DataFr
     def rank(part: DataFrame, *, bounded: bool) -> DataFrame:
         if bounded:
             part = part.repartitionById(ring.shards * tasks_per_shard, "task")
-        order = ["position", "content", "origin"]
-        return number_rows(part, keys=["task", "stretch"], order=order, name="rank", bounded=bounded)
+        keys, order = ["task", "stretch"], ["position", "content", "origin"]
+        return number_rows(part, keys=keys, order=order, name="rank", bounded=bounded)
 
     columns = "stretch bigint, first_rank bigint, rows bigint, shard int, first_slot bigint"
     turn = F.col("rank") - F.col("first_rank")
@@ -137,7 +137,7 @@ def write_shards(rows: DataFrame, ring: Ring, path: str, *, key: str = "doc_id")
 
 
 class _Stretches:
-    """The ring, cut after each point and into equal sectors, by which a position finds its stretch."""
+    """The ring, cut after each point and into equal sectors, by which stretches are looked up."""
 
     def __init__(self, ring: Ring, at_least: int) -> None:
         positions, self._shards = zip(*ring.points(), strict=True)

@@ -68,8 +68,8 @@ def group_near_duplicates(
     """
     source = Shielded(docs)
     print_of_text = fingerprint(source.text(text), simhash.shingle_words).alias("fingerprint")
-    prints = materialise(source.rows.select(source[doc_id].alias("doc_id"), print_of_text), "prints")
-    grouped = _with_least(prints, "doc_id", simhash)
+    prints = source.rows.select(source[doc_id].alias("doc_id"), print_of_text)
+    grouped = _with_least(materialise(prints, "prints"), "doc_id", simhash)
     return grouped.select("doc_id", "fingerprint", F.col("least").alias("component_id"))
 
 
@@ -78,7 +78,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of `group_near_duplicates`: that with the smallest id.
 
-    Null ids come last. Ties go to the lower text digest, and then to the row whose JSON sorts first.
+    Null ids come last. Ties go to the lower text digest, then to the row whose JSON sorts first.
     """
     source = Shielded(docs)
     key = F.struct(
@@ -132,9 +132,10 @@ def _with_least(prints: DataFrame, name: str, simhash: SimHash) -> DataFrame:
     points = materialise(prints.groupBy("fingerprint").agg(F.min(name).alias("least")), "points")
     components = connected_components(near_links(points.select("fingerprint"), simhash))
     members = components.withColumnRenamed("node", "fingerprint")
-    leasts = members.join(points, "fingerprint").groupBy("component").agg(F.min("least").alias("all"))
+    groups = members.join(points, "fingerprint").groupBy("component")
+    leasts = groups.agg(F.min("least").alias("least_linked"))
     linked = balanced_join(members, materialise(leasts, "component-ids"), "component")
-    least = F.coalesce("all", "least").alias("least")
+    least = F.coalesce("least_linked", "least").alias("least")
     of_points = points.join(linked, "fingerprint", "left").select("fingerprint", least)
     return balanced_join(prints, materialise(of_points, "point-ids"), "fingerprint")
 

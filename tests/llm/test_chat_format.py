@@ -43,7 +43,9 @@ def test_text_and_mask_by_hand(spark):
     assert audit_chats(format_chats(table(spark, rows))).first().formatted_chars == len(row.text)
 
 
-@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<s>", "[INST]", "</s>", ("«x»",))])
+@pytest.mark.parametrize(
+    "template", [ChatTemplate(), ChatTemplate("<s>", "[INST]", "</s>", ("«x»",))]
+)
 def test_any_text_comes_back_and_forges_no_turn(spark, template):
     rng = random.Random(4)
     halves = [half for control in template.controls for half in (control[0], control[1:])]
@@ -77,7 +79,7 @@ def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark, either_route)
 
 
 def test_a_very_long_conversation_is_formatted_in_parts(spark, as_if_large):
-    rows = [(n if n % 2 else 0, n, "assistant" if n % 3 else "user", f"turn {n}") for n in range(4000)]
+    rows = [(n % 2 * n, n, "assistant" if n % 3 else "user", f"turn {n}") for n in range(4000)]
     formatted = format_chats(table(spark, rows), part_bytes=500)
     parts = formatted.where("conv_id = 0")
     assert largest_task_share(parts) < 0.5

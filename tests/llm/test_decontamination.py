@@ -16,7 +16,12 @@ QUESTION = (
     "{4} {6} and meets {3} on the way, who is left with {5} {6} to go?"
 )
 ORIGINAL = QUESTION.format("Tom", "Ann", "Tom", "Ann", 3, 5, "miles")
-ITEMS = [(1, ORIGINAL), (2, "which planet has the shortest day"), (3, "yes or no"), (4, prose(77, 60))]
+ITEMS = [
+    (1, ORIGINAL),
+    (2, "which planet has the shortest day"),
+    (3, "yes or no"),
+    (4, prose(77, 60)),
+]
 
 
 def benchmark(spark, items=ITEMS):
@@ -38,7 +43,8 @@ def test_template(spark):
 
 def test_copies_are_found_in_any_case_and_layout(spark, either_route):
     texts = [ORIGINAL, ORIGINAL.upper(), ORIGINAL.lower().replace(" ", " ,\n ")]
-    found = [(r.contaminated, r.item_id, r.coverage, r.reparameterised) for r in judge(spark, texts)]
+    rows = judge(spark, texts)
+    found = [(row.contaminated, row.item_id, row.coverage, row.reparameterised) for row in rows]
     assert found == [(True, 1, 1.0, False)] * 3
 
 
@@ -101,7 +107,8 @@ def test_query_finds_what_a_search_for_each_item_finds(spark, medium_dir):
         return " ".join(re.findall(r"\w+", text.lower()))
 
     items = [plain(row.text) for row in read_table(spark, medium_dir, "benchmark").collect()]
-    docs = {row.doc_id: plain(row.text) for row in read_table(spark, medium_dir, "documents").collect()}
+    rows = read_table(spark, medium_dir, "documents").collect()
+    docs = {row.doc_id: plain(row.text) for row in rows}
     expected = {doc_id: any(item in text for item in items) for doc_id, text in docs.items()}
     found = queries.benchmark_overlap(spark, medium_dir).select("doc_id", "contaminated").collect()
     assert any(expected.values()) and dict(found) == expected

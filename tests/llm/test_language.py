@@ -60,7 +60,8 @@ def test_odd_rows_and_clashing_columns(spark, dictionaries):
 
 def test_a_tie_goes_to_the_first_dictionary(spark, dictionaries):
     twins = dict.fromkeys(["zz", "aa"], dictionaries["aa"])
-    assert identify_language(documents(spark, [(1, prose(1))]), twins).first()[2:] == ("zz", 0, True)
+    judged = identify_language(documents(spark, [(1, prose(1))]), twins)
+    assert judged.first()[2:] == ("zz", 0, True)
 
 
 def test_one_language_and_none(spark, dictionaries):

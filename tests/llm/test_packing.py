@@ -52,7 +52,8 @@ def check_pieces(pieces, rows, encode, window, end_id):
         ids = np.array([*encode(text), end_id], ID_TYPE)
         cuts = range(0, len(ids), window)
         expected += [(doc_id, at, ids[at : at + window].tobytes(), len(ids)) for at in cuts]
-    assert Counter((p.doc_id, p.start, bytes(p.ids), p.doc_tokens) for p in pieces) == Counter(expected)
+    found = [(piece.doc_id, piece.start, bytes(piece.ids), piece.doc_tokens) for piece in pieces]
+    assert Counter(found) == Counter(expected)
 
     sequences = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
@@ -86,7 +87,8 @@ def test_many_copies_pack_alike_in_any_partitioning(spark, tokenizer_file, encod
 def test_sequences_hold_their_pieces_and_then_padding(spark, tokenizer_file):
     docs = documents(spark, [(n, prose(n, 3 + n)) for n in range(30)])
     pieces = pack_documents(docs, tokenizer_file, window=32, end_id=0)
-    sequences = {row.sequence_id: row for row in assemble_sequences(pieces, window=32, pad_id=7).collect()}
+    assembled = assemble_sequences(pieces, window=32, pad_id=7)
+    sequences = {row.sequence_id: row for row in assembled.collect()}
     for piece in pieces.collect():
         own = sequences[piece.sequence_id]
         assert own.ids[4 * piece.offset :].startswith(piece.ids)

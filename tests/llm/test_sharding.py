@@ -43,8 +43,8 @@ def test_equals_placing_one_key_after_another(spark, ring, either_route):
 
 def test_one_more_shard_moves_few_rows(spark):
     def moves(slack):
-        rings = (Ring(shards, slack=slack) for shards in (40, 41))
-        before, after = (dict(assign_shards(ids(spark, 50_000), r).drop("slot").collect()) for r in rings)
+        dealt = (assign_shards(ids(spark, 50_000), Ring(n, slack=slack)) for n in (40, 41))
+        before, after = (dict(rows.drop("slot").collect()) for rows in dealt)
         return [after[doc_id] for doc_id in before if before[doc_id] != after[doc_id]]
 
     assert len(moves(0)) < 0.06 * 50_000
@@ -92,6 +92,7 @@ def test_empty_table_and_bad_rings(spark, tmp_path):
 def test_query(spark, sample_dir):
     rows = queries.shard_manifest(spark, sample_dir).collect()
     assert_even_and_gapless(rows, 40)
-    texts = [(d.doc_id, d.text.encode()) for d in read_table(spark, sample_dir, "documents").collect()]
+    docs = read_table(spark, sample_dir, "documents").collect()
+    texts = [(doc.doc_id, doc.text.encode()) for doc in docs]
     expected = [(doc_id, len(text) + 16, zlib.crc32(text), "rows") for doc_id, text in texts]
     assert in_order(row[:4] for row in rows) == in_order(expected)

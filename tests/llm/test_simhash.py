@@ -40,7 +40,8 @@ def plain_components(nodes, links):
 def plain_groups(rows):
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     values = {value for _, value in prints}
-    groups = plain_components(values, [(a, b) for a in values for b in values if (a ^ b).bit_count() <= 2])
+    links = [(a, b) for a in values for b in values if (a ^ b).bit_count() <= 2]
+    groups = plain_components(values, links)
 
     def least(value):
         return min((i for i, own in prints if own in groups[value] and i is not None), default=None)
@@ -58,12 +59,15 @@ def drifting_copies():
     return rows
 
 
-@pytest.mark.parametrize(("distance", "segments"), [(0, 32), (1, 16), (2, 32), (2, 2), (3, 8), (5, 4)])
+@pytest.mark.parametrize(
+    ("distance", "segments"), [(0, 32), (1, 16), (2, 32), (2, 2), (3, 8), (5, 4)]
+)
 def test_the_grid_finds_exactly_the_near_pairs(spark, distance, segments):
     rng, values = random.Random(distance), set()
     for centre in (0, 2**64 - 1, rng.getrandbits(64), rng.getrandbits(64)):
         bits = [0, 1, 62, 63, *rng.sample(range(2, 62), 6)]
-        values |= {centre ^ sum(1 << bit for bit in rng.sample(bits, rng.randint(0, 5))) for _ in range(60)}
+        for _ in range(60):
+            values.add(centre ^ sum(1 << bit for bit in rng.sample(bits, rng.randint(0, 5))))
     prints = literal_table(spark, [(signed(value),) for value in values], "fingerprint bigint")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         links = near_links(prints, SimHash(max_distance=distance, segments=segments)).collect()
@@ -94,7 +98,8 @@ def test_one_row_of_each_group_stays(spark, either_route):
     rows = [(5, prose(1)), (3, prose(1).upper()), (None, prose(1)), (5, prose(2))]
     rows += [(None, prose(3)), (None, prose(3)), (7, None), (8, ""), *[(9, prose(4))] * 50]
     sourced = [(*row, f"source{99 - n}") for n, row in enumerate(rows)]
-    docs = with_clashes(literal_table(spark, sourced, "doc_id bigint, text string, key string"), "won")
+    table = literal_table(spark, sourced, "doc_id bigint, text string, key string")
+    docs = with_clashes(table, "won")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [sourced[n] for n in (1, 3, 5, 6, -1)]
@@ -120,4 +125,5 @@ def test_a_single_shingle_is_its_own_fingerprint(spark):
 def test_query(spark, sample_dir):
     rows = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     expected = [(doc_id, f"{value:016x}", least) for doc_id, value, least in plain_groups(rows)]
-    assert in_order(queries.near_duplicate_groups(spark, sample_dir).collect()) == in_order(expected)
+    found = queries.near_duplicate_groups(spark, sample_dir).collect()
+    assert in_order(found) == in_order(expected)

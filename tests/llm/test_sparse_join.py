@@ -9,9 +9,9 @@ from tests.comparison import assert_same
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 @pytest.mark.parametrize("filter_words", [1, 8, 2**20])
-def test_equals_a_plain_join_with_a_filter_of_any_size(spark, as_if_large, monkeypatch, how, filter_words):
+def test_any_filter_gives_a_plain_join(spark, as_if_large, monkeypatch, how, filter_words):
     monkeypatch.setattr(joins, "MAX_FILTER_WORDS", filter_words)
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 7 > 0, F.col("id"))
     rows = spark.range(3000).select(key.alias("key"), "id")
-    table = spark.range(100).select((F.col("id") % 90 * 40).alias("key"), F.col("id").alias("value"))
+    table = spark.range(100).selectExpr("id % 90 * 40 AS key", "id AS value")
     assert_same(joins.sparse_join(rows, table, ["key"], how), rows.join(table, "key", how))

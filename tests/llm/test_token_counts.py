@@ -13,7 +13,8 @@ from panelwright.llm.token_counts import count_tokens
 from panelwright.sources.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, in_order, with_clashes
 
-FRAGMENTS = [*" \n\t\r'a1!é\u00a0\u0301\x1c", "  ", "'s", "'ll", "<|endoftext|>", "<|endof", "text|>"]
+FRAGMENTS = [*" \n\t\r'a1!é\u00a0\u0301\x1c", "  ", "'s", "'ll"]
+FRAGMENTS += ["<|endoftext|>", "<|endof", "text|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=12).map("".join)
 
 
@@ -38,7 +39,9 @@ def test_texts_are_cut_into_single_pre_tokens(splitter):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2000, 2**23])
-def test_odd_rows_at_any_split_of_the_join(spark, tokenizer_file, encode, broadcast_bytes, as_if_large):
+def test_odd_rows_at_any_split_of_the_join(
+    spark, tokenizer_file, encode, broadcast_bytes, as_if_large
+):
     docs = with_clashes(documents(spark, ODD_ROWS), "row", "n_tokens", "pre_token")
     counts = count_tokens(docs, tokenizer_file, broadcast_bytes=broadcast_bytes)
     expected = [(i, len((text or "").encode()), len(encode(text))) for i, text in ODD_ROWS]

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
-import itertools
 import random
+from itertools import product
 
 import pytest
 
@@ -15,7 +15,7 @@ RULE_COLUMNS = "host string, path string, verdict string"
 
 # Made-up addresses, each with its host, path, rule and verdict.
 CASES = {
-    "https://WWW.Example.com/en/a?x#y": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
+    "s://WWW.Example.com/en/a?x#y": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
     "http://a.b.example.com/en/": ("a.b.example.com", "/en/", "example.com/en/", "block"),
     "http://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
     "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
@@ -45,9 +45,9 @@ def test_hand_worked_cases_with_repeated_rows(spark, rules, either_route):
 
 def test_colliding_hash_prefixes_and_ties_match_a_scan_of_the_rules(spark, either_route):
     rng = random.Random(5)
-    hosts = [".".join(own) for n in (1, 2, 3) for own in itertools.product(["a", "ba", "c"], repeat=n)]
-    paths = ["", *("/" + "".join(own) for n in range(4) for own in itertools.product("x/", repeat=n))]
-    listed = [(rng.choice(hosts), rng.choice(paths), rng.choice(["allow", "block"])) for _ in range(150)]
+    hosts = [".".join(own) for n in (1, 2, 3) for own in product(["a", "ba", "c"], repeat=n)]
+    paths = ["", *("/" + "".join(own) for n in range(4) for own in product("x/", repeat=n))]
+    listed = [tuple(map(rng.choice, (hosts, paths, ["allow", "block"]))) for _ in range(150)]
 
     def scan(host, path):
         fits = [
