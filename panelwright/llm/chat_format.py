@@ -103,8 +103,8 @@ def format_chats(
 ) -> DataFrame:
     """Format a table of (conv_id, turn, role, text); other columns are ignored.
 
-    The result has `conv_id`, `start`, `end`, `total_bytes`, `text` and `loss_spans`: the (start, end)
-    bytes in `text` of what the `learned_roles` say. A conversation is one row, unless it is longer
+    The result has `conv_id`, `start`, `end`, `total_bytes`, `text` and `loss_spans`: the byte
+    ranges in `text` of what the `learned_roles` say. A conversation is one row, unless it is longer
     than `part_bytes`. Then it is cut between turns, and each row holds the bytes from `start` to
     `end` of the `total_bytes`. So no task needs a whole conversation.
 
@@ -129,7 +129,7 @@ def format_chats(
         size = F.octet_length("said.role").cast("bigint") + F.octet_length("said.text") + markers
         escaped = group.select("conv_id", "turn", turn.alias("said"))
         sized = escaped.withColumns({"bytes": size, "origin": F.spark_partition_id()})
-        order = [F.asc_nulls_last("turn"), "said", "origin"]
+        order = [F.isnull("turn"), "turn", "said", "origin"]
         totals = running_totals(
             sized, keys=["conv_id"], order=order, amounts=["bytes"], bounded=bounded
         )
