@@ -37,7 +37,7 @@ def is_model_row() -> Column:
 def index_states(rows: DataFrame) -> DataFrame:
     """Number the states from 0, most frequent first, ties in code point order."""
     counts = rows.groupBy("state").agg(F.count("*").alias("row_count"))
-    return number_rows(counts, order=[F.desc("row_count"), "state"], name="state_index")
+    return number_rows(counts, order=[-F.col("row_count"), "state"], name="state_index")
 
 
 @dataclass(frozen=True)

@@ -171,7 +171,7 @@ def _roc_steps(
     return running_totals(
         counts,
         keys=keys,
-        order=[F.desc("threshold")],
+        order=[-F.col("threshold")],
         amounts=["positives", "negatives", "steps"],
         bounded=bounded,
     )

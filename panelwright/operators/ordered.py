@@ -1,11 +1,11 @@
 """Aggregates over the earlier rows of a group, for groups of any size.
 
 A window puts a whole group in one task. Unless the caller knows that groups are `bounded`, the
-rows are first cut into slices of similar size by range partitioning. Each slice of a group then
-gets an opening row that sums up the slices before it, like a balance brought forward, and the
-window only has to run inside one slice.
+rows are first told which slice of the whole order they lie in. Each slice of a group then gets an
+opening row that sums up the slices before it, like a balance brought forward, and the window only
+has to run inside one slice. The rows are shuffled once.
 
-The order columns must not tie within a group.
+The order is ascending with nulls first. Rows that tie in it must be interchangeable.
 """
 
 from __future__ import annotations
@@ -15,13 +15,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelwright.operators.skew import task_count
+from panelwright.operators.skew import hot_key_rows, task_count
 from panelwright.sources.workspace import checkpoint
 
 _SLICE = "_slice"
 _OPENING = "_opening"
 _WHOLE_TABLE = "_whole_table"
 
+# Together these bound the sample from which the slices' bounds are taken.
+_MAX_SLICES = 2**14
+_SAMPLES_PER_SLICE = 64
+
 
 def running_totals(
     df: DataFrame,
@@ -45,7 +49,8 @@ def running_totals(
         whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return F.sum(name).over(whole).alias(f"{name}_total")
 
-    if bounded:
+    df, sliced = (df, None) if bounded else _slices(df, keys, order)
+    if sliced is None:
         earlier = _earlier_rows(keys, order)
         return df.select(
             "*",
@@ -53,7 +58,6 @@ def running_totals(
             *[total(name, earlier) for name in amounts],
         )
 
-    sliced = _slices(df, keys, order)
     earlier_slices = _earlier_rows(keys, [_SLICE])
     openings = (
         sliced.groupBy(*keys, _SLICE)
@@ -99,10 +103,10 @@ def with_previous(
 ) -> DataFrame:
     """Add the nearest non-null `value` among the group's earlier rows."""
     nearest = F.last(value, ignorenulls=True)
-    if bounded:
+    df, sliced = (df, None) if bounded else _slices(df, keys, [order])
+    if sliced is None:
         return df.withColumn(name, nearest.over(_earlier_rows(keys, [order])))
 
-    sliced = _slices(df, keys, [order])
     openings = (
         sliced.groupBy(*keys, _SLICE)
         .agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias(value))
@@ -112,10 +116,36 @@ def with_previous(
     return _continue_from(openings, sliced, previous.alias(name))
 
 
-def _slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    # Range bounds differ from one evaluation to the next; the checkpoint fixes them for all uses.
-    ranged = df.repartitionByRange(*keys, *order)
-    return checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
+def _slices(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The stored rows, and the same with their slices unless they are too few to need any.
+
+    A row finds its slice by binary search among sampled bounds, so it doesn't have to move for that
+    as it would in a range partitioning. The bounds affect only how even the slices are.
+    """
+    spark, rows = df.sparkSession, checkpoint(df)
+    size, slices = rows.count(), min(task_count(spark), _MAX_SLICES)
+    if size <= hot_key_rows(spark):
+        return rows, None
+
+    parts = [F.col(part) if isinstance(part, str) else part for part in (*keys, *order)]
+    place = F.struct(*[part.alias(f"_{number}") for number, part in enumerate(parts)])
+    stride = max(size // (slices * _SAMPLES_PER_SLICE), 1)
+    sample = rows.where(F.xxhash64(place) % stride == 0).agg(
+        F.sort_array(F.collect_set(place)).alias("places")
+    )
+
+    def quantile(number: Column) -> Column:
+        return F.get("places", (number / slices * F.size("places")).cast("int"))
+
+    quantiles = F.transform(F.sequence(F.lit(1), F.lit(slices)), quantile)
+    bounds = checkpoint(sample.select(quantiles.alias("bounds"))).scalar()
+    sliced, found = rows.withColumn(_SLICE, F.lit(0)), F.col(_SLICE)
+    for step in (2**power for power in reversed(range((slices - 1).bit_length()))):
+        beyond = F.get(bounds, found + step - 1) <= place
+        sliced = sliced.withColumn(_SLICE, F.when(beyond, found + step).otherwise(found))
+    return rows, sliced
 
 
 def _continue_from(openings: DataFrame, sliced: DataFrame, *added: Column) -> DataFrame:
