@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.functions.csv_text import split_fields, split_records, without_byte_order_mark
+from panelwright.functions.csv_text import split_fields
 from panelwright.operators.skew import estimated_bytes, task_count
-from panelwright.sources.csv_ranges import BYTES_PER_RANGE, record_ranges
-from panelwright.sources.object_folder import list_objects, read_ranges, unzip_objects
-from panelwright.sources.workspace import checkpoint
+from panelwright.sources.csv_ranges import BYTES_PER_RANGE, file_parts, record_runs
+from panelwright.sources.literals import literal_table
+from panelwright.sources.object_folder import list_objects, unpack_objects
+from panelwright.sources.workspace import materialise
 
 STATISTICS_SUFFIX = "_stats.csv"
 CELLS_PER_BLOCK = 20_000
@@ -20,6 +23,7 @@ MAX_BODY_BYTES = 2**31
 
 _FILE = ("object_key", "size_bytes", "modified_at")
 _PART = (*_FILE, "header", "first_row", "records")
+_TYPICAL_CELL_BYTES = 8
 
 
 def is_csv_key(key: Column) -> Column:
@@ -28,27 +32,36 @@ def is_csv_key(key: Column) -> Column:
 
 
 @dataclass(frozen=True)
+class _Contents:
+    parts: DataFrame
+    unreadable: DataFrame
+    evenly_read: bool
+
+
 class Bucket:
     """CSV files from a table of objects or from a folder.
 
-    `files` has `object_key`, `size_bytes` and `modified_at`. `parts` has those too, and says where
-    the text is: in a `body`, or in the byte range from `start` to `end` of a stored object.
-    `evenly_read` says that there is so much text that no part can exceed one core's share of it.
+    `files` has `object_key`, `size_bytes` and `modified_at`. No file is opened until more than that
+    is asked for.
     """
 
-    files: DataFrame
-    parts: DataFrame
-    evenly_read: bool
+    def __init__(self, files: DataFrame, open_files: Callable[[], _Contents]) -> None:
+        self.files = files
+        self._open_files = open_files
 
     @classmethod
     def from_table(cls, objects: DataFrame) -> Bucket:
         """Take rows of `object_key`, `modified_at` and `body`."""
+        spark = objects.sparkSession
         sized = objects.where(is_csv_key(F.col("object_key"))).withColumn(
             "size_bytes", F.octet_length("body").cast("bigint")
         )
-        cores = objects.sparkSession.sparkContext.defaultParallelism
+        cores = spark.sparkContext.defaultParallelism
         is_large = estimated_bytes(objects) >= cores * MAX_BODY_BYTES
-        return cls(sized.select(*_FILE), sized, is_large and objects.rdd.getNumPartitions() > cores)
+        evenly_read = is_large and objects.rdd.getNumPartitions() > cores
+        none = literal_table(spark, [], "object_key string, modified_at timestamp, reason string")
+        parts = sized.select(*_FILE, "body")
+        return cls(sized.select(*_FILE), lambda: _Contents(parts, none, evenly_read))
 
     @classmethod
     def from_folder(
@@ -61,69 +74,91 @@ class Bucket:
     def from_objects(cls, objects: DataFrame, *, range_bytes: int = BYTES_PER_RANGE) -> Bucket:
         """Take stored files by their listing. One longer than `range_bytes` is read by many tasks.
 
-        A single record must be shorter than `range_bytes`. Files ending in `.gz` are unzipped.
+        Compressed files are told by their endings, and read as their text.
         """
         listed = objects.where(is_csv_key(F.col("object_key")))
-        files = unzip_objects(listed)
-        is_long = F.col("size_bytes") > range_bytes
-        whole = {"start": F.lit(0).cast("bigint"), "end": F.col("size_bytes")}
-        parts = files.where(~is_long).withColumns(whole | _at_start_of_file())
-        long_files, size = files.agg(F.count_if(is_long), F.zeroifnull(F.sum("size_bytes"))).first()
-        if long_files:
-            ranges = record_ranges(files.where(is_long), range_bytes)
-            parts = parts.unionByName(checkpoint(_with_place_in_file(ranges)))
-        cores = objects.sparkSession.sparkContext.defaultParallelism
-        return cls(listed.select(*_FILE), parts, size >= cores * RANGES_PER_CORE * range_bytes)
-
-    def part_bytes(self) -> Column:
-        """The length of each part's text."""
-        return F.col("size_bytes") if self._has_bodies() else F.col("end") - F.col("start")
-
-    def records(self) -> DataFrame:
-        """At least one row per file: its `header` and a run of data `records` from `first_row` on.
 
-        A file without records has an empty header.
+        def open_files() -> _Contents:
+            files, damage = unpack_objects(listed), F.col("damage")
+            plain = files.where(damage.isNull()).drop("damage")
+            damaged = files.where(damage.isNotNull())
+            size = plain.agg(F.zeroifnull(F.sum("size_bytes"))).first()[0]
+            cores = objects.sparkSession.sparkContext.defaultParallelism
+            return _Contents(
+                file_parts(plain, range_bytes),
+                damaged.select("object_key", "modified_at", damage.alias("reason")),
+                size >= cores * RANGES_PER_CORE * range_bytes,
+            )
+
+        return cls(listed.select(*_FILE), open_files)
+
+    @property
+    def parts(self) -> DataFrame:
+        """The readable files' text: as a `body`, as byte ranges of objects, or as stored blocks."""
+        return self._contents.parts
+
+    @property
+    def unreadable(self) -> DataFrame:
+        """The `object_key`, `modified_at` and `reason` of each file that can't be unpacked."""
+        return self._contents.unreadable
+
+    def changed(self, **changes: DataFrame | bool) -> Bucket:
+        """The same bucket with other `parts`, or another value of `evenly_read`.
+
+        That says that there is so much text that no part can exceed one core's share of it.
         """
-        if self._has_bodies():
-            records = split_records(without_byte_order_mark(F.col("body")))
-            found = self.parts.withColumns({"records": records} | _at_start_of_file())
-        else:
-            found = _read_records(self.parts)
-        header = split_fields(F.coalesce("header_record", F.get("records", 0)))
-        after_header = F.slice("records", 2, F.size("records"))
-        return found.withColumns(
-            {
-                "header": F.coalesce(header, F.array()),
-                "first_row": F.greatest(F.col("records_before") - 1, F.lit(0)),
-                "records": F.when(F.col("records_before") == 0, after_header).otherwise(
-                    F.col("records")
-                ),
-            }
-        ).select(*_PART)
+        return Bucket(self.files, lambda: replace(self._contents, **changes))
+
+    def read_once(self) -> Bucket:
+        """Read and split the files now, and keep their blocks for several uses."""
+        shape = {"row_count": F.size("records"), "column_count": F.size("header")}
+        return self.changed(parts=materialise(self._blocks().withColumns(shape), "csv-blocks"))
+
+    def part_cells(self) -> Column:
+        """About how many cells each part has."""
+        if "records" in self.parts.columns:
+            return F.col("row_count") * F.col("column_count")
+        is_whole = "body" in self.parts.columns
+        size = F.col("size_bytes") if is_whole else F.col("end") - F.col("start")
+        return size / _TYPICAL_CELL_BYTES
+
+    def records(self) -> DataFrame:
+        """At least one row per readable file: its `header`, a run of data `records` from
+        `first_row` on, and their `row_count` and `column_count`."""
+        if "records" in self.parts.columns:
+            return self.parts
+        shape = {"row_count": F.size("records"), "column_count": F.size("header")}
+        return record_runs(self.parts).select(*_PART).withColumns(shape)
 
     def blocks(self, *, by_file: bool = False) -> DataFrame:
-        """The same in runs of about `CELLS_PER_BLOCK` cells, spread evenly over the tasks.
+        """The records in runs of about `CELLS_PER_BLOCK` cells, spread evenly over the tasks.
 
         With `by_file`, a file's blocks come together, so grouping by file needs no more shuffles.
-        Otherwise the text is shuffled only if it isn't `evenly_read` already.
+        Otherwise the text is shuffled only if it isn't evenly read already.
         """
+        blocks = self._blocks()
+        tasks = task_count(blocks.sparkSession)
+        if by_file:
+            return blocks.repartition(tasks, "object_key")
+        if self._contents.evenly_read:
+            return blocks
+        return blocks.repartition(tasks, "object_key", "first_row")
+
+    @cached_property
+    def _contents(self) -> _Contents:
+        return self._open_files()
+
+    def _blocks(self) -> DataFrame:
         length = F.ceil(CELLS_PER_BLOCK / F.greatest(F.size("header"), F.lit(1))).cast("int")
         offsets = F.sequence(F.lit(0), F.greatest(F.size("records") - 1, F.lit(0)), length)
         # Cutting after the explode would copy all of a file's records into each of its blocks.
         runs = F.transform(offsets, lambda offset: F.slice("records", offset + 1, length))
-        blocks = (
+        return (
             self.records()
             .select(*_FILE, "header", "first_row", F.posexplode(runs).alias("run", "records"))
             .withColumn("first_row", F.col("first_row") + F.col("run") * length)
             .select(*_PART)
         )
-        tasks = task_count(blocks.sparkSession)
-        if by_file:
-            return blocks.repartition(tasks, "object_key")
-        return blocks if self.evenly_read else blocks.repartition(tasks, "object_key", "first_row")
-
-    def _has_bodies(self) -> bool:
-        return "body" in self.parts.columns
 
 
 def data_rows(blocks: DataFrame) -> DataFrame:
@@ -134,28 +169,3 @@ def data_rows(blocks: DataFrame) -> DataFrame:
         .withColumn("row_index", F.col("first_row") + F.col("place"))
         .drop("first_row", "place")
     )
-
-
-def _at_start_of_file() -> dict[str, Column]:
-    return {"records_before": F.lit(0).cast("bigint"), "header_record": F.lit(None).cast("string")}
-
-
-def _with_place_in_file(ranges: DataFrame) -> DataFrame:
-    """Tell each range its file's header and the number of records before it."""
-    earlier = (
-        Window.partitionBy("object_key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    counted = _read_records(ranges).select(
-        *ranges.columns, F.size("records").alias("count"), F.get("records", 0).alias("first")
-    )
-    return counted.select(
-        *ranges.columns,
-        F.zeroifnull(F.sum("count").over(earlier)).alias("records_before"),
-        F.first("first", ignorenulls=True).over(earlier).alias("header_record"),
-    )
-
-
-def _read_records(ranges: DataFrame) -> DataFrame:
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    unmarked = F.when(F.col("start") == 0, without_byte_order_mark(text)).otherwise(text)
-    return read_ranges(ranges).withColumn("records", split_records(unmarked)).drop("content")

@@ -6,8 +6,6 @@ position, since names may be blank or repeated.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +25,11 @@ from panelwright.operators.skew import route_by_size
 DATA_TYPES = ("long", "double", "boolean", "string")
 FILE_COLUMN = ("object_key", "position", "column_name")
 
-_TYPICAL_CELL_BYTES = 8
-
 
 def shapes(bucket: Bucket) -> DataFrame:
-    """Per file: `row_count` and `column_count`."""
-    return bucket.records().groupBy("object_key").agg(*_shape())
+    """Per readable file: `row_count` and `column_count`."""
+    totals = F.sum("row_count").alias("row_count"), F.max("column_count").alias("column_count")
+    return bucket.records().groupBy("object_key").agg(*totals)
 
 
 def layouts(bucket: Bucket) -> DataFrame:
@@ -53,7 +50,10 @@ def layouts(bucket: Bucket) -> DataFrame:
 
 
 def file_summaries(bucket: Bucket) -> DataFrame:
-    """Per file: `modified_at`, its shape, its `null_cells` and its `rows_with_nulls`."""
+    """Per file: `modified_at`, its shape, its `null_cells` and its `rows_with_nulls`.
+
+    All four are null for an unreadable file, and only for such a file.
+    """
     nulls_per_row = F.transform("records", lambda record: _missing_cells(split_fields(record)))
     nulls = F.aggregate("nulls", F.lit(0), lambda total, count: total + count)
     return (
@@ -65,6 +65,7 @@ def file_summaries(bucket: Bucket) -> DataFrame:
             F.sum(nulls).alias("null_cells"),
             F.sum(F.size(F.array_remove("nulls", 0))).alias("rows_with_nulls"),
         )
+        .unionByName(bucket.unreadable.drop("reason"), allowMissingColumns=True)
     )
 
 
@@ -119,7 +120,7 @@ def column_statistics(bucket: Bucket) -> DataFrame:
         # Keys of one bucket start alike, which makes them slow to sort unless a hash comes first.
         keys = ["column_hash", *FILE_COLUMN]
         counts = (
-            _cells(replace(bucket, parts=parts).blocks(by_file=bounded))
+            _cells(bucket.changed(parts=parts).blocks(by_file=bounded))
             .groupBy(*FILE_COLUMN, "text")
             .agg(F.sum("n").alias("n"))
             .withColumn("number", as_number(F.col("text")))
@@ -132,8 +133,7 @@ def column_statistics(bucket: Bucket) -> DataFrame:
             .drop("column_hash")
         )
 
-    cell_count = bucket.part_bytes() / _TYPICAL_CELL_BYTES
-    described = route_by_size(bucket.parts, ["object_key"], describe, weight=cell_count)
+    described = route_by_size(bucket.parts, ["object_key"], describe, weight=bucket.part_cells())
     numeric = F.col("data_type").isin("long", "double")
     textual = ~numeric & (F.col("value_count") > 0)
     return described.withColumns(

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.bucket.files import STATISTICS_SUFFIX
 from panelwright.functions.csv_text import join_fields, split_fields, split_records
 from panelwright.operators.describe import NUMBER_STATISTICS
+from panelwright.operators.reshape import stack
 from panelwright.operators.skew import task_count
 from panelwright.sources.object_folder import is_storable, read_ranges, write_objects
 
@@ -25,7 +26,7 @@ COLUMNS = {
 RENAMED_FOLDER = "_renamed"
 
 
-def statistics_key(key: Column) -> Column:
+def statistics_key(spark: SparkSession, key: Column, root: str) -> Column:
     """Where a file's statistics go.
 
     An object store allows keys that can't be paths, such as `../a.csv`, and keys whose folder would
@@ -33,22 +34,37 @@ def statistics_key(key: Column) -> Column:
     """
     beside = F.concat(key, F.lit(STATISTICS_SUFFIX))
     by_hash = F.concat(F.lit(f"{RENAMED_FOLDER}/"), F.sha2(key, 256), F.lit(STATISTICS_SUFFIX))
-    usable = is_storable(beside) & ~key.contains(f"{STATISTICS_SUFFIX}/")
+    usable = is_storable(spark, beside, root) & ~key.contains(f"{STATISTICS_SUFFIX}/")
     return F.when(usable, beside).otherwise(by_hash)
 
 
-def write_statistics(statistics: DataFrame, root: str) -> DataFrame:
-    """Write a file per `object_key`, with a line per column. Returns what was written where."""
+def write_statistics(
+    statistics: DataFrame, root: str, *, empty: DataFrame, unreadable: DataFrame
+) -> DataFrame:
+    """Write a file per `object_key`, with a line per column. Returns what was written where.
+
+    The keys in `empty` get a file with only the header. So do those in `unreadable` if they have
+    statistics from an earlier run, so that no old figures stay.
+    """
+    spark = statistics.sparkSession
     line = F.struct("position", join_fields(*map(F.col, COLUMNS)).alias("text"))
+    rows = stack(
+        [
+            statistics.select("object_key", line.alias("line"), F.lit(True).alias("readable")),
+            empty.select("object_key", F.lit(True).alias("readable")),
+            unreadable.select("object_key", F.lit(False).alias("readable")),
+        ]
+    )
     # A file has as many lines as its source has columns, however many rows that has.
-    lines = F.array_join(F.sort_array(F.collect_list(line))["text"], "\n")
+    lines = F.array_prepend(F.sort_array(F.collect_list("line"))["text"], ",".join(COLUMNS))
+    body = F.concat(F.array_join(lines, "\n"), F.lit("\n"))
     files = (
-        statistics.repartition(task_count(statistics.sparkSession), "object_key")
-        .groupBy(F.col("object_key").alias("source_key"))
-        .agg(F.concat(F.lit(",".join(COLUMNS) + "\n"), lines, F.lit("\n")).alias("body"))
-        .withColumn("object_key", statistics_key(F.col("source_key")))
+        rows.repartition(task_count(spark), "object_key")
+        .groupBy(F.col("object_key").alias("source_key"), "readable")
+        .agg(body.alias("body"))
+        .withColumn("object_key", statistics_key(spark, F.col("source_key"), root))
     )
-    return write_objects(files, root)
+    return write_objects(files, root, may_create=F.col("readable")).drop("readable")
 
 
 def read_statistics(written: DataFrame) -> DataFrame:

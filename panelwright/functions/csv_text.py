@@ -66,6 +66,15 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), fields).otherwise(F.split(record, ","))
 
 
+def split_values(record: Column) -> Column:
+    """Like `split_fields`, but an empty field is null unless it is quoted."""
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 0)
+    fields = split_fields(record)
+    values = F.zip_with(as_written, fields, lambda written, field: F.when(written != ",", field))
+    plainly = F.transform(fields, lambda field: F.when(field != "", field))
+    return F.when(record.contains('""'), values).otherwise(plainly)
+
+
 def join_fields(*values: Column) -> Column:
     """A record that `split_fields` takes apart into these values; null becomes an empty field."""
     return F.concat_ws(",", *[_quote(F.coalesce(v.cast("string"), F.lit(""))) for v in values])

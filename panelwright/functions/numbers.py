@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 def is_finite(value: Column | str) -> Column:
     """True for a number other than NaN and the infinities; false, never null, for the rest."""
-    return F.coalesce(F.abs(_as_double(value)) < math.inf, F.lit(False))
+    return F.coalesce(F.abs(as_double(value)) < math.inf, F.lit(False))
 
 
 def finite(value: Column | str) -> Column:
     """The value as a double, or null if it is NaN or infinite."""
-    number = _as_double(value)
+    number = as_double(value)
     return F.when(F.abs(number) < math.inf, number)
 
 
@@ -30,7 +30,7 @@ def nan_to_null(value: Column | str) -> Column:
 
 def whole_part(value: Column | str) -> Column:
     """The value without its fraction, as a bigint; null if it doesn't fit."""
-    return _as_double(value).try_cast("bigint")
+    return as_double(value).try_cast("bigint")
 
 
 def log_bin(value: Column | str, *, width: float = 1e-3, smallest: float = 1e-9) -> Column:
@@ -38,9 +38,10 @@ def log_bin(value: Column | str, *, width: float = 1e-3, smallest: float = 1e-9)
 
     It needs no pass over the data to find a range, and all doubles fall in under 1.5 million bins.
     """
-    number = _as_double(value)
+    number = as_double(value)
     return F.signum(number) * F.floor(F.log1p(F.abs(number) / smallest) / width)
 
 
-def _as_double(value: Column | str) -> Column:
+def as_double(value: Column | str) -> Column:
+    """A number of any type, decimals included, as a double."""
     return (F.col(value) if isinstance(value, str) else value).cast("double")

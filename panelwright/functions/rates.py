@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelwright.functions.numbers import as_double
+
 HUNDRED_THOUSAND = 100_000
 
 
@@ -12,7 +14,7 @@ def unrounded_rate(
     count: Column | str, population: Column | str, per: int = HUNDRED_THOUSAND
 ) -> Column:
     """Events per `per` residents; null if either figure is null or the population is 0."""
-    return F.try_divide(count, population) * per
+    return F.try_divide(as_double(count), as_double(population)) * per
 
 
 def rate_per(count: Column | str, population: Column | str, per: int = HUNDRED_THOUSAND) -> Column:

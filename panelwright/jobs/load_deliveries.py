@@ -13,8 +13,9 @@ from panelwright.sources.workspace import checkpoint
 def load_deliveries(bucket: Bucket, output: str) -> dict[str, DataFrame]:
     """Store the tables `panel` and `quarantine`; every record is in exactly one of them.
 
-    A rerun replaces both together, so no row is ever there twice.
+    Files that can't be unpacked are listed in `unreadable`. A rerun replaces all three together, so
+    no row is ever there twice.
     """
     records = checkpoint(checked_records(bucket))
     tables = {"panel": accepted(records), "quarantine": rejected(records)}
-    return publish(records.sparkSession, output, tables)
+    return publish(records.sparkSession, output, tables | {"unreadable": bucket.unreadable})

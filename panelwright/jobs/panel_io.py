@@ -4,15 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelwright.functions.csv_text import as_number, as_whole_number, is_number, present
-from panelwright.functions.numbers import finite
+from panelwright.functions.csv_text import (
+    as_integer,
+    as_number,
+    as_whole_number,
+    is_number,
+    present,
+)
+from panelwright.functions.numbers import as_double, finite, nan_to_null
+from panelwright.operators.ordered import number_rows
 from panelwright.operators.schema import SchemaError, named, require_columns
 from panelwright.panel.measures import MEASURE_COLUMNS, MEASURES
 from panelwright.sources.csv_tables import read_csv, read_written_csv, write_csv
+from panelwright.sources.object_folder import source_objects
 from panelwright.sources.versions import Version, VersionedFolder
 from panelwright.sources.workspace import materialise
 
@@ -24,6 +32,7 @@ PanelSource = DataFrame | str
 
 _COUNTS = tuple(measure.column for measure in MEASURES if measure.is_count)
 _WHOLE_COLUMNS = ("row_id", "year", *_COUNTS)
+_UNNAMED_INDEX = "_c0"
 
 
 def read_panel(
@@ -31,22 +40,20 @@ def read_panel(
 ) -> DataFrame:
     """A checked panel from a DataFrame, or from a path that holds Parquet or CSV with a header.
 
-    It needs `year`, `state` and numeric `measures`, or `SchemaError` is raised. Names may be in any
-    case and come back in lower case. Without a `row_id`, rows get a hash of their content, so exact
-    copies share it.
+    It needs a whole `year`, `state` and numeric `measures`, and CSV records must fit their header,
+    or `SchemaError` is raised. Names may be in any case and come back in lower case. Without a
+    `row_id`, rows get the file's unnamed index if that is unique, or else repeatable numbers.
     """
     numeric = ["year", *measures]
     table = source if isinstance(source, DataFrame) else _read_files(spark, str(source), numeric)
     kinds = {"state": "text"} | dict.fromkeys(numeric, "number")
-    panel = require_columns(_lower_case(table), kinds, table="panel")
+    panel = _with_whole_years(require_columns(_lower_case(table), kinds, table="panel"))
     types = dict(panel.dtypes)
-    counts = {name: finite(name) for name in _COUNTS if types.get(name) in ("double", "float")}
-    optional = {
-        "state_abbreviation": F.lit(None).cast("string"),
-        "row_id": F.xxhash64(*map(named, sorted(panel.columns))),
-    }
-    absent = {name: value for name, value in optional.items() if name not in types}
-    return panel.withColumns({"year": F.col("year").try_cast("int"), **counts, **absent})
+    changed = {name: finite(name) for name in _COUNTS if types.get(name) in ("double", "float")}
+    if "state_abbreviation" not in types:
+        changed["state_abbreviation"] = F.lit(None).cast("string")
+    panel = panel.withColumns(changed)
+    return panel if "row_id" in types else _with_row_ids(panel, list(kinds))
 
 
 def write_panel_csv(panel: DataFrame, output: str) -> Version:
@@ -77,7 +84,8 @@ def export_panel(panel: DataFrame, output: str) -> DataFrame:
 def _read_files(spark: SparkSession, path: str, numeric: Sequence[str]) -> DataFrame:
     version = VersionedFolder(spark, path).current()
     files = version.path if version else path
-    if any(name.endswith(".parquet") for name in spark.read.text(files).inputFiles()[:1]):
+    one_file = source_objects(spark, files).select("object_key").first()
+    if one_file and one_file.object_key.endswith(".parquet"):
         return spark.read.parquet(files)
     texts = _lower_case(read_csv(spark, files, infer_types=False))
     found = [name for name in ("row_id", *numeric) if texts.columns.count(name) == 1]
@@ -87,7 +95,7 @@ def _read_files(spark: SparkSession, path: str, numeric: Sequence[str]) -> DataF
 def _with_numbers(texts: DataFrame, names: Sequence[str]) -> DataFrame:
     """Convert columns of CSV text, in which markers such as `NA` are null and words are faults.
 
-    The text is parsed once and stored, so the checks and a job's later passes read only Parquet.
+    The numbers are parsed once and stored, so the checks and a job's later passes don't repeat it.
     """
     cells = {name: present(F.col(name)) for name in names}
     wholes = {name: as_whole_number(cells[name]) for name in names if name in _WHOLE_COLUMNS}
@@ -100,10 +108,7 @@ def _with_numbers(texts: DataFrame, names: Sequence[str]) -> DataFrame:
 
     readings = texts.withColumns({f"_whole_{name}": whole for name, whole in wholes.items()})
     readings = readings.withColumns({name: reading(name) for name in names})
-    readings = readings.drop(*[f"_whole_{name}" for name in wholes])
-    # Parquet refuses repeated column names, which a CSV header may have.
-    places = [f"_{place}" for place in range(len(readings.columns))]
-    stored = materialise(readings.toDF(*places), "csv-panel").toDF(*readings.columns)
+    stored = materialise(readings.drop(*[f"_whole_{name}" for name in wholes]), "csv-panel")
     found = stored.agg(
         *[
             F.struct(F.min(f"{n}.word").alias("word"), F.count(f"{n}.real").alias("reals")).alias(n)
@@ -119,5 +124,25 @@ def _with_numbers(texts: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def _with_whole_years(panel: DataFrame) -> DataFrame:
+    if dict(panel.dtypes)["year"] == "int":
+        return panel
+    year, whole = nan_to_null(as_double("year")), F.col("year").try_cast("int")
+    if misfit := panel.where(~year.eqNullSafe(whole)).select("year").first():
+        raise SchemaError(f"panel: column year holds {misfit.year}, not a whole year")
+    return panel.withColumn("year", whole)
+
+
+def _with_row_ids(panel: DataFrame, figures: Sequence[str]) -> DataFrame:
+    if _UNNAMED_INDEX in panel.columns:
+        indexed = panel.withColumn("row_id", as_integer(F.col(_UNNAMED_INDEX).cast("string")))
+        if indexed.agg(F.count("*") == F.count_distinct("row_id")).first()[0]:
+            return indexed
+    # Exact copies may take their numbers in any order. Their origin only spreads them over tasks.
+    order = [F.xxhash64(*map(named, sorted(panel.columns))), *figures, "_origin"]
+    rows = panel.withColumn("_origin", F.spark_partition_id())
+    return materialise(number_rows(rows, order=order, name="row_id").drop("_origin"), "row-ids")
+
+
 def _lower_case(table: DataFrame) -> DataFrame:
     return table.toDF(*[name.lower() for name in table.columns])

@@ -5,21 +5,28 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelwright.bucket import profile
 from panelwright.bucket.files import Bucket
 from panelwright.bucket.statistics_files import read_statistics, write_statistics
-from panelwright.sources.actions import run_together
 from panelwright.sources.versions import publish
 
 
 @dataclass(frozen=True)
 class BucketProfile:
-    """`statistics` has each column's type, missing count and statistics, as read from the files."""
+    """`statistics` has each column's type, missing count and statistics, as read from the files.
+
+    `statistics_files` says where those of each key lie, and `unreadable` why a file has none.
+    `summaries` is computed on request; it has each file's `status`, shape and missing cells.
+    """
 
     statistics: DataFrame
+    summaries: DataFrame
     shapes: DataFrame
     rows_with_nulls: DataFrame
+    statistics_files: DataFrame
+    unreadable: DataFrame
 
 
 def profile_folder(
@@ -30,15 +37,29 @@ def profile_folder(
 
 
 def profile_bucket(bucket: Bucket, statistics_root: str, report_folder: str) -> BucketProfile:
-    """Write `<key>_stats.csv` for each file, and the tables `shapes` and `rows_with_nulls`.
+    """Write `<key>_stats.csv` for each file, and store the other tables of the profile.
 
-    Neither kind of output counts as a CSV file of a bucket, so a rerun never profiles it.
+    The files are read once for all outputs. None of these counts as a CSV file of a bucket, so a
+    rerun never profiles it.
     """
-    spark = bucket.files.sparkSession
-    tables = {"shapes": profile.shapes(bucket), "rows_with_nulls": profile.rows_with_nulls(bucket)}
-    written, reports = run_together(
-        spark,
-        lambda: write_statistics(profile.column_statistics(bucket), statistics_root),
-        lambda: publish(spark, report_folder, tables),
+    bucket = bucket.read_once()
+    shapes = profile.shapes(bucket)
+    written = write_statistics(
+        profile.column_statistics(bucket),
+        statistics_root,
+        empty=bucket.records().where(F.col("column_count") == 0),
+        unreadable=bucket.unreadable,
+    )
+    places = F.col("source_key").alias("object_key"), F.col("object_key").alias("statistics_key")
+    tables = {
+        "shapes": shapes,
+        "rows_with_nulls": profile.rows_with_nulls(bucket),
+        "statistics_files": written.select(*places),
+        "unreadable": bucket.unreadable,
+    }
+    status = F.when(F.col("row_count").isNull(), "unreadable").otherwise("ok")
+    return BucketProfile(
+        read_statistics(written),
+        profile.file_summaries(bucket).withColumn("status", status),
+        **publish(shapes.sparkSession, report_folder, tables),
     )
-    return BucketProfile(read_statistics(written), **reports)

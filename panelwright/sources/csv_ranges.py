@@ -1,66 +1,144 @@
-"""Cutting long CSV files between records, so that many tasks can share one file."""
+"""CSV files as runs of records. Long files are cut between records, so that tasks can share them.
+
+The cuts follow the rule of `csv_text`, so the records don't depend on the length of the ranges.
+"""
 
 from __future__ import annotations
 
 import re
+import sys
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwright.sources.object_folder import copy_ranges, scan_ranges
+from panelwright.functions.csv_text import (
+    BYTE_ORDER_MARK,
+    split_fields,
+    split_records,
+    without_byte_order_mark,
+)
+from panelwright.sources.object_folder import read_ranges, scan_ranges
+from panelwright.sources.workspace import checkpoint
+
+# The task functions travel with the job, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BYTES_PER_RANGE = 32 * 2**20
 
-_TO_RECORD_END = rb'(?:[^"\n]++|"[^"]*+")*+\n'
-_TO_CLOSING_QUOTE = rb'[^"]*+"'
-_TO_LINE_END = rb"[^\n]*+\n"
-_BEFORE_HEADER = rb"(?:\xEF\xBB\xBF)?+[\r\n]*+"
+# What a quote would do at some place in a file, and text that leads to such a place.
+_OPENS, _CLOSES, _IS_TEXT = range(3)
+_LEAD_INS = (b",", b',"', b"x")
+
+# Runs of other bytes, of quotes in the middle of a field, and of quoted text.
+_TO_OPEN_QUOTE = re.compile(rb'(?:[^"]++|(?<=[^,\n"])"++|"[^"]*+")*+')
+_TO_RECORD_END = re.compile(rb'(?:[^"\n]++|(?<=[^,\n"])"++|"[^"]*+")*+\n')
+
+
+def file_parts(files: DataFrame, range_bytes: int) -> DataFrame:
+    """Plain objects as ranges of whole records, each of about `range_bytes` or one record."""
+    is_long = F.col("size_bytes") > range_bytes
+    whole = {"start": F.lit(0).cast("bigint"), "end": F.col("size_bytes")}
+    parts = files.where(~is_long).withColumns(whole | _at_start_of_file())
+    if files.where(is_long).isEmpty():
+        return parts
+    ranges = _record_ranges(files.where(is_long), range_bytes)
+    return parts.unionByName(checkpoint(_with_place_in_file(ranges)))
+
+
+def record_runs(parts: DataFrame) -> DataFrame:
+    """Add the file's `header` and the part's data `records`, which begin at row `first_row`.
+
+    A part is one of `file_parts`, or a whole file with its `body`. A file without records has an
+    empty header.
+    """
+    if "body" in parts.columns:
+        records = split_records(without_byte_order_mark(F.col("body")))
+        found = parts.withColumns({"records": records} | _at_start_of_file())
+    else:
+        found = _read_records(parts)
+    header = split_fields(F.coalesce("header_record", F.get("records", 0)))
+    after_header = F.when(F.col("records_before") == 0, F.slice("records", 2, F.size("records")))
+    return found.withColumns(
+        {
+            "header": F.coalesce(header, F.array()),
+            "first_row": F.greatest(F.col("records_before") - 1, F.lit(0)),
+            "records": after_header.otherwise(F.col("records")),
+        }
+    )
 
 
-def record_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
+def _record_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
     """Cut long files into byte ranges that start and end between records.
 
-    A line break ends a record only outside quotes, and a range can't tell whether it starts inside
-    them. So each range counts its quotes and offers a cut for either case, and the number of
-    quotes in the ranges before it picks the right one.
+    A line break ends a record only outside quotes, and a range can't tell where it starts. So each
+    offers a cut for every case and says in which case it would leave the next. Following those
+    cases through the file picks the right cuts.
     """
     start, size = F.col("start"), F.col("size_bytes")
-    even = files.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(range_bytes))))
-    even = even.withColumn("end", F.least(start + range_bytes, size))
+    # A byte order mark has to lie in the first range.
+    step = max(range_bytes, len(BYTE_ORDER_MARK.encode()))
+    even = files.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(step))))
+    even = even.withColumn("end", F.least(start + step, size))
+    offers = scan_ranges(even, _offer_cuts, "has_quote boolean, cuts array<int>, leaves array<int>")
+    return offers.groupBy("object_key").applyInArrow(_choose_cuts, even.schema)
 
-    def quotes_and_cuts(content: bytes) -> tuple:
-        patterns = (_TO_RECORD_END, _TO_CLOSING_QUOTE + _TO_RECORD_END, _TO_LINE_END)
-        found = [re.match(pattern, content) for pattern in patterns]
-        return content.count(b'"'), *[match and match.end() for match in found]
 
-    offers = scan_ranges(
-        even, quotes_and_cuts, "quotes bigint, if_outside int, if_inside int, first_line_end int"
-    )
-    in_file = Window.partitionBy("object_key").orderBy("start")
-    inside = (F.sum("quotes").over(in_file) - F.col("quotes")) % 2 == 1
-    offer = F.when(inside, F.col("if_inside")).otherwise(F.col("if_outside"))
-    # A whole range without a record end follows a stray quote; any line break has to do then.
-    cut = F.coalesce(offer, F.when(F.col("end") < size, F.col("first_line_end")))
-    return (
-        offers.select(*files.columns, F.when(start == 0, 0).otherwise(start + cut).alias("start"))
-        .where(start < size)
-        .withColumn("end", F.coalesce(F.lead("start").over(in_file), size))
-    )
+def _offer_cuts(content: bytes, start: int) -> tuple[bool, list[int | None], list[int]]:
+    unmarked = content.removeprefix(BYTE_ORDER_MARK.encode()) if start == 0 else content
+    cuts, leaves = [], []
+    for lead_in in _LEAD_INS:
+        text = lead_in + unmarked
+        record = _TO_RECORD_END.match(text)
+        cuts.append(record and record.end() + len(content) - len(text))
+        leaves.append(_case_after(text))
+    return b'"' in content, cuts, leaves
+
+
+def _case_after(text: bytes) -> int:
+    before_last_quotes = text.rstrip(b'"')
+    inside = _TO_OPEN_QUOTE.match(before_last_quotes).end() < len(before_last_quotes)
+    if not inside and not before_last_quotes.endswith((b",", b"\n")):
+        return _IS_TEXT
+    return _CLOSES if (inside + len(text) - len(before_last_quotes)) % 2 else _OPENS
+
 
+def _choose_cuts(offers: pa.Table) -> pa.Table:
+    """One file's ranges. One in which no record ends joins the range before it."""
+    rows = offers.sort_by("start").to_pylist()
+    last_quoted = max((row["start"] for row in rows if row["has_quote"]), default=-1)
+    size, case, starts = rows[-1]["end"], _OPENS, [0]
+    for row in rows:
+        # A quote that is never closed is plain text to the parser.
+        cut = row["cuts"][case if row["start"] <= last_quoted else _IS_TEXT]
+        if row["start"] and cut and row["start"] + cut < size:
+            starts.append(row["start"] + cut)
+        case = row["leaves"][case]
+    ranges = [rows[0] | {"start": a, "end": b} for a, b in zip(starts, [*starts[1:], size])]
+    return pa.Table.from_pylist(ranges, offers.drop_columns(["has_quote", "cuts", "leaves"]).schema)
 
-def write_pieces(files: DataFrame, range_bytes: int) -> str:
-    """Store each range as a CSV file under its source's header, and return their folder."""
 
-    def header(content: bytes) -> tuple:
-        match = re.match(_BEFORE_HEADER + _TO_RECORD_END, content)
-        return (match and match[0],)
+def _at_start_of_file() -> dict[str, Column]:
+    return {"records_before": F.lit(0).cast("bigint"), "header_record": F.lit(None).cast("string")}
 
-    files = files.where(F.col("size_bytes") > 0)
-    beginning = {"start": F.lit(0), "end": F.least("size_bytes", F.lit(range_bytes))}
-    headers = scan_ranges(files.withColumns(beginning), header, "header binary")
-    ranges = record_ranges(files, range_bytes).join(
-        headers.select("object_key", "header"), "object_key"
+
+def _with_place_in_file(ranges: DataFrame) -> DataFrame:
+    """Tell each range its file's header and the number of records before it."""
+    earlier = (
+        Window.partitionBy("object_key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    counted = _read_records(ranges).select(
+        *ranges.columns, F.size("records").alias("count"), F.get("records", 0).alias("first")
+    )
+    return counted.select(
+        *ranges.columns,
+        F.zeroifnull(F.sum("count").over(earlier)).alias("records_before"),
+        F.first("first", ignorenulls=True).over(earlier).alias("header_record"),
     )
-    fault = F.raise_error(F.concat(F.lit("the header doesn't end in "), "object_key"))
-    prefix = F.when(F.col("start") == 0, F.lit(b"")).otherwise(F.coalesce("header", fault))
-    return copy_ranges(ranges.withColumn("prefix", prefix), ".csv")
+
+
+def _read_records(ranges: DataFrame) -> DataFrame:
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    unmarked = F.when(F.col("start") == 0, without_byte_order_mark(text)).otherwise(text)
+    return read_ranges(ranges).withColumn("records", split_records(unmarked)).drop("content")

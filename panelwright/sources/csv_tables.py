@@ -3,22 +3,33 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelwright.functions.csv_text import as_integer, as_number, is_boolean, split_values
 from panelwright.operators.missing import blank_nans
-from panelwright.sources.csv_ranges import BYTES_PER_RANGE, write_pieces
-from panelwright.sources.object_folder import source_objects, unzip_objects
-from panelwright.sources.versions import GLOB_SIGN, Version, VersionedFolder, escape_glob
+from panelwright.operators.reshape import stack
+from panelwright.operators.schema import SchemaError
+from panelwright.sources.archives import is_packed
+from panelwright.sources.csv_ranges import BYTES_PER_RANGE, file_parts, record_runs
+from panelwright.sources.object_folder import source_objects, unpack_objects
+from panelwright.sources.versions import Version, VersionedFolder
+from panelwright.sources.workspace import materialise
 
 # A file whose fields may hold line breaks is read by one task, so none may grow without limit.
 ROWS_PER_FILE = 1_000_000
 
-# A plain file of up to this many ranges is no more than Spark gives a task anyway.
-_UNCUT_RANGES = 4
-_OTHER_CODECS = r"\.(bz2|deflate|gzip|lz4|snappy|zstd?)\z"
+# How a cell is read as each type that can be inferred, narrowest first; null if it can't be.
+_READINGS = (
+    lambda cell: as_integer(cell).try_cast("int"),
+    as_integer,
+    as_number,
+    lambda cell: F.when(is_boolean(cell), cell.try_cast("boolean")),
+    lambda cell: cell,
+)
 
 _DIALECT = {
     "header": True,
@@ -58,39 +69,73 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, from any producer.
 
-    Types are inferred from all rows, unless text is asked for. Spark gives a whole file to one task
-    if it is gzipped or a quoted field spans lines, so long files of that kind are first cut into
-    pieces of about `range_bytes`. A record must be shorter than that. A folder that holds columns
-    in the names of its subfolders is read as it is.
+    Quoted text is kept as it is, and an empty field without quotes is null. Types are inferred from
+    all rows, unless text is asked for. Folders such as `year=2019` add columns. Files may be
+    compressed, and one longer than `range_bytes` is shared by several tasks. The text is parsed
+    once and stored. `SchemaError` names a damaged file, a header that differs from the first, or a
+    record with another number of fields.
     """
-    lines = spark.read.text(path)
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    spans_lines = not lines.where(quotes % 2 == 1).isEmpty()
-    sources, paths = lines.inputFiles(), [path]
-    if (spans_lines or any(name.endswith(".gz") for name in sources)) and len(lines.columns) == 1:
-        paths = _with_long_files_cut(spark, path, range_bytes)
-    reader = spark.read.options(**_DIALECT, multiLine=spans_lines)
-    table = reader.csv(paths, inferSchema=infer_types)
-    if len(sources) == 1:
-        return table
-    # Fields are matched by position, so every file's header is checked against the first one's.
-    header = StructType()
-    for place, field in enumerate(table.schema):
-        header.add("" if field.name == f"_c{place}" else field.name, field.dataType)
-    return reader.csv(paths, schema=header, enforceSchema=False).toDF(*table.columns)
-
-
-def _with_long_files_cut(spark: SparkSession, path: str, range_bytes: int) -> list[str]:
-    """Paths that hold the same records: the short files in place and the long ones in pieces.
-
-    A file named like `a[1].csv` is copied too, since the multi-line reader takes it for a pattern.
-    """
-    files, key = source_objects(spark, path), F.col("object_key")
-    longest = F.when(key.endswith(".gz"), range_bytes).otherwise(_UNCUT_RANGES * range_bytes)
-    copied = ((F.col("size_bytes") > longest) | key.rlike(GLOB_SIGN)) & ~key.rlike(_OTHER_CODECS)
-    if files.where(copied).isEmpty():
-        return [path]
-    pieces = write_pieces(unzip_objects(files.where(copied)), range_bytes)
-    # Only names come back here, which Spark's own listing holds already.
-    in_place = [row.path for row in files.where(~copied).select("path").collect()]
-    return [escape_glob(name) for name in (pieces, *in_place)]
+    runs = _record_runs(spark, path, range_bytes)
+    first = runs.select("header").where(F.size("header") > 0).first()
+    if first is None:
+        raise SchemaError(f"{path} holds no CSV header")
+    width = len(first.header)
+    records = F.posexplode_outer("records").alias("place", "record")
+    other_header = (F.size("header") > 0) & (F.col("header") != F.lit(first.header))
+    rows = (
+        runs.withColumn("other_header", other_header)
+        .select("object_key", "folder_values", "other_header", "first_row", records)
+        .withColumn("values", split_values(F.col("record")))
+    )
+    number = F.col("first_row") + F.col("place") + 1
+    misfit = F.format_string(f"record %d has %d fields, not {width}", number, F.size("values"))
+    fault = F.when(F.col("other_header"), "the header does not conform to that of the other files")
+    fault = fault.when(F.col("record").isNotNull() & (F.size("values") != width), misfit)
+
+    places = [f"_{place}" for place in range(width)]
+    parsed = rows.select(
+        *[F.get("values", place).alias(name) for place, name in enumerate(places)],
+        "folder_values.*",
+        F.concat(F.lit("/"), "object_key", F.lit(": "), fault).alias("_fault"),
+        F.col("record").isNotNull().alias("_is_record"),
+    )
+    stored = materialise(parsed, "csv-text")
+    if message := stored.agg(F.min("_fault")).first()[0]:
+        raise SchemaError(message)
+    table = stored.where("_is_record").drop("_fault", "_is_record")
+    typed = _with_inferred_types(table, places) if infer_types else table
+    return typed.toDF(*_column_names(first.header, table.columns[width:]))
+
+
+def _record_runs(spark: SparkSession, path: str, range_bytes: int) -> DataFrame:
+    """Short plain files are read by Spark itself, and the others in ranges."""
+    files = source_objects(spark, path)
+    is_short = (F.col("size_bytes") <= range_bytes) & ~is_packed(F.col("object_key"))
+    body = F.make_valid_utf8(F.col("content").cast("string"))
+    parts = [files.where(is_short).withColumn("body", body)]
+    others = files.where(~is_short).drop("content")
+    if not others.isEmpty():
+        unpacked = unpack_objects(others)
+        if damaged := unpacked.where(F.col("damage").isNotNull()).first():
+            raise SchemaError(f"/{damaged.object_key}: {damaged.damage}")
+        parts.insert(0, file_parts(unpacked, range_bytes))
+    columns = ("object_key", "folder_values", "header", "first_row", "records")
+    return stack([record_runs(part).select(*columns) for part in parts])
+
+
+def _with_inferred_types(texts: DataFrame, names: list[str]) -> DataFrame:
+    def fits(cell: Column) -> Column:
+        return F.array(*[F.count(read(cell)) == F.count(cell) for read in _READINGS])
+
+    found = texts.agg(*[fits(F.col(name)).alias(name) for name in names]).first()
+    return texts.withColumns({n: _READINGS[found[n].index(True)](F.col(n)) for n in names})
+
+
+def _column_names(header: list[str], of_folders: list[str]) -> list[str]:
+    """As in Spark's reader, a blank name becomes `_c<place>` and a repeated one gets its place."""
+    uses = Counter(name.lower() for name in (*header, *of_folders))
+    own = [
+        f"_c{place}" if not name else f"{name}{place}" if uses[name.lower()] > 1 else name
+        for place, name in enumerate(header)
+    ]
+    return [*own, *of_folders]

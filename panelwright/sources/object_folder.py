@@ -9,13 +9,12 @@ An object is a row with `root`, `object_key` and `size_bytes`.
 
 from __future__ import annotations
 
-import gzip
+import os
 import posixpath
-import shutil
 import sys
-import zlib
 from collections.abc import Callable, Iterator
-from urllib.parse import quote, unquote, urlsplit
+from itertools import islice
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,9 +25,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelwright.operators.reshape import stack
+from panelwright.operators.schema import named
 from panelwright.operators.skew import task_count
-from panelwright.sources.tables import ANY_AGE, BYTES_PER_BATCH
-from panelwright.sources.versions import escape_glob
+from panelwright.sources.archives import DamagedFile, is_packed, unpacked_chunks
 from panelwright.sources.workspace import checkpoint, work_folder
 
 # The task functions travel with the job, so executors don't need the package installed.
@@ -36,8 +35,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_KEY_BYTES = 1024
 MAX_NAME_BYTES = 255
+ENTRIES_PER_BATCH = 10_000
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_OBJECT_STORES = ("s3", "gs", "abfs", "abfss")
 _RANGE = ["root", "object_key", "start", "end"]
 
 Batches = Iterator[pa.RecordBatch]
@@ -54,7 +55,7 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
         storage = _Storage()
         for batch in batches:
             for folder in batch["object_key"].to_pylist():
-                yield storage.entries(uri, folder)
+                yield from storage.entries(uri, folder)
 
     schema = "object_key string, size_bytes bigint, modified_at timestamp, is_folder boolean"
     # Not a literal table: Spark would take all that derives from it to be small, and broadcast it.
@@ -65,40 +66,34 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
         if folders.isEmpty():
             files = stack(levels).where(~F.col("is_folder")).drop("is_folder")
             return files.withColumn("root", F.lit(uri))
-        folders = _spread(folders, "object_key")
+        folders = _spread(folders)
 
 
 def source_objects(spark: SparkSession, path: str) -> DataFrame:
-    """The files that Spark's own sources read for a path, as objects, each with its `path`."""
-    uri = urlsplit(_arrow_uri(spark, path))
-    return _as_objects(spark.read.format("binaryFile").load(path), f"{uri.scheme}://{uri.netloc}/")
-
-
-def stream_objects(
-    spark: SparkSession, root: str, *, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
-    """The files that land below a root, as a stream of objects. Their content isn't read.
+    """The files that Spark's own sources read for a path, as objects.
 
-    This is Spark's file source: a file has to land whole, its later changes aren't noticed, and
-    empty files and names that start with `_` or `.` are skipped.
+    Spark reads their `content` only where it is used. `folder_values` is a struct of the columns
+    that folders such as `year=2019` stand for.
     """
-    uri = _folder_uri(spark, root)
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_AGE)
-        .load(escape_glob(root))
+    uri = urlsplit(_arrow_uri(spark, path))
+    files = spark.read.format("binaryFile").load(path)
+    of_folders = files.drop("path", "modificationTime", "length", "content").columns
+    return files.select(
+        F.lit(f"{uri.scheme}://{uri.netloc}/").alias("root"),
+        F.regexp_replace("path", "^[^:/]+:(//[^/]*)?/", "").alias("object_key"),
+        F.col("length").alias("size_bytes"),
+        F.struct(*map(named, of_folders)).alias("folder_values"),
+        "content",
     )
-    return _as_objects(files, uri).drop("path")
 
 
 def read_ranges(ranges: DataFrame) -> DataFrame:
     """Add `content`: an object's bytes from offset `start` up to, but not including, `end`."""
-    return scan_ranges(ranges, lambda content: (content,), "content binary")
+    return scan_ranges(ranges, lambda content, start: (content,), "content binary")
 
 
-def scan_ranges(ranges: DataFrame, scan: Callable[[bytes], tuple], columns: str) -> DataFrame:
-    """Add the `columns` that `scan` finds in each range's bytes, which stay out of the JVM."""
+def scan_ranges(ranges: DataFrame, scan: Callable[[bytes, int], tuple], columns: str) -> DataFrame:
+    """Add the `columns` that `scan` finds, given a range's bytes and its `start`, inside Python."""
     added = StructType.fromDDL(columns)
     fields = to_arrow_schema(added)
 
@@ -107,89 +102,79 @@ def scan_ranges(ranges: DataFrame, scan: Callable[[bytes], tuple], columns: str)
         for batch in batches:
             for place, wanted in enumerate(batch.select(_RANGE).to_pylist()):
                 row = batch.take([place])
-                for field, value in zip(fields, scan(storage.read(*wanted.values())), strict=True):
+                found = scan(storage.read(*wanted.values()), wanted["start"])
+                for field, value in zip(fields, found, strict=True):
                     row = row.append_column(field, pa.array([value], field.type))
                 yield row
 
     schema = StructType([*ranges.schema, *added])
-    return _spread(ranges, "object_key", "start").mapInArrow(read, schema)
-
-
-def copy_ranges(ranges: DataFrame, suffix: str) -> str:
-    """Store each range, after the bytes of its `prefix`, as a file of a new shared folder."""
-    folder = work_folder(ranges.sparkSession, "ranges")
-    uri = _arrow_uri(ranges.sparkSession, folder)
+    return _spread(ranges).mapInArrow(read, schema)
 
-    def copy(batches: Batches) -> Batches:
-        storage = _Storage()
-        for batch in batches:
-            for name, prefix, *wanted in zip(*batch.to_pydict().values(), strict=True):
-                with storage.create(uri, name) as file:
-                    file.write(prefix)
-                    file.write(storage.read(*wanted))
-            yield batch.select(["name"])
 
-    name = F.format_string("%s-%d%s", F.sha2("object_key", 256), "start", F.lit(suffix))
-    named = _spread(ranges, "object_key", "start").select(name.alias("name"), "prefix", *_RANGE)
-    checkpoint(named.mapInArrow(copy, "name string"))
-    return folder
+def write_objects(objects: DataFrame, root: str, *, may_create: Column | bool = True) -> DataFrame:
+    """Store each `body` as the file `object_key`, and return the stored rows as objects.
 
-
-def write_objects(objects: DataFrame, root: str) -> DataFrame:
-    """Store each `body` as the file `object_key`, and return the rows as objects.
-
-    Writing an object again gives the same file, so a retried task does no harm. A key that isn't
-    `is_storable` stops the job: it could point outside the root.
+    A row for which `may_create` is false only replaces a file that exists. Writing an object again
+    gives the same file, so a retried task does no harm. A key that isn't `is_storable` stops the
+    job: it could point outside the root.
     """
     uri = _arrow_uri(objects.sparkSession, root)
 
     def write(batches: Batches) -> Batches:
         storage = _Storage()
         for batch in batches:
+            keys, creates = batch["object_key"].to_pylist(), batch["may_create"].to_pylist()
+            wanted = [new or storage.exists(uri, k) for k, new in zip(keys, creates, strict=True)]
+            batch = batch.filter(pa.array(wanted, pa.bool_()))
             for key, body in zip(batch["object_key"].to_pylist(), batch["body"], strict=True):
                 with storage.create(uri, key) as file:
                     file.write(body.as_buffer())
-            yield batch.drop_columns("body")
+            yield batch.drop_columns(["body", "may_create"])
 
     key = F.col("object_key")
     refusal = F.raise_error(F.concat(F.lit("not a path below the root: "), key))
+    storable = is_storable(objects.sparkSession, key, root)
     checked = objects.withColumns(
         {
             "root": F.lit(uri),
-            "object_key": F.when(is_storable(key), key).otherwise(refusal),
+            "object_key": F.when(storable, key).otherwise(refusal),
             "size_bytes": F.octet_length("body").cast("bigint"),
+            "may_create": F.lit(may_create),
         }
     )
-    return checkpoint(checked.mapInArrow(write, checked.drop("body").schema))
+    return checkpoint(checked.mapInArrow(write, checked.drop("body", "may_create").schema))
 
 
-def unzip_objects(objects: DataFrame) -> DataFrame:
-    """Point each `.gz` object to a plain copy in the shared folder, which can be read in ranges.
+def unpack_objects(objects: DataFrame) -> DataFrame:
+    """Point each compressed object to a plain copy in the shared folder, to be read in ranges.
 
-    An object that turns out not to be whole gzip data stays as it is.
+    The added `damage` is null, or else the reason why an object can't be unpacked to its end.
     """
-    zipped = F.col("object_key").endswith(".gz")
-    if objects.where(zipped).isEmpty():
+    packed = is_packed(F.col("object_key"))
+    objects = objects.withColumn("damage", F.lit(None).cast("string"))
+    if objects.where(packed).isEmpty():
         return objects
-    copies = _arrow_uri(objects.sparkSession, work_folder(objects.sparkSession, "unzipped"))
+    copies = _arrow_uri(objects.sparkSession, work_folder(objects.sparkSession, "unpacked"))
 
-    def unzip(batches: Batches) -> Batches:
+    def unpack(batches: Batches) -> Batches:
         storage = _Storage()
         for batch in batches:
             rows = batch.to_pylist()
             for row in rows:
-                row.update(storage.unzip(row["root"], row["object_key"], copies))
+                row.update(storage.unpack(row["root"], row["object_key"], copies))
             yield pa.RecordBatch.from_pylist(rows, batch.schema)
 
-    unzipped = _spread(objects.where(zipped), "object_key").mapInArrow(unzip, objects.schema)
-    return objects.where(~zipped).unionByName(checkpoint(unzipped))
+    unpacked = _spread(objects.where(packed)).mapInArrow(unpack, objects.schema)
+    return objects.where(~packed).unionByName(checkpoint(unpacked))
 
 
-def is_storable(key: Column) -> Column:
-    """Whether a key stays below the root and is a legal path on common file systems."""
+def is_storable(spark: SparkSession, key: Column, root: str) -> Column:
+    """Whether a key stays below the root and is a legal path on that kind of file system."""
+    is_object_store = urlsplit(_arrow_uri(spark, root)).scheme in _OBJECT_STORES
+    longest_name = MAX_KEY_BYTES if is_object_store else MAX_NAME_BYTES
 
     def is_name(part: Column) -> Column:
-        return ~part.isin("", ".", "..") & (F.octet_length(part) <= MAX_NAME_BYTES)
+        return ~part.isin("", ".", "..") & (F.octet_length(part) <= longest_name)
 
     return (
         F.forall(F.split(key, "/"), is_name)
@@ -208,19 +193,28 @@ class _Storage:
         files, path = self._locate(root, "")
         return files.get_file_info(path).type == fs.FileType.Directory
 
-    def entries(self, root: str, folder: str) -> pa.RecordBatch:
+    def exists(self, root: str, key: str) -> bool:
+        files, path = self._locate(root, key)
+        return files.get_file_info(path).is_file
+
+    def entries(self, root: str, folder: str) -> Batches:
         files, path = self._locate(root, folder)
-        listed = files.get_file_info(fs.FileSelector(path))
-        found = [entry for entry in listed if entry.is_file or entry.type == fs.FileType.Directory]
-        keys = [posixpath.join(folder, entry.base_name) for entry in found]
-        return pa.record_batch(
-            {
-                "object_key": pa.array(keys, pa.string()),
-                "size_bytes": pa.array([entry.size for entry in found], pa.int64()),
-                "modified_at": pa.array([e.mtime for e in found], pa.timestamp("us", "UTC")),
-                "is_folder": pa.array([not entry.is_file for entry in found], pa.bool_()),
-            }
-        )
+        if files.type_name == "local":
+            listed = (files.get_file_info(entry.path) for entry in os.scandir(path))
+        else:
+            # Arrow has no paged listing.
+            listed = files.get_file_info(fs.FileSelector(path))
+        usable = (entry for entry in listed if entry.is_file or entry.type == fs.FileType.Directory)
+        while found := list(islice(usable, ENTRIES_PER_BATCH)):
+            keys = [posixpath.join(folder, entry.base_name) for entry in found]
+            yield pa.record_batch(
+                {
+                    "object_key": pa.array(keys, pa.string()),
+                    "size_bytes": pa.array([entry.size for entry in found], pa.int64()),
+                    "modified_at": pa.array([e.mtime for e in found], pa.timestamp("us", "UTC")),
+                    "is_folder": pa.array([not entry.is_file for entry in found], pa.bool_()),
+                }
+            )
 
     def open(self, root: str, key: str) -> pa.NativeFile:
         files, path = self._locate(root, key)
@@ -236,13 +230,13 @@ class _Storage:
             files.create_dir(posixpath.dirname(path))
         return files.open_output_stream(path, compression=None)
 
-    def unzip(self, root: str, key: str, copies: str) -> dict[str, object]:
+    def unpack(self, root: str, key: str, copies: str) -> dict[str, object]:
         try:
             with self.open(root, key) as source, self.create(copies, key) as copy:
-                shutil.copyfileobj(gzip.GzipFile(fileobj=source), copy)
+                copy.writelines(unpacked_chunks(key, source))
                 return {"root": copies, "size_bytes": copy.tell()}
-        except (gzip.BadGzipFile, zlib.error, EOFError):
-            return {}
+        except DamagedFile as damage:
+            return {"damage": str(damage)}
 
     def _locate(self, root: str, key: str) -> tuple[fs.FileSystem, str]:
         if root not in self._roots:
@@ -251,22 +245,9 @@ class _Storage:
         return files, posixpath.join(base, key)
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use all tasks: these rows are tiny, but each stands for a file to be opened."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
-
-
-def _as_objects(files: DataFrame, root_uri: str) -> DataFrame:
-    """Rows of Spark's binary file source as objects below a root."""
-    folder = unquote(urlsplit(root_uri).path).rstrip("/") + "/"
-    full_path = F.regexp_replace("path", "^[^:/]+:(//[^/]*)?", "")
-    return files.select(
-        "path",
-        F.lit(root_uri).alias("root"),
-        F.substr(full_path, F.lit(len(folder) + 1)).alias("object_key"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+def _spread(rows: DataFrame) -> DataFrame:
+    """Use all tasks evenly: these rows are tiny, but each stands for a file to be opened."""
+    return rows.repartition(task_count(rows.sparkSession))
 
 
 def _folder_uri(spark: SparkSession, root: str) -> str:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelwright.bucket.files import Bucket
+from panelwright.bucket.files import Bucket, is_csv_key
 from panelwright.bucket.profile import file_summaries
+from panelwright.sources.object_folder import list_objects
 from panelwright.sources.stored_table import StoredTable
+from panelwright.sources.workspace import checkpoint
 from panelwright.streaming.feed import FeedJob
 
 _PROFILE_SCHEMA = (
@@ -18,7 +21,7 @@ _PROFILE_SCHEMA = (
 class FileProfiler(FeedJob):
     """Appends the shape and missing cells of each CSV file to a table, once, when it lands.
 
-    The feed is a table of objects with their `body`, or a folder as `stream_objects` gives it.
+    The feed is a table of objects with their `body`. For a real folder, call `look_at` instead.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -26,8 +29,20 @@ class FileProfiler(FeedJob):
         self._profiles = StoredTable(spark, f"{folder}/profiles", _PROFILE_SCHEMA)
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
-        as_bucket = Bucket.from_table if "body" in changed.columns else Bucket.from_objects
-        self._profiles.append(file_summaries(as_bucket(changed)), batch_id)
+        self._profiles.append(file_summaries(Bucket.from_table(changed)), batch_id)
+
+    def look_at(self, root: str) -> DataFrame:
+        """Profile the files below a root that aren't done yet, and return the unreadable ones.
+
+        It sees the same keys as a profile of the whole folder. A plain file has to land whole,
+        since its later changes aren't noticed. An unreadable one is tried again at the next look.
+        """
+        listed = list_objects(self.spark, root).where(is_csv_key(F.col("object_key")))
+        new = checkpoint(listed.join(self.result(), "object_key", "left_anti"))
+        bucket = Bucket.from_objects(new)
+        if not bucket.parts.isEmpty():
+            self._profiles.append(file_summaries(bucket).na.drop(subset=["row_count"]))
+        return bucket.unreadable
 
     def result(self) -> DataFrame:
         return self._profiles.read()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,18 @@ def failing(df: DataFrame) -> DataFrame:
     return df.where(F.assert_true(F.spark_partition_id() < 0).isNull())
 
 
+def counting_reads(df: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The same rows, and a function that tells how many times they have been read since."""
+    size, rows_read = df.count(), df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), lambda: rows_read.value / size
+
+
 def physical_plan(df: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         df.explain()

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import bz2
+import csv
 import gzip
 import io
+import lzma
 import math
-from dataclasses import replace
+import random
+import zipfile
+import zlib
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -18,13 +24,14 @@ from panelwright.bucket.panel_files import checked_records
 from panelwright.jobs.load_deliveries import load_deliveries
 from panelwright.jobs.profile_bucket import profile_bucket, profile_folder
 from panelwright.operators.describe import NUMBER_STATISTICS
+from panelwright.sources.csv_tables import read_csv
 from panelwright.sources.literals import literal_table
-from panelwright.sources.object_folder import write_objects
+from panelwright.sources.object_folder import list_objects, write_objects
 from panelwright.sources.tables import SCHEMAS, read_table
 from panelwright.sources.versions import read_published
 from tests.awkward_tables import CSV_FILES, OTHER_FILES, START
 from tests.comparison import assert_same, sorted_rows
-from tests.support import largest_task_share, physical_plan, settings, write_files
+from tests.support import counting_reads, largest_task_share, physical_plan, settings, write_files
 
 
 def table_bucket(spark, bodies):
@@ -67,6 +74,77 @@ def test_a_zipped_file_is_profiled_like_its_text(spark, tmp_path):
     assert_same(profile.column_statistics(bucket), profile.column_statistics(expected))
 
 
+@pytest.mark.parametrize("range_bytes", [1, 4, 7, 64])
+def test_no_mix_of_quotes_and_line_ends_depends_on_the_ranges(spark, tmp_path, range_bytes):
+    # Random text, made up for the test: most of it is malformed.
+    chance, marks = random.Random(range_bytes), ["", "\N{BYTE ORDER MARK}"]
+    texts = ["".join(chance.choices('""",\n\n\réa', k=90)) for _ in range(60)]
+    bodies = {f"{number}.csv": marks[number % 2] + text for number, text in enumerate(texts)}
+    ranged = Bucket.from_folder(spark, write_files(tmp_path, bodies), range_bytes=range_bytes)
+    assert_same(all_rows(ranged), all_rows(table_bucket(spark, bodies)))
+
+
+@pytest.mark.parametrize("range_bytes", [50, 128, 2**20])
+def test_long_fields_and_stray_quotes_are_read_as_python_reads_them(spark, tmp_path, range_bytes):
+    text = 'n,note\n0,"' + "one, long\n" * 200 + '"\n1,5" pipe\n' + '2,"two\r\nlines"\n' * 200
+    root = write_files(tmp_path, {"a.csv": text})
+    expected = list(csv.reader(io.StringIO(text, newline="")))[1:]
+    rows = all_rows(Bucket.from_folder(spark, root, range_bytes=range_bytes)).orderBy("row_index")
+    assert [row.fields for row in rows.collect()] == expected
+    table = read_csv(spark, root, infer_types=False, range_bytes=range_bytes)
+    assert sorted_rows(table) == list(map(tuple, expected))
+
+
+def zipped(*members):
+    with zipfile.ZipFile(buffer := io.BytesIO(), "w", zipfile.ZIP_DEFLATED) as archive:
+        for number, data in enumerate(members):
+            archive.writestr(f"{number}.csv", data)
+    return buffer.getvalue()
+
+
+def test_every_codec_is_read_and_every_damaged_file_is_listed(spark, tmp_path):
+    data = b"Year,State,Population,Income,Age,Crime\n" + b"2011,A,1,2,,4\n" * 500
+    packed = {"gz": gzip.compress(data), "BZ2": bz2.compress(data), "xz": lzma.compress(data)}
+    packed |= {"zip": zipped(data), "deflate": zlib.compress(data)}
+    packed |= {name: pa.compress(data, name, asbytes=True) for name in ("zstd", "lz4")}
+    whole = {f"whole.csv.{ending}": content for ending, content in packed.items()}
+    # Deliberately damaged files, made up for the test.
+    damaged = {f"cut.csv.{ending}": content[:-12] for ending, content in packed.items()}
+    damaged |= {"two.csv.zip": zipped(data, data), "none.csv.gz": b"", "other.csv.7z": data}
+    root = write_files(tmp_path / "in", whole | damaged)
+
+    found = profile_folder(spark, root, str(tmp_path / "reports"))
+    expected = [(key, 500, 6, 500, 500, "ok") for key in whole]
+    expected += [(key, None, None, None, None, "unreadable") for key in damaged]
+    assert sorted_rows(found.summaries.drop("modified_at")) == sorted(expected)
+    assert {row.object_key for row in found.unreadable.collect() if row.reason} == set(damaged)
+    assert len(list(tmp_path.glob("in/*_stats.csv"))) == len(whole)
+    loaded = load_deliveries(Bucket.from_folder(spark, root), str(tmp_path / "loaded"))
+    assert [table.count() for table in loaded.values()] == [500 * len(whole), 0, len(damaged)]
+
+
+def test_no_old_statistics_outlive_a_file_that_is_emptied_or_damaged(spark, tmp_path):
+    root, reports = tmp_path / "in", str(tmp_path / "reports")
+    for plain, packed in (("a\n1\n", gzip.compress(b"a\n1\n")), ("", b"not gzip")):
+        profile_folder(spark, write_files(root, {"a.csv": plain, "b.csv.gz": packed}), reports)
+        assert [len(pd.read_csv(path)) for path in root.glob("*_stats.csv")] == [bool(plain)] * 2
+
+
+def test_a_listing_opens_no_file_and_may_take_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("panelwright.sources.object_folder.ENTRIES_PER_BATCH", 2)
+    keys = [f"{number}.csv{ending}" for number in range(3) for ending in ("", ".gz")]
+    listed = list_objects(spark, write_files(tmp_path, dict.fromkeys(keys, "a\n" * 100)))
+    out_of_reach = listed.withColumn("root", F.lit("file:///nowhere"))
+    files = Bucket.from_objects(out_of_reach, range_bytes=10).files
+    assert sorted(row.object_key for row in files.collect()) == keys
+
+
+def test_a_profile_reads_its_bucket_once(spark, awkward_dir, tmp_path, as_if_large):
+    objects, reads = counting_reads(read_table(spark, awkward_dir, "bucket_objects"))
+    profile_bucket(Bucket.from_table(objects), str(tmp_path / "a"), str(tmp_path / "b"))
+    assert reads() == 1
+
+
 def test_an_empty_folder_has_no_files_and_a_missing_one_is_an_error(spark, tmp_path):
     assert profile.shapes(Bucket.from_folder(spark, str(tmp_path))).isEmpty()
     with pytest.raises(FileNotFoundError, match="absent"):
@@ -84,7 +162,9 @@ def test_damaged_files_stop_nothing_and_affect_no_other(spark, tmp_path):
     root = write_files(tmp_path, damaged | {"sound.csv": "a\n1\n3\n"})
     bucket = Bucket.from_folder(spark, root, range_bytes=64)
     shapes = {key: shape for key, *shape in profile.shapes(bucket).collect()}
-    assert len(shapes) == 5 and (shapes["sound.csv"], shapes["unclosed.csv"]) == ([2, 1], [101, 2])
+    unreadable = sorted(row.object_key for row in bucket.unreadable.collect())
+    assert unreadable == ["bytes.csv.gz", "cut short.csv.gz"]
+    assert len(shapes) == 3 and (shapes["sound.csv"], shapes["unclosed.csv"]) == ([2, 1], [101, 2])
     assert bucket.parts.where("object_key = 'unclosed.csv'").count() > 5
     means = {row.object_key: row.mean for row in profile.column_statistics(bucket).collect()}
     assert means["sound.csv"] == 2.0
@@ -108,6 +188,8 @@ def test_no_key_leads_outside_the_statistics_root(spark, tmp_path):
     bucket, root = table_bucket(spark, dict.fromkeys(keys, "a\n1\n")), tmp_path / "in" / "side"
     found = profile_bucket(bucket, str(root), str(tmp_path / "reports")).statistics
     assert sorted(row.object_key for row in found.collect()) == sorted(keys)
+    places = dict(read_published(spark, str(tmp_path / "reports"), "statistics_files").collect())
+    assert all((root / places[key]).is_file() for key in keys)
     assert [path.name for path in root.parent.iterdir()] == ["side"]
     with pytest.raises(PySparkException, match="not a path below the root"):
         write_objects(bucket.parts.select("object_key", "body"), str(root))
@@ -135,7 +217,7 @@ def test_one_long_file_is_spread_over_the_tasks(spark):
 def test_a_block_carries_only_its_own_records(spark):
     # With a copy of the file's records per block, this would need over 4 GB in one task.
     bucket = table_bucket(spark, {"long.csv": "a," * 999 + "a\n" + "1\n" * 100_000})
-    rows = data_rows(replace(bucket, evenly_read=True).blocks().drop("header"))
+    rows = data_rows(bucket.changed(evenly_read=True).blocks().drop("header"))
     assert rows.agg(F.sum(F.size("fields")), F.max("row_index")).first() == (100_000, 99_999)
 
 

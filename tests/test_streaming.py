@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 from contextlib import contextmanager
 from dataclasses import replace
@@ -14,7 +15,6 @@ from pyspark.errors import StreamingQueryException
 from panelwright.jobs.score_updates import save_model
 from panelwright.model.logistic import LogisticModel
 from panelwright.plans import streams
-from panelwright.sources.object_folder import stream_objects
 from panelwright.sources.tables import read_table, stream_table
 from panelwright.sources.versions import VersionedFolder
 from panelwright.streaming.objects import FileProfiler
@@ -142,9 +142,20 @@ def test_files_landing_in_a_folder_are_profiled_once(spark, tmp_path):
 
     def catch_up():
         job = FileProfiler(spark, str(tmp_path / "job"))
-        return sorted_rows(job.catch_up(stream_objects(spark, str(root))).drop("modified_at"))
+        job.look_at(str(root))
+        return sorted_rows(job.result().drop("modified_at"))
 
     write_files(root, {"é [2].csv": "a,b\n1,\n2,3\n", "notes.txt": "x", "a.csv_stats.csv": "a\n"})
     assert catch_up() == [("é [2].csv", 2, 2, 1, 1)]
     write_files(root, {"é [2].csv": "changed\n", "year=2020/50%+.csv": 'c\n"x\ny"\nNA\n'})
     assert catch_up() == [("year=2020/50%+.csv", 2, 1, 1, 1), ("é [2].csv", 2, 2, 1, 1)]
+
+
+def test_watching_sees_hidden_and_empty_files_and_retries_unreadable_ones(spark, tmp_path):
+    job, packed = FileProfiler(spark, str(tmp_path / "job")), gzip.compress(b"a\n1\n")
+    bodies = {"_a.csv": "a\n1\n", ".b.csv": "a\n1\n", "_c/d.csv": "a\n1\n", "empty.csv": ""}
+    root = write_files(tmp_path / "in", bodies | {"slow.csv.gz": packed[:-5]})
+    assert [row.object_key for row in job.look_at(root).collect()] == ["slow.csv.gz"]
+    assert job.look_at(write_files(tmp_path / "in", {"slow.csv.gz": packed})).isEmpty()
+    expected = [(key, len(body) // 4) for key, body in bodies.items()] + [("slow.csv.gz", 1)]
+    assert sorted_rows(job.result().select("object_key", "row_count")) == sorted(expected)
