@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelwright.operators.skew import estimated_bytes
@@ -12,6 +13,10 @@ from panelwright.sources.literals import literal_table
 from panelwright.sources.versions import Version, VersionedFolder
 
 MAX_PARTS = 16
+# A lookup with more partitions or sort values than this doesn't narrow its scan by them.
+MAX_LOOKUP_VALUES = 1000
+
+_PARTITION = "partition"
 
 
 class StoredTable:
@@ -19,7 +24,10 @@ class StoredTable:
 
     `combine` reduces rows to one per key and is applied across the parts on reading. Its result
     must not depend on how the rows were batched. Without it, the table simply holds all rows.
-    Beyond `max_parts`, recent parts are folded into one; None leaves every part as written.
+    Beyond `max_parts`, recent parts are folded into one.
+
+    A part has a folder for each value of `partition_by`, a number or date that is never null, and
+    its files are sorted by `sort_by`. So a lookup reads only the folders and pages that it touches.
     """
 
     def __init__(
@@ -29,30 +37,39 @@ class StoredTable:
         schema: str,
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         *,
-        max_parts: int | None = MAX_PARTS,
+        max_parts: int = MAX_PARTS,
+        partition_by: str | None = None,
+        sort_by: str | None = None,
     ) -> None:
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
         self._schema = schema
         self._combine = combine
         self._max_parts = max_parts
+        self._partition_by, self._sort_by = partition_by, sort_by
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or only those whose key is among the rows of `matching`."""
         parts = self._parts()
-        rows = self._scan(parts)
+        rows = self._scan(parts, _few_values(matching, self._partition_by))
+        if (wanted := _few_values(matching, self._sort_by)) is not None:
+            rows = rows.where(F.col(self._sort_by).isin(wanted))
         if matching is not None:
             # A key has one row per part at most, so none is hot.
             rows = rows.join(matching, matching.columns, "left_semi")
         return self._combine(rows) if len(parts) > 1 else rows
 
+    def read_partitions(self, rows: DataFrame) -> DataFrame:
+        """At least the table's rows in the partitions that `rows` belong to."""
+        return self._combine(self._scan(self._parts(), _few_values(rows, self._partition_by)))
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self._folder.current() is not None
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether the write of this streaming batch has finished."""
-        return self._folder.current(batch=batch_id) is not None
+        """Whether the write of this streaming batch, or of a later one, has finished."""
+        return any(part.tags.get("batch", -1) >= batch_id for part in self._folder.finished())
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows in which a key may repeat."""
@@ -63,7 +80,7 @@ class StoredTable:
         if batch_id is not None and self.has_batch(batch_id):
             return
         self._write(rows, **({} if batch_id is None else {"batch": batch_id}))
-        if self._max_parts and len(parts := self._parts()) > self._max_parts:
+        if len(parts := self._parts()) > self._max_parts:
             # Start at the oldest part that the later ones outweigh, so large parts rarely move.
             sizes = [estimated_bytes(self._scan([part])) for part in parts]
             outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
@@ -79,8 +96,15 @@ class StoredTable:
         self._write(self._combine(self._scan(parts)), **{**parts[-1].tags, "since": since})
 
     def _write(self, rows: DataFrame, **tags: int) -> None:
-        with self._folder.new_version(**tags) as version:
-            rows.to(StructType.fromDDL(self._schema)).write.parquet(version.path)
+        rows, folders = rows.to(StructType.fromDDL(self._schema)), []
+        if self._partition_by:
+            folders = [_PARTITION]
+            rows = rows.withColumn(_PARTITION, F.col(self._partition_by))
+            rows = rows.hint("rebalance", _PARTITION)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*folders, self._sort_by)
+        with self._folder.new_version(keep=self._parts(), **tags) as version:
+            rows.write.partitionBy(folders).parquet(version.path)
 
     def _parts(self) -> list[Version]:
         """The finished versions that no later one has folded in, oldest first."""
@@ -90,7 +114,18 @@ class StoredTable:
                 parts.append(version)
         return parts[::-1]
 
-    def _scan(self, parts: Sequence[Version]) -> DataFrame:
-        if not parts:
+    def _scan(self, parts: Sequence[Version], partitions: list | None = None) -> DataFrame:
+        paths = [part.path for part in parts]
+        if partitions is not None:
+            pattern = f"{_PARTITION}={{{','.join(map(str, partitions))}}}"
+            paths = [f"{p}/{name}" for p in paths for name in self._folder.entries(p, pattern)]
+        if not paths:
             return literal_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*[part.path for part in parts])
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
+
+def _few_values(rows: DataFrame | None, column: str | None) -> list | None:
+    if rows is None or column not in rows.columns:
+        return None
+    values = [value for (value,) in rows.select(column).distinct().take(MAX_LOOKUP_VALUES + 1)]
+    return values if len(values) <= MAX_LOOKUP_VALUES else None

@@ -9,18 +9,20 @@ too. A folder has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.sources.actions import run_together
 
 FINISHED_MARKER = "_FINISHED"
-GLOB_SIGN = r"[\\\[\]{}*?]"
+LIVE_LIST = "_LIVE"
 
+_GLOB_SIGN = r"[\\\[\]{}*?]"
 _VERSION_NAME = re.compile(r"v(\d{6,})((?:-[a-z]+\d+)*)")
 _TAG = re.compile(r"-([a-z]+)(\d+)")
 
@@ -52,6 +54,19 @@ class VersionedFolder:
         """The newest finished version that carries these tags."""
         return next(self.finished(**tags), None)
 
+    def annotate(self, version: Version, note: str) -> None:
+        """Keep a short text with a finished version, such as the parameters it was made with."""
+        self._write(self._marker(version), note)
+
+    def note(self, version: Version) -> str:
+        """The text that `annotate` kept, or the empty one."""
+        return self._read(self._marker(version))
+
+    def entries(self, folder: str, pattern: str) -> list[str]:
+        """The names in a folder on this file system that match a glob pattern."""
+        found = self._files.globStatus(self._hadoop_path(escape_glob(folder), pattern))
+        return [entry.getPath().getName() for entry in found or ()]
+
     def require(self, number: int | None = None) -> Version:
         """The finished version with this number, or the newest. Raises `FileNotFoundError`."""
         for version in self.finished():
@@ -60,17 +75,26 @@ class VersionedFolder:
         raise FileNotFoundError(f"no finished version {number or 'at all'} in {self.path}")
 
     @contextmanager
-    def new_version(self, **tags: int) -> Iterator[Version]:
-        """Give an unused folder to write to. It becomes current if the block succeeds."""
+    def new_version(self, keep: Sequence[Version] | None = None, **tags: int) -> Iterator[Version]:
+        """Give an unused folder to write to. It becomes current if the block succeeds.
+
+        A writer that adds versions without end names the earlier ones to `keep` in view. They go on
+        a short list that is read instead of the folder, so no later step grows with the history.
+        """
         number = max((version.number for version in self._versions()), default=0) + 1
         name = f"v{number:06d}" + "".join(f"-{tag}{value}" for tag, value in tags.items())
         version = Version(f"{self.path}/{name}", number, tags)
+        if keep is not None or self._files.exists(self._live_list()):
+            # The list goes first, so it never lacks a version that is finished.
+            listed = [*(self._versions() if keep is None else keep), version]
+            self._write(self._live_list(), " ".join(v.path.split("/")[-1] for v in listed) + "\n")
         yield version
         self._files.create(self._marker(version), False).close()
 
     def _versions(self) -> list[Version]:
-        entries = self._files.globStatus(self._hadoop_path(escape_glob(self.path), "v[0-9]*"))
-        matches = (_VERSION_NAME.fullmatch(entry.getPath().getName()) for entry in entries or ())
+        live = self._read(self._live_list())
+        names = live.split() if live.endswith("\n") else self.entries(self.path, "v[0-9]*")
+        matches = map(_VERSION_NAME.fullmatch, names)
         versions = [
             Version(
                 f"{self.path}/{match[0]}",
@@ -85,10 +109,24 @@ class VersionedFolder:
     def _marker(self, version: Version):
         return self._hadoop_path(f"{version.path}/{FINISHED_MARKER}")
 
+    def _live_list(self):
+        return self._hadoop_path(f"{self.path}/{LIVE_LIST}")
+
+    def _write(self, path, text: str) -> None:
+        with closing(self._files.create(path, True)) as file:
+            file.write(text.encode())
+
+    def _read(self, path) -> str:
+        """A small file's text; empty if it is absent, or unreadable after a write was cut off."""
+        if self._files.exists(path):
+            with suppress(Py4JJavaError), closing(self._files.open(path)) as file:
+                return bytes(file.readAllBytes()).decode()
+        return ""
+
 
 def escape_glob(path: str) -> str:
     """The pattern that matches exactly this path."""
-    return re.sub(GLOB_SIGN, r"\\\g<0>", str(path))
+    return re.sub(_GLOB_SIGN, r"\\\g<0>", str(path))
 
 
 def publish(

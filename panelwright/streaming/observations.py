@@ -13,7 +13,7 @@ from panelwright.operators.reshape import stack
 from panelwright.panel.measures import MEASURES, PANEL_YEARS, Measure
 from panelwright.panel.series import POINT, yearly_measures
 from panelwright.sources.stored_table import StoredTable
-from panelwright.streaming.feed import FeedJob
+from panelwright.streaming.feed import FeedJob, computed_once
 
 
 class PanelAssembly(FeedJob):
@@ -59,43 +59,38 @@ class FetchMonitor(FeedJob):
     """Counts delivered, distinct and missing observations per UTC day of fetch and variable.
 
     To recognise a repeat however late it comes, every fetch has to be remembered. That is as large
-    as the feed, so it is kept in Parquet instead of streaming state, and a batch reads only the
-    span of fetch times that it covers. They are stored as numbers, which Parquet keeps ranges of.
+    as the feed, so it is kept in Parquet by day instead of in streaming state, and a batch reads
+    only the days that it has rows for.
     """
 
-    _FETCH = (*POINT, "micros")
+    _FETCH = ("day", *POINT, "fetched_at")
     _COUNTS = ("delivered_rows", "distinct_rows", "missing_rows")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         counts = "day date, variable string, " + ", ".join(f"{c} bigint" for c in self._COUNTS)
-        fetches = (
-            "place_id string, variable string, date string, micros bigint, "
-            "copies bigint, missing boolean, batch_id bigint"
-        )
+        fetches = "day date, place_id string, variable string, date string, fetched_at timestamp"
         self._counts = StoredTable(spark, f"{folder}/counts", counts, self._summed)
-        self._fetches = StoredTable(spark, f"{folder}/fetches", fetches)
+        self._fetches = StoredTable(spark, f"{folder}/fetches", fetches, partition_by="day")
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
-        distinct = changed.groupBy(*POINT, F.unix_micros("fetched_at").alias("micros")).agg(
-            F.count("*").alias("copies"),
-            F.bool_or(~is_finite("value")).alias("missing"),
-            F.lit(batch_id).alias("batch_id"),
+        arrived = (
+            changed.withColumn("day", utc_day("fetched_at"))
+            .groupBy(*self._FETCH)
+            .agg(F.count("*").alias("copies"), F.bool_or(~is_finite("value")).alias("missing"))
         )
-        self._fetches.append(distinct, batch_id)
-        fetches = self._fetches.read()
-        arrived = fetches.where(F.col("batch_id") == batch_id)
-        span = arrived.agg(F.min("micros"), F.max("micros")).first()
-        earlier = fetches.where((F.col("batch_id") < batch_id) & F.col("micros").between(*span))
-        new = arrived.join(earlier, list(self._FETCH), "left_anti")
-        group = [utc_day(F.timestamp_micros("micros")).alias("day"), "variable"]
-        counts = [
-            arrived.groupBy(*group).agg(F.sum("copies").alias("delivered_rows")),
-            new.groupBy(*group).agg(
-                F.count("*").alias("distinct_rows"), F.count_if("missing").alias("missing_rows")
-            ),
-        ]
-        self._counts.merge(stack(counts).na.fill(0), batch_id)
+        with computed_once(arrived):
+            earlier = self._fetches.read_partitions(arrived)
+            new = arrived.join(earlier, list(self._FETCH), "left_anti")
+            counts = [
+                arrived.groupBy("day", "variable").agg(F.sum("copies").alias("delivered_rows")),
+                new.groupBy("day", "variable").agg(
+                    F.count("*").alias("distinct_rows"), F.count_if("missing").alias("missing_rows")
+                ),
+            ]
+            # The counts go first: they need the fetches as they were before this batch.
+            self._counts.merge(stack(counts).na.fill(0), batch_id)
+            self._fetches.append(new, batch_id)
 
     def result(self) -> DataFrame:
         return self._counts.read()

@@ -32,12 +32,14 @@ from panelwright.sources.stored_table import StoredTable
 from panelwright.sources.versions import VersionedFolder, publish
 from panelwright.streaming.feed import FeedJob, computed_once, first_deliveries
 
+_STATUS_COUNTS = {"scored_rows": SCORED, "incomplete_rows": INCOMPLETE, "unseen_rows": UNSEEN_STATE}
+
 
 class YearBaseline(FeedJob):
     """Publishes each year's national average anew while updates replace and add panel rows.
 
     The published table keeps each year's sum of rates. A batch takes out the rows that it replaces
-    and puts in their successors, instead of aggregating the whole panel again.
+    and puts in their successors, for which it reads only its own years and states.
     """
 
     _SUMS = "year int, state_count bigint, rate_count bigint, rate_sum decimal(38,0)"
@@ -45,7 +47,8 @@ class YearBaseline(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, panel: DataFrame) -> None:
         super().__init__(spark, folder)
         self._averages = VersionedFolder(spark, f"{folder}/averages")
-        self._rows = StoredTable(spark, f"{folder}/panel", ENTRY_SCHEMA, winning_entries)
+        layout = {"partition_by": "year", "sort_by": "state"}
+        self._rows = StoredTable(spark, f"{folder}/panel", ENTRY_SCHEMA, winning_entries, **layout)
         if not self._rows.exists():
             self._rows.merge(starting_entries(panel).where(has_key()))
         if self._averages.current() is None:
@@ -76,7 +79,8 @@ class YearBaseline(FeedJob):
         sums = [F.sum(name).alias(name) for name in ("state_count", "rate_count", "rate_sum")]
         mean = F.try_divide(F.col("rate_sum").cast("double"), "rate_count")
         by_year = stack(parts).groupBy("year").agg(*sums).withColumn(AVERAGE, F.round(mean))
-        with self._averages.new_version(**tags) as version:
+        current = self._averages.current()
+        with self._averages.new_version(keep=[current] if current else [], **tags) as version:
             by_year.write.parquet(version.path)
 
 
@@ -102,7 +106,7 @@ class UpdateLabeller(FeedJob):
         rated = f"update_id bigint, year int, state string, {RATE} bigint"
         labelled = f"{rated}, {AVERAGE} double, {LABEL} double"
         self._averages = StoredTable(spark, f"{folder}/averages", f"year int, {AVERAGE} double")
-        self._labelled = StoredTable(spark, f"{folder}/labelled", labelled, max_parts=None)
+        self._labelled = StoredTable(spark, f"{folder}/labelled", labelled)
         self._set_aside = StoredTable(spark, f"{folder}/set_aside", rated)
         if not self._averages.exists():
             self._averages.append(yearly_averages(panel))
@@ -146,7 +150,13 @@ class UpdateScorer(FeedJob):
             "update_id bigint, received_at timestamp, year int, state string, status string, "
             "probability double, prediction double"
         )
-        self._scores = StoredTable(spark, f"{folder}/scores", schema, max_parts=None)
+        self._scores = StoredTable(spark, f"{folder}/scores", schema)
+        counts = ", ".join(f"{name} bigint" for name in _STATUS_COUNTS)
+        sums = f"day date, {counts}, probability_sum double"
+        self._days = StoredTable(spark, f"{folder}/days", sums, _summed_by_day)
+        if self._scores.exists() and not self._days.exists():
+            # The folder was begun when only the scores were kept.
+            self._days.merge(_day_terms(self._scores.read()))
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return first_deliveries(
@@ -155,7 +165,10 @@ class UpdateScorer(FeedJob):
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
         with computed_once(changed):
-            self._scores.append(self._model.score_known_states(changed), batch_id)
+            scored = self._model.score_known_states(changed)
+            with computed_once(scored):
+                self._days.merge(_day_terms(scored), batch_id)
+                self._scores.append(scored, batch_id)
 
     def scores(self) -> DataFrame:
         """Every update so far, with its status and any score."""
@@ -163,14 +176,16 @@ class UpdateScorer(FeedJob):
 
     def result(self) -> DataFrame:
         """Per UTC day of receipt: the updates by status and the mean probability."""
-        status = F.col("status")
-        return (
-            self.scores()
-            .groupBy(utc_day("received_at").alias("day"))
-            .agg(
-                F.count_if(status == SCORED).alias("scored_rows"),
-                F.count_if(status == INCOMPLETE).alias("incomplete_rows"),
-                F.count_if(status == UNSEEN_STATE).alias("unseen_rows"),
-                F.avg("probability").alias("mean_probability"),
-            )
-        )
+        mean = F.try_divide("probability_sum", "scored_rows").alias("mean_probability")
+        return self._days.read().select("day", *_STATUS_COUNTS, mean)
+
+
+def _day_terms(scored: DataFrame) -> DataFrame:
+    """What each scored update adds to the sums of its day."""
+    counts = [(F.col("status") == s).cast("int").alias(name) for name, s in _STATUS_COUNTS.items()]
+    probability = F.col("probability").alias("probability_sum")
+    return scored.select(utc_day("received_at").alias("day"), *counts, probability)
+
+
+def _summed_by_day(terms: DataFrame) -> DataFrame:
+    return terms.groupBy("day").agg(*[F.sum(n).alias(n) for n in terms.drop("day").columns])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import gzip
 import math
 import random
@@ -17,7 +18,7 @@ from panelwright.jobs.panel_io import export_panel
 from panelwright.sources.csv_tables import read_csv, read_written_csv, write_csv
 from panelwright.sources.literals import literal_table
 from panelwright.sources.stored_table import StoredTable
-from panelwright.sources.versions import VersionedFolder, publish, read_published
+from panelwright.sources.versions import LIVE_LIST, VersionedFolder, publish, read_published
 from panelwright.sources.workspace import shared_folder
 from tests.comparison import sorted_rows
 from tests.support import failing, largest_task_share, physical_plan, write_files
@@ -68,6 +69,34 @@ def test_a_stored_table_counts_each_batch_once_through_failures_and_compaction(s
     assert sorted_rows(table().read()) == sorted_rows(rows)
 
 
+def test_a_batch_does_not_list_the_history_unless_the_live_list_is_cut_off(
+    spark, tmp_path, monkeypatch
+):
+    table = StoredTable(spark, str(tmp_path), "key bigint, n bigint", summed, max_parts=2)
+    one = spark.sql("SELECT 1L AS key, 1L AS n")
+    table.merge(one, 0)
+    with monkeypatch.context() as patch:
+        patch.delattr(VersionedFolder, "entries")
+        for batch_id in (*range(8), 3):
+            table.merge(one, batch_id)
+        assert sorted_rows(table.read()) == [(1, 8)]
+    assert len((tmp_path / LIVE_LIST).read_text().split()) <= 4
+    (tmp_path / LIVE_LIST).write_text("v0000")
+    table.merge(one, 8)
+    assert sorted_rows(table.read()) == [(1, 9)]
+
+
+def test_a_lookup_reads_only_the_partitions_that_it_touches(spark, tmp_path):
+    layout = {"partition_by": "year", "sort_by": "key", "max_parts": 2}
+    table = StoredTable(spark, str(tmp_path), "year bigint, key bigint", **layout)
+    for start in (0, 100, 200):
+        table.append(spark.range(start, start + 100).selectExpr("id % 5 AS year", "id AS key"))
+    found = table.read(matching=spark.sql("VALUES (3L, 8L), (3L, 208L), (9L, 1L) t(year, key)"))
+    assert sorted_rows(found) == [(3, 8), (3, 208)]
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"partition=3"}
+    assert table.read().count() == 300 and table.read(matching=found.limit(0)).isEmpty()
+
+
 def test_csv_returns_every_value_unchanged(spark, tmp_path):
     chance = random.Random(2)
     alphabet = "a ,\"\n\r\\\t#'\0\N{BYTE ORDER MARK}\N{LINE SEPARATOR}\N{EVERGREEN TREE}"
@@ -137,12 +166,26 @@ def test_long_zipped_and_short_files_make_one_table_under_one_header(spark, tmp_
     bodies["zipped.csv.gz"] = gzip.compress(f"n,note\n{zipped}".encode())
     table = read_csv(spark, write_files(tmp_path, bodies), range_bytes=1000)
     assert sorted_rows(table) == sum(rows, [])
-    assert sum(tmp_path.name in name for name in table.inputFiles()) == 1
+    assert all(name.endswith(".parquet") for name in table.inputFiles())
     write_files(tmp_path, {"other.csv": "note,n\n" + long})
     with pytest.raises(Exception, match="does not conform"):
         read_csv(spark, str(tmp_path), range_bytes=1000).collect()
 
 
+def test_quoted_text_is_read_unchanged(spark, tmp_path):
+    folder = write_files(tmp_path, {"t.csv": 'n,text\r\n1,""\r\n2,\r\n3,"a\r\nb"\r\n4,""""\r\n'})
+    assert sorted_rows(read_csv(spark, folder)) == [(1, ""), (2, None), (3, "a\r\nb"), (4, '"')]
+
+
+def test_long_files_in_folders_that_name_a_column_are_shared_too(spark, tmp_path):
+    text, rows = noted(0, 400)
+    bodies = {"year=2011/a.csv.bz2": bz2.compress(f"n,note\n{text}".encode())}
+    bodies |= {"year=2012/b.csv": "n,note\n400,x\n", "year=2013/c.csv": "n,note\n", "_SUCCESS": ""}
+    table = read_csv(spark, write_files(tmp_path, bodies), range_bytes=499)
+    assert sorted_rows(table) == [*[(*row, 2011) for row in rows], (400, "x", 2012)]
+    assert largest_task_share(table) < 0.6
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
