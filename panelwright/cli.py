@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 import os
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,12 @@ from panelwright.jobs.panel_store import PanelStore
 from panelwright.jobs.predict import observations_to_predictions
 from panelwright.jobs.profile_bucket import profile_folder
 from panelwright.jobs.publish_reports import publish_reports
-from panelwright.jobs.score_updates import save_model, score_updates
-from panelwright.jobs.train import train_and_evaluate
+from panelwright.jobs.score_updates import save_model, save_tuned_model, score_updates
+from panelwright.jobs.train import publish_predictions, train_and_evaluate
 from panelwright.operators.schema import SchemaError
 from panelwright.panel.measures import MEASURES, PANEL_YEARS, Measure
 from panelwright.plans import catalogue
 from panelwright.session import build_session
-from panelwright.sources.object_folder import stream_objects
 from panelwright.sources.tables import read_table, stream_table
 from panelwright.sources.versions import publish
 from panelwright.streaming.objects import FileProfiler
@@ -41,7 +41,7 @@ _PATH_HELP = {
     "updates": "replacement rows for the panel, as Parquet",
     "fetches": "a batch of observations, as Parquet",
     "root": "folder or bucket that holds the CSV files",
-    "model": "folder of the saved model",
+    "model": "folder of the saved model, or the output of train",
     "store": "folder of the stored table",
     "output": "folder for the result",
 }
@@ -92,6 +92,11 @@ def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     return train_and_evaluate(spark, args.panel, args.output)["summary"]
 
 
+def _review(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store each row's inputs beside the untuned and the tuned model's predictions."""
+    return publish_predictions(spark, args.panel, args.output)["predictions"]
+
+
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the tables behind the charts, the maps and the model report."""
     return publish_reports(spark, args.panel, args.output)["trend"]
@@ -104,8 +109,8 @@ def _predict(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _fit(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Fit a ridge model on a whole panel and save it."""
-    return save_model(spark, args.panel, args.model).effects
+    """Fit a ridge model on a whole panel, or tune one on its train rows, and save it."""
+    return (save_tuned_model if args.tune else save_model)(spark, args.panel, args.model).effects
 
 
 def _score(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -162,8 +167,13 @@ def _follow(spark: SparkSession, args: Arguments) -> DataFrame:
 def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Count the rows and missing cells of each CSV file once, as it lands below a root."""
     job = FileProfiler(spark, args.output)
-    job.start(stream_objects(spark, args.root), every=args.every).awaitTermination()
-    return job.result()
+    pause = args.every and spark.sql(f"SELECT INTERVAL {args.every!r}").first()[0].total_seconds()
+    while True:
+        if unreadable := job.look_at(args.root).count():
+            logging.getLogger(__name__).warning("%d files can't be unpacked yet", unreadable)
+        if not args.every:
+            return job.result()
+        time.sleep(pause)
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -217,9 +227,11 @@ def _parser() -> argparse.ArgumentParser:
         metavar="COLUMN=VARIABLE",
         help="a panel column, instead of the usual four; may be repeated",
     )
-    for run in (_export, _label, _train, _report):
+    for run in (_export, _label, _train, _review, _report):
         add(run, "panel", "output")
-    add(_fit, "panel", "model")
+    add(_fit, "panel", "model").add_argument(
+        "--tune", action="store_true", help="save the winner of a grid search"
+    )
     add(_score, "updates", "model", "output")
     add(_profile, "root", "output").add_argument(
         "--statistics-root", help="where <key>_stats.csv goes (default: beside each file)"

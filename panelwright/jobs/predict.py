@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -20,7 +22,6 @@ from panelwright.panel.labels import AVERAGE, LABEL, RATE
 from panelwright.panel.measures import PANEL_YEARS
 from panelwright.sources.actions import run_together
 from panelwright.sources.versions import VersionedFolder, publish, read_published
-from panelwright.sources.workspace import materialise
 
 log = logging.getLogger(__name__)
 
@@ -42,30 +43,32 @@ def observations_to_predictions(
     """Build the panel, tune a model on it and score it, keeping each stage in `run_folder`.
 
     A folder stands for one run. Calling again with it reuses the finished stages `panel`, `model`
-    and `predictions`, and redoes one that is half-written or made from an older version of the
-    stage before. Places without a name are labelled but not scored.
+    and `predictions`. It redoes one that is half-written, made with other parameters, or made from
+    an older version of the stage before. Places without a name are labelled but not scored.
     """
     spark = inputs.observations.sparkSession
     panels = VersionedFolder(spark, f"{run_folder}/panel")
     models = VersionedFolder(spark, f"{run_folder}/model")
     predictions = VersionedFolder(spark, f"{run_folder}/predictions")
 
-    if not _is_finished(panels):
-        build_panel(inputs, panels.path, parent=parent, place_type=place_type, years=years)
+    scope = {"parent": parent, "place_type": place_type, "years": sorted(years)}
+    if not _is_finished(panels, json.dumps(scope)):
+        panels.annotate(build_panel(inputs, panels.path, **scope).version, json.dumps(scope))
     from_panel = {"panel": panels.current().number}
 
     @cache
     def load_experiment() -> Experiment:
-        # Fitting and scoring scan the panel several times, so its text is parsed only once.
-        panel = materialise(read_panel_csv(spark, panels.path, PANEL_SCHEMA), "csv-panel")
+        panel = read_panel_csv(spark, panels.path, PANEL_SCHEMA)
         return Experiment(panel, Split(keys=("place_id", "year")))
 
-    if not _is_finished(models, **from_panel):
+    settings = json.dumps({"grid": [asdict(penalty) for penalty in grid]})
+    if not _is_finished(models, settings, **from_panel):
         experiment = load_experiment()
         search, states = run_together(
             spark, lambda: experiment.search(grid), lambda: index_states(experiment.rows)
         )
         search.best_model.save(models.path, states, **from_panel)
+        models.annotate(models.require(), settings)
     from_model = {"model": models.current().number}
 
     if not _is_finished(predictions, **from_model):
@@ -78,8 +81,9 @@ def observations_to_predictions(
     return read_published(spark, predictions.path, "predictions")
 
 
-def _is_finished(stage: VersionedFolder, **made_from: int) -> bool:
+def _is_finished(stage: VersionedFolder, parameters: str = "", **made_from: int) -> bool:
     version = stage.current()
-    finished = version is not None and version.tags == made_from
+    made_with = version and (version.tags, stage.note(version))
+    finished = made_with == (made_from, parameters)
     log.info("%s %s", "reusing" if finished else "writing", stage.path)
     return finished

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.jobs.panel_io import PanelSource, read_panel
+from panelwright.model.experiment import Experiment
 from panelwright.model.features import NUMERIC_FEATURES, index_states, is_model_row
-from panelwright.model.logistic import FULL_RIDGE, SCORED, LogisticModel, Penalty
+from panelwright.model.logistic import FULL_RIDGE, SCORED, SCORES, LogisticModel, Penalty
 from panelwright.model.training import fit_logistic
+from panelwright.model.tuning import DEFAULT_GRID
+from panelwright.operators.missing import blank_nans
 from panelwright.panel.labels import label_panel
 from panelwright.sources.actions import run_together
 from panelwright.sources.versions import publish
@@ -26,14 +31,29 @@ def save_model(
     return model
 
 
+def save_tuned_model(
+    spark: SparkSession,
+    source: PanelSource,
+    model_folder: str,
+    grid: Sequence[Penalty] = DEFAULT_GRID,
+) -> LogisticModel:
+    """Tune on a panel's train rows, and save the refitted winner with its state indexes."""
+    experiment = Experiment(read_panel(spark, source))
+    search, encoding = run_together(spark, lambda: experiment.search(grid), experiment.fit_encoding)
+    search.best_model.save(model_folder, encoding.states)
+    return search.best_model
+
+
 def score_updates(updates: DataFrame, model_folder: str, output: str) -> dict[str, DataFrame]:
-    """Store each distinct update in `scored`, or in `unscored` with the reason as its `status`."""
+    """Store each distinct update in `scored`, or in `unscored` with the reason as its `status`.
+
+    Both have the update's features and the model's penalty. Only the saved model is needed.
+    """
     spark = updates.sparkSession
-    distinct = updates.select("update_id", "year", "state", *NUMERIC_FEATURES).distinct()
-    results = (
-        LogisticModel.load(spark, model_folder)
-        .score_known_states(distinct)
-        .select("update_id", "year", "state", "status", "probability", "prediction")
+    model, inputs = LogisticModel.load(spark, model_folder), ("update_id", "year", "state")
+    distinct = blank_nans(updates.select(*inputs, *NUMERIC_FEATURES)).distinct()
+    results = model.score_known_states(distinct).select(
+        *distinct.columns, "status", *SCORES, *model.penalty.columns()
     )
     scored = F.col("status") == SCORED
     tables = {"scored": results.where(scored), "unscored": results.where(~scored)}

@@ -5,21 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelwright.jobs.panel_io import PanelSource, read_panel
-from panelwright.model.experiment import Experiment
-from panelwright.model.logistic import SCORES, Penalty, score_with_each
-from panelwright.model.splits import TEST, TRAIN, Split
+from panelwright.model.experiment import Experiment, Search, aucs_by_split
+from panelwright.model.features import NUMERIC_FEATURES
+from panelwright.model.logistic import SCORES, Penalty, by_model, score_side_by_side
+from panelwright.model.splits import TEST, TRAIN, Split, held_out_rows
 from panelwright.model.tuning import DEFAULT_GRID, candidate_table
 from panelwright.operators.evaluation import confusion_matrix
-from panelwright.panel.labels import LABEL
+from panelwright.panel.labels import AVERAGE, LABEL, RATE
 from panelwright.sources.actions import run_together
 from panelwright.sources.literals import literal_table
 from panelwright.sources.versions import publish
 from panelwright.sources.workspace import materialise
 
-_PREDICTION = ("row_id", "year", "state", LABEL, *SCORES)
+_INPUTS = ("row_id", "year", "state", *NUMERIC_FEATURES, RATE, AVERAGE, LABEL)
+_MODELS = ("default", "best")
 
 
 def train_and_evaluate(
@@ -34,19 +35,15 @@ def train_and_evaluate(
 
     Those are `set_aside`; the untuned model's `default_coefficients`, `default_predictions`,
     `default_confusion` and `default_folds`; all `candidates`; and the winner's `best_predictions`.
-    Predictions are for the test rows, which play no part in fitting or in choosing the winner.
+    Predictions stand beside their inputs and are for the test rows, which play no part in fitting
+    or in choosing the winner. The winner itself is stored too, so `output` serves as a saved model.
     """
     experiment = Experiment(read_panel(spark, source), split)
     search, counts, encoding = run_together(
         spark, lambda: experiment.search(grid), experiment.count_rows, experiment.fit_encoding
     )
-    models = {"default": search.untuned_model, "best": search.best_model}
-    scored = score_with_each(experiment.test, models).select("model", *_PREDICTION)
-    (default_auc, best_auc), tested = run_together(
-        spark,
-        lambda: experiment.split_aucs(*models.values()),
-        lambda: materialise(scored, "test-scores"),
-    )
+    scored = materialise(_predictions(experiment, search), "scores")
+    default_auc, best_auc = aucs_by_split(by_model(scored, _MODELS), _MODELS)
     summary = {
         "model_rows bigint": counts.model,
         "train_rows bigint": counts.train,
@@ -62,7 +59,8 @@ def train_and_evaluate(
         "best_train_auc double": best_auc[TRAIN],
         "best_test_auc double": best_auc[TEST],
     }
-    predictions = {name: tested.where(F.col("model") == name).drop("model") for name in models}
+    tested = held_out_rows(scored)
+    predictions = {name: by_model(tested, [name]).select(*_INPUTS, *SCORES) for name in _MODELS}
     tables = {
         "summary": literal_table(spark, [list(summary.values())], ", ".join(summary)),
         "set_aside": experiment.set_aside,
@@ -73,4 +71,21 @@ def train_and_evaluate(
         "candidates": candidate_table(spark, search.candidates),
         "best_predictions": predictions["best"],
     }
+    return publish(spark, output, tables | search.best_model.tables(encoding.states))
+
+
+def publish_predictions(
+    spark: SparkSession, source: PanelSource, output: str, *, grid: Sequence[Penalty] = DEFAULT_GRID
+) -> dict[str, DataFrame]:
+    """Store `predictions`: each model row's inputs and split beside the scores of the untuned and
+    the tuned model, for review. Rows that lack a year or a feature are counted and `set_aside`."""
+    experiment = Experiment(read_panel(spark, source))
+    search, _ = run_together(spark, lambda: experiment.search(grid), experiment.count_rows)
+    tables = {"predictions": _predictions(experiment, search), "set_aside": experiment.set_aside}
     return publish(spark, output, tables)
+
+
+def _predictions(experiment: Experiment, search: Search) -> DataFrame:
+    models = dict(zip(_MODELS, (search.untuned_model, search.best_model), strict=True))
+    scores = [f"{name}_{score}" for name in _MODELS for score in SCORES]
+    return score_side_by_side(experiment.rows, models).select(*_INPUTS, "split", *scores)

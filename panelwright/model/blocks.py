@@ -207,7 +207,7 @@ def _best_effects(
         safe = np.abs(step) <= (high - low) / 2
         effects = np.where(safe, effects + step, (low + high) / 2)
         slope, curvature = slope_and_curvature(effects)
-    return effects
+    raise ArithmeticError(f"the states' effects have not converged in {_MAX_EFFECT_STEPS} steps")
 
 
 def _residual_and_weight(margin: np.ndarray, sign: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

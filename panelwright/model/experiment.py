@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,10 +24,12 @@ from panelwright.operators.evaluation import (
 from panelwright.operators.skew import pin_if_small
 from panelwright.panel.labels import LABEL, label_against, rated_rows, yearly_averages
 from panelwright.sources.literals import literal_table
+from panelwright.sources.workspace import materialise
 
 log = logging.getLogger(__name__)
 
 _MODEL_AND_SPLIT = ["model", "split"]
+_USED = ("row_id", "year", "state", "state_abbreviation", "crime", *NUMERIC_FEATURES)
 
 
 @dataclass(frozen=True)
@@ -60,19 +62,30 @@ class Search:
     untuned_model: LogisticModel
 
 
+def aucs_by_split(scored: DataFrame, names: Iterable[str]) -> list[dict[str, float | None]]:
+    """Each named `model`'s exact AUC on the train and on the test rows of a scored table."""
+    areas = area_under_roc(scored, label=LABEL, score="margin", keys=_MODEL_AND_SPLIT)
+    auc = {(row.model, row.split): row.auc for row in areas.collect()}
+    return [{split: auc.get((name, split)) for split in (TRAIN, TEST)} for name in names]
+
+
 class Experiment:
     """Labels a panel and splits its model rows. Test rows are only ever scored.
 
     Labels and state indexes come from all rows, and by default a state's years fall on both sides
     of the split. A high test AUC is therefore largely recognition of the state.
+
+    The panel is read once: the columns that matter are stored, and all later passes read those.
     """
 
     def __init__(self, panel: DataFrame, split: Split | None = None) -> None:
         self.spark = panel.sparkSession
         self.panel = panel
         self.split = split or Split()
-        self.averages = pin_if_small(yearly_averages(panel))
-        self.labelled = label_against(rated_rows(panel), self.averages)
+        used = [name for name in panel.columns if name.lower() in (*_USED, *self.split.keys)]
+        self._stored = materialise(panel.select(*used), "model-rows")
+        self.averages = pin_if_small(yearly_averages(self._stored))
+        self.labelled = label_against(rated_rows(self._stored), self.averages)
         self.rows = self.split.assign(self.labelled.where(is_model_row()))
         self.train = train_rows(self.rows)
         self.test = held_out_rows(self.rows)
@@ -84,12 +97,12 @@ class Experiment:
 
     def fit_encoding(self) -> FeatureEncoding:
         """Give the features their slots, over train and test rows."""
-        return FeatureEncoding.fit(self.panel.where(is_model_row()))
+        return FeatureEncoding.fit(self._stored.where(is_model_row()))
 
     def count_rows(self) -> RowCounts:
         """Count the rows by where they went, and log the result."""
         side = F.when(is_model_row(), F.col("split"))
-        groups = self.split.assign(self.panel).groupBy(side, F.when(side == TRAIN, F.col("fold")))
+        groups = self.split.assign(self._stored).groupBy(side, F.when(side == TRAIN, F.col("fold")))
         sizes = Counter({(split, fold): rows for split, fold, rows in groups.count().collect()})
         folds = tuple(sizes[TRAIN, fold] for fold in range(self.split.folds))
         counts = RowCounts(sizes[None, None], sizes[TEST, None], folds)
@@ -100,29 +113,30 @@ class Experiment:
         """Fit one model on the train rows."""
         return fit_logistic(self.train, penalty)
 
-    def rank(self, grid: Sequence[Penalty] = DEFAULT_GRID) -> list[Candidate]:
+    def rank(
+        self, grid: Sequence[Penalty] = DEFAULT_GRID, *, bin_width: float | None = None
+    ) -> list[Candidate]:
         """Cross-validate each penalty within the train rows."""
-        return cross_validate(TrainingSet(self.train, self.split.folds), grid)
+        return cross_validate(TrainingSet(self.train, self.split.folds), grid, bin_width=bin_width)
 
-    def search(self, grid: Sequence[Penalty] = DEFAULT_GRID) -> Search:
+    def search(
+        self, grid: Sequence[Penalty] = DEFAULT_GRID, *, bin_width: float | None = None
+    ) -> Search:
         """Cross-validate each penalty, and refit the winner and the untuned model."""
         penalties = [*grid, NO_PENALTY]
         subsets = [*range(self.split.folds), None]
         training = TrainingSet(self.train, self.split.folds)
         # Refitting every candidate alongside its folds saves the winner's own passes.
         training.solve([Fit.of(penalty, fold) for penalty in penalties for fold in subsets])
-        *candidates, untuned = cross_validate(training, penalties)
+        *candidates, untuned = cross_validate(training, penalties, bin_width=bin_width)
         best = best_candidate(candidates)
         models = training.models([best.penalty, NO_PENALTY])
         return Search(candidates, best, models[best.penalty], untuned, models[NO_PENALTY])
 
     def split_aucs(self, *models: LogisticModel) -> list[dict[str, float | None]]:
         """Each model's exact AUC on the train and on the test rows."""
-        names = [str(model.penalty) for model in models]
-        scored = score_with_each(self.rows, dict(zip(names, models, strict=True)))
-        areas = area_under_roc(scored, label=LABEL, score="margin", keys=_MODEL_AND_SPLIT)
-        auc = {(row.model, row.split): row.auc for row in areas.collect()}
-        return [{split: auc.get((name, split)) for split in (TRAIN, TEST)} for name in names]
+        named = {f"model{place}": model for place, model in enumerate(models)}
+        return aucs_by_split(score_with_each(self.rows, named), named)
 
     def evaluate(self, models: Mapping[str, LogisticModel]) -> DataFrame:
         """Per named model and split: the confusion counts, the ratios of those, and the AUC."""

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,10 @@ class Penalty:
         if not (self.reg_param >= 0 and 0 <= self.elastic_net <= 1):
             raise ValueError(f"need reg_param >= 0 and elastic_net from 0 to 1, got {self}")
 
+    def columns(self) -> list[Column]:
+        """The two settings as constant columns."""
+        return [F.lit(float(value)).alias(name) for name, value in asdict(self).items()]
+
     @property
     def ridge(self) -> float:
         """The weight of half the sum of squares."""
@@ -109,14 +113,17 @@ class LogisticModel:
 
     def save(self, path: str, states: DataFrame, **tags: int) -> None:
         """Replace the model in a folder. `states` has the `state_index` of every `state`."""
+        publish(states.sparkSession, path, self.tables(states), **tags)
+
+    def tables(self, states: DataFrame) -> dict[str, DataFrame]:
+        """What `save` stores. Any output that includes these tables can be loaded as a model."""
         spark = states.sparkSession
         slopes = [self.slopes[name] for name in NUMERIC_FEATURES]
         parameters = (self.penalty.reg_param, self.penalty.elastic_net, self.intercept, *slopes)
         indexed = states.join(self.effects.select("state", "effect"), "state", "left").select(
             "state", "state_index", F.coalesce("effect", F.lit(0.0)).alias("effect")
         )
-        tables = {"parameters": literal_table(spark, [parameters], _PARAMETERS), "states": indexed}
-        publish(spark, path, tables, **tags)
+        return {"parameters": literal_table(spark, [parameters], _PARAMETERS), "states": indexed}
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, version: int | None = None) -> LogisticModel:
@@ -131,19 +138,34 @@ class LogisticModel:
         )
 
 
-def score_with_each(rows: DataFrame, models: Mapping[str, LogisticModel]) -> DataFrame:
-    """Each row once per named `model`, with its `SCORES`. One join serves all the models."""
+def score_side_by_side(rows: DataFrame, models: Mapping[str, LogisticModel]) -> DataFrame:
+    """Add `<name>_margin`, `_probability` and `_prediction` per model. One join serves them all."""
     columns = {name: f"_effect_{place}" for place, name in enumerate(models)}
     each = [m.effects.select("state", F.col("effect").alias(columns[n])) for n, m in models.items()]
     effects = stack(each).groupBy("state").agg(*[F.max(c).alias(c) for c in columns.values()])
-    margins = [
-        F.struct(F.lit(name).alias("model"), model.margin(F.col(columns[name])).alias("margin"))
-        for name, model in models.items()
+    scored = balanced_join(rows, effects, "state", "left")
+    for name, model in models.items():
+        margin = model.margin(F.col(columns[name]))
+        scored = _with_prediction(scored.withColumn(f"{name}_margin", margin), f"{name}_")
+    return scored.drop(*columns.values())
+
+
+def by_model(scored: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Each row of `score_side_by_side` once per named `model`, with that model's `SCORES`."""
+    each = [
+        F.struct(F.lit(name).alias("model"), *[F.col(f"{name}_{s}").alias(s) for s in SCORES])
+        for name in names
     ]
-    joined = balanced_join(rows, effects, "state", "left")
-    return _with_prediction(joined.select("*", F.inline(F.array(*margins))).drop(*columns.values()))
+    return scored.select("*", F.inline(F.array(*each)))
+
+
+def score_with_each(rows: DataFrame, models: Mapping[str, LogisticModel]) -> DataFrame:
+    """Each row once per named `model`, with its `SCORES`."""
+    scored = by_model(score_side_by_side(rows, models), models)
+    return scored.drop(*[f"{name}_{score}" for name in models for score in SCORES])
 
 
-def _with_prediction(rows: DataFrame) -> DataFrame:
-    chances = rows.withColumn("probability", 1 / (1 + F.exp(-F.col("margin"))))
-    return chances.withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
+def _with_prediction(rows: DataFrame, prefix: str = "") -> DataFrame:
+    margin, probability, prediction = (prefix + name for name in SCORES)
+    chances = rows.withColumn(probability, 1 / (1 + F.exp(-F.col(margin))))
+    return chances.withColumn(prediction, (F.col(probability) > 0.5).cast("double"))

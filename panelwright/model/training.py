@@ -26,7 +26,7 @@ from panelwright.model.blocks import LEAST_RIDGE, NO_FOLD, NOT_SPLIT, Block, Tri
 from panelwright.model.features import NUMERIC_FEATURES
 from panelwright.model.logistic import NO_PENALTY, LogisticModel, Penalty
 from panelwright.model.newton import LOSS_TOLERANCE, Derivatives, NewtonSearch
-from panelwright.operators.skew import hot_key_rows, salt, task_count
+from panelwright.operators.skew import HOT_KEY_SETTING, hot_key_rows, salt, task_count
 from panelwright.panel.labels import LABEL
 from panelwright.sources.literals import literal_table
 from panelwright.sources.workspace import checkpoint, materialise
@@ -74,12 +74,13 @@ class TrainingSet:
         subsets = {None: F.lit(True)} | {fold: F.col("fold") != fold for fold in range(folds)}
         moments = rows.agg(*map(_moments, subsets.values())).first()
         self._moments = dict(zip(subsets, moments, strict=True))
-        self._split_states = _largest_states(rows, self._moments[None].rows, subsets.values())
+        self.row_count = self._moments[None].rows
+        self._split_states = _largest_states(rows, self.row_count, subsets.values())
         self._split_counts = {
             fold: np.array([state.counts[place] for state in self._split_states]).reshape(-1, 2)
             for place, fold in enumerate(subsets)
         }
-        self._blocks = checkpoint(_into_blocks(rows, self._moments[None].rows, self._split_states))
+        self._blocks = checkpoint(_into_blocks(rows, self.row_count, self._split_states))
         self._solved: dict[Fit, Trial] = {}
 
     def solve(self, fits: Sequence[Fit]) -> list[Trial]:
@@ -95,7 +96,7 @@ class TrainingSet:
                 search.advance(Derivatives.from_terms(sums, _WIDTH))
         for fit, search in searches.items():
             if not search.done:
-                log.warning("%s has not converged in %d passes", fit, MAX_PASSES)
+                raise ArithmeticError(f"{fit} has not converged in {MAX_PASSES} passes")
             self._solved[fit] = self._trial(fit, search.best)
         return [self._solved[fit] for fit in fits]
 
@@ -200,20 +201,25 @@ def _moments(fitted: Column) -> Column:
 def _largest_states(rows: DataFrame, row_count: int, subsets: Iterable[Column]) -> list[Row]:
     """The states to split, with their rows and positives in each subset.
 
-    A state that isn't among the `MAX_SPLIT_STATES` largest holds under a ten-thousandth of the
-    rows. It is solved whole in its block, just as exactly.
+    Their effects are solved in this process, so more than `MAX_SPLIT_STATES` are an error.
     """
     limit = hot_key_rows(rows.sparkSession)
     if row_count <= limit:
         return []
     counts = [F.array(F.count_if(s), F.count_if(s & (F.col(LABEL) == 1.0))) for s in subsets]
-    return (
+    states = (
         rows.groupBy("state")
         .agg(F.count("*").alias("rows"), F.array(*counts).alias("counts"))
         .where(F.col("rows") > limit)
         .orderBy(F.desc("rows"), "state")
-        .take(MAX_SPLIT_STATES)
+        .take(MAX_SPLIT_STATES + 1)
     )
+    if len(states) > MAX_SPLIT_STATES:
+        raise ValueError(
+            f"over {MAX_SPLIT_STATES} states are too large for one task; "
+            f"raise {HOT_KEY_SETTING} to {states[-1].rows}"
+        )
+    return states
 
 
 def _into_blocks(rows: DataFrame, row_count: int, split_states: Sequence[Row]) -> DataFrame:

@@ -13,6 +13,7 @@ from panelwright.functions.numbers import log_bin
 from panelwright.model.logistic import Penalty
 from panelwright.model.training import Fit, TrainingSet
 from panelwright.operators.evaluation import area_under_roc
+from panelwright.operators.skew import hot_key_rows
 from panelwright.sources.literals import literal_table
 
 
@@ -39,16 +40,21 @@ class Candidate:
         return fmean(known) if known else None
 
 
-def cross_validate(training: TrainingSet, grid: Sequence[Penalty]) -> list[Candidate]:
-    """Score each fold by a fit on the others, for every penalty.
+def cross_validate(
+    training: TrainingSet, grid: Sequence[Penalty], *, bin_width: float | None = None
+) -> list[Candidate]:
+    """Score each fold by a fit on the others, for every penalty. The AUCs are exact.
 
-    Scores that agree to a thousandth of their size count as tied. That moves an AUC in about the
-    fifth decimal, and lets a histogram be shuffled instead of a copy of the rows per candidate.
+    With a `bin_width` such as 0.001, scores that agree to that share of their size count as tied.
+    That moves an AUC in about the fifth decimal, and shuffles a histogram instead of the scores.
     """
     folds = range(training.folds)
     fits = list(dict.fromkeys(Fit.of(penalty, fold) for penalty in grid for fold in folds))
-    binned = training.held_out_scores(fits).withColumn("score", log_bin("score"))
-    areas = area_under_roc(binned, label="label", score="score", keys=["trial"], bounded=True)
+    scores = training.held_out_scores(fits)
+    if bin_width:
+        scores = scores.withColumn("score", log_bin("score", width=bin_width))
+    bounded = bool(bin_width) or training.row_count <= hot_key_rows(scores.sparkSession)
+    areas = area_under_roc(scores, label="label", score="score", keys=["trial"], bounded=bounded)
     auc = {fits[row.trial]: row.auc for row in areas.collect()}
     return [
         Candidate(index, penalty, tuple(auc.get(Fit.of(penalty, fold)) for fold in folds))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.jobs import predict as predict_job
@@ -12,7 +14,7 @@ from panelwright.jobs import train as train_job
 from panelwright.jobs.build_panel import PanelInputs
 from panelwright.model import features, training
 from panelwright.model.experiment import Experiment
-from panelwright.model.logistic import FULL_RIDGE, NO_PENALTY, SCORES, LogisticModel
+from panelwright.model.logistic import FULL_RIDGE, NO_PENALTY, SCORES
 from panelwright.model.splits import TEST, TRAIN, Split
 from panelwright.model.tuning import candidate_table
 from panelwright.panel.labels import LABEL
@@ -34,11 +36,12 @@ def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _panel(spark, data_dir).where(features.is_model_row())
 
 
-def _penalty_of(model: LogisticModel) -> list[Column]:
-    return [
-        F.lit(model.penalty.reg_param).alias("reg_param"),
-        F.lit(model.penalty.elastic_net).alias("elastic_net"),
-    ]
+def _scored_updates(spark: SparkSession, data_dir: str, save: Callable[..., object]) -> DataFrame:
+    folder = work_folder(spark, "scores")
+    save(spark, _panel(spark, data_dir), f"{folder}/model")
+    updates = read_table(spark, data_dir, "state_year_updates")
+    tables = score_job.score_updates(updates, f"{folder}/model", f"{folder}/updates")
+    return tables["scored"].unionByName(tables["unscored"])
 
 
 def index_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +132,7 @@ def score_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     (auc,) = experiment.split_aucs(model)
     split_auc = F.when(F.col("split") == TRAIN, auc[TRAIN]).otherwise(auc[TEST]).cast("double")
     return model.score(experiment.rows).select(
-        *_ROW, "split", *SCORES, *_penalty_of(model), split_auc.alias("split_auc")
+        *_ROW, "split", *SCORES, *model.penalty.columns(), split_auc.alias("split_auc")
     )
 
 
@@ -160,7 +163,7 @@ def named_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     search, encoding = run_together(spark, experiment.search, experiment.fit_encoding)
     model = search.best_model
     return model.coefficients(encoding).select(
-        "*", F.lit(model.intercept).alias("intercept"), *_penalty_of(model)
+        "*", F.lit(model.intercept).alias("intercept"), *model.penalty.columns()
     )
 
 
@@ -181,11 +184,19 @@ def unseen_state_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each update scored by a model that was saved and loaded again, or the reason why not."""
-    folder = work_folder(spark, "scores")
-    score_job.save_model(spark, _panel(spark, data_dir), f"{folder}/model")
-    updates = read_table(spark, data_dir, "state_year_updates")
-    tables = score_job.score_updates(updates, f"{folder}/model", f"{folder}/updates")
-    return tables["scored"].unionByName(tables["unscored"])
+    scored = _scored_updates(spark, data_dir, score_job.save_model)
+    return scored.select("update_id", "year", "state", "status", "probability", "prediction")
+
+
+def tune_and_score_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each update with its features, scored by the saved winner of the grid search."""
+    return _scored_updates(spark, data_dir, score_job.save_tuned_model)
+
+
+def publish_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model row's inputs beside the scores of the untuned and the tuned model."""
+    folder = work_folder(spark, "predictions")
+    return train_job.publish_predictions(spark, _panel(spark, data_dir), folder)["predictions"]
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:

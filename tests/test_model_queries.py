@@ -236,6 +236,29 @@ def test_updates_are_scored_or_explained(result, updates):
     assert_probabilities(found, updates.probability)
 
 
+def test_updates_are_scored_by_the_coefficients_of_the_saved_winner(result, updates):
+    found, named = result("tune_and_score_updates"), result("named_coefficients")
+    assert found.status.tolist() == updates.status.tolist()
+    assert all(set(found[name]) == set(named[name]) for name in ("reg_param", "elastic_net"))
+    weight = dict(zip(named.name, named.coefficient, strict=True))
+    margin = named.intercept[0] + ("stateVector_" + updates.state).map(weight)
+    margin += sum(updates[name] * weight[name.capitalize()] for name in NUMERIC_FEATURES)
+    np.testing.assert_allclose(found.margin, margin.where(updates.status == "scored"), atol=1e-6)
+    np.testing.assert_allclose(found.probability, 1 / (1 + np.exp(-found.margin)), atol=1e-12)
+    np.testing.assert_array_equal(found.income, updates.income)
+
+
+def test_published_predictions_stand_beside_their_inputs(result, rows):
+    found = result("publish_predictions")
+    inputs = list(found.columns[:10])
+    labelled = rows.rename(columns={"rate": "crime_per_hundred_thousand"})
+    pd.testing.assert_frame_equal(found[inputs], labelled[inputs])
+    for model in ("default", "best"):
+        for score in ("margin", "probability", "prediction"):
+            expected = result(f"score_{model}_model")[score]
+            np.testing.assert_allclose(found[f"{model}_{score}"], expected, atol=1e-6)
+
+
 def test_streamed_scores_are_summed_up_by_day(result, updates):
     found, days = result("stream_score_updates"), updates.received_at.dt.date
     counts = pd.crosstab(days, updates.status)[["scored", "incomplete", "unseen_state"]]

@@ -7,7 +7,6 @@ import pandas as pd
 import pytest
 from pyspark.ml.functions import vector_to_array
 
-from panelwright.model import mllib
 from panelwright.model.features import FeatureEncoding
 from panelwright.model.logistic import (
     FULL_RIDGE,
@@ -18,6 +17,7 @@ from panelwright.model.logistic import (
 )
 from panelwright.model.training import TrainingSet, fit_logistic
 from panelwright.model.tuning import DEFAULT_GRID, Candidate, best_candidate, cross_validate
+from tests import mllib
 from tests.brute_force import DenseProblem, pairwise_auc, sigmoid
 from tests.comparison import assert_same
 from tests.support import physical_plan
@@ -106,6 +106,20 @@ def test_absurd_figures_leave_the_coefficients_finite(spark, outlier, caplog):
     assert "not converged" not in caplog.text
 
 
+@pytest.mark.parametrize(
+    ("limit", "message"),
+    [
+        ("training.MAX_PASSES", "not converged in 1 passes"),
+        ("training.MAX_SPLIT_STATES", "raise spark.panelwright.hotKeyRows"),
+        ("blocks._MAX_EFFECT_STEPS", "not converged in 1 steps"),
+    ],
+)
+def test_a_fit_that_meets_a_limit_stops(spark, as_if_large, monkeypatch, limit, message):
+    monkeypatch.setattr(f"panelwright.model.{limit}", 1)
+    with pytest.raises(Exception, match=message):
+        fit_logistic(spark.createDataFrame(ROWS, SCHEMA))
+
+
 def test_no_rows_give_an_even_chance(spark):
     model = fit_logistic(spark.createDataFrame([], SCHEMA), FULL_RIDGE)
     scored = model.score(spark.createDataFrame(ROWS[:1], SCHEMA)).first()
@@ -160,8 +174,10 @@ def test_each_fold_is_scored_by_a_fit_on_the_others(spark, either_route):
         held, problem = rows[rows.fold == fold], DenseProblem(rows[rows.fold != fold], FULL_RIDGE)
         expected.append(pairwise_auc(held.highercrime, problem.ridge_probabilities(held)))
     assert expected[2] is None
-    assert candidate.fold_aucs == pytest.approx(expected, abs=2e-4)
-    assert candidate.mean_auc == pytest.approx(np.mean(expected[:2]), abs=2e-4)
+    assert candidate.fold_aucs == pytest.approx(expected, abs=1e-12)
+    assert candidate.mean_auc == pytest.approx(np.mean(expected[:2]), abs=1e-12)
+    (binned,) = cross_validate(training, [FULL_RIDGE], bin_width=0.001)
+    assert binned.fold_aucs == pytest.approx(expected, abs=2e-4)
 
 
 def test_a_saved_model_scores_like_the_original(spark, tmp_path):
