@@ -16,7 +16,7 @@ from panelwright.operators.missing import blank_nans
 from panelwright.operators.reshape import side_by_side, stack, wide_to_long
 from panelwright.panel.measures import MEASURE_COLUMNS, MEASURES, PANEL_YEARS, Measure
 from panelwright.panel.places import attach_code, attach_name
-from panelwright.panel.series import measure_values, of_measures, of_places
+from panelwright.panel.series import dated_measures
 from panelwright.sources.workspace import checkpoint
 
 
@@ -39,9 +39,8 @@ class PlaceSeries:
     def gather(
         cls, observations: DataFrame, place_ids: DataFrame, measures: Sequence[Measure] = MEASURES
     ) -> PlaceSeries:
-        """Reduce the observations, in one shuffle, to a stored row per place and date."""
-        chosen = of_places(of_measures(observations, measures), place_ids)
-        points = checkpoint(chosen.groupBy("place_id", "date").agg(*measure_values(measures)))
+        """Reduce the observations, in one scan, to a stored row per place and date."""
+        points = checkpoint(dated_measures(observations, place_ids, measures))
         by_date = points.groupBy("date").agg(*[F.max(m.column).alias(m.column) for m in measures])
         year = F.when(F.col("date").rlike(r"^[0-9]{4}\z"), F.col("date").cast("int"))
         calendars = by_date.agg(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.postal_codes import us_postal_code
 from panelwright.operators.closure import reachable_pairs
-from panelwright.operators.skew import balanced_join, with_true_size
+from panelwright.operators.skew import balanced_join, salted_join, with_true_size
+from panelwright.sources.workspace import materialise
 
 
 def place_ids(places: DataFrame, place_type: str, *, parent: str | None = None) -> DataFrame:
@@ -31,6 +32,26 @@ def ancestors(places: DataFrame) -> DataFrame:
     return reachable_pairs(links, source="place_id", target="ancestor_id")
 
 
+def ancestors_of(places: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(`place_id`, `ancestor_id`) for the `chosen` ids alone.
+
+    Most places contain no other, so only their parents' containment is followed to every depth.
+    """
+    links = places.select("place_id", "parent_id").distinct()
+    parents = links.select(F.col("parent_id").alias("place_id")).distinct()
+    higher = ancestors(links.join(parents, "place_id", "left_semi")).select(
+        F.col("place_id").alias("parent_id"), "ancestor_id"
+    )
+    direct = materialise(links.join(chosen, "place_id", "left_semi"), "direct-parents")
+    return (
+        salted_join(direct, higher, "parent_id")
+        .drop("parent_id")
+        .unionByName(direct.withColumnRenamed("parent_id", "ancestor_id"))
+        .where(F.col("place_id") != F.col("ancestor_id"))
+        .distinct()
+    )
+
+
 def property_lists(properties: DataFrame) -> DataFrame:
     """Per place and property: `value_list` by position, `item_count` and `first_item`.
 

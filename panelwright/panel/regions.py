@@ -11,9 +11,9 @@ from panelwright.functions.numbers import whole_part
 from panelwright.operators.skew import balanced_join
 from panelwright.panel.labels import RATE, averages, crime_rate, label_against
 from panelwright.panel.measures import CRIME, PANEL_YEARS, POPULATION
-from panelwright.panel.places import ancestors, place_ids, places_in
+from panelwright.panel.places import ancestors_of, place_ids, places_in
 from panelwright.panel.series import yearly_measures
-from panelwright.sources.workspace import checkpoint
+from panelwright.sources.workspace import checkpoint, materialise
 
 
 def label_counties(
@@ -40,11 +40,12 @@ def roll_up_cities(
 
     A city counts once for an ancestor, however many paths lead up to it.
     """
-    above_cities = balanced_join(
-        ancestors(places).drop("depth"), place_ids(places, "City"), "place_id", "left_semi"
-    )
+    # A place has one report per year, so none is hot.
+    reports = _reports(observations, years).join(place_ids(places, "City"), "place_id", "left_semi")
+    reports = materialise(reports, "city-reports")
+    above_cities = ancestors_of(places, reports.select("place_id").distinct())
     return (
-        balanced_join(above_cities, _reports(observations, years), "place_id")
+        above_cities.join(reports, "place_id")
         .groupBy("ancestor_id", "year")
         .agg(
             F.count("*").alias("city_count"),

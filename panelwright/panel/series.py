@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.dates import is_year_in
 from panelwright.functions.numbers import finite
 from panelwright.functions.rates import relative_change
 from panelwright.operators.ordered import with_previous
-from panelwright.operators.skew import balanced_join, route_by_size, with_true_size
+from panelwright.operators.skew import balanced_join, fits_broadcast, route_by_size, with_true_size
 from panelwright.panel.measures import Measure
 
 SERIES = ("place_id", "variable")
@@ -48,6 +48,20 @@ def measure_values(measures: Sequence[Measure]) -> list[Column]:
     return [current_value(F.col("variable") == m.variable).alias(m.column) for m in measures]
 
 
+def dated_measures(
+    observations: DataFrame, place_ids: DataFrame, measures: Sequence[Measure]
+) -> DataFrame:
+    """Per date of these places: a column per measure. The observations are read once.
+
+    Ids that are too many to broadcast are joined after the aggregation, when no place is hot.
+    """
+    ids, rows = with_true_size(place_ids), of_measures(observations, measures)
+    if early := fits_broadcast(ids):
+        rows = rows.join(F.broadcast(ids), "place_id", "left_semi")
+    points = rows.groupBy("place_id", "date").agg(*measure_values(measures))
+    return points if early else points.join(ids, "place_id", "left_semi")
+
+
 def yearly_measures(
     observations: DataFrame, measures: Sequence[Measure], years: Sequence[int]
 ) -> DataFrame:
@@ -95,6 +109,31 @@ def pct_change(observations: DataFrame) -> DataFrame:
     return route_by_size(observations, SERIES, changes)
 
 
+def fill_gaps(observations: DataFrame) -> DataFrame:
+    """Each series' `value` for every `year` from its first to its last with a current value.
+
+    Years between those that have none are `filled` by linear interpolation, so 10 in 2011 and 40 in
+    2014 give 20 and 30. Only dates of four digits count, so a series has 10,000 points at most.
+    """
+    points = current_values(observations.where(F.col("date").rlike(r"^[0-9]{4}\z"))).na.drop()
+    known = F.struct(F.col("date").try_cast("int").alias("year"), "value")
+    following = F.lead("known").over(Window.partitionBy(*SERIES).orderBy("date"))
+    start, end, year = F.col("known"), F.col("next"), F.col("year")
+    years = F.sequence(start["year"], F.coalesce(end["year"] - 1, start["year"]))
+    span = end["year"] - start["year"]
+    # Each end is divided first, so that the difference of two huge values can't overflow.
+    slope = end["value"] / span - start["value"] / span
+    estimate = start["value"] + slope * (year - start["year"])
+    filled = year > start["year"]
+    value = F.when(filled, estimate).otherwise(start["value"])
+    return (
+        points.withColumn("known", known)
+        .withColumn("next", following)
+        .withColumn("year", F.explode(years))
+        .select(*SERIES, "year", value.alias("value"), filled.alias("filled"))
+    )
+
+
 def revisions(observations: DataFrame) -> DataFrame:
     """Each fetch whose value differs from the fetch before: supplied, withdrawn or revised."""
 

@@ -138,6 +138,33 @@ WHERE state IS NOT NULL AND COLUMNS(* EXCLUDE (state))::VARCHAR NOT IN ('nan', '
 """
 
 
+def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four yearly series of every place, with the missing years inside them interpolated."""
+    observations = read_table(spark, data_dir, "observations")
+    return series.fill_gaps(series.of_measures(observations, MEASURES))
+
+
+FILL_SERIES_GAPS_SQL = f"""
+WITH {CURRENT_VALUES_SQL},
+known AS (
+    SELECT place_id, variable, try_cast(date AS INT) AS year, value FROM current_values
+    WHERE variable IN ({VARIABLES_SQL}) AND regexp_full_match(date, '[0-9]{{4}}')
+      AND value IS NOT NULL
+),
+years AS (
+    SELECT place_id, variable, unnest(generate_series(min(year), max(year)))::INT AS year
+    FROM known GROUP BY place_id, variable
+)
+SELECT y.place_id, y.variable, y.year,
+       if(a.year = b.year, a.value,
+          a.value + (b.value - a.value) * (y.year - a.year) / (b.year - a.year)) AS value,
+       a.year < b.year AS filled
+FROM years y
+ASOF JOIN known a ON a.place_id = y.place_id AND a.variable = y.variable AND y.year >= a.year
+ASOF JOIN known b ON b.place_id = y.place_id AND b.variable = y.variable AND y.year <= b.year
+"""
+
+
 def series_pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change from one date to the next along every place's series."""
     return series.pct_change(read_table(spark, data_dir, "observations"))

@@ -31,16 +31,22 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def _data_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(_data_folder() / "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Sample tables large enough for AUCs to be steady."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(_data_folder() / "sf0.01")
 
 
 @pytest.fixture(scope="session")

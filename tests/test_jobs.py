@@ -17,8 +17,9 @@ from panelwright.jobs.panel_io import read_panel, write_panel_csv
 from panelwright.jobs.panel_store import PanelStore
 from panelwright.jobs.predict import observations_to_predictions
 from panelwright.jobs.publish_reports import publish_reports
+from panelwright.jobs.score_updates import score_updates
 from panelwright.jobs.train import train_and_evaluate
-from panelwright.model.logistic import FULL_RIDGE, LogisticModel
+from panelwright.model.logistic import FULL_RIDGE, NO_PENALTY, LogisticModel
 from panelwright.operators.schema import SchemaError
 from panelwright.panel.assembly import archive_rows
 from panelwright.panel.measures import POPULATION, Measure
@@ -27,7 +28,7 @@ from panelwright.plans.shared import HOME_COUNTRY
 from panelwright.sources.tables import read_table
 from panelwright.sources.versions import VersionedFolder, read_published
 from tests.comparison import assert_same, run_sql, sorted_rows
-from tests.support import failing, write_files
+from tests.support import counting_reads, failing, write_files
 
 ONE_CANDIDATE = [FULL_RIDGE]
 
@@ -126,6 +127,64 @@ def test_a_panel_needs_its_columns_and_numeric_measures(spark, sample_dir, tmp_p
         read_panel(spark, write_files(tmp_path, wordy))
 
 
+@pytest.mark.parametrize(
+    ("record", "message"),
+    [
+        ("2011,A,1,000,29", "panel.csv: record 2 has 5 fields, not 4"),
+        ("2011,A,1000", "record 2 has 3 fields"),
+        ("2011.7,A,1000,29", "year holds 2011.7"),
+        ("20110000000,A,1000,29", "year holds 20110000000"),
+    ],
+)
+def test_a_broken_record_is_refused(spark, tmp_path, record, message):
+    text = f"Year,State,Population,Crime\n2011,B,1000,20\n{record}\n"
+    with pytest.raises(SchemaError, match=message):
+        label_panel(spark, write_files(tmp_path, {"panel.csv": text}))
+
+
+@pytest.mark.parametrize(("index", "first_id"), [(range(7, 307), 7), ([5] * 300, 0)])
+def test_equal_rows_get_ids_of_their_own(spark, tmp_path, as_if_large, index, first_id):
+    lines = [f"{n},2011,{'AAB'[place % 3]},100,29\n" for place, n in enumerate(index)]
+
+    def ids(name, records):
+        text = ",Year,State,Population,Crime\n" + "".join(records)
+        labelled = label_panel(spark, write_files(tmp_path / name, {"panel.csv": text}))
+        return sorted_rows(labelled.select("row_id", "state"))
+
+    found = ids("forwards", lines)
+    assert [row_id for row_id, _ in found] == list(range(first_id, first_id + 300))
+    assert ids("backwards", lines[::-1]) == found
+
+
+def test_decimal_figures_give_the_rate_of_doubles(spark):
+    panel = spark.sql("SELECT 2011BD AS year, 'A' AS state, 100BD AS population, 29BD AS crime")
+    rates = label_panel(spark, panel).select("crime_per_hundred_thousand")
+    assert (rates.dtypes[0][1], rates.first()[0]) == ("bigint", 28999)
+
+
+@pytest.mark.parametrize(("job", "most"), [(train_and_evaluate, 2), (publish_reports, 1)])
+def test_model_jobs_seldom_read_the_panel(spark, awkward_dir, tmp_path, as_if_large, job, most):
+    panel, reads = counting_reads(read_table(spark, awkward_dir, "state_years"))
+    job(spark, panel, str(tmp_path), grid=ONE_CANDIDATE)
+    assert reads() == most
+
+
+def test_building_a_panel_reads_the_observations_once(spark, awkward_dir, tmp_path, as_if_large):
+    inputs = PanelInputs.read(spark, awkward_dir)
+    observations, reads = counting_reads(inputs.observations)
+    build_panel(replace(inputs, observations=observations), str(tmp_path), parent=HOME_COUNTRY)
+    assert reads() == 1
+
+
+def test_the_output_of_training_scores_rows_as_its_winner_did(spark, sample_dir, tmp_path):
+    panel, output = read_table(spark, sample_dir, "state_years"), str(tmp_path / "training")
+    tested = train_and_evaluate(spark, panel, output, grid=ONE_CANDIDATE)["best_predictions"]
+    columns = ["year", "state", "population", "income", "age", "probability"]
+    updates = tested.select(F.col("row_id").alias("update_id"), *columns)
+    scored = score_updates(updates, output, str(tmp_path / "scores"))["scored"]
+    assert_same(scored.select(*updates.columns), updates)
+
+
 def test_training_stores_the_tables_behind_its_summary(spark, sample_dir, tmp_path):
     panel = read_table(spark, sample_dir, "state_years")
     names = train_and_evaluate(spark, panel, str(tmp_path), grid=ONE_CANDIDATE)
@@ -140,6 +199,8 @@ def test_training_stores_the_tables_behind_its_summary(spark, sample_dir, tmp_pa
         "default_folds": 3,
         "candidates": 1,
         "best_predictions": summary.test_rows,
+        "parameters": 1,
+        "states": summary.feature_count - 3,
     }
     assert summary.set_aside_rows == len(stored["set_aside"]) > 0
     assert stored["default_confusion"][["pred_0", "pred_1"]].to_numpy().sum() == summary.test_rows
@@ -182,6 +243,18 @@ def test_the_chain_reuses_finished_stages_and_redoes_a_half_written_one(
     assert versions(stopped / "predictions") == ["v000001-model2"]
 
 
+def test_the_chain_redoes_the_stages_whose_parameters_changed(spark, sample_dir, tmp_path):
+    def run(**changed):
+        options = {"parent": HOME_COUNTRY, "grid": ONE_CANDIDATE} | changed
+        rows = observations_to_predictions(PanelInputs.read(spark, sample_dir), tmp_path, **options)
+        made = [len(versions(tmp_path / stage)) for stage in ("panel", "model", "predictions")]
+        return {row.year for row in rows.collect()}, made
+
+    assert run() == (set(range(2011, 2020)), [1, 1, 1])
+    assert run(years=[2015]) == ({2015}, [2, 2, 2])
+    assert run(years=[2015], grid=[NO_PENALTY]) == ({2015}, [2, 3, 3])
+
+
 def test_updates_may_come_in_any_batches_twice_or_after_a_stop(spark, awkward_dir, tmp_path):
     panel = read_table(spark, awkward_dir, "state_years")
     updates = read_table(spark, awkward_dir, "state_year_updates")
