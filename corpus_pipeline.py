@@ -2,8 +2,7 @@
 
 Each stage takes `(spark, docs, sf_dir)`: the session, what the stage before it kept, and the data
 folder. All but the last return some of their rows, with the columns unchanged, whatever these are
-called. Documents without text or letters go in the first stage, and repeated rows in the third;
-other nulls change nothing. An empty table stays empty.
+called. Texts are processed whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -20,27 +19,43 @@ from panelwright.sources.workspace import materialise
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the corpus's labelled languages."""
+    """Keep the documents that are clearly in one of the corpus's labelled languages.
+
+    A null or empty text goes, as does a tie between two languages. A row with a null `lang` or id
+    is judged like any other, but if no row has a `lang`, there is no language to keep.
+    """
     return drop_unidentified(docs, queries.corpus_dictionaries(docs))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the quality rules, weighed by their accuracy, take for good."""
+    """Keep the documents that the quality rules, weighed by their accuracy, take for good.
+
+    Only the text matters: a null, empty or very short one goes, and repeated rows fare alike.
+    """
     return drop_low_quality(docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Null ids come last, and one of several repeated rows stays. Null and empty texts are one group.
+    """
     return drop_near_duplicates(docs, queries.NEAR_COPIES)
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no item of the folder's `benchmark` table."""
+    """Keep the documents that hold no item of the folder's `benchmark` table.
+
+    Only the text matters: a null or empty one stays, and repeated rows fare alike.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids and its place in a training sequence."""
+    """One row per piece of a document: its token ids and its place in a training sequence.
+
+    A null or empty text is the end token alone. Rows with null or repeated ids are each packed.
+    """
     return queries.pack(docs)
 
 
