@@ -1,3 +1,3 @@
 """Assemble, profile, label and model state-by-year panels with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
