@@ -18,15 +18,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
 
-from panelwright.llm.blocks import byte_segments, offsets_of
+from panelwright.llm.blocks import byte_segments, bytes_and_offsets, offsets_of
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _UNSEEN, _LETTER, _NUMBER, _OTHER, _BLANK = range(5)
 _SAMPLE_OF_KIND = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
-_PRE_TOKENS_PER_CALL = 10_000
+
+# A byte-level model spells a byte as its Latin-1 character, or from 256 on if that is invisible.
+_INVISIBLE_BYTES = [*range(33), *range(127, 161), 173]
+_BYTE_LETTERS = np.arange(256, dtype="<u2")
+_BYTE_LETTERS[_INVISIBLE_BYTES] = range(256, 256 + len(_INVISIBLE_BYTES))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -119,22 +123,33 @@ class PreTokenizer:
 
     def count_pieces(self, pre_tokens: pa.Array) -> pa.Array:
         """The number of tokens in each pre-token."""
-        return pa.array([len(encoding) for encoding in self._encode(pre_tokens)], pa.int32())
+        return pa.array([len(ids) for ids in self._encode(pre_tokens)], pa.int32())
 
     def ids(self, pre_tokens: pa.Array) -> pa.ListArray:
         """The token ids of each pre-token."""
-        ids = [encoding.ids for encoding in self._encode(pre_tokens)]
-        return pa.array(ids, pa.list_(pa.uint32()))
-
-    def _encode(self, pre_tokens: pa.Array) -> Iterator[Encoding]:
-        for start in range(0, len(pre_tokens), _PRE_TOKENS_PER_CALL):
-            some = pre_tokens.slice(start, _PRE_TOKENS_PER_CALL).to_pylist()
-            yield from self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        flat, ends = [], [0]
+        for ids in self._encode(pre_tokens):
+            flat += ids
+            ends.append(len(flat))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.uint32()))
+
+    def _encode(self, pre_tokens: pa.Array) -> Iterator[list[int]]:
+        """Most pre-tokens need no more splitting, and go straight to the tokenizer's model."""
+        data, offsets = bytes_and_offsets(pre_tokens)
+        spelt = _BYTE_LETTERS.take(data).tobytes().decode("utf-16-le")
+        merge, is_special = self._tokenizer.model.tokenize, self._special.match
+        for text, (start, end) in zip(pre_tokens.to_pylist(), pairwise(offsets.tolist())):
+            if "'" in text or is_special(text):
+                yield self._tokenizer.encode(text, add_special_tokens=False).ids
+            else:
+                yield [token.id for token in merge(spelt[start:end])]
 
     def _kinds_of(self, points: np.ndarray) -> np.ndarray:
+        kinds = self._kinds.take(points)
+        unseen = np.flatnonzero(np.bincount(points[kinds == _UNSEEN]))
         # The tokenizer itself is asked, since its Unicode tables may differ from Python's.
         split = self._tokenizer.pre_tokenizer.pre_tokenize_str
-        for point in np.unique(points[self._kinds[points] == _UNSEEN]):
+        for point in unseen:
             joins = (k for k, char in _SAMPLE_OF_KIND.items() if len(split(char + chr(point))) == 1)
             self._kinds[point] = next(joins, _BLANK)
-        return self._kinds[points]
+        return self._kinds.take(points) if len(unseen) else kinds
