@@ -43,8 +43,8 @@ mph kph ° degree degrees celsius fahrenheit
 # Pronouns change with a name, but not one for one, so their consistency isn't checked.
 PRONOUNS = "he she him her his hers himself herself".split()
 
-_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
-_TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°{_UNSPACED}]"
+# A kana or Han character, a word, a number, or a unit sign.
+_TOKEN = r"[\u3040-\u9fff]|\p{IsAlphabetic}+|[0-9]+(?:[.,][0-9]+)*+|[$€£¥%°]"
 _NO_MATCH = {"contaminated": False, "n_items": 0, "matched_tokens": 0, "coverage": 0.0}
 
 
@@ -101,12 +101,12 @@ def with_template(texts: DataFrame) -> DataFrame:
     """Replace the column `text` by two arrays of tokens: lower-cased `words` and the `template`."""
 
     def placeholder(token: Column, word: Column) -> Column:
+        listed = F.when(word.isin(NUMBER_WORDS), NUMBER).when(word.isin(UNIT_WORDS), UNIT)
         starts_with_digit = (word < ":") & (word >= "0")
         return (
-            F.when(starts_with_digit | word.isin(NUMBER_WORDS), NUMBER)
-            .when(word.isin(UNIT_WORDS), UNIT)
-            .when(word.isin(PRONOUNS), PRONOUN)
+            F.when(word.isin(NUMBER_WORDS + UNIT_WORDS + PRONOUNS), listed.otherwise(PRONOUN))
             .when(token != word, NAME)
+            .when(starts_with_digit, NUMBER)
             .otherwise(word)
         )
 
@@ -124,19 +124,15 @@ def _best_items(source: Shielded, text: str, benchmark: DataFrame, matching: Mat
     widths = sorted(index.agg(F.collect_set(F.size("item_words"))).first()[0])
     content = source.text(text)
     texts = source.rows.select(text_digest(content).alias("digest"), content.alias("text"))
-    windows = _windows(with_template(texts), F.explode(F.lit(widths).cast("array<int>")))
-    verbatim = F.col("words") == F.col("item_words")
-    matches = (
-        sparse_join(windows.drop("templated"), index, ["hash"])
-        .where(verbatim | (F.col("template") == F.col("item_template")))
-        .withColumn("verbatim", verbatim)
-    )
+    width = F.explode(F.lit(widths).cast("array<int>"))
+    windows = _windows(with_template(texts), width, matching.window)
+    hits = sparse_join(windows.drop("templated"), index, ["hash"])
 
     matched = F.col("matched_tokens")
     ranking = F.struct(-matched, F.isnull("item_id"), "item_id", "item")
     evidence = F.struct("matched_tokens", "coverage", "item_id", "reparameterised")
     return (
-        _covered_tokens(_consistent_windows(matches, matching.min_consistency))
+        _covered_tokens(_consistent_windows(hits, matching.min_consistency))
         .withColumn("coverage", matched / F.col("item_tokens"))
         .where((matched >= matching.min_tokens) | (F.col("coverage") >= matching.min_coverage))
         .groupBy("digest")
@@ -154,7 +150,7 @@ def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
         .withColumn("item", F.xxhash64("text"))
     )
     sized = with_template(items).withColumn("item_tokens", F.size("words"))
-    windows = _windows(sized, F.least("item_tokens", F.lit(matching.window)))
+    windows = _windows(sized, F.least("item_tokens", F.lit(matching.window)), matching.window)
     slots = F.size(F.filter("template", lambda token: token.startswith("<")))
     telling = ~F.col("templated") | ((slots > 0) & (2 * slots <= F.size("template")))
     return (
@@ -164,33 +160,39 @@ def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
-def _windows(texts: DataFrame, width: Column) -> DataFrame:
+def _windows(texts: DataFrame, width: Column, widest: int) -> DataFrame:
     """Two rows for each window: one with the `hash` of its words, one with that of its template."""
-    words, template = (F.slice(name, "start", "width") for name in ("words", "template"))
-    hashed = F.xxhash64("templated", F.when(F.col("templated"), template).otherwise(words))
+    forms = ("words", "template")
+    hashes = F.array(*[F.transform(form, lambda token: F.xxhash64(token)) for form in forms])
+    start = F.col("start")
+    inside = [F.when(F.col("width") > n, F.col("hashes")[start + (n - 1)]) for n in range(widest)]
     return (
         texts.withColumn("width", width)
-        .withColumn("templated", F.explode(F.lit([False, True])))
-        .withColumn("start", F.explode(window_starts(F.col("words"), F.col("width"))))
-        .withColumns({"hash": hashed, "words": words, "template": template})
-        .drop("width")
+        .select("*", F.posexplode(hashes).alias("form", "hashes"))
+        .withColumn("start", F.explode(window_starts(F.col("hashes"), F.col("width"))))
+        .withColumns({"hash": F.xxhash64("form", *inside), "templated": F.col("form") == 1})
+        .withColumns({form: F.slice(form, "start", "width") for form in forms})
+        .drop("width", "form", "hashes")
     )
 
 
-def _consistent_windows(matches: DataFrame, min_consistency: float) -> DataFrame:
+def _consistent_windows(hits: DataFrame, min_consistency: float) -> DataFrame:
     """Per alignment of an item with a text, the `starts` in the item of the windows that count.
 
     Each place where the item occurs has its own alignment, and so its own slot values. An alignment
-    has at most two matches for each token of the item.
+    has at most two hits for each token of the item.
     """
+    # As a filter, the confirmation would move into the join and have every window spelt out.
+    verbatim = F.col("words") == F.col("item_words")
+    confirmed = verbatim | (F.col("template") == F.col("item_template"))
     filled = F.arrays_zip("item_template", "item_words", "words")
     slots = F.filter(filled, lambda slot: slot["item_template"].isin(NUMBER, NAME, UNIT))
     alignment = (F.col("start") - F.col("item_start")).alias("shift")
     width = F.size("words").alias("width")
-    aligned = matches.groupBy("digest", "item", "item_id", "item_tokens", width, alignment).agg(
-        F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"),
-        F.collect_set("item_start").alias("starts"),
-        F.collect_set(F.when(F.col("verbatim"), F.col("item_start"))).alias("verbatim_starts"),
+    aligned = hits.groupBy("digest", "item", "item_id", "item_tokens", width, alignment).agg(
+        F.array_distinct(F.flatten(F.collect_set(F.when(confirmed, slots)))).alias("slots"),
+        F.collect_set(F.when(confirmed, F.col("item_start"))).alias("starts"),
+        F.collect_set(F.when(verbatim, F.col("item_start"))).alias("verbatim_starts"),
     )
     values = [F.size(F.array_distinct(F.col("slots")[side])) for side in ("item_words", "words")]
     consistent = F.least(*values) >= min_consistency * F.size("slots")
