@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +25,13 @@ REPEAT_WINDOW = 8
 # Patterns of votes are collected, and there are at most 3 ** MAX_RULES of them.
 MAX_RULES = 12
 
-# What is counted by pattern. In Java, \s is the space and the characters from tab to return.
+# What is counted in a text's outline. In Java, \s is the space and the codes from tab to return.
 _COUNTED_PATTERNS = {
     "n_symbols": r"[#*$%&|<>]",
     "n_capitals": r"\p{Lu}",
     "n_non_letters": r"[^\p{L}\p{M}\s]",
     "n_sign_runs": r"[!?#*$%&|<>=~^@]{2,}",
     "n_letterless_words": r"(?<!\S)[^\s\p{L}]++(?!\S)",
-    "n_little_words": r"(?<!\S)[\p{Ll}\p{Lo}\p{M}]{1,3}+(?!\S)",
     "n_closed_lines": r"""[.!?:;"'”»)…。！？।؟][ \t\r]*+(?:\n|\z)""",
 }
 
@@ -79,6 +79,7 @@ def measure_texts(rows: DataFrame, text: Column) -> DataFrame:
     - `n_words`, `n_distinct_words`, `word_chars` (code points in words) and `n_lines`;
     - `n_dup_lines`: lines equal to an earlier one;
     - `n_stutters`: words equal to the one before;
+    - `n_little_words`: those of up to three small letters, which stand in for function words;
     - `n_repeat_words`: words in windows of `REPEAT_WINDOW` words that occur twice or more;
     - the numbers of matches of `_COUNTED_PATTERNS`.
     """
@@ -87,6 +88,7 @@ def measure_texts(rows: DataFrame, text: Column) -> DataFrame:
         {
             "_words": F.regexp_extract_all("_text", F.lit(r"\S+"), 0),
             "_lines": F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"\S")),
+            "_outline": _outline(F.col("_text")),
         }
     )
     counts = {
@@ -96,8 +98,9 @@ def measure_texts(rows: DataFrame, text: Column) -> DataFrame:
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_stutters": let(words, _stutters),
+        "n_little_words": F.size(F.filter(words, _is_little)),
         "n_repeat_words": let(words, _repeat_words),
-        **{name: F.regexp_count("_text", F.lit(p)) for name, p in _COUNTED_PATTERNS.items()},
+        **{name: F.regexp_count("_outline", F.lit(p)) for name, p in _COUNTED_PATTERNS.items()},
     }
     return split.select(*rows.columns, *[n.cast("bigint").alias(k) for k, n in counts.items()])
 
@@ -168,6 +171,21 @@ def _votes(rules: Sequence[Rule]) -> Column:
     return F.array(*[rule.vote() for rule in rules])
 
 
+def _outline(text: Column) -> Column:
+    """The text with one letter for each run of small ones, and without most plain words.
+
+    It has the same matches of `_COUNTED_PATTERNS`, in a fraction of the length.
+    """
+    outline = F.regexp_replace(text, r"\p{Ll}+", "a")
+    for _ in range(2):
+        outline = F.replace(outline, F.lit(" a "), F.lit(" "))
+    return outline
+
+
+def _is_little(word: Column) -> Column:
+    return (F.length(word) <= 3) & ~word.rlike(r"[^\p{Ll}\p{Lo}\p{M}]")
+
+
 def _stutters(words: Column) -> Column:
     return F.size(F.filter(window_starts(words, 2), lambda at: words[at] == words[at - 1]))
 
@@ -176,11 +194,9 @@ def _repeat_words(words: Column) -> Column:
     """Most texts have no two windows of one hash; only the others are compared word by word."""
     starts = window_starts(words, REPEAT_WINDOW)
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, REPEAT_WINDOW)
-
     def spelt_out(start: Column) -> Column:
-        return F.struct(F.array_join(window(start), " ").alias("words"), start.alias("start"))
+        window = F.slice(words, start, REPEAT_WINDOW)
+        return F.struct(F.array_join(window, " ").alias("words"), start.alias("start"))
 
     def repeated_starts(windows: Column) -> Column:
         def like_a_neighbour(own: Column, at: Column) -> Column:
@@ -192,7 +208,15 @@ def _repeat_words(words: Column) -> Column:
         gaps = F.transform(found, lambda start, at: start - F.get(found, at - 1))
         return F.aggregate(gaps, F.lit(0), lambda n, gap: n + F.least(gap, F.lit(REPEAT_WINDOW)))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    all_differ = F.size(F.array_distinct(hashes)) == F.size(starts)
+    def doubled(hashes: Column, width: int) -> Column:
+        def pair(own: Column) -> Column:
+            later = F.slice(own, width + 1, F.size(own))
+            return F.zip_with(own, later, lambda first, second: F.xxhash64(first, second))
+
+        return let(hashes, pair)
+
+    # Hashes of windows of 2, 4 and 8 words. The shorter ones at the end equal no others.
+    hashes = reduce(doubled, (1, 2, 4), words)
+    all_differ = F.size(F.array_distinct(hashes)) == F.size(words)
     exact = let(let(F.sort_array(F.transform(starts, spelt_out)), repeated_starts), covered)
     return F.when(all_differ, 0).otherwise(exact)
