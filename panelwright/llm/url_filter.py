@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelwright.llm.columns import Shielded
 from panelwright.llm.sparse_join import sparse_join
-from panelwright.operators.skew import balanced_join
+from panelwright.operators.skew import salted_join
 from panelwright.sources.workspace import materialise
 
 ALLOW, BLOCK = "allow", "block"
@@ -46,8 +46,8 @@ def judge_urls(
         raise ValueError(f"the default verdict must be {ALLOW} or {BLOCK}")
     source = Shielded(pages)
     rows = _with_address(source, url)
-    decided = materialise(_decide(rows, rules, prefix_bytes), "url-verdicts")
-    judged = balanced_join(rows, decided, _ADDRESS, "left").fillna({"verdict": default})
+    decided = _decide(rows, rules, prefix_bytes)
+    judged = salted_join(rows, decided, _ADDRESS, "left").fillna({"verdict": default})
     return source.restore(judged, *_ADDRESS, "rule", "verdict")
 
 
