@@ -15,10 +15,17 @@ BLOCK_BYTES = 4 * 2**20
 def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds about `BLOCK_BYTES` in its column `text`."""
     for batch in batches:
-        block = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // BLOCK_BYTES
-        starts = np.flatnonzero(np.diff(block, prepend=-1))
-        for start, end in pairwise([*starts, batch.num_rows]):
-            yield batch.slice(start, end - start)
+        offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())
+        for first, last in size_groups(offsets, BLOCK_BYTES):
+            yield batch[first:last]
+            # Arrow would keep what the work on the block has freed, also in an idle worker.
+            pa.default_memory_pool().release_unused()
+
+
+def size_groups(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Index ranges of the segments between the offsets, each of about `size` or of one segment."""
+    firsts = np.flatnonzero(np.diff(offsets[:-1] // size, prepend=-1))
+    return pairwise([*firsts.tolist(), len(offsets) - 1])
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:

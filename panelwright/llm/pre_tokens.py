@@ -20,12 +20,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from panelwright.llm.blocks import byte_segments, bytes_and_offsets, offsets_of
+from panelwright.llm.blocks import byte_segments, bytes_and_offsets, offsets_of, size_groups
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _UNSEEN, _LETTER, _NUMBER, _OTHER, _BLANK = range(5)
 _SAMPLE_OF_KIND = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
+# Cutting takes some 30 bytes of arrays for each byte of text.
+_BYTES_CUT_AT_ONCE = 2**17
 
 # A byte-level model spells a byte as its Latin-1 character, or from 256 on if that is invisible.
 _INVISIBLE_BYTES = [*range(33), *range(127, 161), 173]
@@ -76,6 +78,9 @@ class PreTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # Each pre-token is asked for once, and the word cache would stay in the worker for good.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         longest_first = sorted(added, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
@@ -92,32 +97,11 @@ class PreTokenizer:
         run of the remaining white space, or a special string. An apostrophe stays with the letters
         after it, which leaves it to the tokenizer to find a contraction there.
         """
-        strings = texts.to_pylist()
-        joined = "".join(strings)
-        bounds = offsets_of([len(text) for text in strings])
-        points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-        kinds = self._kinds_of(points)
-        specials = [
-            found.span()
-            for start, end in pairwise(bounds.tolist())
-            for found in self._special.finditer(joined, start, end)
-        ]
-
-        cuts = np.zeros(len(points) + 1, bool)
-        cuts[bounds] = True
-        cuts[np.array(specials, np.int64)] = True
-        between, before, after = cuts[1:-1], kinds[:-1], kinds[1:]
-        last_blanks = np.flatnonzero((before == _BLANK) & (after != _BLANK) & ~between)
-        between |= (before != after) & ~((points[:-1] == ord("'")) & (after == _LETTER))
-        cuts[last_blanks] = True
-        cuts[last_blanks[points[last_blanks] == ord(" ")] + 1] = False
-        for start, end in specials:
-            cuts[start + 1 : end] = False
-
-        data = np.frombuffer(joined.encode() + b"\0", np.uint8)
-        places = np.flatnonzero(cuts)
-        byte_places = np.flatnonzero(data & 0xC0 != 0x80)[places]
-        coded = byte_segments(data, byte_places).dictionary_encode()
+        data, bounds = bytes_and_offsets(texts)
+        groups = size_groups(bounds, _BYTES_CUT_AT_ONCE)
+        starts = [self._starts(texts[first:last]) + bounds[first] for first, last in groups]
+        places = np.concatenate([*starts, bounds[-1:]])
+        coded = byte_segments(data, places).dictionary_encode()
         distinct = coded.dictionary.cast(pa.string())
         return Split(distinct, coded.indices.to_numpy(), np.searchsorted(places, bounds))
 
@@ -144,6 +128,32 @@ class PreTokenizer:
             else:
                 yield [token.id for token in merge(spelt[start:end])]
 
+    def _starts(self, texts: pa.Array) -> np.ndarray:
+        """The byte offset of each pre-token, counted from the start of the first text."""
+        strings = texts.to_pylist()
+        joined = "".join(strings)
+        bounds = offsets_of([len(text) for text in strings])
+        points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        kinds = self._kinds_of(points)
+        specials = [
+            found.span()
+            for start, end in pairwise(bounds.tolist())
+            for found in self._special.finditer(joined, start, end)
+        ]
+
+        cuts = np.zeros(len(points) + 1, bool)
+        cuts[bounds] = True
+        cuts[np.array(specials, np.int64)] = True
+        between, before, after = cuts[1:-1], kinds[:-1], kinds[1:]
+        last_blanks = np.flatnonzero((before == _BLANK) & (after != _BLANK) & ~between)
+        between |= (before != after) & ~((points[:-1] == ord("'")) & (after == _LETTER))
+        cuts[last_blanks] = True
+        cuts[last_blanks[points[last_blanks] == ord(" ")] + 1] = False
+        for start, end in specials:
+            cuts[start + 1 : end] = False
+        data = np.frombuffer(joined.encode(), np.uint8)
+        return np.flatnonzero(data & 0xC0 != 0x80)[cuts[:-1]]
+
     def _kinds_of(self, points: np.ndarray) -> np.ndarray:
         kinds = self._kinds.take(points)
         unseen = np.flatnonzero(np.bincount(points[kinds == _UNSEEN]))
