@@ -7,14 +7,19 @@ called. Texts are processed whole, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.llm import queries
 from panelwright.llm.decontamination import drop_contaminated
 from panelwright.llm.language import drop_unidentified
+from panelwright.llm.packing import assemble_sequences
 from panelwright.llm.quality import drop_low_quality
 from panelwright.llm.simhash import drop_near_duplicates
+from panelwright.session import build_session
 from panelwright.sources.tables import read_table
+from panelwright.sources.versions import publish
 from panelwright.sources.workspace import materialise
 
 
@@ -74,3 +79,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline and store its result as the table `sequences`, padded with the end token."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the result")
+    args = parser.parse_args(argv)
+    spark = build_session("corpus pipeline")
+    pieces = run(spark, args.data_dir)
+    sequences = assemble_sequences(pieces, window=queries.SEQUENCE_TOKENS, pad_id=queries.END_ID)
+    publish(spark, args.output, {"sequences": sequences})
+
+
+if __name__ == "__main__":
+    main()
