@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from panelwright.llm.blocks import byte_segments, bytes_and_offsets, offsets_of, text_blocks
 from panelwright.llm.columns import Shielded
 from panelwright.llm.packing_plan import Pack, plan_packs
-from panelwright.llm.pre_tokens import PreTokenizer, broadcast_tokenizer
+from panelwright.llm.pre_tokens import PreTokenizer, TokenizerFile, broadcast_tokenizer
 from panelwright.operators.ordered import number_rows
 from panelwright.sources.literals import literal_table
 from panelwright.sources.workspace import materialise
@@ -45,7 +45,7 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most `window` tokens.
 
-    A document is its ids by the byte-level `tokenizer` file, then `end_id`; so a null or empty text
+    A document is its ids by the `tokenizer` file, then `end_id`; so a null or empty text
     is that one id. Each id lies in exactly one piece. The columns are `doc_id`, `start` (ids of the
     document before the piece), `length`, `ids` (bytes of `ID_TYPE`), `doc_tokens`, `sequence_id`
     and `offset`, the last two gapless from 0. Repeated rows are each packed, and other columns are
@@ -59,7 +59,7 @@ def pack_documents(
     spark = docs.sparkSession
     definition = broadcast_tokenizer(spark, tokenizer)
     # Ids are stored and shuffled in two bytes each where that is enough.
-    narrow = max(PreTokenizer(definition.value).largest_id, end_id) < 2**16
+    narrow = max(definition.value.open().largest_id(), end_id) < 2**16
     stored_type = np.dtype("<u2") if narrow else ID_TYPE
 
     source = Shielded(docs)
@@ -131,13 +131,13 @@ def _places(spark: SparkSession, packs: list[Pack]) -> DataFrame:
 
 
 def _cut_pieces(
-    definition: Broadcast[str],
+    definition: Broadcast[TokenizerFile],
     window: int,
     end_id: int,
     stored_type: np.dtype,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    encoder = _Encoder(PreTokenizer(definition.value))
+    encoder = _Encoder(definition.value.open())
     for block in text_blocks(batches):
         ids, bounds = encoder.encode(block["text"])
         ids = np.insert(ids.astype(stored_type), bounds[1:], end_id)

@@ -1,4 +1,4 @@
-"""Splitting texts into pre-tokens, the units inside which a byte-level BPE tokenizer merges.
+"""Splitting texts into pre-tokens, the units inside which a tokenizer merges.
 
 A text's ids are those of its pre-tokens in a row, and a corpus has few distinct pre-tokens. So the
 split is made here on whole columns, and the tokenizer only sees the distinct results.
@@ -9,7 +9,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -18,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from panelwright.llm.blocks import byte_segments, bytes_and_offsets, offsets_of, size_groups
@@ -29,6 +31,11 @@ _SAMPLE_OF_KIND = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
 # Cutting takes some 30 bytes of arrays for each byte of text.
 _BYTES_CUT_AT_ONCE = 2**17
 
+# Vocabularies write a space as U+2581 or, at byte level, as U+0120.
+_LONE_SPACE = re.compile(r"(?<=[^\s\u2581]) (?=[^\s\u2581])")
+_INNER_SPACE = re.compile(r"[^\s\u2581\u0120][ \u2581\u0120]")
+_PROBE = " It's one of  12,345 cafés (or 日本) .\n\n\tThe end "
+
 # A byte-level model spells a byte as its Latin-1 character, or from 256 on if that is invisible.
 _INVISIBLE_BYTES = [*range(33), *range(127, 161), 173]
 _BYTE_LETTERS = np.arange(256, dtype="<u2")
@@ -43,22 +50,36 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder) / name)
 
 
-def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
-    """Send a `tokenizers` JSON file to the executors, if `PreTokenizer` splits as it does."""
-    definition = Path(path).read_text(encoding="utf-8")
-    parts = json.loads(definition)
-    splitter = parts.get("pre_tokenizer") or {}
-    flags = ("single_word", "lstrip", "rstrip")
-    if (
-        splitter.get("type") != "ByteLevel"
-        or splitter.get("add_prefix_space")
-        or not splitter.get("use_regex", True)
-        or parts.get("normalizer")
-        or parts["model"].get("dropout")
-        or any(token[flag] for token in parts["added_tokens"] for flag in flags)
-    ):
-        raise ValueError(f"{path} is not a plain byte-level tokenizer")
-    return spark.sparkContext.broadcast(definition)
+def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast[TokenizerFile]:
+    """Send a tokenizer to the executors. One whose tokens may span pre-tokens is a `ValueError`."""
+    file = TokenizerFile(Path(path).name, Path(path).read_bytes())
+    file.open()
+    return spark.sparkContext.broadcast(file)
+
+
+class TokenizerFile(NamedTuple):
+    """A `sentencepiece` model if the name ends in `.model`, or else a `tokenizers` JSON file."""
+
+    name: str
+    content: bytes
+
+    def open(self) -> PreTokenizer:
+        if self.name.endswith(".model"):
+            model = SentencePieceProcessor(model_proto=self.content, num_threads=1)
+            return _ByWords({model.id_to_piece(n): n for n in range(len(model))}, model.encode)
+
+        parts, tokenizer = json.loads(self.content), Tokenizer.from_buffer(self.content)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        # Each pre-token is asked for once, and the word cache would stay in the worker for good.
+        if hasattr(tokenizer.model, "_resize_cache"):
+            tokenizer.model._resize_cache(0)
+        if parts["model"].get("dropout"):
+            raise ValueError(f"{self.name} merges at random")
+        if _is_plain_byte_level(parts):
+            return _ByteLevel(tokenizer)
+        vocabulary = tokenizer.get_vocab()
+        return _ByWords(vocabulary, lambda own: tokenizer.encode(own, add_special_tokens=False).ids)
 
 
 class Split(NamedTuple):
@@ -69,29 +90,69 @@ class Split(NamedTuple):
     offsets: np.ndarray
 
 
-class PreTokenizer:
+class PreTokenizer(ABC):
     """A tokenizer inside a task."""
 
-    def __init__(self, definition: str) -> None:
-        # Spark gives each task one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        # Each pre-token is asked for once, and the word cache would stay in the worker for good.
-        if hasattr(self._tokenizer.model, "_resize_cache"):
-            self._tokenizer.model._resize_cache(0)
+    @abstractmethod
+    def largest_id(self) -> int:
+        """The highest id in the vocabulary."""
+
+    @abstractmethod
+    def split(self, texts: pa.Array) -> Split:
+        """Cut texts, which must not be null, into pre-tokens."""
+
+    @abstractmethod
+    def _encode(self, pre_tokens: pa.Array) -> Iterator[list[int]]: ...
+
+    def count_pieces(self, pre_tokens: pa.Array) -> pa.Array:
+        """The number of tokens in each pre-token."""
+        return pa.array([len(ids) for ids in self._encode(pre_tokens)], pa.int32())
+
+    def ids(self, pre_tokens: pa.Array) -> pa.ListArray:
+        """The token ids of each pre-token."""
+        flat, ends = [], [0]
+        for ids in self._encode(pre_tokens):
+            flat += ids
+            ends.append(len(flat))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.uint32()))
+
+
+class _ByWords(PreTokenizer):
+    """For tokenizers that give two words with a space between them the ids of each word alone."""
+
+    def __init__(self, vocabulary: Mapping[str, int], encode: Callable[[str], list[int]]) -> None:
+        self._largest_id, self._encode_text = max(vocabulary.values()), encode
+        by_words = [one for word in _LONE_SPACE.split(_PROBE) for one in encode(word)]
+        if by_words != encode(_PROBE) or any(map(_INNER_SPACE.search, vocabulary)):
+            raise ValueError("the tokenizer is neither plain byte-level nor one that splits words")
+
+    def largest_id(self) -> int:
+        return self._largest_id
+
+    def split(self, texts: pa.Array) -> Split:
+        words = pa.array(map(_LONE_SPACE.split, texts.to_pylist()), pa.list_(pa.string()))
+        coded = words.flatten().dictionary_encode()
+        return Split(coded.dictionary, coded.indices.to_numpy(), words.offsets.to_numpy())
+
+    def _encode(self, pre_tokens: pa.Array) -> Iterator[list[int]]:
+        return map(self._encode_text, pre_tokens.to_pylist())
+
+
+class _ByteLevel(PreTokenizer):
+    """For byte-level tokenizers with the standard split pattern and no normalisation."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         longest_first = sorted(added, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._kinds = np.full(0x110000, _UNSEEN, np.uint8)
 
-    @property
     def largest_id(self) -> int:
         return max(self._tokenizer.get_vocab().values())
 
     def split(self, texts: pa.Array) -> Split:
-        """Cut texts, which must not be null, where the tokenizer's own pattern cuts them.
+        """Cut texts where the tokenizer's own pattern cuts them.
 
         A pre-token is a run of letters, numbers or other signs with the one space before it, a
         run of the remaining white space, or a special string. An apostrophe stays with the letters
@@ -105,18 +166,6 @@ class PreTokenizer:
         distinct = coded.dictionary.cast(pa.string())
         return Split(distinct, coded.indices.to_numpy(), np.searchsorted(places, bounds))
 
-    def count_pieces(self, pre_tokens: pa.Array) -> pa.Array:
-        """The number of tokens in each pre-token."""
-        return pa.array([len(ids) for ids in self._encode(pre_tokens)], pa.int32())
-
-    def ids(self, pre_tokens: pa.Array) -> pa.ListArray:
-        """The token ids of each pre-token."""
-        flat, ends = [], [0]
-        for ids in self._encode(pre_tokens):
-            flat += ids
-            ends.append(len(flat))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.uint32()))
-
     def _encode(self, pre_tokens: pa.Array) -> Iterator[list[int]]:
         """Most pre-tokens need no more splitting, and go straight to the tokenizer's model."""
         data, offsets = bytes_and_offsets(pre_tokens)
@@ -163,3 +212,14 @@ class PreTokenizer:
             joins = (k for k, char in _SAMPLE_OF_KIND.items() if len(split(char + chr(point))) == 1)
             self._kinds[point] = next(joins, _BLANK)
         return self._kinds.take(points) if len(unseen) else kinds
+
+
+def _is_plain_byte_level(parts: dict) -> bool:
+    splitter, flags = parts.get("pre_tokenizer") or {}, ("single_word", "lstrip", "rstrip")
+    return (
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter.get("add_prefix_space")
+        and not parts.get("normalizer")
+        and not any(token[flag] for token in parts["added_tokens"] for flag in flags)
+    )

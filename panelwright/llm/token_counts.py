@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from panelwright.llm.blocks import offsets_of, text_blocks
 from panelwright.llm.columns import Shielded
-from panelwright.llm.pre_tokens import PreTokenizer, broadcast_tokenizer
+from panelwright.llm.pre_tokens import TokenizerFile, broadcast_tokenizer
 from panelwright.operators.skew import balanced_join
 from panelwright.sources.workspace import materialise
 
@@ -40,8 +40,8 @@ def count_tokens(
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_bytes` in UTF-8 and `n_tokens`.
 
-    `tokenizer` is the path of a byte-level `tokenizers` file. No begin or end token is added, and a
-    special string inside a text counts as its one token. A null or empty text has no bytes and no
+    `tokenizer` is the path of a `TokenizerFile`. No begin or end token is added, and special
+    strings inside a text count as its library counts them. A null or empty text has no bytes and no
     tokens. Rows with a null or repeated id are counted each by itself; other columns are ignored.
     `broadcast_bytes` bounds the broadcast part of the vocabulary and doesn't affect the result.
     """
@@ -71,7 +71,7 @@ def count_tokens(
     return counted.select("doc_id", "n_bytes", n_tokens.alias("n_tokens"))
 
 
-def _vocabulary(texts: DataFrame, definition: Broadcast[str]) -> DataFrame:
+def _vocabulary(texts: DataFrame, definition: Broadcast[TokenizerFile]) -> DataFrame:
     """Each distinct `pre_token`, its `uses` in the corpus and its number of `pieces`."""
     columns = "pre_token string, uses bigint"
     return (
@@ -97,13 +97,13 @@ def _most_used(vocabulary: DataFrame, budget: int) -> pa.Table:
 
 
 def _count_uses(
-    definition: Broadcast[str], batches: Iterable[pa.RecordBatch]
+    definition: Broadcast[TokenizerFile], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def merged(tables: list[pa.Table]) -> list[pa.RecordBatch]:
         groups = pa.concat_tables(tables).group_by("pre_token", use_threads=False)
         return groups.aggregate([("uses", "sum")]).rename_columns({"uses_sum": "uses"}).to_batches()
 
-    tokenizer, held = PreTokenizer(definition.value), []
+    tokenizer, held = definition.value.open(), []
     for block in text_blocks(batches):
         split = tokenizer.split(block["text"])
         held.append(pa.table({"pre_token": split.distinct, "uses": np.bincount(split.codes)}))
@@ -115,18 +115,20 @@ def _count_uses(
 
 
 def _count_pieces(
-    definition: Broadcast[str], batches: Iterable[pa.RecordBatch]
+    definition: Broadcast[TokenizerFile], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = PreTokenizer(definition.value)
+    tokenizer = definition.value.open()
     for batch in batches:
         yield batch.append_column("pieces", tokenizer.count_pieces(batch["pre_token"]))
 
 
 def _sum_common(
-    definition: Broadcast[str], common: Broadcast[pa.Table], batches: Iterable[pa.RecordBatch]
+    definition: Broadcast[TokenizerFile],
+    common: Broadcast[pa.Table],
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Per document, the tokens of its common pre-tokens and the frequencies of the rare ones."""
-    tokenizer, known = PreTokenizer(definition.value), common.value.combine_chunks()
+    tokenizer, known = definition.value.open(), common.value.combine_chunks()
     for block in text_blocks(batches):
         distinct, codes, offsets = tokenizer.split(block["text"])
         width = max(len(distinct), 1)

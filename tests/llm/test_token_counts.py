@@ -1,39 +1,54 @@
 from __future__ import annotations
 
+from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from panelwright.llm import queries
-from panelwright.llm.pre_tokens import PreTokenizer, tokenizer_path
+from panelwright.llm.pre_tokens import TokenizerFile, tokenizer_path
 from panelwright.llm.token_counts import count_tokens
 from panelwright.sources.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, in_order, with_clashes
 
 FRAGMENTS = [*" \n\t\r'a1!é\u00a0\u0301\x1c", "  ", "'s", "'ll"]
-FRAGMENTS += ["<|endoftext|>", "<|endof", "text|>"]
+FRAGMENTS += ["<|endoftext|>", "<|endof", "text|>", "\u2581"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=12).map("".join)
+FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 
 
-@pytest.fixture(scope="module")
-def splitter(tokenizer_file):
-    return PreTokenizer(Path(tokenizer_file).read_text(encoding="utf-8"))
+@cache
+def splitter(name):
+    return TokenizerFile(name, Path(tokenizer_path(name)).read_bytes()).open()
 
 
+@cache
+def library(name):
+    if name.endswith(".model"):
+        return SentencePieceProcessor(model_file=tokenizer_path(name)).encode
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("name", FILES)
 @settings(max_examples=1500, deadline=None)
 @given(texts=st.lists(TEXTS, max_size=4))
-def test_pre_tokens_give_the_ids_of_the_whole_text(splitter, encode, texts):
-    distinct, codes, offsets = splitter.split(pa.array(texts, pa.string()))
-    ids = splitter.ids(distinct).to_pylist()
-    for text, start, end in zip(texts, offsets, offsets[1:], strict=False):
-        assert [one for code in codes[start:end] for one in ids[code]] == encode(text)
+def test_pre_tokens_give_the_ids_of_the_whole_text(name, texts):
+    distinct, codes, offsets = splitter(name).split(pa.array(texts, pa.string()))
+    ids = splitter(name).ids(distinct).to_pylist()
+    for text, (start, end) in zip(texts, pairwise(offsets), strict=True):
+        assert [one for code in codes[start:end] for one in ids[code]] == library(name)(text)
 
 
-def test_texts_are_cut_into_single_pre_tokens(splitter):
-    distinct, codes, _ = splitter.split(pa.array(["It's  42°C, été\n\nok "]))
+def test_texts_are_cut_into_single_pre_tokens():
+    distinct, codes, _ = splitter(FILES[0]).split(pa.array(["It's  42°C, été\n\nok "]))
     expected = ["It", "'s", " ", " 42", "°", "C", ",", " été", "\n", "\n", "ok", " "]
     assert distinct.take(codes).to_pylist() == expected
 
@@ -59,9 +74,18 @@ def test_bytes_that_are_not_text(spark, tokenizer_file, encode):
     assert count_tokens(docs, tokenizer_file).first().n_tokens == len(encode("a\ufffdb"))
 
 
-def test_a_tokenizer_that_splits_otherwise_is_refused(spark):
-    with pytest.raises(ValueError, match="byte-level"):
-        count_tokens(documents(spark, []), tokenizer_path("word_bpe_49k.json"))
+@pytest.mark.parametrize("name", FILES[1:])
+def test_tokenizers_that_split_words(spark, name):
+    counts = count_tokens(documents(spark, ODD_ROWS), tokenizer_path(name)).drop("n_bytes")
+    expected = [(doc_id, len(library(name)(text or ""))) for doc_id, text in ODD_ROWS]
+    assert in_order(counts.collect()) == in_order(expected)
+
+
+def test_a_tokenizer_that_merges_across_words_is_refused(spark, tmp_path):
+    model = BPE({"a": 0, " ": 1, "a ": 2}, [("a", " ")])
+    Tokenizer(model).save(path := str(tmp_path / "phrases.json"))
+    with pytest.raises(ValueError, match="splits words"):
+        count_tokens(documents(spark, []), path)
 
 
 def test_query(spark, sample_dir, encode):
