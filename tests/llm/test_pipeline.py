@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from panelwright.sources.literals import literal_table
+from panelwright.sources.versions import read_published
 from panelwright.sources.workspace import checkpoint
 from tests.llm.corpus import LONG_TEXT, prose, with_clashes
 
@@ -51,3 +52,12 @@ def test_run(spark, tmp_path, rows):
     write_folder(spark, tmp_path, rows)
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert set(sorted_ids(pieces.collect())) == {row[0] for row in rows if row in CLEAN}
+
+
+def test_the_command_stores_full_sequences(spark, tmp_path, encode):
+    write_folder(spark, tmp_path, CLEAN[:80])
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "out")])
+    sequences = read_published(spark, str(tmp_path / "out"), "sequences").collect()
+    assert {len(sequence.ids) for sequence in sequences} == {4 * 1024}
+    tokens = sum(len(encode(text)) + 1 for _, text, _ in CLEAN[:80])
+    assert sum(sum(sequence.lengths) for sequence in sequences) == tokens

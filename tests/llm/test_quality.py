@@ -47,6 +47,24 @@ def test_counts_match_plain_python(spark):
     assert scored.where("kept AND base_failed OR NOT quality BETWEEN 0 AND 1").isEmpty()
 
 
+def test_the_other_counts_by_hand(spark):
+    text = "We saw it it in été too, on a DAY ?!\n42 | ok.\n\nno end"
+    counts = score_quality(documents(spark, [(1, text)])).first().asDict()
+    expected = {
+        "n_words": 16,
+        "n_distinct_words": 15,
+        "n_lines": 3,
+        "n_closed_lines": 2,
+        "n_stutters": 1,
+        "n_little_words": 9,
+        "n_capitals": 4,
+        "n_non_letters": 7,
+        "n_sign_runs": 1,
+        "n_letterless_words": 3,
+    }
+    assert {name: counts[name] for name in expected} == expected
+
+
 @pytest.mark.parametrize("copies", [0, 300])
 def test_junk_goes_but_one_tripped_rule_is_forgiven(spark, copies):
     clean = [(n, prose(n, 30 + n)) for n in range(300)]
