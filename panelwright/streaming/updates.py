@@ -154,9 +154,6 @@ class UpdateScorer(FeedJob):
         counts = ", ".join(f"{name} bigint" for name in _STATUS_COUNTS)
         sums = f"day date, {counts}, probability_sum double"
         self._days = StoredTable(spark, f"{folder}/days", sums, _summed_by_day)
-        if self._scores.exists() and not self._days.exists():
-            # The folder was begun when only the scores were kept.
-            self._days.merge(_day_terms(self._scores.read()))
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return first_deliveries(
