@@ -123,8 +123,10 @@ class Bucket:
         return size / _TYPICAL_CELL_BYTES
 
     def records(self) -> DataFrame:
-        """At least one row per readable file: its `header`, a run of data `records` from
-        `first_row` on, and their `row_count` and `column_count`."""
+        """At least one row per readable file, with a run of its data `records`.
+
+        A run has the file's `header`, its own `first_row`, and a `row_count` and `column_count`.
+        """
         if "records" in self.parts.columns:
             return self.parts
         shape = {"row_count": F.size("records"), "column_count": F.size("header")}

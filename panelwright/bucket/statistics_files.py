@@ -39,7 +39,7 @@ def statistics_key(spark: SparkSession, key: Column, root: str) -> Column:
 
 
 def write_statistics(
-    statistics: DataFrame, root: str, *, empty: DataFrame, unreadable: DataFrame
+    statistics: DataFrame, root: str, empty: DataFrame, unreadable: DataFrame
 ) -> DataFrame:
     """Write a file per `object_key`, with a line per column. Returns what was written where.
 

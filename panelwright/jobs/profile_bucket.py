@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from panelwright.bucket import profile
 from panelwright.bucket.files import Bucket
-from panelwright.bucket.statistics_files import read_statistics, write_statistics
+from panelwright.bucket.statistics_files import read_statistics, statistics_key, write_statistics
+from panelwright.sources.actions import run_together
 from panelwright.sources.versions import publish
 
 
@@ -42,24 +43,21 @@ def profile_bucket(bucket: Bucket, statistics_root: str, report_folder: str) ->
     The files are read once for all outputs. None of these counts as a CSV file of a bucket, so a
     rerun never profiles it.
     """
-    bucket = bucket.read_once()
-    shapes = profile.shapes(bucket)
-    written = write_statistics(
-        profile.column_statistics(bucket),
-        statistics_root,
-        empty=bucket.records().where(F.col("column_count") == 0),
-        unreadable=bucket.unreadable,
-    )
-    places = F.col("source_key").alias("object_key"), F.col("object_key").alias("statistics_key")
+    spark, bucket = bucket.files.sparkSession, bucket.read_once()
+    shapes, statistics = profile.shapes(bucket), profile.column_statistics(bucket)
+    place = statistics_key(spark, F.col("object_key"), statistics_root)
     tables = {
         "shapes": shapes,
         "rows_with_nulls": profile.rows_with_nulls(bucket),
-        "statistics_files": written.select(*places),
+        "statistics_files": shapes.select("object_key", place.alias("statistics_key")),
         "unreadable": bucket.unreadable,
     }
-    status = F.when(F.col("row_count").isNull(), "unreadable").otherwise("ok")
-    return BucketProfile(
-        read_statistics(written),
-        profile.file_summaries(bucket).withColumn("status", status),
-        **publish(shapes.sparkSession, report_folder, tables),
+    empty = bucket.records().where(F.col("column_count") == 0)
+    written, reports = run_together(
+        spark,
+        lambda: write_statistics(statistics, statistics_root, empty, bucket.unreadable),
+        lambda: publish(spark, report_folder, tables),
     )
+    status = F.when(F.col("row_count").isNull(), "unreadable").otherwise("ok")
+    summaries = profile.file_summaries(bucket).withColumn("status", status)
+    return BucketProfile(read_statistics(written), summaries, **reports)
