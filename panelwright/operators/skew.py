@@ -24,6 +24,8 @@ SMALL_TABLE_ROWS = 10_000
 _MAX_SHARES = 4096
 _BUCKETS_PER_SHARE = 32
 _PIECES_PER_SHARE = 4
+_LEAST_SPLIT_BYTES = 4 * 2**20
+_LEAST_TASK_BYTES = 2**19
 _SALT = "_salt"
 _ROW_WISE_JOINS = ("inner", "left", "left_semi", "left_anti")
 _EXACT = (IntegralType, StringType, DateType, TimestampType)
@@ -128,6 +130,14 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def spread_if_few_files(df: DataFrame) -> DataFrame:
+    """Deal out a stored table that is too small to give each core a split, before costly work."""
+    cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df)
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    is_lumpy = size < cores * _LEAST_SPLIT_BYTES and len(df.inputFiles()) < tasks
+    return df.repartition(tasks) if is_lumpy else df
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the table is within `spark.sql.autoBroadcastJoinThreshold`."""
     settings = df.sparkSession._jsparkSession.sessionState().conf()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+from types import SimpleNamespace
+
 import pytest
 
 from panelwright.cli import main
@@ -38,6 +41,19 @@ def test_a_saved_model_scores_a_batch_and_a_stream(run, sample_dir, tmp_path):
     assert "mean_probability" in daily
 
 
+def test_a_tuned_model_can_be_saved_used_and_reviewed(run, sample_dir, tmp_path):
+    panel, updates = (f"{sample_dir}/state_{name}.parquet" for name in ("years", "year_updates"))
+    run("fit", panel, tmp_path / "model", "--tune")
+    assert "reg_param" in run("score", updates, tmp_path / "model", tmp_path / "scores")
+    assert "best_probability" in run("review", panel, tmp_path / "review")
+
+
+def test_watching_pauses_for_its_interval(run, tmp_path, monkeypatch):
+    monkeypatch.setattr("panelwright.cli.time", SimpleNamespace(sleep=sys.exit))
+    with pytest.raises(SystemExit, match="300"):
+        run("watch", tmp_path, tmp_path / "watched", "--every", "5 minutes")
+
+
 def test_stored_tables_take_batches(run, sample_dir, tmp_path):
     panel, updates = (f"{sample_dir}/state_{name}.parquet" for name in ("years", "year_updates"))
     assert "kept" in run("upsert", updates, tmp_path / "panel", "--start-from", panel, "--compact")
