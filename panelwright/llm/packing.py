@@ -2,7 +2,7 @@
 
 Documents are cut only where they exceed the window. The lengths of the pieces are counted, a plan
 says which lengths go together (`packing_plan`), and the n-th piece of a length takes the n-th place
-that the plan has for it. Only the histogram and the plan pass through the driver program.
+that the plan has for it. Only the histogram is collected, and only the plan is broadcast.
 """
 
 from __future__ import annotations
@@ -22,7 +22,12 @@ from pyspark.sql import functions as F
 from panelwright.llm.blocks import byte_segments, bytes_and_offsets, offsets_of, text_blocks
 from panelwright.llm.columns import Shielded
 from panelwright.llm.packing_plan import Pack, plan_packs
-from panelwright.llm.pre_tokens import PreTokenizer, TokenizerFile, broadcast_tokenizer
+from panelwright.llm.pre_tokens import (
+    PreTokenizer,
+    TokenizerFile,
+    broadcast_tokenizer,
+    open_tokenizer,
+)
 from panelwright.operators.ordered import number_rows
 from panelwright.sources.literals import literal_table
 from panelwright.sources.workspace import materialise
@@ -59,7 +64,7 @@ def pack_documents(
     spark = docs.sparkSession
     definition = broadcast_tokenizer(spark, tokenizer)
     # Ids are stored and shuffled in two bytes each where that is enough.
-    narrow = max(definition.value.open().largest_id(), end_id) < 2**16
+    narrow = max(open_tokenizer(definition.value).largest_id(), end_id) < 2**16
     stored_type = np.dtype("<u2") if narrow else ID_TYPE
 
     source = Shielded(docs)
@@ -137,7 +142,7 @@ def _cut_pieces(
     stored_type: np.dtype,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    encoder = _Encoder(definition.value.open())
+    encoder = _Encoder(open_tokenizer(definition.value))
     for block in text_blocks(batches):
         ids, bounds = encoder.encode(block["text"])
         ids = np.insert(ids.astype(stored_type), bounds[1:], end_id)

@@ -26,6 +26,9 @@ from panelwright.llm.blocks import byte_segments, bytes_and_offsets, offsets_of,
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+# A file's name and content. Executors couldn't load a broadcast of one of this package's classes.
+TokenizerFile = tuple[str, bytes]
+
 _UNSEEN, _LETTER, _NUMBER, _OTHER, _BLANK = range(5)
 _SAMPLE_OF_KIND = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
 # Cutting takes some 30 bytes of arrays for each byte of text.
@@ -52,34 +55,30 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast[TokenizerFile]:
     """Send a tokenizer to the executors. One whose tokens may span pre-tokens is a `ValueError`."""
-    file = TokenizerFile(Path(path).name, Path(path).read_bytes())
-    file.open()
+    file = Path(path).name, Path(path).read_bytes()
+    open_tokenizer(file)
     return spark.sparkContext.broadcast(file)
 
 
-class TokenizerFile(NamedTuple):
+def open_tokenizer(file: TokenizerFile) -> PreTokenizer:
     """A `sentencepiece` model if the name ends in `.model`, or else a `tokenizers` JSON file."""
-
-    name: str
-    content: bytes
-
-    def open(self) -> PreTokenizer:
-        if self.name.endswith(".model"):
-            model = SentencePieceProcessor(model_proto=self.content, num_threads=1)
-            return _ByWords({model.id_to_piece(n): n for n in range(len(model))}, model.encode)
-
-        parts, tokenizer = json.loads(self.content), Tokenizer.from_buffer(self.content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        # Each pre-token is asked for once, and the word cache would stay in the worker for good.
-        if hasattr(tokenizer.model, "_resize_cache"):
-            tokenizer.model._resize_cache(0)
-        if parts["model"].get("dropout"):
-            raise ValueError(f"{self.name} merges at random")
-        if _is_plain_byte_level(parts):
-            return _ByteLevel(tokenizer)
-        vocabulary = tokenizer.get_vocab()
-        return _ByWords(vocabulary, lambda own: tokenizer.encode(own, add_special_tokens=False).ids)
+    name, content = file
+    if name.endswith(".model"):
+        model = SentencePieceProcessor(model_proto=content, num_threads=1)
+        return _ByWords({model.id_to_piece(n): n for n in range(len(model))}, model.encode)
+
+    parts, tokenizer = json.loads(content), Tokenizer.from_buffer(content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    # Each pre-token is asked for once, and the word cache would stay in the worker for good.
+    if hasattr(tokenizer.model, "_resize_cache"):
+        tokenizer.model._resize_cache(0)
+    if parts["model"].get("dropout"):
+        raise ValueError(f"{name} merges at random")
+    if _is_plain_byte_level(parts):
+        return _ByteLevel(tokenizer)
+    vocabulary = tokenizer.get_vocab()
+    return _ByWords(vocabulary, lambda own: tokenizer.encode(own, add_special_tokens=False).ids)
 
 
 class Split(NamedTuple):

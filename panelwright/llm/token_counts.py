@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from panelwright.llm.blocks import offsets_of, text_blocks
 from panelwright.llm.columns import Shielded
-from panelwright.llm.pre_tokens import TokenizerFile, broadcast_tokenizer
+from panelwright.llm.pre_tokens import TokenizerFile, broadcast_tokenizer, open_tokenizer
 from panelwright.operators.skew import balanced_join
 from panelwright.sources.workspace import materialise
 
@@ -40,9 +40,9 @@ def count_tokens(
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_bytes` in UTF-8 and `n_tokens`.
 
-    `tokenizer` is the path of a `TokenizerFile`. No begin or end token is added, and special
-    strings inside a text count as its library counts them. A null or empty text has no bytes and no
-    tokens. Rows with a null or repeated id are counted each by itself; other columns are ignored.
+    `tokenizer` is the path of a `tokenizers` or `sentencepiece` file. No begin or end token is
+    added, and special strings inside a text count as that library counts them. A null or empty text
+    has no tokens. Rows with a null or repeated id are each counted; other columns are ignored.
     `broadcast_bytes` bounds the broadcast part of the vocabulary and doesn't affect the result.
     """
     spark = docs.sparkSession
@@ -103,7 +103,7 @@ def _count_uses(
         groups = pa.concat_tables(tables).group_by("pre_token", use_threads=False)
         return groups.aggregate([("uses", "sum")]).rename_columns({"uses_sum": "uses"}).to_batches()
 
-    tokenizer, held = definition.value.open(), []
+    tokenizer, held = open_tokenizer(definition.value), []
     for block in text_blocks(batches):
         split = tokenizer.split(block["text"])
         held.append(pa.table({"pre_token": split.distinct, "uses": np.bincount(split.codes)}))
@@ -117,7 +117,7 @@ def _count_uses(
 def _count_pieces(
     definition: Broadcast[TokenizerFile], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = definition.value.open()
+    tokenizer = open_tokenizer(definition.value)
     for batch in batches:
         yield batch.append_column("pieces", tokenizer.count_pieces(batch["pre_token"]))
 
@@ -128,7 +128,7 @@ def _sum_common(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Per document, the tokens of its common pre-tokens and the frequencies of the rare ones."""
-    tokenizer, known = definition.value.open(), common.value.combine_chunks()
+    tokenizer, known = open_tokenizer(definition.value), common.value.combine_chunks()
     for block in text_blocks(batches):
         distinct, codes, offsets = tokenizer.split(block["text"])
         width = max(len(distinct), 1)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 from panelwright.llm import queries
-from panelwright.llm.pre_tokens import TokenizerFile, tokenizer_path
+from panelwright.llm.pre_tokens import open_tokenizer, tokenizer_path
 from panelwright.llm.token_counts import count_tokens
 from panelwright.sources.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, in_order, with_clashes
@@ -26,7 +26,7 @@ FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 
 @cache
 def splitter(name):
-    return TokenizerFile(name, Path(tokenizer_path(name)).read_bytes()).open()
+    return open_tokenizer((name, Path(tokenizer_path(name)).read_bytes()))
 
 
 @cache
