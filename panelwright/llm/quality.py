@@ -106,8 +106,11 @@ def measure_texts(rows: DataFrame, text: Column) -> DataFrame:
 
 
 def fit_rules(measured: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
-    """Estimate the rules' accuracies from all rows. Those with one `text_hash` count once, so that
-    a much-copied text can't teach the model that it is the only kind there is."""
+    """Estimate the rules' accuracies from all rows.
+
+    Rows with one `text_hash` count once, so that a much-copied text can't teach the model that it
+    is the only kind there is.
+    """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"there must be 1 to {MAX_RULES} rules")
     patterns = measured.groupBy(_votes(rules)).agg(F.count_distinct("text_hash")).collect()
@@ -215,8 +218,8 @@ def _repeat_words(words: Column) -> Column:
 
         return let(hashes, pair)
 
-    # Hashes of windows of 2, 4 and 8 words. The shorter ones at the end equal no others.
-    hashes = reduce(doubled, (1, 2, 4), words)
+    # Windows double in width while they fit. The shorter ones at the end equal no others.
+    hashes = reduce(doubled, [2**n for n in range(REPEAT_WINDOW.bit_length() - 1)], words)
     all_differ = F.size(F.array_distinct(hashes)) == F.size(words)
     exact = let(let(F.sort_array(F.transform(starts, spelt_out)), repeated_starts), covered)
     return F.when(all_differ, 0).otherwise(exact)

@@ -20,6 +20,7 @@ from panelwright.llm.sharding import Ring, write_shards
 from panelwright.llm.simhash import SimHash, group_near_duplicates
 from panelwright.llm.token_counts import count_tokens
 from panelwright.llm.url_filter import ALLOW, BLOCK, judge_urls
+from panelwright.operators.skew import spread_if_few_files
 from panelwright.sources.literals import literal_table
 from panelwright.sources.tables import read_table
 from panelwright.sources.workspace import work_folder
@@ -65,25 +66,25 @@ FROM addresses a LEFT JOIN LATERAL (
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is over the token limit."""
-    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(TOKENIZER))
+    counts = count_tokens(read_documents(spark, data_dir), tokenizer_path(TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, word for word or with other values."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     return find_contamination(docs.select("doc_id", "text"), benchmark).drop("text")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
-    return pack(read_table(spark, data_dir, "documents")).drop("ids")
+    return pack(read_documents(spark, data_dir)).drop("ids")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether it is kept, and its probability of being good."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    scored = score_quality(read_table(spark, data_dir, "documents"))
+    scored = score_quality(read_documents(spark, data_dir))
     return scored.select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
@@ -114,7 +115,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from the two thirds of them that aren't held out."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     judged = identify_language(docs, corpus_dictionaries(docs))
     held_out = _held_out(F.col("doc_id")).alias("held_out")
     return judged.select("doc_id", held_out, "lang_pred", "score", "rejected")
@@ -122,10 +123,15 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the smallest id among its near copies."""
-    groups = group_near_duplicates(read_table(spark, data_dir, "documents"), NEAR_COPIES)
+    groups = group_near_duplicates(read_documents(spark, data_dir), NEAR_COPIES)
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's documents, on all cores even if they lie in one small file."""
+    return spread_if_few_files(read_table(spark, data_dir, "documents"))
+
+
 def corpus_dictionaries(docs: DataFrame) -> dict[str, bytes]:
     """Language dictionaries from the labels of the documents that aren't held out."""
     source = Shielded(docs)

@@ -163,7 +163,7 @@ class _Stretches:
         return placed.join(lookup, in_sector & inside).drop("sector", "first", "last")
 
     def deal(self, counts: Mapping[int, int], capacities: list[int]) -> Iterator[_Run]:
-        """Go round the ring once. Full shards stay full, so the search never turns back."""
+        """Sweep the ring once. Full shards stay full, so the search never turns back."""
         loads, point = [0] * len(capacities), 0
         for stretch, count in sorted(counts.items()):
             point, rank = max(point, self._next_point[stretch]), 0
