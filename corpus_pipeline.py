@@ -75,7 +75,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = queries.read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir), name)
     return docs
