@@ -1,6 +1,6 @@
 """Packing tokenized documents into training sequences of one length, with little padding.
 
-Documents are cut only where they exceed the window. The lengths of the pieces are counted, a plan
+Documents are cut where they exceed the window. The lengths of the pieces are counted, a plan then
 says which lengths go together (`packing_plan`), and the n-th piece of a length takes the n-th place
 that the plan has for it. Only the histogram is collected, and only the plan is broadcast.
 """
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from panelwright.llm.blocks import byte_segments, bytes_and_offsets, offsets_of, text_blocks
 from panelwright.llm.columns import Shielded
-from panelwright.llm.packing_plan import Pack, plan_packs
+from panelwright.llm.packing_plan import Pack, limit_padding, plan_packs
 from panelwright.llm.pre_tokens import (
     PreTokenizer,
     TokenizerFile,
@@ -45,6 +45,7 @@ def pack_documents(
     window: int,
     end_id: int,
     depth: int = 3,
+    max_padding: float = 0.02,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -57,7 +58,9 @@ def pack_documents(
     ignored. The result doesn't depend on the order or partitioning of the rows.
 
     The plan looks for exact fits of up to `depth` pieces. For a window of over `MAX_SIZE_CLASSES`
-    tokens it works on lengths rounded up to that many classes.
+    tokens it works on lengths rounded up to that many classes. If over `max_padding` of all places
+    would be padding, the pieces of the emptiest sequences are laid end to end instead, which cuts
+    each of them once at most; a value of 1 never does that.
     """
     if window < 1 or not 1 <= depth <= 3:
         raise ValueError("the window must be positive and the depth 1, 2 or 3")
@@ -77,11 +80,15 @@ def pack_documents(
         partial(_cut_pieces, definition, window, end_id, stored_type), schema
     )
     pieces = materialise(cut.withColumn("piece", F.monotonically_increasing_id()), "pieces")
-    return pieces.join(_place(pieces, window, depth), "piece").select(
+    skipped, length = F.col("skipped"), F.col("length")
+    width = stored_type.itemsize
+    ids = F.substring("ids", (skipped * width + 1).cast("int"), (length * width).cast("int"))
+    placed = pieces.drop("length").join(_place(pieces, window, depth, max_padding), "piece")
+    return placed.select(
         "doc_id",
-        "start",
+        (F.col("start") + skipped).alias("start"),
         "length",
-        _widen(F.col("ids"), stored_type).alias("ids"),
+        _widen(ids, stored_type).alias("ids"),
         "doc_tokens",
         "sequence_id",
         "offset",
@@ -99,40 +106,61 @@ def assemble_sequences(pieces: DataFrame, *, window: int, pad_id: int) -> DataFr
     return sequences.select("sequence_id", padded.alias("ids"), lengths)
 
 
-def _place(pieces: DataFrame, window: int, depth: int) -> DataFrame:
-    """The `sequence_id` and `offset` of each `piece`."""
+def _place(pieces: DataFrame, window: int, depth: int, max_padding: float) -> DataFrame:
+    """The `sequence_id` and `offset` of the `length` ids that follow the `skipped` of a `piece`."""
     step = math.ceil(window / MAX_SIZE_CLASSES)
     capacity = window // step
     size = F.least(F.ceil(F.col("length") / step), F.lit(capacity))
     sized = pieces.select("piece", "draw", "start", "length", size.alias("size"))
     packs = plan_packs(dict(sized.groupBy("size").count().collect()), capacity, depth)
+    places = _places(pieces.sparkSession, *limit_padding(packs, capacity, max_padding), capacity)
 
+    turn, each, at = F.col("rank") - F.col("first_rank"), F.col("each"), F.col("at")
+    distance = F.floor(turn / each) * F.col("stride") + turn % each * F.col("size")
     ranked = number_rows(sized, keys=["size"], order=["draw", "start", "piece"], name="rank")
-    turn = F.col("rank") - F.col("first_rank")
-    earlier = (
-        Window.partitionBy("sequence_id")
-        .orderBy(F.desc("size"), "rank")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    positioned = (
+        ranked.join(F.broadcast(places), "size")
+        .where((turn >= 0) & (turn < F.col("pieces")))
+        .withColumn("at", F.col("origin") + distance)
     )
+
+    def part(begin: Column, skipped: Column, end: Column) -> Column:
+        length = (end - skipped).alias("length")
+        return F.struct(begin.alias("at"), skipped.alias("skipped"), length)
+
+    room = capacity - at % capacity
+    head = F.when(F.col("size") > room, room * step).otherwise(F.col("length"))
+    parts = F.array(part(at, F.lit(0), head), part(at + room, head, F.col("length")))
+    so_far = Window.partitionBy("sequence_id").orderBy("at")
     return (
-        ranked.join(F.broadcast(_places(pieces.sparkSession, packs)), "size")
-        .where((turn >= 0) & (turn < F.col("each") * F.col("repeats")))
-        .withColumn("sequence_id", F.col("first_sequence") + F.floor(turn / F.col("each")))
-        .withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0)))
-        .select("piece", "sequence_id", "offset")
+        positioned.select("piece", F.inline(parts))
+        .where(F.col("length") > 0)
+        .withColumn("sequence_id", F.floor(at / capacity))
+        .withColumn("offset", F.sum("length").over(so_far) - F.col("length"))
+        .drop("at")
     )
 
 
-def _places(spark: SparkSession, packs: list[Pack]) -> DataFrame:
-    """The ranks of each size that each pack takes. A plan has a few packs per size at most."""
-    rows, taken, sequences = [], Counter(), 0
+def _places(
+    spark: SparkSession, packs: list[Pack], loose: Mapping[int, int], capacity: int
+) -> DataFrame:
+    """Where some ranks of a size go, counted along all the sequences in a row.
+
+    From `origin` on, `each` pieces lie side by side after every `stride`. A plan has a few packs
+    per size at most, so the table's length doesn't depend on the number of pieces.
+    """
+    rows, taken, end = [], Counter(), 0
     for contents, repeats in packs:
+        origin, end = end, end + repeats * capacity
         for size, each in contents:
-            rows.append((size, taken[size], each, repeats, sequences))
+            rows.append((size, taken[size], each * repeats, origin, each, capacity))
             taken[size] += each * repeats
-        sequences += repeats
-    columns = "size bigint, first_rank bigint, each bigint, repeats bigint, first_sequence bigint"
-    return literal_table(spark, rows, columns)
+            origin += each * size
+    for size, number in sorted(loose.items()):
+        rows.append((size, taken[size], number, end, 1, size))
+        end += number * size
+    names = ("size", "first_rank", "pieces", "origin", "each", "stride")
+    return literal_table(spark, rows, ", ".join(f"{name} bigint" for name in names))
 
 
 def _cut_pieces(

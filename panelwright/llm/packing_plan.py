@@ -6,6 +6,7 @@ Packing without Cross-contamination"). Its cost depends on the window, not on th
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -22,6 +23,11 @@ class Pack(NamedTuple):
     contents: tuple[tuple[int, int], ...]
     repeats: int
 
+    @property
+    def fill(self) -> int:
+        """The sum of the sizes in one window."""
+        return sum(size * number for size, number in self.contents)
+
 
 def plan_packs(histogram: Mapping[int, int], capacity: int, depth: int = 3) -> list[Pack]:
     """Packs with exactly one place for each piece; `histogram` counts the pieces of each size.
@@ -46,6 +52,29 @@ def plan_packs(histogram: Mapping[int, int], capacity: int, depth: int = 3) -> l
     return packs + _best_fit(left.tolist(), capacity)
 
 
+def limit_padding(
+    packs: list[Pack], capacity: int, max_padding: float
+) -> tuple[list[Pack], Counter[int]]:
+    """Break up the emptiest windows until that share is padding at most, or none can be saved.
+
+    Some sizes fit together in no way, such as many copies of just over half a window. Returns the
+    remaining packs and the numbers of loose pieces by size, which are to be laid end to end.
+    """
+    least = sum(pack.fill * pack.repeats for pack in packs) / capacity
+    allowed = max(math.ceil(least), math.floor(least / max(1 - max_padding, _TOLERANCE)))
+    excess = (sum(pack.repeats for pack in packs) - allowed) * capacity
+    kept, loose = [], Counter()
+    for pack in sorted(packs, key=lambda pack: pack.fill):
+        room = capacity - pack.fill
+        broken = min(pack.repeats, -(-excess // room)) if excess > 0 and room else 0
+        excess -= broken * room
+        for size, number in pack.contents:
+            loose[size] += number * broken
+        if broken < pack.repeats:
+            kept.append(Pack(pack.contents, pack.repeats - broken))
+    return kept[::-1], +loose
+
+
 def solve_repeats(fillings: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The x >= 0 that minimises |Ax - counts|, by the active-set method of Lawson and Hanson.
 

@@ -47,17 +47,18 @@ def test_least_squares_finds_fits_that_greed_misses():
 
 def check_pieces(pieces, rows, encode, window, end_id):
     """Each id lies in one piece, and sequences are gapless. Returns the sequences' fills."""
-    expected = []
+    expected, found = Counter(), Counter()
     for doc_id, text in rows:
-        ids = np.array([*encode(text), end_id], ID_TYPE)
-        cuts = range(0, len(ids), window)
-        expected += [(doc_id, at, ids[at : at + window].tobytes(), len(ids)) for at in cuts]
-    found = [(piece.doc_id, piece.start, bytes(piece.ids), piece.doc_tokens) for piece in pieces]
-    assert Counter(found) == Counter(expected)
+        ids = [*encode(text), end_id]
+        expected.update((doc_id, len(ids), *placed) for placed in enumerate(ids))
+    for piece in pieces:
+        ids = enumerate(np.frombuffer(piece.ids, ID_TYPE).tolist(), piece.start)
+        found.update((piece.doc_id, piece.doc_tokens, *placed) for placed in ids)
+    assert found == expected
 
     sequences = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert piece.length * ID_TYPE.itemsize == len(piece.ids)
+        assert 0 < piece.length * ID_TYPE.itemsize == len(piece.ids)
         assert piece.offset == sum(sequences[piece.sequence_id])
         sequences[piece.sequence_id].append(piece.length)
     assert sorted(sequences) == list(range(len(sequences)))
@@ -84,6 +85,21 @@ def test_many_copies_pack_alike_in_any_partitioning(spark, tokenizer_file, encod
     assert sum(fills) > 0.98 * 128 * len(fills)
 
 
+@pytest.mark.parametrize("window", [100, 2501])
+def test_sizes_that_never_fit_are_cut_only_to_limit_padding(spark, tokenizer_file, encode, window):
+    rows = [(n, " a" * (window * (60 + n % 2) // 100)) for n in range(400)]
+
+    def packed(max_padding):
+        options = {"window": window, "end_id": 0, "max_padding": max_padding}
+        pieces = pack_documents(documents(spark, rows), tokenizer_file, **options).collect()
+        fills = check_pieces(pieces, rows, encode, window, 0)
+        return len(pieces) - len(rows), 1 - sum(fills) / window / len(fills)
+
+    (no_cuts, most), (some_cuts, less), (more_cuts, least) = map(packed, (1, 0.2, 0.02))
+    assert 0 == no_cuts < some_cuts < more_cuts < len(rows)
+    assert most > 0.38 and 0.19 < less < 0.202 and least < 0.022
+
+
 def test_sequences_hold_their_pieces_and_then_padding(spark, tokenizer_file):
     docs = documents(spark, [(n, prose(n, 3 + n)) for n in range(30)])
     pieces = pack_documents(docs, tokenizer_file, window=32, end_id=0)
@@ -107,6 +123,7 @@ def test_query(spark, medium_dir, encode):
     pieces = queries.pack(docs).collect()
     fills = check_pieces(pieces, docs.select("doc_id", "text").collect(), encode, 1024, 0)
     assert sum(fills) > 0.97 * 1024 * len(fills)
+    assert all(piece.start % 1024 == 0 for piece in pieces)
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
     listed = queries.packed_pieces(spark, medium_dir).collect()
     assert in_order(listed) == in_order(piece[:-1] for piece in pieces)
