@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelwright.operators.skew import hot_key_rows, task_count
+from panelwright.operators.skew import SMALL_TABLE_ROWS, hot_key_rows, task_count
 from panelwright.sources.workspace import checkpoint
 
 _SLICE = "_slice"
@@ -126,7 +126,7 @@ def _slices(
     """
     spark, rows = df.sparkSession, checkpoint(df)
     size, slices = rows.count(), min(task_count(spark), _MAX_SLICES)
-    if size <= hot_key_rows(spark):
+    if size <= min(SMALL_TABLE_ROWS, hot_key_rows(spark)):
         return rows, None
 
     parts = [F.col(part) if isinstance(part, str) else part for part in (*keys, *order)]
