@@ -8,7 +8,7 @@ No task needs a whole component, nor all the links of one node.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -24,15 +24,21 @@ LINKS_AT_ONCE = 500_000
 # 2**64 over the golden ratio. It is odd, so multiplying by it permutes the 64-bit numbers.
 _SCRAMBLER = 0x9E3779B97F4A7C15
 
+Batches = Iterable[pa.RecordBatch]
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each `node` of `links` (left, right; bigints, not null) and its `component`.
 
-    A component is named by one of its nodes; which one is arbitrary.
+def connected_components(
+    rows: DataFrame, find_links: Callable[[Batches], Batches] = iter
+) -> DataFrame:
+    """Each `node` of some links (left, right; bigints, not null) and its `component`.
+
+    The links are the rows, or what `find_links` makes of a task's rows. It runs in the worker that
+    merges them, so they are never sent anywhere. A component is named by any one of its nodes.
     """
     levels = []
     while True:
-        stars = links.mapInArrow(partial(_stars, len(levels)), "node bigint, root bigint")
+        merge = partial(_stars, len(levels), find_links)
+        stars = rows.mapInArrow(merge, "node bigint, root bigint")
         roots = F.sort_array(F.collect_set("root")).alias("roots")
         level = materialise(stars.groupBy("node").agg(roots), "component-level")
         first = F.col("roots")[0]
@@ -40,7 +46,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         joining = level.where(F.size("roots") > 1)
         if joining.isEmpty():
             return reduce(_expand, reversed(levels))
-        links = joining.select(first.alias("left"), F.explode("roots").alias("right"))
+        rows = joining.select(first.alias("left"), F.explode("roots").alias("right"))
+        find_links = iter
 
 
 def _expand(of_roots: DataFrame, level: DataFrame) -> DataFrame:
@@ -51,13 +58,16 @@ def _expand(of_roots: DataFrame, level: DataFrame) -> DataFrame:
     return materialise(joined.select("node", component), "components")
 
 
-def _stars(level: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in batches:
+def _stars(
+    level: int, find_links: Callable[[Batches], Batches], batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    held, count = [], 0
+    for batch in find_links(batches):
         held.append(np.stack([batch["left"].to_numpy(), batch["right"].to_numpy()]))
-        if sum(links.shape[1] for links in held) >= LINKS_AT_ONCE:
+        count += batch.num_rows
+        if count >= LINKS_AT_ONCE:
             yield _merge(np.hstack(held), level)
-            held = []
+            held, count = [], 0
     if held:
         yield _merge(np.hstack(held), level)
 

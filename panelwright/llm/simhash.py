@@ -116,21 +116,37 @@ def fingerprint(text: Column, shingle_words: int) -> Column:
     return of_texts(text.cast("binary"))
 
 
-def near_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
-    """Links (left, right) between the distinct `fingerprint` values that are near one another.
+def grid_visits(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
+    """Each distinct `fingerprint` with each `cell` that it visits; a cell's rows come together."""
+    visits = _visited_cells(fingerprints, simhash)
+    return visits.repartition("cell").sortWithinPartitions("cell", "fingerprint")
 
-    Each such pair is listed at least once.
-    """
-    cells = _visited_cells(fingerprints, simhash).repartition("cell")
-    return cells.sortWithinPartitions("cell", "fingerprint").mapInArrow(
-        partial(_verified_links, simhash.max_distance), "left bigint, right bigint"
-    )
+
+def verified_links(
+    max_distance: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The near pairs (left, right) among a task's `grid_visits`, by their exact distance."""
+    cells = prints = np.zeros(0, np.int64)
+    for batch in batches:
+        # The last cell of a batch may go on in the next.
+        open_cell = np.flatnonzero(cells == cells[-1:])
+        cells = np.concatenate([cells[open_cell], batch["cell"].to_numpy()])
+        prints = np.concatenate([prints[open_cell], batch["fingerprint"].to_numpy()])
+        later, gap = np.arange(len(open_cell), len(cells)), 1
+        while len(later := later[later >= gap]):
+            later = later[cells[later] == cells[later - gap]]
+            left, right = prints[later - gap], prints[later]
+            near = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
+            if near.any():
+                yield pa.record_batch({"left": left[near], "right": right[near]})
+            gap += 1
 
 
 def _with_least(prints: DataFrame, name: str, simhash: SimHash) -> DataFrame:
     """Add the `least` value of a column among all the rows of each row's component."""
     points = materialise(prints.groupBy("fingerprint").agg(F.min(name).alias("least")), "points")
-    components = connected_components(near_links(points.select("fingerprint"), simhash))
+    visits = grid_visits(points.select("fingerprint"), simhash)
+    components = connected_components(visits, partial(verified_links, simhash.max_distance))
     members = components.withColumnRenamed("node", "fingerprint")
     groups = members.join(points, "fingerprint").groupBy("component")
     leasts = groups.agg(F.min("least").alias("least_linked"))
@@ -164,26 +180,6 @@ def _visited_cells(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     return cells
 
 
-def _verified_links(
-    max_distance: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Compare each fingerprint with those before it in its cell. Rows come sorted by cell."""
-    cells = prints = np.zeros(0, np.int64)
-    for batch in batches:
-        # The last cell of a batch may go on in the next.
-        open_cell = np.flatnonzero(cells == cells[-1:])
-        cells = np.concatenate([cells[open_cell], batch["cell"].to_numpy()])
-        prints = np.concatenate([prints[open_cell], batch["fingerprint"].to_numpy()])
-        later, gap = np.arange(len(open_cell), len(cells)), 1
-        while len(later := later[later >= gap]):
-            later = later[cells[later] == cells[later - gap]]
-            left, right = prints[later - gap], prints[later]
-            near = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
-            if near.any():
-                yield pa.record_batch({"left": left[near], "right": right[near]})
-            gap += 1
-
-
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     columns = [islice(words, skip, None) for skip in range(min(shingle_words, len(words)))]

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from functools import partial
 
 import pytest
 import xxhash
@@ -9,7 +10,13 @@ from pyspark.sql import functions as F
 
 from panelwright.llm import queries
 from panelwright.llm.components import connected_components
-from panelwright.llm.simhash import SimHash, drop_near_duplicates, group_near_duplicates, near_links
+from panelwright.llm.simhash import (
+    SimHash,
+    drop_near_duplicates,
+    grid_visits,
+    group_near_duplicates,
+    verified_links,
+)
 from panelwright.sources.literals import literal_table
 from panelwright.sources.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, with_clashes
@@ -70,7 +77,9 @@ def test_the_grid_finds_exactly_the_near_pairs(spark, distance, segments):
             values.add(centre ^ sum(1 << bit for bit in rng.sample(bits, rng.randint(0, 5))))
     prints = literal_table(spark, [(signed(value),) for value in values], "fingerprint bigint")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        links = near_links(prints, SimHash(max_distance=distance, segments=segments)).collect()
+        visits = grid_visits(prints, SimHash(max_distance=distance, segments=segments))
+        verify = partial(verified_links, distance)
+        links = visits.mapInArrow(verify, "left bigint, right bigint").collect()
     near = [(a, b) for a in values for b in values if 0 < (a ^ b).bit_count() <= distance]
     assert set(map(frozenset, links)) == {frozenset(map(signed, pair)) for pair in near}
 
