@@ -6,20 +6,29 @@ benchmark. Matches that line up are then checked for slot consistency: a re-para
 replaces each of the item's values by one value throughout, and a chance likeness doesn't.
 
 Names are told by their capitals, so a copy in another case has another template. Windows of the
-plain lower-cased words therefore go through the same join. Everything runs in Spark's functions.
+plain lower-cased words therefore go through the same join.
+
+A passage that many items share, such as an instruction, would pair each of them with each document
+that has it. Documents with the same matching windows are then grouped first, and one stands in for
+the group. Everything runs in Spark's functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.llm.columns import Shielded, text_digest, window_starts
+from panelwright.llm.columns import Shielded, let, text_digest, window_starts
 from panelwright.llm.sparse_join import sparse_join
+from panelwright.operators.skew import balanced_join, task_count
 from panelwright.sources.workspace import materialise
 
+# Up to this many hits for one window, grouping the documents would cost more than it saves.
+MAX_DIRECT_HITS = 8
+
 NUMBER, NAME, UNIT, PRONOUN = "<number>", "<name>", "<unit>", "<pronoun>"
 
 # English numerals that are written out.
@@ -121,13 +130,65 @@ def with_template(texts: DataFrame) -> DataFrame:
 def _best_items(source: Shielded, text: str, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """One row for the `digest` of each contaminated text."""
     index = materialise(_index(benchmark, matching), "benchmark-windows")
-    widths = sorted(index.agg(F.collect_set(F.size("item_words"))).first()[0])
+    hashes = index.groupBy("hash", F.size("item_words").alias("width")).count()
+    widths, most_hits = hashes.agg(F.collect_set("width"), F.max("count")).first()
+
+    def windows_of(texts: DataFrame) -> DataFrame:
+        width = F.explode(F.lit(sorted(widths)).cast("array<int>"))
+        return _windows(with_template(texts), width, matching.window)
+
     content = source.text(text)
     texts = source.rows.select(text_digest(content).alias("digest"), content.alias("text"))
-    width = F.explode(F.lit(widths).cast("array<int>"))
-    windows = _windows(with_template(texts), width, matching.window)
-    hits = sparse_join(windows.drop("templated"), index, ["hash"])
+    if (most_hits or 0) <= MAX_DIRECT_HITS:
+        return _judge(windows_of(texts), index, matching)
+
+    suspects = materialise(_traces(windows_of(texts), index), "suspects")
+    stand_ins = suspects.groupBy("trace").agg(F.min("digest").alias("digest"))
+    stand_ins = materialise(stand_ins, "stand-ins")
+    examples = sparse_join(texts, stand_ins, ["digest"]).drop("trace").distinct()
+    # Few bytes make many hits here, so adaptive execution must not merge the tasks.
+    examples = examples.repartition(task_count(index.sparkSession), "digest")
+    verdicts = _judge(windows_of(examples), index, matching).join(stand_ins, "digest")
+    of_traces = materialise(verdicts.drop("digest"), "trace-verdicts")
+    return balanced_join(suspects, of_traces, "trace").drop("trace")
+
+
+def _traces(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """A `trace` for the `digest` of each text that has a window of the index.
+
+    It stands for all that decides in `_judge`: these windows, the gaps between them, and which of
+    their words are equal. So texts that fill the same slots in the same pattern share a trace. Gaps
+    as long as the longest item are all alike, since no alignment reaches across one.
+    """
+    longest = F.lit(index.agg(F.max("item_tokens")).first()[0])
+    known = materialise(index.select("hash").distinct(), "benchmark-hashes")
+    tokens = F.when(F.col("templated"), F.col("template")).otherwise(F.col("words"))
+    hit = F.struct("start", F.xxhash64("hash", tokens).alias("content"), "words")
+
+    def after_gap(own: Column, before: Column) -> Column:
+        return F.xxhash64(F.least(own["start"] - before["start"], longest), own["content"])
 
+    def earlier_use(own: Column, before: Column) -> Column:
+        return F.xxhash64(own["at"], F.when(own["word"] == before["word"], before["at"]))
+
+    def outline(hits: Column) -> Column:
+        words = F.flatten(hits["words"])
+        uses = F.transform(words, lambda word, at: F.struct(word.alias("word"), at.alias("at")))
+        repeats = F.sort_array(_with_predecessors(F.sort_array(uses), earlier_use))
+        return F.concat(_with_predecessors(hits, after_gap), repeats)
+
+    trace = text_digest(let(F.sort_array(F.collect_set(hit)), outline).cast("string"))
+    return sparse_join(windows, known, ["hash"]).groupBy("digest").agg(trace.alias("trace"))
+
+
+def _with_predecessors(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each item of an array with the one before it, which is null for the first."""
+    return let(items, lambda own: F.transform(own, lambda one, n: combine(one, F.get(own, n - 1))))
+
+
+def _judge(windows: DataFrame, index: DataFrame, matching: Matching) -> DataFrame:
+    """Match the windows with the index, and sum up the evidence against each contaminated text."""
+    hits = sparse_join(windows.drop("templated"), index, ["hash"])
     matched = F.col("matched_tokens")
     ranking = F.struct(-matched, F.isnull("item_id"), "item_id", "item")
     evidence = F.struct("matched_tokens", "coverage", "item_id", "reparameterised")

@@ -1,10 +1,11 @@
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
 
-from panelwright.llm import queries
+from panelwright.llm import decontamination, queries
 from panelwright.llm.decontamination import drop_contaminated, find_contamination, with_template
 from panelwright.sources.literals import literal_table
 from panelwright.sources.tables import read_table
@@ -22,6 +23,8 @@ ITEMS = [
     (3, "yes or no"),
     (4, prose(77, 60)),
 ]
+INSTRUCTION = "read the question below and think step by step before you give the final answer"
+INSTRUCTED_ITEMS = [(100 + n, f"{INSTRUCTION} {prose(100 + n, 30)}") for n in range(12)]
 
 
 def benchmark(spark, items=ITEMS):
@@ -96,6 +99,46 @@ def test_odd_rows_and_many_copies(spark, either_route):
     assert in_order(kept.select("doc_id", "text").collect()) == in_order(ODD_ROWS)
 
 
+def test_a_passage_of_many_items_is_matched_once_for_all_its_documents(spark, monkeypatch):
+    def counting(windows, *rest):
+        matched.append(windows.select("digest").distinct().count())
+        return match(windows, *rest)
+
+    matched, match = [], decontamination._judge
+    monkeypatch.setattr(decontamination, "_judge", counting)
+    twice = [f"{INSTRUCTION} fence {prose(n, 60 + n)} {INSTRUCTION}" for n in range(20)]
+    varied = [QUESTION.format("Mia", "Raj", "Mia", "Raj", n, n + 50, "km") for n in range(10, 30)]
+    rows = judge(spark, [INSTRUCTION] * 20 + twice + varied, ITEMS + INSTRUCTED_ITEMS)
+    assert {(row.n_items, row.item_id, row.matched_tokens) for row in rows[:40]} == {(12, 100, 15)}
+    assert {(row.item_id, row.reparameterised) for row in rows[40:]} == {(1, True)}
+    assert matched == [3]
+
+
+def test_grouping_the_documents_changes_no_result(spark, either_route, monkeypatch):
+    rng, items = random.Random(3), ITEMS + INSTRUCTED_ITEMS
+
+    def passage():
+        names, numbers = rng.choices(["Mia", "Raj", "Tom"], k=4), rng.choices([3, 5, 7, 9], k=2)
+        question = QUESTION.format(*names, *numbers, rng.choice(["km", "miles"]))
+        words = rng.choice([question, question, INSTRUCTION, rng.choice(items)[1]]).split()
+        middle = len(words) // 2
+        return " ".join(words[:middle] + ["inserted"] * rng.choice([0, 0, 1, 70]) + words[middle:])
+
+    texts = [" ".join(passage() for _ in range(rng.randint(0, 2))) for _ in range(120)]
+    grouped = judge(spark, texts, items)
+    monkeypatch.setattr(decontamination, "MAX_DIRECT_HITS", len(items))
+    assert grouped == judge(spark, texts, items)
+    assert {row.reparameterised for row in grouped} == {True, False, None}
+
+
+@pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
+def test_grouping_keeps_clean_rows_and_drops_all_copies(spark, rows):
+    leaks = [(None, INSTRUCTION), *[(12, f"{INSTRUCTION} " * 300)] * 5] if rows else []
+    docs = with_clashes(documents(spark, rows + leaks), "trace", "digest")
+    kept = drop_contaminated(docs, benchmark(spark, INSTRUCTED_ITEMS))
+    assert in_order(kept.select("doc_id", "text").collect()) == in_order(rows)
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], ITEMS), ([(1, ORIGINAL)], [])])
 def test_empty_tables(spark, rows, items):
     kept = drop_contaminated(documents(spark, rows), benchmark(spark, items))
