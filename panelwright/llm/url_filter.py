@@ -7,13 +7,12 @@ grow with the number of rules. Full digests then confirm the hits, and precedenc
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.llm.columns import Shielded
 from panelwright.llm.sparse_join import sparse_join
+from panelwright.llm.url_forms import canonical_host, canonical_path, lower_ascii
 from panelwright.operators.skew import salted_join
 from panelwright.sources.workspace import materialise
 
@@ -30,12 +29,15 @@ def judge_urls(
     *,
     url: str = "url",
     default: str = ALLOW,
+    canonical: bool = False,
     prefix_bytes: int = PREFIX_BYTES,
 ) -> DataFrame:
     """Add each URL's `host` and `path`, the `rule` that decides it, and the `verdict`.
 
     The host follows the first `://` up to `/`, `?` or `#`, with A-Z lower-cased; the path then runs
-    up to `?` or `#`. Both are empty if the URL is null or has no `://`.
+    up to `?` or `#`. Both are empty if the URL is null or has no `://`. With `canonical`, those
+    of URLs and rules are brought to one spelling (`url_forms`), so that a port, a user name, an
+    escaped letter or a `..` doesn't get a page past a rule.
 
     `rules` has the columns host, path and verdict. A rule fits its host and all subdomains if the
     URL's path starts with the rule's. The longest rule wins, then the longer host, then `block`.
@@ -45,29 +47,38 @@ def judge_urls(
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict must be {ALLOW} or {BLOCK}")
     source = Shielded(pages)
-    rows = _with_address(source, url)
-    decided = _decide(rows, rules, prefix_bytes)
+    rows = _with_address(source, url, canonical)
+    decided = _decide(rows, rules, prefix_bytes, canonical)
     judged = salted_join(rows, decided, _ADDRESS, "left").fillna({"verdict": default})
     return source.restore(judged, *_ADDRESS, "rule", "verdict")
 
 
-def drop_blocked(pages: DataFrame, rules: DataFrame, *, url: str = "url") -> DataFrame:
+def drop_blocked(
+    pages: DataFrame, rules: DataFrame, *, url: str = "url", canonical: bool = False
+) -> DataFrame:
     """The pages that `judge_urls` allows. Those far from any block list aren't shuffled."""
     source = Shielded(pages)
-    rows = _with_address(source, url)
-    blocked = _decide(rows, rules, PREFIX_BYTES).where(F.col("verdict") == BLOCK)
+    rows = _with_address(source, url, canonical)
+    blocked = _decide(rows, rules, PREFIX_BYTES, canonical).where(F.col("verdict") == BLOCK)
     addresses = materialise(blocked.select(*_ADDRESS), "blocked-urls")
     return source.restore(sparse_join(rows, addresses, _ADDRESS, "left_anti"))
 
 
-def _with_address(source: Shielded, url: str) -> DataFrame:
+def _with_address(source: Shielded, url: str, canonical: bool) -> DataFrame:
     host, path = (F.regexp_extract(source.text(url), _HOST_AND_PATH, group) for group in (1, 2))
-    return source.rows.withColumns({"host": _lower_ascii(host), "path": path})
+    return source.rows.withColumns(_address(host, path, canonical))
+
 
+def _address(host: Column, path: Column, canonical: bool) -> dict[str, Column]:
+    if not canonical:
+        return {"host": lower_ascii(host), "path": path}
+    rooted = F.when(host != "", canonical_path(path)).otherwise(path)
+    return {"host": canonical_host(host), "path": rooted}
 
-def _decide(rows: DataFrame, rules: DataFrame, prefix_bytes: int) -> DataFrame:
+
+def _decide(rows: DataFrame, rules: DataFrame, prefix_bytes: int, canonical: bool) -> DataFrame:
     """The winning rule and its verdict, for each address that a rule fits."""
-    index = materialise(_index(rules, prefix_bytes), "url-rules")
+    index = materialise(_index(rules, prefix_bytes, canonical), "url-rules")
     # It takes rules of n * n / 2 characters to have n lengths, so both lists are short.
     host_lengths, path_lengths = index.agg(
         F.collect_set("host_length"), F.collect_set("path_length")
@@ -83,9 +94,9 @@ def _decide(rows: DataFrame, rules: DataFrame, prefix_bytes: int) -> DataFrame:
     )
 
 
-def _index(rules: DataFrame, prefix_bytes: int) -> DataFrame:
+def _index(rules: DataFrame, prefix_bytes: int, canonical: bool) -> DataFrame:
     source = Shielded(rules)
-    host, path = _lower_ascii(source.text("host")), source.text("path")
+    host, path = _address(source.text("host"), source.text("path"), canonical).values()
     digest = _digest(host, path)
     usable = source.rows.where((host != "") & source.text("verdict").isin(ALLOW, BLOCK))
     return usable.select(
@@ -122,7 +133,3 @@ def _expand(addresses: DataFrame, host_lengths: list[int], path_lengths: list[in
 def _digest(host: Column, path: Column) -> Column:
     # No URL has a "#" in its host or path, so two expressions can't run into one another.
     return F.unhex(F.sha2(F.concat(host, F.lit("#"), path), 256))
-
-
-def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from itertools import product
+from urllib.parse import urljoin, urlsplit
 
 import pytest
 
@@ -74,9 +75,39 @@ def test_rules_with_nulls_and_no_rules(spark):
         assert [row.verdict for row in judged.orderBy("url").collect()] == verdicts
 
 
-def test_very_long_url(spark, rules):
+def test_no_spelling_gets_past_canonical_rules(spark, either_route):
+    # The addresses and the credentials in them are made up for the test.
+    blocked = [
+        "http://name:word@Example.NET.:8080/caf%C3%A9/",
+        "http://ex%41mple..net//café/a",
+        "http://example.net/en/../%63afé/.",
+        "http://example.net/en/%2e%2E/café/100%",
+        "http://[::1]:80",
+    ]
+    allowed = [
+        "http://example.net@example.org/café/",
+        "http://example.net/café/../en/",
+        "http://example.net/café%2Fa+%zz%ff",
+        "example.net/café/",
+        None,
+    ]
+    listed = [("example.net.", "caf%c3%a9/", "block"), ("[::1]", None, "block")]
+    rules, given = literal_table(spark, listed, RULE_COLUMNS), pages(spark, blocked + allowed)
+    kept = drop_blocked(given, rules, canonical=True).collect()
+    assert in_order(kept) == in_order((url,) for url in allowed)
+
+
+def test_dot_segments_are_resolved_as_by_the_standard_library(spark, rules):
+    paths = ["/" + "/".join(own) for own in product(["a", "é.", ".", "..", "..."], repeat=4)]
+    judged = judge_urls(pages(spark, [f"http://h{path}" for path in paths]), rules, canonical=True)
+    expected = {f"http://h{path}": urlsplit(urljoin("http://h", path)).path for path in paths}
+    assert dict(judged.select("url", "path").collect()) == expected
+
+
+@pytest.mark.parametrize("canonical", [False, True])
+def test_very_long_url(spark, rules, canonical):
     url = "http://" + "a." * 200_000 + "net/es/" + "b/" * 200_000
-    assert judge_urls(pages(spark, [url]), rules).first().rule == "net/es/"
+    assert judge_urls(pages(spark, [url]), rules, canonical=canonical).first().rule == "net/es/"
 
 
 def test_clashing_columns_and_empty_table(spark, rules):
