@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator
-from itertools import accumulate, count, repeat
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelwright.llm.columns import Shielded
 from panelwright.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, parse_html
+from panelwright.llm.list_markers import ListMarkers
 
 # A wider cell pushes its row out of line instead of padding all the other rows.
 MAX_COLUMN_WIDTH = 60
@@ -72,7 +73,7 @@ class _Style(NamedTuple):
     visible: bool = True
     preformatted: bool = False
     align: str = "left"
-    markers: Iterator[str] | None = None
+    markers: ListMarkers | None = None
 
 
 class _Canvas:
@@ -174,14 +175,12 @@ def _draw(node: Element | str, canvas: _Canvas, parent: _Style) -> None:
 def _draw_block(element: Element, canvas: _Canvas, style: _Style) -> None:
     name = element.name
     gap = name in _SET_OFF and not (name in LISTS and style.markers)
-    if name == "ol":
-        numbers = count(_integer(element, "start"))
-        style = style._replace(markers=(f"{number}. " for number in numbers))
-    elif name in LISTS:
-        style = style._replace(markers=repeat("* "))
+    if name in LISTS:
+        style = style._replace(markers=_markers(element))
     canvas.end_block(gap=gap)
     if name == "li":
-        canvas.indent(next(style.markers or repeat("* ")))
+        markers = style.markers or ListMarkers()
+        canvas.indent(markers.take(_integer(element, "value", markers.number)))
     else:
         canvas.indent("  " if name in _INDENTED else "")
     (_draw_table if name == "table" else _draw_children)(element, canvas, style)
@@ -189,6 +188,20 @@ def _draw_block(element: Element, canvas: _Canvas, style: _Style) -> None:
     canvas.outdent()
 
 
+def _markers(element: Element) -> ListMarkers:
+    if element.name != "ol":
+        return ListMarkers()
+    first, step = (_shown_items(element), -1) if "reversed" in element.attributes else (1, 1)
+    return ListMarkers(element.attributes.get("type", "1"), _integer(element, "start", first), step)
+
+
+def _shown_items(element: Element) -> int:
+    """The number of a list's own items, through any wrappers."""
+    inner = (own for own in element.children if not isinstance(own, str) and own.name not in LISTS)
+    shown = (own for own in inner if _computed(own, _Style())[0] != "none")
+    return sum((own.name == "li") + _shown_items(own) for own in shown)
+
+
 class _Cell(NamedTuple):
     columns: range
     lines: list[str]
@@ -277,6 +290,6 @@ def _span(cell: Element, attribute: str) -> int:
     return min(max(_integer(cell, attribute), 1), MAX_SPAN)
 
 
-def _integer(element: Element, attribute: str) -> int:
+def _integer(element: Element, attribute: str, default: int = 1) -> int:
     found = _INTEGER.match(element.attributes.get(attribute, ""))
-    return int(found[1]) if found else 1
+    return int(found[1]) if found else default
