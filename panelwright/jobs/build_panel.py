@@ -42,12 +42,16 @@ _REQUIRED_COLUMNS = {
 
 @dataclass(frozen=True)
 class PanelInputs:
-    """The tables that a panel is built from. Without `state_codes`, US postal codes are used."""
+    """The tables that a panel is built from. Without `state_codes`, US postal codes are used.
+
+    `paths` says where they are stored, so that a restarted job can tell whether they have changed.
+    """
 
     places: DataFrame
     place_properties: DataFrame
     observations: DataFrame
     state_codes: DataFrame | None = None
+    paths: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         for name, kinds in _REQUIRED_COLUMNS.items():
@@ -59,7 +63,8 @@ class PanelInputs:
         """Read the tables by their own schemas, so that a missing column is noticed."""
         names = [name for name in _REQUIRED_COLUMNS if name != "state_codes" or not us_codes]
         paths = [table_path(data_dir, name) for name in names]
-        return cls(*run_together(spark, *[partial(spark.read.parquet, path) for path in paths]))
+        tables = run_together(spark, *[partial(spark.read.parquet, path) for path in paths])
+        return cls(*tables, paths=tuple(paths))
 
 
 @dataclass(frozen=True)

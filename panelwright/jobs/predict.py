@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 from functools import cache
@@ -21,10 +20,9 @@ from panelwright.model.tuning import DEFAULT_GRID
 from panelwright.panel.labels import AVERAGE, LABEL, RATE
 from panelwright.panel.measures import PANEL_YEARS
 from panelwright.sources.actions import run_together
+from panelwright.sources.tables import files_stamp
 from panelwright.sources.versions import VersionedFolder, publish, read_published
 
-log = logging.getLogger(__name__)
-
 PANEL_SCHEMA = (
     "place_id string, year int, state string, population bigint, income double, age double, "
     "crime bigint, state_abbreviation string"
@@ -44,7 +42,8 @@ def observations_to_predictions(
 
     A folder stands for one run. Calling again with it reuses the finished stages `panel`, `model`
     and `predictions`. It redoes one that is half-written, made with other parameters, or made from
-    an older version of the stage before. Places without a name are labelled but not scored.
+    an older version of the stage before or of the files in `inputs.paths`. Places without a name
+    are labelled but not scored.
     """
     spark = inputs.observations.sparkSession
     panels = VersionedFolder(spark, f"{run_folder}/panel")
@@ -52,8 +51,9 @@ def observations_to_predictions(
     predictions = VersionedFolder(spark, f"{run_folder}/predictions")
 
     scope = {"parent": parent, "place_type": place_type, "years": sorted(years)}
-    if not _is_finished(panels, json.dumps(scope)):
-        panels.annotate(build_panel(inputs, panels.path, **scope).version, json.dumps(scope))
+    origin = json.dumps({**scope, "files": files_stamp(spark, inputs.paths)})
+    if not panels.is_reusable(origin):
+        panels.annotate(build_panel(inputs, panels.path, **scope).version, origin)
     from_panel = {"panel": panels.current().number}
 
     @cache
@@ -62,7 +62,7 @@ def observations_to_predictions(
         return Experiment(panel, Split(keys=("place_id", "year")))
 
     settings = json.dumps({"grid": [asdict(penalty) for penalty in grid]})
-    if not _is_finished(models, settings, **from_panel):
+    if not models.is_reusable(settings, **from_panel):
         experiment = load_experiment()
         search, states = run_together(
             spark, lambda: experiment.search(grid), lambda: index_states(experiment.rows)
@@ -71,7 +71,7 @@ def observations_to_predictions(
         models.annotate(models.require(), settings)
     from_model = {"model": models.current().number}
 
-    if not _is_finished(predictions, **from_model):
+    if not predictions.is_reusable(**from_model):
         experiment, model = load_experiment(), LogisticModel.load(spark, models.path)
         split = F.when(has_features(), F.col("split")).alias("split")
         scored = model.score(experiment.split.assign(experiment.labelled)).select(
@@ -79,11 +79,3 @@ def observations_to_predictions(
         )
         publish(spark, predictions.path, {"predictions": scored}, **from_model)
     return read_published(spark, predictions.path, "predictions")
-
-
-def _is_finished(stage: VersionedFolder, parameters: str = "", **made_from: int) -> bool:
-    version = stage.current()
-    made_with = version and (version.tags, stage.note(version))
-    finished = made_with == (made_from, parameters)
-    log.info("%s %s", "reusing" if finished else "writing", stage.path)
-    return finished

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelwright.sources.versions import escape_glob
 
@@ -40,6 +43,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def files_stamp(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short text that changes when a file of these tables is added, removed or rewritten.
+
+    It is made from names, sizes and times. No file is opened, and no list of them is collected.
+    """
+    if not paths:
+        return ""
+    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+    mixed = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return files.agg(F.concat_ws("-", F.count("*"), mixed)).first()[0]
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, *, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:

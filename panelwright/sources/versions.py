@@ -8,6 +8,7 @@ too. A folder has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.sources.actions import run_together
 
+log = logging.getLogger(__name__)
+
 FINISHED_MARKER = "_FINISHED"
 LIVE_LIST = "_LIVE"
 
@@ -62,6 +65,13 @@ class VersionedFolder:
         """The text that `annotate` kept, or the empty one."""
         return self._read(self._marker(version))
 
+    def is_reusable(self, note: str = "", **tags: int) -> bool:
+        """Whether the current version has exactly this note and these tags."""
+        version = self.current()
+        reusable = version is not None and (self.note(version), version.tags) == (note, tags)
+        log.info("%s %s", "reusing" if reusable else "writing", self.path)
+        return reusable
+
     def entries(self, folder: str, pattern: str) -> list[str]:
         """The names in a folder on this file system that match a glob pattern."""
         found = self._files.globStatus(self._hadoop_path(escape_glob(folder), pattern))

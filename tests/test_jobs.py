@@ -255,6 +255,23 @@ def test_the_chain_redoes_the_stages_whose_parameters_changed(spark, sample_dir,
     assert run(years=[2015], grid=[NO_PENALTY]) == ({2015}, [2, 3, 3])
 
 
+def test_the_chain_starts_anew_when_an_input_table_grows(spark, sample_dir, tmp_path):
+    def run():
+        inputs = PanelInputs.read(spark, str(tmp_path))
+        options = {"parent": HOME_COUNTRY, "grid": ONE_CANDIDATE}
+        rows = observations_to_predictions(inputs, str(tmp_path / "run"), **options)
+        return {row.year for row in rows.collect()}
+
+    for name in ("places", "place_properties", "state_codes"):
+        read_table(spark, sample_dir, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    fetches, latest = read_table(spark, sample_dir, "observations"), F.col("date") == "2019"
+    fetches.where(~latest).write.parquet(f"{tmp_path}/observations.parquet")
+    assert run() == set(range(2011, 2019))
+    fetches.where(latest).write.parquet(f"{tmp_path}/observations.parquet", mode="append")
+    assert run() == run() == set(range(2011, 2020))
+    assert len(versions(tmp_path / "run" / "panel")) == 2
+
+
 def test_updates_may_come_in_any_batches_twice_or_after_a_stop(spark, awkward_dir, tmp_path):
     panel = read_table(spark, awkward_dir, "state_years")
     updates = read_table(spark, awkward_dir, "state_year_updates")
