@@ -18,8 +18,8 @@ from panelwright.llm.packing import assemble_sequences
 from panelwright.llm.quality import drop_low_quality
 from panelwright.llm.simhash import drop_near_duplicates
 from panelwright.session import build_session
-from panelwright.sources.tables import read_table
-from panelwright.sources.versions import publish
+from panelwright.sources.tables import files_stamp, read_table, table_path
+from panelwright.sources.versions import VersionedFolder, publish, read_published
 from panelwright.sources.workspace import materialise
 
 
@@ -81,14 +81,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, stage_folder: str) -> DataFrame:
+    """Like `run`, but keep the stages in `stage_folder` and go on after the last finished one.
+
+    All are redone if the files of `documents` or `benchmark` have changed. Other settings or
+    another tokenizer need a new folder.
+    """
+    docs = queries.read_documents(spark, sf_dir)
+    origin = files_stamp(spark, [table_path(sf_dir, name) for name in ("documents", "benchmark")])
+    for name, stage in STAGES:
+        stored = VersionedFolder(spark, f"{stage_folder}/{name}")
+        if not stored.is_reusable(origin):
+            publish(spark, stored.path, {"rows": stage(spark, docs, sf_dir)})
+            stored.annotate(stored.require(), origin)
+        docs = read_published(spark, stored.path, "rows")
+        origin += f" {name}-{stored.require().number}"
+    return docs
+
+
 def main(argv: list[str] | None = None) -> None:
     """Run the pipeline and store its result as the table `sequences`, padded with the end token."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="folder for the result")
+    parser.add_argument("--stages", help="folder that keeps each stage, to resume after a stop")
     args = parser.parse_args(argv)
     spark = build_session("corpus pipeline")
-    pieces = run(spark, args.data_dir)
+    pieces = resume(spark, args.data_dir, args.stages) if args.stages else run(spark, args.data_dir)
     sequences = assemble_sequences(pieces, window=queries.SEQUENCE_TOKENS, pad_id=queries.END_ID)
     publish(spark, args.output, {"sequences": sequences})
 

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from panelwright.sources.literals import literal_table
 from panelwright.sources.versions import read_published
 from panelwright.sources.workspace import checkpoint
 from tests.llm.corpus import LONG_TEXT, prose, with_clashes
+from tests.support import failing
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM = prose(999, 40)
@@ -54,6 +56,26 @@ def test_run(spark, tmp_path, rows):
     assert set(sorted_ids(pieces.collect())) == {row[0] for row in rows if row in CLEAN}
 
 
+def test_a_stopped_run_resumes_and_new_documents_start_it_anew(spark, tmp_path, monkeypatch):
+    def resume():
+        corpus_pipeline.main([str(tmp_path), f"{tmp_path}/out", "--stages", str(folder)])
+        pieces = read_published(spark, f"{folder}/packing", "rows").where("start = 0")
+        made = [len(list((folder / name).iterdir())) for name, _ in corpus_pipeline.STAGES]
+        return sorted_ids(pieces.collect()), made
+
+    write_folder(spark, tmp_path, sum(PLANTED, CLEAN[:70]))
+    folder = tmp_path / "stages"
+    stopping = ("simhash_near_dedup", lambda spark, docs, sf_dir: failing(docs))
+    with monkeypatch.context() as patch, pytest.raises(PySparkException):
+        patch.setattr(corpus_pipeline, "STAGES", [*corpus_pipeline.STAGES[:2], stopping])
+        resume()
+    assert resume() == (sorted_ids(CLEAN[:70]), [1, 1, 2, 1, 1])
+
+    more = literal_table(spark, [(*row, None, None) for row in CLEAN[70:80]], COLUMNS)
+    more.write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    assert resume() == (sorted_ids(CLEAN[:80]), [2, 2, 3, 2, 2])
+
+
 def test_the_command_stores_full_sequences(spark, tmp_path, encode):
     write_folder(spark, tmp_path, CLEAN[:80])
     corpus_pipeline.main([str(tmp_path), str(tmp_path / "out")])
