@@ -63,12 +63,13 @@ class Matching:
 
     Tokens are words, numbers, unit signs and single CJK characters; case and punctuation are left
     out. Windows have `window` tokens, or all those of a shorter item. An item of fewer than
-    `min_item_tokens` is too common a phrase to match. A template window may have placeholders for
-    half of its tokens at most.
+    `min_item_tokens` is too common a phrase to match.
 
     Matching windows must cover `min_tokens` of the item, or the share `min_coverage` of it. Windows
     with other slot values count only where at least `min_consistency` of the distinct (item value,
-    document value) pairs can be kept in a one-to-one mapping, judged from either side.
+    document value) pairs can be kept in a one-to-one mapping, judged from either side. The windows
+    that line up must also hold, between them, half of `window` in literal words, or half of
+    `min_item_tokens` if they cover `min_coverage` of the item: placeholders alone prove nothing.
     """
 
     window: int = 8
@@ -130,7 +131,7 @@ def with_template(texts: DataFrame) -> DataFrame:
 def _best_items(source: Shielded, text: str, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """One row for the `digest` of each contaminated text."""
     index = materialise(_index(benchmark, matching), "benchmark-windows")
-    hashes = index.groupBy("hash", F.size("item_words").alias("width")).count()
+    hashes = index.where("NOT bare").groupBy("hash", F.size("item_words").alias("width")).count()
     widths, most_hits = hashes.agg(F.collect_set("width"), F.max("count")).first()
 
     def windows_of(texts: DataFrame) -> DataFrame:
@@ -139,8 +140,12 @@ def _best_items(source: Shielded, text: str, benchmark: DataFrame, matching: Mat
 
     content = source.text(text)
     texts = source.rows.select(text_digest(content).alias("digest"), content.alias("text"))
+
+    def revisit(digests: DataFrame) -> DataFrame:
+        return windows_of(sparse_join(texts, digests, ["digest"]))
+
     if (most_hits or 0) <= MAX_DIRECT_HITS:
-        return _judge(windows_of(texts), index, matching)
+        return _judge(windows_of(texts), index, matching, revisit)
 
     suspects = materialise(_traces(windows_of(texts), index), "suspects")
     stand_ins = suspects.groupBy("trace").agg(F.min("digest").alias("digest"))
@@ -148,7 +153,7 @@ def _best_items(source: Shielded, text: str, benchmark: DataFrame, matching: Mat
     examples = sparse_join(texts, stand_ins, ["digest"]).drop("trace").distinct()
     # Few bytes make many hits here, so adaptive execution must not merge the tasks.
     examples = examples.repartition(task_count(index.sparkSession), "digest")
-    verdicts = _judge(windows_of(examples), index, matching).join(stand_ins, "digest")
+    verdicts = _judge(windows_of(examples), index, matching, revisit).join(stand_ins, "digest")
     of_traces = materialise(verdicts.drop("digest"), "trace-verdicts")
     return balanced_join(suspects, of_traces, "trace").drop("trace")
 
@@ -186,14 +191,19 @@ def _with_predecessors(items: Column, combine: Callable[[Column, Column], Column
     return let(items, lambda own: F.transform(own, lambda one, n: combine(one, F.get(own, n - 1))))
 
 
-def _judge(windows: DataFrame, index: DataFrame, matching: Matching) -> DataFrame:
+def _judge(
+    windows: DataFrame,
+    index: DataFrame,
+    matching: Matching,
+    revisit: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """Match the windows with the index, and sum up the evidence against each contaminated text."""
-    hits = sparse_join(windows.drop("templated"), index, ["hash"])
+    hits = _hits(windows, index, revisit)
     matched = F.col("matched_tokens")
     ranking = F.struct(-matched, F.isnull("item_id"), "item_id", "item")
     evidence = F.struct("matched_tokens", "coverage", "item_id", "reparameterised")
     return (
-        _covered_tokens(_consistent_windows(hits, matching.min_consistency))
+        _covered_tokens(_consistent_windows(hits, matching))
         .withColumn("coverage", matched / F.col("item_tokens"))
         .where((matched >= matching.min_tokens) | (F.col("coverage") >= matching.min_coverage))
         .groupBy("digest")
@@ -202,8 +212,33 @@ def _judge(windows: DataFrame, index: DataFrame, matching: Matching) -> DataFram
     )
 
 
+def _hits(
+    windows: DataFrame, index: DataFrame, revisit: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Pair the windows with those of the index. `revisit` gives the windows of some digests.
+
+    Bare windows would pair every row of numbers with every other. They can't count without literal
+    words in line with them, so they are looked up only where another hit has placed their item.
+    """
+    hits = sparse_join(windows.drop("templated"), index.where("NOT bare"), ["hash"])
+    bare = index.where("bare")
+    if bare.isEmpty():
+        return hits
+    hits = materialise(hits, "window-hits")
+    placed = hits.select("digest", "item", (F.col("start") - F.col("item_start")).alias("shift"))
+    expected = sparse_join(placed.distinct(), bare, ["item"])
+    expected = expected.withColumn("start", F.col("item_start") + F.col("shift")).drop("shift")
+    expected = materialise(expected, "bare-windows")
+    again = revisit(materialise(expected.select("digest").distinct(), "revisited"))
+    found = sparse_join(again.drop("templated"), expected, ["digest", "start", "hash"])
+    return hits.unionByName(found)
+
+
 def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The windows of each distinct item text that are worth looking for."""
+    """The windows of each distinct item text, with the places of their `literals` in the item.
+
+    A template window is `bare` if it has only placeholders. One without any repeats its words.
+    """
     source = Shielded(benchmark)
     items = (
         source.rows.groupBy(source.text("text").alias("text"))
@@ -212,10 +247,13 @@ def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
     sized = with_template(items).withColumn("item_tokens", F.size("words"))
     windows = _windows(sized, F.least("item_tokens", F.lit(matching.window)), matching.window)
-    slots = F.size(F.filter("template", lambda token: token.startswith("<")))
-    telling = ~F.col("templated") | ((slots > 0) & (2 * slots <= F.size("template")))
+    start = F.col("start")
+    places = F.transform("template", lambda token, n: F.when(~token.startswith("<"), start + n))
+    telling = ~F.col("templated") | (F.size("literals") < F.size("template"))
     return (
-        windows.where(telling & (F.col("item_tokens") >= max(matching.min_item_tokens, 1)))
+        windows.withColumn("literals", F.array_compact(places))
+        .where(telling & (F.col("item_tokens") >= max(matching.min_item_tokens, 1)))
+        .withColumn("bare", F.col("templated") & (F.size("literals") == 0))
         .drop("templated")
         .withColumnsRenamed({name: f"item_{name}" for name in ("start", "words", "template")})
     )
@@ -237,7 +275,7 @@ def _windows(texts: DataFrame, width: Column, widest: int) -> DataFrame:
     )
 
 
-def _consistent_windows(hits: DataFrame, min_consistency: float) -> DataFrame:
+def _consistent_windows(hits: DataFrame, matching: Matching) -> DataFrame:
     """Per alignment of an item with a text, the `starts` in the item of the windows that count.
 
     Each place where the item occurs has its own alignment, and so its own slot values. An alignment
@@ -252,22 +290,25 @@ def _consistent_windows(hits: DataFrame, min_consistency: float) -> DataFrame:
     width = F.size("words").alias("width")
     aligned = hits.groupBy("digest", "item", "item_id", "item_tokens", width, alignment).agg(
         F.array_distinct(F.flatten(F.collect_set(F.when(confirmed, slots)))).alias("slots"),
+        F.flatten(F.collect_set(F.when(confirmed, F.col("literals")))).alias("literals"),
         F.collect_set(F.when(confirmed, F.col("item_start"))).alias("starts"),
         F.collect_set(F.when(verbatim, F.col("item_start"))).alias("verbatim_starts"),
     )
     values = [F.size(F.array_distinct(F.col("slots")[side])) for side in ("item_words", "words")]
-    consistent = F.least(*values) >= min_consistency * F.size("slots")
+    consistent = F.least(*values) >= matching.min_consistency * F.size("slots")
+    whole = _tokens_in_windows() / F.col("item_tokens") >= matching.min_coverage
+    shortest = F.when(whole, matching.min_item_tokens).otherwise(matching.window)
+    convincing = consistent & (2 * F.size(F.array_distinct("literals")) >= shortest)
     return aligned.withColumns(
         {
-            "starts": F.when(consistent, F.col("starts")).otherwise(F.col("verbatim_starts")),
-            "reparameterised": consistent & (F.size("starts") > F.size("verbatim_starts")),
+            "starts": F.when(convincing, F.col("starts")).otherwise(F.col("verbatim_starts")),
+            "reparameterised": convincing & (F.size("starts") > F.size("verbatim_starts")),
         }
     )
 
 
 def _covered_tokens(alignments: DataFrame) -> DataFrame:
     """Per text and item, the number of the item's tokens in the windows of all alignments."""
-    tokens = F.transform("starts", lambda start: F.sequence(start, start + F.col("width") - 1))
     return (
         alignments.withColumn("start", F.explode("starts"))
         .groupBy("digest", "item", "item_id", "item_tokens", "width")
@@ -275,5 +316,10 @@ def _covered_tokens(alignments: DataFrame) -> DataFrame:
             F.collect_set("start").alias("starts"),
             F.max("reparameterised").alias("reparameterised"),
         )
-        .withColumn("matched_tokens", F.size(F.array_distinct(F.flatten(tokens))))
+        .withColumn("matched_tokens", _tokens_in_windows())
     )
+
+
+def _tokens_in_windows() -> Column:
+    tokens = F.transform("starts", lambda start: F.sequence(start, start + F.col("width") - 1))
+    return F.size(F.array_distinct(F.flatten(tokens)))

@@ -61,6 +61,37 @@ def test_other_values_count_only_if_they_are_consistent(spark, either_route):
     assert all(row.reparameterised and row.coverage == 1 for row in rows[:3])
 
 
+def test_questions_that_are_mostly_slots(spark):
+    # The questions and their look-alikes are made up for the test.
+    items = [
+        (1, "Tom has $5. Ann has $7. How many dollars do Tom and Ann have?"),
+        (2, "Bob ran 3 km, Eve 4 km. Who won?"),
+        (3, "Ada, Bob, Eve and Tom: 1, 2, 3, 4"),
+    ]
+    texts = {
+        "Mia has $9. Raj has $4. How many dollars do Mia and Raj have?": (1, 1.0, True),
+        "Mia has $9. Raj has $4. How many dollars do Eve and Bob have?": (None, 0.0, None),
+        "Raj ran 8 miles, Mia 6 miles. Who won?": (2, 1.0, True),
+        "Oslo, Rome, Bern and Riga: 5, 6, 7, 8": (None, 0.0, None),
+    }
+    found = [(row.item_id, row.coverage, row.reparameterised) for row in judge(spark, texts, items)]
+    assert found == list(texts.values())
+
+
+def test_long_runs_of_slots_count_in_line_with_literal_words(spark, either_route, monkeypatch):
+    def numbers(first):
+        return ", ".join(map(str, range(first, first + 20)))
+
+    # The questions are made up for the test.
+    forms = ["Find the mean of {}.", "{}: which is largest?"]
+    items = [(n, form.format(numbers(30 * n))) for n, form in enumerate(forms)]
+    texts = [form.format(numbers(100)) for form in (*forms, "{}")] + [forms[0].format("7, " * 20)]
+    rows = judge(spark, texts, items)
+    assert [(row.item_id, row.coverage) for row in rows] == [(0, 1), (1, 1), (None, 0), (None, 0)]
+    monkeypatch.setattr(decontamination, "MAX_DIRECT_HITS", 0)
+    assert judge(spark, texts, items) == rows
+
+
 def test_parts_edits_and_short_items(spark):
     words = ITEMS[3][1].split()
     texts = {
