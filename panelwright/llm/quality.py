@@ -177,11 +177,12 @@ def _votes(rules: Sequence[Rule]) -> Column:
 def _outline(text: Column) -> Column:
     """The text with one letter for each run of small ones, and without most plain words.
 
-    It has the same matches of `_COUNTED_PATTERNS`, in a fraction of the length.
+    It has the same matches of `_COUNTED_PATTERNS`, in a fraction of the length. A word goes only if
+    a small letter follows, so the last of a run still parts a punctuation mark from the line's end.
     """
     outline = F.regexp_replace(text, r"\p{Ll}+", "a")
     for _ in range(2):
-        outline = F.replace(outline, F.lit(" a "), F.lit(" "))
+        outline = F.replace(outline, F.lit(" a a"), F.lit(" a"))
     return outline
 
 

@@ -6,8 +6,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from panelwright.llm import queries
+from panelwright.llm import quality, queries
 from panelwright.llm.label_model import fit_label_model
 from panelwright.llm.quality import drop_low_quality, score_quality
 from panelwright.sources.tables import read_table
@@ -65,6 +66,19 @@ def test_the_other_counts_by_hand(spark):
     assert {name: counts[name] for name in expected} == expected
 
 
+def test_patterns_are_counted_as_on_the_whole_text(spark):
+    # Menu lines and random fragments, made up for the test.
+    rng = random.Random(5)
+    parts = [" home", " é", " ", " ", "\n", " \n", "\t", "\r", ".", ":", "?!", "#", "X", "x", "7"]
+    texts = [f"Menu:{' home' * n} {end}" for n in range(9) for end in ("\n", "\r\n", "")]
+    texts += ["".join(rng.choices(parts, k=n % 40)) for n in range(2000)]
+    docs = documents(spark, enumerate(texts))
+    patterns = quality._COUNTED_PATTERNS
+    whole = F.array(*[F.regexp_count("text", F.lit(pattern)) for pattern in patterns.values()])
+    rows = quality.measure_texts(docs, F.col("text")).select("text", F.array(*patterns), whole)
+    assert [text for text, counted, expected in rows.collect() if counted != expected] == []
+
+
 @pytest.mark.parametrize("copies", [0, 300])
 def test_junk_goes_but_one_tripped_rule_is_forgiven(spark, copies):
     clean = [(n, prose(n, 30 + n)) for n in range(300)]
