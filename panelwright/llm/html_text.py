@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import re
 import unicodedata
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -13,14 +15,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.llm.columns import Shielded
-from panelwright.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, parse_html
+from panelwright.llm.html_tree import (
+    BLOCKS,
+    CELLS,
+    HEADINGS,
+    LISTS,
+    ROW_GROUPS,
+    Element,
+    parse_html,
+)
 from panelwright.llm.list_markers import ListMarkers
 
 # A wider cell pushes its row out of line instead of padding all the other rows.
 MAX_COLUMN_WIDTH = 60
 # A table with a taller cell, or with a table inside, lays out the page; its cells are stacked.
 MAX_CELL_LINES = 5
-MAX_SPAN = 20
+# The HTML standard reads a greater colspan as this.
+MAX_COLSPAN = 1000
+# Deeper items keep their lines and markers but move no further right, which bounds the margins.
+MAX_DEPTH = 100
 
 # Elements that a browser doesn't show, or shows something else in place of.
 _HIDDEN = frozenset(
@@ -37,6 +50,9 @@ _COLLAPSIBLE = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 _DECLARATION = re.compile(r"(?:^|;)\s*+([a-z-]++)\s*+:\s*+([\w-]+)")
 _INTEGER = re.compile(r"\s*+(-?[0-9]{1,9})")
 
+# Drawing yields its inner steps to `_run`, so that no depth of nesting overflows Python's stack.
+_Steps = Iterator["_Steps"]
+
 
 def extract_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
     """Add each page's visible `text`; see `visible_text`. Nothing is shuffled.
@@ -63,7 +79,7 @@ def visible_text(page: str) -> str:
     """
     canvas = _Canvas()
     plain = page.removeprefix("\ufeff").replace("\0", "").replace("\r\n", "\n").replace("\r", "\n")
-    _draw_children(parse_html(plain), canvas, _Style())
+    _run(_draw_children(parse_html(plain), canvas, _Style()))
     return "\n".join(canvas.finish())
 
 
@@ -84,6 +100,7 @@ class _Canvas:
         self._line: list[str] = []
         self._margins: list[str] = []
         self._gap = False
+        self._top = 0
 
     def write(self, text: str, *, preformatted: bool = False) -> None:
         if preformatted:
@@ -101,18 +118,21 @@ class _Canvas:
     def break_line(self) -> None:
         """End the line, even if it is empty."""
         text, self._line = "".join(self._line).replace("\xa0", " ").rstrip(), []
-        if self._lines and (not text or (self._gap and self._lines[-1])):
-            self._lines.append("")
         if text:
-            self._lines.append("".join(self._margins) + text)
+            if self._gap and self._lines[-1]:
+                self._lines.append("")
+            margins = self._margins[-MAX_DEPTH:]
+            self._lines.append("".join(margins) + text)
             # A list marker is shown on its item's first line only.
-            self._margins = [" " * len(margin) for margin in self._margins]
+            self._margins[-MAX_DEPTH:] = [" " * len(margin) for margin in margins]
             self._gap = False
+        elif len(self._lines) > self._top:
+            self._lines.append("")
 
     def end_block(self, *, gap: bool) -> None:
         if self._line:
             self.break_line()
-        self._gap |= gap
+        self._gap |= gap and len(self._lines) > self._top
 
     def indent(self, margin: str) -> None:
         self._margins.append(margin)
@@ -120,9 +140,17 @@ class _Canvas:
     def outdent(self) -> None:
         self._margins.pop()
 
+    @contextmanager
+    def trimmed(self) -> Iterator[None]:
+        """Leave out the empty lines before and after what is drawn meanwhile."""
+        outer, self._top = self._top, len(self._lines)
+        yield
+        self.finish()
+        self._top = outer
+
     def finish(self) -> list[str]:
         self.end_block(gap=False)
-        while self._lines and not self._lines[-1]:
+        while len(self._lines) > self._top and not self._lines[-1]:
             self._lines.pop()
         return self._lines
 
@@ -149,14 +177,23 @@ def _computed(element: Element, parent: _Style) -> tuple[str, _Style]:
     return display, style
 
 
-def _draw_children(element: Element, canvas: _Canvas, style: _Style) -> None:
+def _run(steps: _Steps) -> None:
+    pending = [steps]
+    while pending:
+        if inner := next(pending[-1], None):
+            pending.append(inner)
+        else:
+            pending.pop()
+
+
+def _draw_children(element: Element, canvas: _Canvas, style: _Style) -> _Steps:
     for place, child in enumerate(element.children):
         if place == 0 and element.name in _PREFORMATTED and isinstance(child, str):
             child = child.removeprefix("\n")
-        _draw(child, canvas, style)
+        yield _draw(child, canvas, style)
 
 
-def _draw(node: Element | str, canvas: _Canvas, parent: _Style) -> None:
+def _draw(node: Element | str, canvas: _Canvas, parent: _Style) -> _Steps:
     if isinstance(node, str):
         if parent.visible:
             canvas.write(node, preformatted=parent.preformatted)
@@ -167,12 +204,12 @@ def _draw(node: Element | str, canvas: _Canvas, parent: _Style) -> None:
     if node.name == "br":
         canvas.break_line()
     elif display == "inline":
-        _draw_children(node, canvas, style)
+        yield _draw_children(node, canvas, style)
     else:
-        _draw_block(node, canvas, style)
+        yield _draw_block(node, canvas, style)
 
 
-def _draw_block(element: Element, canvas: _Canvas, style: _Style) -> None:
+def _draw_block(element: Element, canvas: _Canvas, style: _Style) -> _Steps:
     name = element.name
     gap = name in _SET_OFF and not (name in LISTS and style.markers)
     if name in LISTS:
@@ -181,11 +218,12 @@ def _draw_block(element: Element, canvas: _Canvas, style: _Style) -> None:
     if name == "li":
         markers = style.markers or ListMarkers()
         canvas.indent(markers.take(_integer(element, "value", markers.number)))
-    else:
-        canvas.indent("  " if name in _INDENTED else "")
-    (_draw_table if name == "table" else _draw_children)(element, canvas, style)
+    elif name in _INDENTED:
+        canvas.indent("  ")
+    yield (_draw_table if name == "table" else _draw_children)(element, canvas, style)
     canvas.end_block(gap=gap)
-    canvas.outdent()
+    if name == "li" or name in _INDENTED:
+        canvas.outdent()
 
 
 def _markers(element: Element) -> ListMarkers:
@@ -197,9 +235,14 @@ def _markers(element: Element) -> ListMarkers:
 
 def _shown_items(element: Element) -> int:
     """The number of a list's own items, through any wrappers."""
-    inner = (own for own in element.children if not isinstance(own, str) and own.name not in LISTS)
-    shown = (own for own in inner if _computed(own, _Style())[0] != "none")
-    return sum((own.name == "li") + _shown_items(own) for own in shown)
+    items, pending = 0, list(element.children)
+    while pending:
+        own = pending.pop()
+        if isinstance(own, str) or own.name in LISTS or _computed(own, _Style())[0] == "none":
+            continue
+        items += own.name == "li"
+        pending += own.children
+    return items
 
 
 class _Cell(NamedTuple):
@@ -208,60 +251,113 @@ class _Cell(NamedTuple):
     align: str
 
 
-def _draw_table(table: Element, canvas: _Canvas, style: _Style) -> None:
-    """Captions and stray content come first, then the rows."""
-    rows, busy_until = [], {}
-    for row, row_style in _parts(table, {"tr"}, canvas, style._replace(align="left")):
-        cells, column = [], 0
-        for cell, cell_style in _parts(row, CELLS, canvas, row_style):
-            while busy_until.get(column, 0) > len(rows):
-                column += 1
-            across, down = _span(cell, "colspan"), _span(cell, "rowspan")
-            columns = range(column, column := column + across)
-            busy_until.update(dict.fromkeys(columns, len(rows) + down))
-            own = _Canvas()
-            _draw_children(cell, own, cell_style._replace(markers=None))
-            cells.append(_Cell(columns, own.finish(), cell_style.align))
-        rows.append(cells)
+class _Grid:
+    """Gives each cell its columns, beside those that cells of earlier rows reach down into."""
 
+    def __init__(self) -> None:
+        self.rows: list[list[tuple[range, Element, _Style]]] = []
+        self._column = 0
+        self.end_spans()
+
+    def end_spans(self) -> None:
+        # The first column, the column after, and the last row of each cell that spans rows.
+        self._tall: list[tuple[int, int, float]] = []
+        self._ahead: list[tuple[int, int, float]] = []
+
+    def add_row(self) -> None:
+        self.rows.append([])
+        self._tall = sorted(span for span in self._tall if span[2] >= len(self.rows))
+        self._ahead, self._column = self._tall[::-1], 0
+
+    def add_cell(self, cell: Element, style: _Style) -> None:
+        start = self._column
+        while self._ahead and self._ahead[-1][0] <= start:
+            start = max(start, self._ahead.pop()[1])
+        self._column = start + min(max(_integer(cell, "colspan"), 1), MAX_COLSPAN)
+        # A rowspan of 0 reaches to the end of the row group.
+        if (down := _integer(cell, "rowspan") or math.inf) > 1:
+            self._tall.append((start, self._column, len(self.rows) + down - 1))
+        self.rows[-1].append((range(start, self._column), cell, style._replace(markers=None)))
+
+
+def _draw_table(table: Element, canvas: _Canvas, style: _Style) -> _Steps:
+    """Captions and stray content come first, then the rows."""
+    grid = _Grid()
+    yield _place_parts(table, {"tr"}, grid, canvas, style._replace(align="left"))
     canvas.end_block(gap=False)
+    if _holds_table(table):
+        # Drawn in place, the lines of inner tables aren't copied once for each table around them.
+        for _, cell, cell_style in (placed for row in grid.rows for placed in row):
+            with canvas.trimmed():
+                yield _draw_children(cell, canvas, cell_style)
+            canvas.end_block(gap=True)
+        return
+
+    rows = []
+    for row in grid.rows:
+        rows.append([])
+        for columns, cell, cell_style in row:
+            own = _Canvas()
+            yield _draw_children(cell, own, cell_style)
+            rows[-1].append(_Cell(columns, own.finish(), cell_style.align))
     cells = [cell for row in rows for cell in row]
-    stacked = _holds_table(table) or any(len(cell.lines) > MAX_CELL_LINES for cell in cells)
+    stacked = any(len(cell.lines) > MAX_CELL_LINES for cell in cells)
     for lines in [cell.lines for cell in cells] if stacked else [_aligned(rows)]:
         canvas.write("\n".join(lines), preformatted=True)
         canvas.end_block(gap=True)
 
 
-def _parts(
-    element: Element, names: frozenset[str] | set[str], canvas: _Canvas, parent: _Style
-) -> Iterator[tuple[Element, _Style]]:
-    """The shown rows or cells below an element, through any wrappers. Other content is drawn."""
+def _place_parts(
+    element: Element, names: frozenset[str] | set[str], grid: _Grid, canvas: _Canvas, parent: _Style
+) -> _Steps:
+    """Put the shown rows or cells below an element, through any wrappers, into the grid.
+
+    Other content is drawn. No cell reaches into or out of a row group.
+    """
+    if element.name in ROW_GROUPS:
+        grid.end_spans()
     for child in element.children:
         if isinstance(child, str) or child.name in ("caption", "table", "br"):
-            _draw(child, canvas, parent)
+            yield _draw(child, canvas, parent)
             continue
         display, style = _computed(child, parent)
-        if display != "none" and child.name in names:
-            yield child, style
-        elif display != "none":
-            yield from _parts(child, names, canvas, style)
+        if display == "none":
+            continue
+        if child.name not in names:
+            yield _place_parts(child, names, grid, canvas, style)
             if display == "block":
                 canvas.end_block(gap=False)
+        elif child.name == "tr":
+            grid.add_row()
+            yield _place_parts(child, CELLS, grid, canvas, style)
+        else:
+            grid.add_cell(child, style)
+    if element.name in ROW_GROUPS:
+        grid.end_spans()
 
 
 def _holds_table(element: Element) -> bool:
-    inner = (child for child in element.children if not isinstance(child, str))
-    return any(child.name == "table" or _holds_table(child) for child in inner)
+    pending = [element]
+    while pending:
+        inner = [child for child in pending.pop().children if not isinstance(child, str)]
+        if any(child.name == "table" for child in inner):
+            return True
+        pending += inner
+    return False
 
 
 def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
     cells = sorted((cell for row in rows for cell in row), key=lambda cell: len(cell.columns))
-    widths = [0] * max((cell.columns.stop for cell in cells), default=0)
+    # Columns that no cell tells apart share one width, so a wide span costs no more than others.
+    bounds = sorted({bound for cell in cells for bound in (cell.columns.start, cell.columns.stop)})
+    places = {bound: place for place, bound in enumerate(bounds)}
+    widths = [0] * len(bounds)
     for columns, lines, _ in cells:
         if lines:
+            start, stop = places[columns.start], places[columns.stop]
             needed = min(max(map(_width, lines)), MAX_COLUMN_WIDTH) + _COLUMN_GAP
-            widths[columns[-1]] += max(needed - sum(widths[column] for column in columns), 0)
-    edges = [0, *accumulate(widths)]
+            widths[stop - 1] += max(needed - sum(widths[start:stop]), 0)
+    edges = dict(zip(bounds, accumulate(widths, initial=0)))
 
     for row in rows:
         for number in range(max((len(cell.lines) for cell in row), default=0)):
@@ -286,10 +382,6 @@ def _width(text: str) -> int:
     return sum(2 if unicodedata.east_asian_width(char) in "WF" else 1 for char in spacing)
 
 
-def _span(cell: Element, attribute: str) -> int:
-    return min(max(_integer(cell, attribute), 1), MAX_SPAN)
-
-
 def _integer(element: Element, attribute: str, default: int = 1) -> int:
     found = _INTEGER.match(element.attributes.get(attribute, ""))
     return int(found[1]) if found else default

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Set
+from itertools import count
 from typing import NamedTuple
 
-# Elements nested deeper than this become siblings, which keeps their text and bounds all searches.
-MAX_DEPTH = 100
-
 # Groups of element names from the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -22,6 +21,7 @@ BLOCKS = frozenset(
 ).union(HEADINGS, LISTS)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
+_FOREIGN = frozenset("math svg".split())
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "colgroup", "tr"}
 
 # The search for an open element stops at these.
@@ -77,18 +77,25 @@ def parse_html(page: str) -> Element:
                 raw = page[at : (at := _RAW_TEXT_END[name].search(page, at).start())]
                 builder.add_text(_decoded(raw) if name == "textarea" else raw)
     builder.add_text(_decoded(page[at:]))
-    return builder.open[0]
+    return builder.root
 
 
 class _Builder:
-    """The stack of `open` elements, from the root inwards."""
+    """The open elements, numbered from the root inwards.
+
+    Blocks have a stack of their own, since they can outlast the inline elements around them. The
+    numbers are also kept by name, so no search grows with the depth.
+    """
 
     def __init__(self) -> None:
-        self.open = [Element("", {}, [])]
+        self.root = self._current = Element("", {}, [])
+        self._blocks, self._others = [(0, self.root)], [(0, self.root)]
+        self._by_name: dict[str, list[int]] = defaultdict(list)
+        self._numbers = count(1)
 
     def add_text(self, text: str) -> None:
         if text:
-            self.open[-1].children.append(text)
+            self._current.children.append(text)
 
     def start(self, name: str, attributes: str = "") -> bool:
         """Add an element, and say whether it stays open."""
@@ -99,24 +106,26 @@ class _Builder:
             pass
         if name in BLOCKS:
             self._close({"p"}, _SCOPE)
-        if name in CELLS and self.open[-1].name in ROW_GROUPS | {"table"}:
+        if name in CELLS and self._current.name in ROW_GROUPS | {"table"}:
             self.start("tr")
-        del self.open[MAX_DEPTH:]
 
         found = reversed(_ATTRIBUTE.findall(attributes))
         element = Element(name, {key.lower(): "".join(value) for key, *value in found}, [])
-        self.open[-1].children.append(element)
-        self.open.append(element)
-        if name in _VOID or (attributes.endswith("/") and self._in_foreign_content()):
-            self.open.pop()
-        return self.open[-1] is element
+        self._current.children.append(element)
+        closes_itself = attributes.endswith("/") and (name in _FOREIGN or self._innermost(_FOREIGN))
+        if name in _VOID or closes_itself:
+            return False
+        number, self._current = next(self._numbers), element
+        (self._blocks if name in BLOCKS else self._others).append((number, element))
+        self._by_name[name].append(number)
+        return True
 
     def end(self, name: str) -> None:
         if name == "br":
             self.start("br")
         elif name == "p":
             if not self._close({"p"}, _SCOPE):
-                self.open[-1].children.append(Element("p", {}, []))
+                self._current.children.append(Element("p", {}, []))
         elif name == "template":
             self._close({name}, frozenset())
         elif name in _TABLE_PARTS or name == "table":
@@ -128,19 +137,19 @@ class _Builder:
 
     def _close(self, names: Set[str], scope: Set[str], keep_blocks: bool = False) -> bool:
         """End the innermost open element of these names, if there is one within the scope."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            name = self.open[depth].name
-            if name in names:
-                # In <b><p>one</b> two</p>, the paragraph goes on.
-                inner = self.open[depth + 1 :] if keep_blocks else []
-                self.open[depth:] = [element for element in inner if element.name in BLOCKS]
-                return True
-            if name in scope:
-                break
-        return False
-
-    def _in_foreign_content(self) -> bool:
-        return any(element.name in ("math", "svg") for element in self.open)
+        number = self._innermost(names)
+        if not number or (self._current.name not in names and number < self._innermost(scope)):
+            return False
+        # In <b><p>one</b> two</p>, the paragraph goes on.
+        for stack in [self._others] if keep_blocks else [self._others, self._blocks]:
+            while stack[-1][0] >= number:
+                self._by_name[stack.pop()[1].name].pop()
+        _, self._current = max(self._blocks[-1], self._others[-1], key=lambda entry: entry[0])
+        return True
+
+    def _innermost(self, names: Set[str]) -> int:
+        """The number of the innermost open element of these names, or 0."""
+        return max((found[-1] for name in names if (found := self._by_name.get(name))), default=0)
 
 
 def _decoded(text: str) -> str:
