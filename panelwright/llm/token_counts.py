@@ -2,7 +2,11 @@
 
 The tokenizer runs once for each distinct pre-token of the corpus. A document's count is then the
 sum, over its pre-tokens, of their frequency times their number of pieces. That join has two parts:
-the most used pre-tokens, which would be its hot keys, are broadcast; the long tail is shuffled.
+the most used pre-tokens, which would be its hot keys, are broadcast; the long tail is shuffled,
+each pre-token with a list of its uses, and is tokenized where those lists meet.
+
+A sample of the documents tells which pre-tokens are the most used, so the whole corpus is split
+only once. It decides which way a pre-token goes, never whether or how it counts.
 """
 
 from __future__ import annotations
@@ -19,11 +23,11 @@ from pyspark.sql import functions as F
 
 from panelwright.llm.blocks import offsets_of, text_blocks
 from panelwright.llm.columns import Shielded
-from panelwright.llm.pre_tokens import TokenizerFile, broadcast_tokenizer, open_tokenizer
-from panelwright.operators.skew import balanced_join
+from panelwright.llm.pre_tokens import Split, TokenizerFile, broadcast_tokenizer, open_tokenizer
 from panelwright.sources.workspace import materialise
 
 BROADCAST_BYTES = 8 * 2**20
+RANKING_DOCUMENTS = 50_000
 
 _ENTRY_BYTES = 8
 _HELD_PRE_TOKENS = 1_000_000
@@ -37,34 +41,44 @@ def count_tokens(
     doc_id: str = "doc_id",
     text: str = "text",
     broadcast_bytes: int = BROADCAST_BYTES,
+    ranking_documents: int = RANKING_DOCUMENTS,
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_bytes` in UTF-8 and `n_tokens`.
 
     `tokenizer` is the path of a `tokenizers` or `sentencepiece` file. No begin or end token is
     added, and special strings inside a text count as that library counts them. A null or empty text
     has no tokens. Rows with a null or repeated id are each counted; other columns are ignored.
-    `broadcast_bytes` bounds the broadcast part of the vocabulary and doesn't affect the result.
+    `broadcast_bytes` bounds the broadcast part of the vocabulary, which is chosen from about
+    `ranking_documents` documents. Neither affects the result.
     """
     spark = docs.sparkSession
     definition = broadcast_tokenizer(spark, tokenizer)
     source = Shielded(docs)
     texts = source.rows.select(source[doc_id].alias("doc_id"), source.text(text).alias("text"))
 
-    vocabulary = materialise(_vocabulary(texts, definition), "pre-tokens")
-    common = spark.sparkContext.broadcast(_most_used(vocabulary, broadcast_bytes))
+    ranked = texts.sample(min(ranking_documents / max(texts.count(), 1), 1.0), seed=0)
+    vocabulary = materialise(_vocabulary(ranked, definition), "pre-tokens")
+    most_used = _most_used(vocabulary, broadcast_bytes).mapInArrow(
+        partial(_count_pieces, definition), "pre_token string, pieces int"
+    )
+    common = spark.sparkContext.broadcast(most_used.toArrow())
     schema = (
         f"{texts.select('doc_id').schema.toDDL()}, n_bytes bigint, common_tokens bigint, "
-        "rare array<struct<pre_token: string, frequency: bigint>>"
+        "rare array<struct<pre_token: string, distances: array<int>>>"
     )
     summed = texts.mapInArrow(partial(_sum_common, definition, common), schema)
-    # Storing the rows fixes their numbers, which tell documents with one id apart.
+    # Storing the rows fixes their numbers, which tell documents with one id apart. They are
+    # consecutive within a task, and so within a block.
     rows = materialise(summed.withColumn("row", F.monotonically_increasing_id()), "token-sums")
 
-    rare = rows.select("row", F.inline("rare"))
     rare_tokens = (
-        balanced_join(rare, vocabulary.drop("uses"), "pre_token")
+        rows.select("row", F.inline("rare"))
+        .repartition("pre_token")
+        # Equal pre-tokens only have to be neighbours, and numbers sort faster than texts.
+        .sortWithinPartitions(F.xxhash64("pre_token"))
+        .mapInArrow(partial(_sum_rare, definition), "row bigint, tokens bigint")
         .groupBy("row")
-        .agg(F.sum(F.col("frequency") * F.col("pieces")).alias("rare_tokens"))
+        .agg(F.sum("tokens").alias("rare_tokens"))
     )
     n_tokens = F.col("common_tokens") + F.coalesce("rare_tokens", F.lit(0))
     counted = rows.join(rare_tokens, "row", "left")
@@ -72,18 +86,16 @@ def count_tokens(
 
 
 def _vocabulary(texts: DataFrame, definition: Broadcast[TokenizerFile]) -> DataFrame:
-    """Each distinct `pre_token`, its `uses` in the corpus and its number of `pieces`."""
-    columns = "pre_token string, uses bigint"
+    """Each distinct `pre_token` and its `uses` in the texts."""
     return (
         texts.select("text")
-        .mapInArrow(partial(_count_uses, definition), columns)
+        .mapInArrow(partial(_count_uses, definition), "pre_token string, uses bigint")
         .groupBy("pre_token")
         .agg(F.sum("uses").alias("uses"))
-        .mapInArrow(partial(_count_pieces, definition), f"{columns}, pieces int")
     )
 
 
-def _most_used(vocabulary: DataFrame, budget: int) -> pa.Table:
+def _most_used(vocabulary: DataFrame, budget: int) -> DataFrame:
     """The pre-tokens above the lowest level of use at which they fit in `budget` bytes."""
     level = F.floor(F.log2("uses") * _LEVELS_PER_DOUBLING)
     sizes = vocabulary.groupBy(level).agg(F.sum(F.octet_length("pre_token") + _ENTRY_BYTES))
@@ -93,7 +105,7 @@ def _most_used(vocabulary: DataFrame, budget: int) -> pa.Table:
         if budget < 0:
             too_low = number
             break
-    return vocabulary.where(level > too_low).select("pre_token", "pieces").toArrow()
+    return vocabulary.where(level > too_low).select("pre_token")
 
 
 def _count_uses(
@@ -127,28 +139,58 @@ def _sum_common(
     common: Broadcast[pa.Table],
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Per document, the tokens of its common pre-tokens and the frequencies of the rare ones."""
+    """Per document, the tokens of its common pre-tokens and the rare ones that it uses first.
+
+    A block lists a rare pre-token once. Its `distances` say, for each use in the block, how many
+    rows further down that is.
+    """
     tokenizer, known = open_tokenizer(definition.value), common.value.combine_chunks()
     for block in text_blocks(batches):
         distinct, codes, offsets = tokenizer.split(block["text"])
-        width = max(len(distinct), 1)
-        owners = np.repeat(np.arange(block.num_rows), np.diff(offsets))
-        pairs, frequency = np.unique(owners * width + codes, return_counts=True)
-        owner, code = np.divmod(pairs, width)
-
-        found = pc.index_in(distinct, value_set=known["pre_token"])
-        pieces = known["pieces"].take(found).fill_null(0).to_numpy()[code]
-        is_rare = found.is_null().to_numpy(zero_copy_only=False)[code]
-        tokens = np.bincount(owner, frequency * pieces, block.num_rows).astype(np.int64)
-        rare = pa.StructArray.from_arrays(
-            [distinct.take(code[is_rare]), frequency[is_rare]], ["pre_token", "frequency"]
-        )
-        rare_offsets = offsets_of(np.bincount(owner[is_rare], minlength=block.num_rows))
+        # Arrow hashes the value set anew for each call, so that is the smaller side.
+        found = pc.index_in(known["pre_token"], value_set=distinct)
+        common_codes = found.drop_null().to_numpy()
+        pieces, is_rare = np.zeros(len(distinct), np.int32), np.ones(len(distinct), bool)
+        pieces[common_codes] = known["pieces"].filter(found.is_valid()).to_numpy()
+        is_rare[common_codes] = False
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
                 "n_bytes": pc.binary_length(block["text"]).cast(pa.int64()),
-                "common_tokens": tokens,
-                "rare": pa.ListArray.from_arrays(rare_offsets, rare),
+                "common_tokens": np.diff(offsets_of(pieces.take(codes))[offsets]),
+                "rare": _list_uses(Split(distinct, codes, offsets), is_rare),
             }
         )
+
+
+def _list_uses(split: Split, wanted: np.ndarray) -> pa.ListArray:
+    """Per text, the `wanted` pre-tokens that no earlier text has, and the distances to each use."""
+    places = np.flatnonzero(wanted.take(split.codes))
+    bounds = np.searchsorted(places, split.offsets)
+    owners = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
+    # A dictionary is in the order of first use.
+    coded = pa.array(split.codes[places]).dictionary_encode()
+    numbers = coded.indices.to_numpy()
+    owners, uses = owners[np.argsort(numbers, kind="stable")], np.bincount(numbers)
+    starts = offsets_of(uses)
+    first = owners[starts[:-1]]
+    distances = pa.ListArray.from_arrays(starts, owners - np.repeat(first, uses))
+    entries = pa.StructArray.from_arrays(
+        [split.distinct.take(coded.dictionary), distances], ["pre_token", "distances"]
+    )
+    return pa.ListArray.from_arrays(np.searchsorted(first, np.arange(len(bounds))), entries)
+
+
+def _sum_rare(
+    definition: Broadcast[TokenizerFile], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per batch of rare pre-tokens, the tokens that they add to each `row` that uses any."""
+    tokenizer = open_tokenizer(definition.value)
+    for batch in batches:
+        coded, distances = batch["pre_token"].dictionary_encode(), batch["distances"]
+        pieces = tokenizer.count_pieces(coded.dictionary).take(coded.indices).to_numpy()
+        uses = distances.value_lengths().to_numpy()
+        users = np.repeat(batch["row"].to_numpy(), uses) + distances.flatten().to_numpy()
+        rows, numbers = np.unique(users, return_inverse=True)
+        tokens = np.bincount(numbers, np.repeat(pieces, uses)).astype(np.int64)
+        yield pa.record_batch({"row": rows, "tokens": tokens})

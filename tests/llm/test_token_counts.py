@@ -16,6 +16,7 @@ from panelwright.llm import queries
 from panelwright.llm.pre_tokens import open_tokenizer, tokenizer_path
 from panelwright.llm.token_counts import count_tokens
 from panelwright.sources.tables import read_table
+from tests import support
 from tests.llm.corpus import ODD_ROWS, documents, in_order, with_clashes
 
 FRAGMENTS = [*" \n\t\r'a1!é\u00a0\u0301\x1c", "  ", "'s", "'ll"]
@@ -63,6 +64,27 @@ def test_odd_rows_at_any_split_of_the_join(
     assert in_order(counts.collect()) == in_order(expected)
 
 
+@pytest.mark.parametrize("ranking_documents", [0, 3])
+def test_counts_do_not_depend_on_which_documents_are_ranked(
+    spark, tokenizer_file, encode, ranking_documents
+):
+    rows = [*ODD_ROWS, *[(n % 7, f"word{n % 5} and {n % 11} and " * n) for n in range(40)]]
+    docs = documents(spark, rows)
+    with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        counts = count_tokens(docs, tokenizer_file, ranking_documents=ranking_documents)
+        found = counts.drop("n_bytes").collect()
+    assert in_order(found) == in_order([(i, len(encode(text))) for i, text in rows])
+
+
+def test_a_rare_pre_token_is_stored_once_for_neighbouring_documents(spark, tokenizer_file, encode):
+    text = "quince medlar quince sorb"
+    docs = documents(spark, [(n, text) for n in range(100)]).coalesce(1)
+    counts = count_tokens(docs, tokenizer_file, broadcast_bytes=0)
+    assert [row.n_tokens for row in counts.collect()] == [len(encode(text))] * 100
+    stored = spark.read.parquet(*[path for path in counts.inputFiles() if "token-sums" in path])
+    assert stored.selectExpr("inline(rare)").count() == 4
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_nothing_to_count(spark, tokenizer_file, rows):
     counts = count_tokens(documents(spark, rows), tokenizer_file)
