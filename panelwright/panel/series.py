@@ -15,7 +15,13 @@ from panelwright.functions.dates import is_year_in
 from panelwright.functions.numbers import finite
 from panelwright.functions.rates import relative_change
 from panelwright.operators.ordered import with_previous
-from panelwright.operators.skew import balanced_join, fits_broadcast, route_by_size, with_true_size
+from panelwright.operators.skew import (
+    balanced_join,
+    fits_broadcast,
+    in_sized_tasks,
+    route_by_size,
+    with_true_size,
+)
 from panelwright.panel.measures import Measure
 
 SERIES = ("place_id", "variable")
@@ -97,7 +103,7 @@ def pct_change(observations: DataFrame) -> DataFrame:
 
     def changes(rows: DataFrame, *, bounded: bool) -> DataFrame:
         # For ordinary series, one shuffle serves both the aggregation and the window.
-        points = current_values(rows.repartition(*SERIES) if bounded else rows)
+        points = current_values(rows)
         return with_previous(
             points, keys=SERIES, order="date", value="value", name="previous", bounded=bounded
         ).select(
@@ -106,7 +112,7 @@ def pct_change(observations: DataFrame) -> DataFrame:
             relative_change(F.coalesce("value", "previous"), "previous").alias("pct_change"),
         )
 
-    return route_by_size(observations, SERIES, changes)
+    return in_sized_tasks(observations, SERIES, changes)
 
 
 def fill_gaps(observations: DataFrame) -> DataFrame:
