@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.panel.series import POINT, current_value
+from panelwright.operators.skew import in_sized_tasks
+from panelwright.panel.series import POINT, SERIES, current_value
 from panelwright.sources.stored_table import StoredTable
 from panelwright.sources.tables import SCHEMAS
 
@@ -45,8 +46,12 @@ class ObservationStore:
 
 
 def _latest_per_point(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*POINT).agg(
-        current_value().alias("value"),
-        F.max("fetched_at").alias("fetched_at"),
-        F.min("first_fetched_at").alias("first_fetched_at"),
-    )
+    def latest(part: DataFrame, *, bounded: bool) -> DataFrame:
+        return part.groupBy(*POINT).agg(
+            current_value().alias("value"),
+            F.max("fetched_at").alias("fetched_at"),
+            F.min("first_fetched_at").alias("first_fetched_at"),
+        )
+
+    # Points that travel with the rest of their series compress better.
+    return in_sized_tasks(rows, SERIES, latest)

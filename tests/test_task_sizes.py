@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelwright.jobs.observation_store import ObservationStore
 from panelwright.operators.skew import HOT_KEY_SETTING, TASK_ROWS_SETTING
 from panelwright.panel import series
 from panelwright.sources.workspace import materialise
@@ -52,3 +53,12 @@ def test_a_series_longer_than_a_task_is_split(spark, observations):
         split = changes.where("place_id IS NULL")
         assert tally(split, "pct_change") == {(None, 1), (2.0, 2000), (10 / 30 - 1, 1999)}
         assert largest_task_share(split) < 0.5
+
+
+def test_batches_are_stored_and_merged_in_small_tasks(spark, observations, tmp_path):
+    store = ObservationStore(spark, str(tmp_path))
+    store.backfill(observations)
+    stored = store.read()
+    assert tally(stored, "date", "value") == {("2011", 10.0, 2000), ("2013", 30.0, 2000)}
+    assert len(stored.inputFiles()) >= ROWS / TASK_ROWS
+    assert_small_tasks(stored)
