@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelwright.functions.dates import utc_day
 from panelwright.functions.numbers import is_finite
 from panelwright.operators.reshape import stack
+from panelwright.operators.skew import in_sized_tasks
 from panelwright.panel.measures import MEASURES, PANEL_YEARS, Measure
 from panelwright.panel.series import POINT, yearly_measures
 from panelwright.sources.stored_table import StoredTable
@@ -74,11 +75,13 @@ class FetchMonitor(FeedJob):
         self._fetches = StoredTable(spark, f"{folder}/fetches", fetches, partition_by="day")
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
-        arrived = (
-            changed.withColumn("day", utc_day("fetched_at"))
-            .groupBy(*self._FETCH)
-            .agg(F.count("*").alias("copies"), F.bool_or(~is_finite("value")).alias("missing"))
-        )
+        def fetches(rows: DataFrame, *, bounded: bool) -> DataFrame:
+            return rows.groupBy(*self._FETCH).agg(
+                F.count("*").alias("copies"), F.bool_or(~is_finite("value")).alias("missing")
+            )
+
+        dated = changed.withColumn("day", utc_day("fetched_at"))
+        arrived = in_sized_tasks(dated, self._FETCH, fetches)
         with computed_once(arrived):
             earlier = self._fetches.read_partitions(arrived)
             new = arrived.join(earlier, list(self._FETCH), "left_anti")

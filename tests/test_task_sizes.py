@@ -10,6 +10,8 @@ from panelwright.jobs.observation_store import ObservationStore
 from panelwright.operators.skew import HOT_KEY_SETTING, TASK_ROWS_SETTING
 from panelwright.panel import series
 from panelwright.sources.workspace import materialise
+from panelwright.streaming import observations as streaming
+from panelwright.streaming.feed import computed_once
 from tests.support import largest_task_share, settings
 
 ROWS = 4000
@@ -62,3 +64,15 @@ def test_batches_are_stored_and_merged_in_small_tasks(spark, observations, tmp_p
     assert tally(stored, "date", "value") == {("2011", 10.0, 2000), ("2013", 30.0, 2000)}
     assert len(stored.inputFiles()) >= ROWS / TASK_ROWS
     assert_small_tasks(stored)
+
+
+def test_repeated_fetches_are_found_in_small_tasks(spark, observations, tmp_path, monkeypatch):
+    def checked(batch):
+        assert_small_tasks(batch)
+        return computed_once(batch)
+
+    monkeypatch.setattr(streaming, "computed_once", checked)
+    monitor = streaming.FetchMonitor(spark, str(tmp_path))
+    monitor.store(observations, 0)
+    monitor.store(observations, 1)
+    assert [row[2:] for row in monitor.result().collect()] == [(2 * ROWS, ROWS, 0)]
