@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.numbers import is_finite
 from panelwright.operators.ordered import number_rows
-from panelwright.operators.skew import balanced_join, route_by_size, with_true_size
+from panelwright.operators.skew import balanced_join, in_sized_tasks, route_by_size, with_true_size
 from panelwright.panel.measures import MEASURE_COLUMNS, MEASURES, Measure
 from panelwright.panel.places import attach_code, attach_name
 from panelwright.panel.series import (
@@ -93,22 +93,29 @@ def coverage(observations: DataFrame, places: DataFrame, properties: DataFrame)
     """Per observed place: whether the graph lists it, its name, and how much data it has."""
 
     def amounts(rows: DataFrame, *, bounded: bool) -> DataFrame:
-        # For ordinary places, one shuffle serves all three levels of aggregation.
-        points = (
-            (rows.repartition("place_id") if bounded else rows)
-            .groupBy(*POINT)
-            .agg(F.count("*").alias("rows"), current_value().alias("value"))
+        # For ordinary series, one shuffle serves both levels of aggregation.
+        points = rows.groupBy(*POINT).agg(
+            F.count("*").alias("rows"), current_value().alias("value")
         )
         valued_date = F.when(F.col("value").isNotNull(), F.col("date"))
-        return points.groupBy("place_id").agg(
+        return points.groupBy(*SERIES).agg(
             F.sum("rows").alias("row_count"),
-            F.count_distinct("variable").alias("variable_count"),
             F.count("value").alias("value_count"),
             F.min(valued_date).alias("first_date"),
             F.max(valued_date).alias("last_date"),
         )
 
-    observed = route_by_size(observations, ["place_id"], amounts)
+    observed = (
+        in_sized_tasks(observations, SERIES, amounts)
+        .groupBy("place_id")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.count("variable").alias("variable_count"),
+            F.zeroifnull(F.sum("value_count")).alias("value_count"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
+    )
     listed = places.select("place_id").distinct().withColumn("listed", F.lit(True))
     return (
         attach_name(observed, properties, name="name")

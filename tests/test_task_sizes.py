@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.jobs.observation_store import ObservationStore
 from panelwright.operators.skew import HOT_KEY_SETTING, TASK_ROWS_SETTING
-from panelwright.panel import series
+from panelwright.panel import audits, series
 from panelwright.sources.workspace import materialise
 from panelwright.streaming import observations as streaming
 from panelwright.streaming.feed import computed_once
-from tests.support import largest_task_share, settings
+from tests.support import largest_task_share, physical_plan, settings
 
 ROWS = 4000
 TASK_ROWS = 200
@@ -76,3 +78,14 @@ def test_repeated_fetches_are_found_in_small_tasks(spark, observations, tmp_path
     monitor.store(observations, 0)
     monitor.store(observations, 1)
     assert [row[2:] for row in monitor.result().collect()] == [(2 * ROWS, ROWS, 0)]
+
+
+def test_a_place_with_many_series_is_counted_in_small_tasks(spark, observations):
+    rows = observations.withColumn("variable", F.col("place_id"))
+    rows = rows.withColumn("place_id", F.substring("variable", 1, 3))
+    places = spark.sql("SELECT 'geo' AS place_id")
+    names = places.selectExpr("*", "'name' AS property", "0 AS position", "'All' AS value")
+    covered = audits.coverage(rows, places, names)
+    by_series = r"hashpartitioning\(place_id#\d+, variable#\d+, (\d+)"
+    assert re.findall(by_series, physical_plan(covered)) == [str(ROWS // TASK_ROWS)]
+    assert covered.collect() == [("geo", True, "All", ROWS, 2000, ROWS, "2011", "2013")]
