@@ -121,7 +121,7 @@ def fill_gaps(observations: DataFrame) -> DataFrame:
     Years between those that have none are `filled` by linear interpolation, so 10 in 2011 and 40 in
     2014 give 20 and 30. Only dates of four digits count, so a series has 10,000 points at most.
     """
-    points = current_values(observations.where(F.col("date").rlike(r"^[0-9]{4}\z"))).na.drop()
+    yearly = observations.where(F.col("date").rlike(r"^[0-9]{4}\z"))
     known = F.struct(F.col("date").try_cast("int").alias("year"), "value")
     following = F.lead("known").over(Window.partitionBy(*SERIES).orderBy("date"))
     start, end, year = F.col("known"), F.col("next"), F.col("year")
@@ -132,12 +132,17 @@ def fill_gaps(observations: DataFrame) -> DataFrame:
     estimate = start["value"] + slope * (year - start["year"])
     filled = year > start["year"]
     value = F.when(filled, estimate).otherwise(start["value"])
-    return (
-        points.withColumn("known", known)
-        .withColumn("next", following)
-        .withColumn("year", F.explode(years))
-        .select(*SERIES, "year", value.alias("value"), filled.alias("filled"))
-    )
+
+    def interpolated(rows: DataFrame, *, bounded: bool) -> DataFrame:
+        points = current_values(rows).na.drop()
+        return (
+            points.withColumn("known", known)
+            .withColumn("next", following)
+            .withColumn("year", F.explode(years))
+            .select(*SERIES, "year", value.alias("value"), filled.alias("filled"))
+        )
+
+    return in_sized_tasks(yearly, SERIES, interpolated)
 
 
 def revisions(observations: DataFrame) -> DataFrame:

@@ -89,3 +89,10 @@ def test_a_place_with_many_series_is_counted_in_small_tasks(spark, observations)
     by_series = r"hashpartitioning\(place_id#\d+, variable#\d+, (\d+)"
     assert re.findall(by_series, physical_plan(covered)) == [str(ROWS // TASK_ROWS)]
     assert covered.collect() == [("geo", True, "All", ROWS, 2000, ROWS, "2011", "2013")]
+
+
+def test_gaps_are_filled_in_small_tasks_after_one_shuffle(observations):
+    filled = series.fill_gaps(observations)
+    assert physical_plan(filled).count("Exchange ") == 1
+    assert tally(filled.where("filled"), "year", "value") == {(2012, 20.0, 2000)}
+    assert_small_tasks(filled)
