@@ -36,7 +36,11 @@ def current_value(among: Column | None = None) -> Column:
 
 def current_values(observations: DataFrame) -> DataFrame:
     """One row per point with its current `value`, null if there is none."""
-    return observations.groupBy(*POINT).agg(current_value().alias("value"))
+    return in_sized_tasks(observations, SERIES, lambda rows, bounded: _points(rows))
+
+
+def _points(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*POINT).agg(current_value().alias("value"))
 
 
 def of_measures(observations: DataFrame, measures: Sequence[Measure]) -> DataFrame:
@@ -103,7 +107,7 @@ def pct_change(observations: DataFrame) -> DataFrame:
 
     def changes(rows: DataFrame, *, bounded: bool) -> DataFrame:
         # For ordinary series, one shuffle serves both the aggregation and the window.
-        points = current_values(rows)
+        points = _points(rows)
         return with_previous(
             points, keys=SERIES, order="date", value="value", name="previous", bounded=bounded
         ).select(
@@ -134,7 +138,7 @@ def fill_gaps(observations: DataFrame) -> DataFrame:
     value = F.when(filled, estimate).otherwise(start["value"])
 
     def interpolated(rows: DataFrame, *, bounded: bool) -> DataFrame:
-        points = current_values(rows).na.drop()
+        points = _points(rows).na.drop()
         return (
             points.withColumn("known", known)
             .withColumn("next", following)

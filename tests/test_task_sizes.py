@@ -96,3 +96,11 @@ def test_gaps_are_filled_in_small_tasks_after_one_shuffle(observations):
     assert physical_plan(filled).count("Exchange ") == 1
     assert tally(filled.where("filled"), "year", "value") == {(2012, 20.0, 2000)}
     assert_small_tasks(filled)
+
+
+def test_current_values_are_chosen_in_small_tasks_and_only_there(observations):
+    values = series.current_values(observations)
+    _, before_the_shuffle = physical_plan(values).split("Exchange ")
+    assert "Aggregate" not in before_the_shuffle
+    assert tally(values, "date", "value") == {("2011", 10.0, 2000), ("2013", 30.0, 2000)}
+    assert_small_tasks(values)
